@@ -4,7 +4,6 @@ A token is as frequent as its value, so values are counted first and only the fe
 reported, or the different ones, are tokenized.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,13 +11,9 @@ from pyspark.sql import functions as F
 
 from lakeveil.functions import ciphers
 from lakeveil.functions.secret import Secret
-from lakeveil.operators.columns import to_cells, value_counts
+from lakeveil.operators.columns import value_counts
 from lakeveil.operators.protect import with_keyed_columns
-
-# The sketch's error is at most 3.5 / (items tracked) of the cells; this leaves a wide margin.
-_TRACKED_PER_ERROR = 8
-# Sketches are merged in this many groups first, so that no task gets one from every input split.
-_MERGE_GROUPS = 64
+from lakeveil.operators.sketches import frequent_values
 
 
 def frequency_exposure(rows: DataFrame, columns: Sequence[str], secret: Secret) -> DataFrame:
@@ -50,29 +45,15 @@ def frequency_exposure(rows: DataFrame, columns: Sequence[str], secret: Secret)
 def frequent_tokens(
     rows: DataFrame, columns: Sequence[str], secret: Secret, min_share: float, error: float
 ) -> DataFrame:
-    """The tokens that fill at least ``min_share`` of a column's non-null cells.
-
-    One scan feeds frequent-item sketches, so no cells are shuffled. Counts are off by less than
-    ``error`` of the cells, and a token that falls short of ``min_share`` by more isn't returned.
-    """
-    threshold = min_share - error / 2
-    tracked = math.ceil(_TRACKED_PER_ERROR / error)
-    group = (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-    cells = to_cells(rows, columns).dropna(subset=["value"]).select("*", group)
-    partial = cells.groupBy("column_name", "merge_group").agg(
-        F.count("*").alias("cells"), F.expr(f"approx_top_k_accumulate(value, {tracked})").alias("sketch")
+    """The tokens of the values that :func:`frequent_values` finds, with their estimated counts."""
+    frequent = frequent_values(rows, columns, min_share, error)
+    return _with_token(frequent, secret).select(
+        "column_name", "token", "count_estimate", "cell_count"
     )
-    merged = partial.groupBy("column_name").agg(
-        F.sum("cells").alias("cell_count"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-    )
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (min_share - error))})")
-    frequent = (
-        merged.select("column_name", "cell_count", F.inline(candidates).alias("value", "count_estimate"))
-        .where(F.col("count_estimate") >= F.col("cell_count") * threshold)
-    )
-    return _with_token(frequent, secret).select("column_name", "token", "count_estimate", "cell_count")
 
 
 def _with_token(values: DataFrame, secret: Secret) -> DataFrame:
-    tokenized = with_keyed_columns(values, secret, lambda keys: {"token": ciphers.token(F.col("value"), keys)})
+    tokenized = with_keyed_columns(
+        values, secret, lambda keys: {"token": ciphers.token(F.col("value"), keys)}
+    )
     return tokenized.drop("value")

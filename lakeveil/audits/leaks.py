@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from lakeveil.functions.names import column
 from lakeveil.functions.text import ascii_lower
 from lakeveil.operators.columns import select_columns, stringify, text_cells, to_cells
+from lakeveil.operators.redaction import MIN_VALUE_LENGTH
 from lakeveil.operators.skew import skew_join
 
-_MIN_VALUE_LENGTH = 3
-
 
 def plaintext_in_copy(
     copy: DataFrame, source: DataFrame, key: str, sensitive: Sequence[str], run: str
@@ -24,7 +23,9 @@ def plaintext_in_copy(
     is_filled = F.col("value") != ""
     # A value is joined once per run, however many cells or source rows hold it.
     landed = to_cells(copy, sensitive, [run]).groupBy(column(run), "column_name", "value").count()
-    plain = to_cells(source, sensitive).where(is_filled).distinct().withColumn("leaked", F.lit(True))
+    plain = to_cells(source, sensitive).where(is_filled).distinct().withColumn(
+        "leaked", F.lit(True)
+    )
     anywhere = landed.join(plain, ["column_name", "value"], "left").select(
         column(run),
         "column_name",
@@ -40,7 +41,9 @@ def plaintext_in_copy(
         F.count_if((column(name) != "") & (column(name) == F.col("__original")[index])).alias(name)
         for index, name in enumerate(sensitive)
     ]
-    own_row = paired.groupBy(column(run)).agg(*unchanged).unpivot(column(run), None, "column_name", "own_row_cells")
+    own_row = paired.groupBy(column(run)).agg(*unchanged).unpivot(
+        column(run), None, "column_name", "own_row_cells"
+    )
 
     counts = ["cell_count", "leaked_cells", "own_row_cells"]
     return (
@@ -58,7 +61,8 @@ def leaks_in_text(rows: DataFrame, key: str, text: str, sensitive: Sequence[str]
     characters are skipped. Nothing is shuffled.
     """
     needles = [
-        ascii_lower(F.trim(cell)).alias(name) for name, cell in zip(sensitive, text_cells(rows, sensitive))
+        ascii_lower(F.trim(cell)).alias(name)
+        for name, cell in zip(sensitive, text_cells(rows, sensitive))
     ]
     folded = rows.where(column(text) != "").select(
         column(key), ascii_lower(column(text)).alias("haystack"), *needles
@@ -73,7 +77,7 @@ def leaks_in_text(rows: DataFrame, key: str, text: str, sensitive: Sequence[str]
             F.instr(haystack, needle).alias("first_position"),
             (removed / F.octet_length(needle)).cast("int").alias("hit_count"),
         )
-        return F.when((F.length(needle) >= _MIN_VALUE_LENGTH) & haystack.contains(needle), found)
+        return F.when((F.length(needle) >= MIN_VALUE_LENGTH) & haystack.contains(needle), found)
 
     hits = folded.select(column(key), F.explode(F.array(*map(hit, sensitive))).alias("hit"))
     return hits.where(F.col("hit").isNotNull()).select(column(key), "hit.*")

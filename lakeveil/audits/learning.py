@@ -22,21 +22,29 @@ _DECIMALS = 6
 _PRIOR_ROWS = 5.0
 
 
-def classify_cells(cells: DataFrame, label: str, is_training: Column, kinds: Sequence[str]) -> DataFrame:
+def classify_cells(
+    cells: DataFrame, label: str, is_training: Column, kinds: Sequence[str]
+) -> DataFrame:
     """Add ``predicted_column``, one of ``kinds``, and its ``confidence`` for each text ``value``.
 
     A naive Bayes model learns from the training cells what each ``label`` looks like. It sees
     only the text: its shape, its length, its letter triples and the value as a whole.
     """
     examples = cells.where(is_training).groupBy(column(label), "value").count()
-    seen = sorted(kind for (kind,) in cells.where(is_training).select(column(label)).distinct().collect())
+    seen = sorted(
+        kind for (kind,) in cells.where(is_training).select(column(label)).distinct().collect()
+    )
     if not seen:
-        return cells.withColumns({"predicted_column": F.lit(kinds[0]), "confidence": F.lit(1 / len(kinds))})
+        return cells.withColumns(
+            {"predicted_column": F.lit(kinds[0]), "confidence": F.lit(1 / len(kinds))}
+        )
 
     position = (F.array_position(F.lit(seen), column(label)) - 1).cast("double")
     training = _vectors(examples, _text_terms(F.col("value"))).withColumn("__kind", position)
     bayes = NaiveBayes(featuresCol="__vector", labelCol="__kind", weightCol="count", smoothing=0.1)
-    model = bayes.fit(training).setRawPredictionCol("").setPredictionCol("").setProbabilityCol("__odds")
+    model = bayes.fit(training).setRawPredictionCol("").setPredictionCol("").setProbabilityCol(
+        "__odds"
+    )
     scored = model.transform(_vectors(cells, _text_terms(F.col("value"))))
     odds = F.col("__odds")
     best = F.array_position(odds, F.array_max(odds)).cast("int")
@@ -57,28 +65,38 @@ def guess_from_columns(
     from, every probability is 0.5.
     """
     terms = F.array(*(_category(name, rows.schema[name].dataType) for name in features))
-    examples = rows.where(is_training & outcome.isNotNull()).withColumn("__outcome", outcome.cast("double"))
-    example_count = examples.count()
+    labelled = rows.where(is_training & outcome.isNotNull())
+    example_count = labelled.count()
     if not example_count:
         return rows.withColumn("probability", F.lit(0.5))
 
+    # Equal examples become one weighted example, as the fit passes over them many times.
+    examples = labelled.groupBy(
+        terms.alias("terms"), outcome.cast("double").alias("outcome")
+    ).count()
     regression = LogisticRegression(
         featuresCol="__vector",
-        labelCol="__outcome",
+        labelCol="outcome",
+        weightCol="count",
         family="binomial",
         regParam=_PRIOR_ROWS / example_count,
         standardization=False,
         maxIter=40,
         tol=1e-4,
     )
-    model = regression.fit(_vectors(examples, terms))
+    model = regression.fit(_vectors(examples, F.col("terms")))
+    # The training summary refers to the session, which Spark 4.1 can't send to a task once any
+    # query has used an Observation.
+    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
     scored = model.setPredictionCol("").setProbabilityCol("__odds").transform(_vectors(rows, terms))
     probability = F.round(vector_to_array(F.col("__odds"))[1], _DECIMALS)
     return scored.select(*map(quote_name, rows.columns), probability.alias("probability"))
 
 
 def _vectors(rows: DataFrame, terms: Column) -> DataFrame:
-    hasher = HashingTF(inputCol="__terms", outputCol="__vector", numFeatures=_VECTOR_SIZE, binary=True)
+    hasher = HashingTF(
+        inputCol="__terms", outputCol="__vector", numFeatures=_VECTOR_SIZE, binary=True
+    )
     return hasher.transform(rows.withColumn("__terms", terms))
 
 

@@ -18,8 +18,6 @@ SENSITIVE_PATTERNS = {
 }
 
 _DIGEST_LENGTH = 64
-# A sketch of 2^15 registers, whose standard error is about 0.6%.
-_SKETCH_LOG_SIZE = 15
 
 
 def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,7 +57,9 @@ def describe_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def discover_patterns(rows: DataFrame, patterns: Mapping[str, str] = SENSITIVE_PATTERNS) -> DataFrame:
+def discover_patterns(
+    rows: DataFrame, patterns: Mapping[str, str] = SENSITIVE_PATTERNS
+) -> DataFrame:
     """For each text column and kind, how many of its filled cells contain that kind's pattern.
 
     It is one scan that keeps only counters.
@@ -69,12 +69,16 @@ def discover_patterns(rows: DataFrame, patterns: Mapping[str, str] = SENSITIVE_P
         F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(column(name) != "").alias("cell_count"),
-            F.array(*(F.count_if(column(name).rlike(pattern)) for pattern in patterns.values())).alias("matches"),
+            F.array(
+                *(F.count_if(column(name).rlike(pattern)) for pattern in patterns.values())
+            ).alias("matches"),
         )
         for name in names
     ]
     per_column = rows.agg(F.array(*counters).alias("counters")).select(F.inline("counters"))
-    by_kind = F.explode(F.map_from_arrays(F.lit(list(patterns)), "matches")).alias("kind", "match_count")
+    by_kind = F.explode(
+        F.map_from_arrays(F.lit(list(patterns)), "matches")
+    ).alias("kind", "match_count")
     return per_column.select("column_name", "cell_count", by_kind).select(
         "column_name",
         "kind",
@@ -82,26 +86,3 @@ def discover_patterns(rows: DataFrame, patterns: Mapping[str, str] = SENSITIVE_P
         "match_count",
         F.try_divide("match_count", "cell_count").alias("match_share"),
     )
-
-
-def estimate_distinct(rows: DataFrame, period: str, columns: Sequence[str]) -> DataFrame:
-    """Per text ``period``, and for ``all``, each column's non-null cells and different values.
-
-    One scan builds a HyperLogLog sketch per period and column; ``all`` is their union.
-    """
-    # Values are hashed first because the sketch would skip empty text.
-    hashed = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
-    sketches = (
-        to_cells(rows, columns, [period])
-        .groupBy(column(period), "column_name")
-        .agg(F.count("value").alias("cells"), F.hll_sketch_agg(hashed, _SKETCH_LOG_SIZE).alias("sketch"))
-        .withColumn(period, F.explode(F.array(column(period), F.lit("all"))))
-    )
-    overall = pa.table({period: ["all"] * len(columns), "column_name": list(columns)})
-    cell_count = F.coalesce(F.sum("cells"), F.lit(0))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
-    return (
-        sketches.unionByName(rows.sparkSession.createDataFrame(overall), allowMissingColumns=True)
-        .groupBy(column(period), "column_name")
-        .agg(cell_count.alias("cell_count"), F.least(estimate, cell_count).alias("distinct_estimate"))
-    )

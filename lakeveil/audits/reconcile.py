@@ -1,14 +1,14 @@
-"""Comparing an all-text copy with its source, on the columns copied in the clear."""
+"""Comparing an all-text copy with its source, and its runs with each other."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column
 from lakeveil.functions.times import epoch_micros
-from lakeveil.operators.columns import select_columns, stringify, value_counts
+from lakeveil.operators.columns import select_columns, stringify, to_cells, value_counts
 
 _CHECKSUM_MODULUS = 1 << 32
 
@@ -16,7 +16,7 @@ _CHECKSUM_MODULUS = 1 << 32
 def reconcile_rows(
     source: DataFrame, copy: DataFrame, key: str, columns: Sequence[str], landed_at: str
 ) -> DataFrame:
-    """For each key on either side, whether it is ``equal``, ``differs``, ``missing`` or ``unexpected``.
+    """The status of each key on either side: equal, differs, missing or unexpected.
 
     ``landed_rows`` counts all rows of the key in the copy, and ``<column>_differs`` is true if any
     of those that landed last differs from the source. They all agree with the source exactly when
@@ -64,7 +64,9 @@ def column_checksums(sides: Mapping[str, DataFrame], columns: Sequence[str]) ->
     The checksum adds the first four bytes of each non-null cell's SHA-256, modulo 2^32. Each
     different value is hashed once, and the sum is a decimal so that no row count overflows it.
     """
-    tagged = [value_counts(rows, columns).withColumn("side", F.lit(side)) for side, rows in sides.items()]
+    tagged = [
+        value_counts(rows, columns).withColumn("side", F.lit(side)) for side, rows in sides.items()
+    ]
     digest = F.conv(F.substring(F.sha2("value", 256), 1, 8), 16, 10).cast("decimal(10,0)")
     total = F.coalesce(F.sum(digest * F.col("cells")), F.lit(0))
     return (
@@ -77,3 +79,28 @@ def column_checksums(sides: Mapping[str, DataFrame], columns: Sequence[str]) ->
             (total % _CHECKSUM_MODULUS).cast("long").alias("checksum"),
         )
     )
+
+
+def misplaced_cells(copy: DataFrame, key: str, protected: Sequence[str], run: str) -> DataFrame:
+    """Per ``run`` and protected column, how often a key's cell agrees with its previous landing.
+
+    A deterministic service gives a person the same ciphertext every time. A run in which few
+    ``compared_keys`` are ``agreeing_keys`` has therefore put its cells into other people's rows,
+    or used another key; this shows without decrypting anything. Where a run has several rows for
+    a key, their least cell counts.
+    """
+    landings = (
+        to_cells(copy.where(column(key).isNotNull()), protected, [key, run])
+        .where(F.col("value").isNotNull())
+        .groupBy(column(key), "column_name", column(run))
+        .agg(F.min("value").alias("value"))
+    )
+    # A window holds one row per run, however often the key was landed.
+    previous = F.lag("value").over(
+        Window.partitionBy(column(key), "column_name").orderBy(column(run))
+    )
+    compared = landings.withColumn("agrees", F.col("value") == previous)
+    counts = compared.groupBy(column(run), "column_name").agg(
+        F.count("agrees").alias("compared_keys"), F.count_if("agrees").alias("agreeing_keys")
+    )
+    return counts.withColumn("agreeing_share", F.try_divide("agreeing_keys", "compared_keys"))

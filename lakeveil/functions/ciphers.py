@@ -13,6 +13,15 @@ def token(text: Column, keys: Column) -> Column:
     return F.sha2(F.concat(keys["outer_pad"], F.unhex(inner)), 256)
 
 
+def fingerprint(text: Column, keys: Column) -> Column:
+    """Sixteen keyed, one-way bytes that stand for a text in joins and saved state.
+
+    It takes half the hashing and a quarter of the space of a :func:`token`.
+    """
+    digest = F.sha2(F.concat(keys["fingerprint_key"], text.cast("binary")), 256)
+    return F.unhex(F.substring(digest, 1, 32))
+
+
 def encrypt(text: Column, keys: Column, context: Column | None = None) -> Column:
     """Lower-case hex of a fresh 12-byte nonce, the AES-256-GCM ciphertext and its 16-byte tag.
 

@@ -1,62 +1,70 @@
 """Format-preserving encryption of the digits in a text.
 
-The digits are taken as one string and permuted by an alternating Feistel network (Bellare,
-Rogaway and Spies, "The FFX Mode of Operation for Format-Preserving Encryption", 2010) whose mixing
-function is truncated, keyed SHA-256. It is not the NIST-certified FF1, and like every such cipher
-it gives little protection to strings of only a few digits.
+The digits are taken as one string and permuted by a Feistel network (Bellare, Rogaway and Spies,
+"The FFX Mode of Operation for Format-Preserving Encryption", 2010) whose mixing function is keyed
+SHA-256. It is not the NIST-certified FF1, and like every such cipher it gives little protection to
+strings of only a few digits.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# An even number, so that the two halves end in the places where they began.
 _STEPS = 10
-# Digit strings of any length are cut into pieces this short, so that the sums fit a bigint.
+# A half of any length is cut into pieces this short, so that their sums fit a bigint.
 _PIECE_DIGITS = 12
 
 
 def encrypt_digits(text: Column, keys: Column) -> Column:
     """Replace the digits 0-9 by as many others; every other character stays in place."""
-    return _permute_digits(text, keys, F.sequence(F.lit(1), F.lit(_STEPS)), sign=1)
+    return _permute_digits(text, keys, backwards=False)
 
 
 def decrypt_digits(text: Column, keys: Column) -> Column:
     """The inverse of :func:`encrypt_digits`."""
-    return _permute_digits(text, keys, F.sequence(F.lit(_STEPS), F.lit(1)), sign=-1)
-
-
-def _permute_digits(text: Column, keys: Column, steps: Column, sign: int) -> Column:
-    pieces = _cut_evenly(F.regexp_replace(text, "[^0-9]+", ""))
-    mixed = F.aggregate(steps, pieces, lambda state, step: _mix(state, step, keys, sign))
-    around_digits = F.split(text, "[0-9]")
-    new_digits = F.split(F.array_join(mixed, ""), "")
-    woven = F.zip_with(around_digits, new_digits, lambda gap, digit: F.concat_ws("", gap, digit))
+    return _permute_digits(text, keys, backwards=True)
+
+
+def _permute_digits(text: Column, keys: Column, backwards: bool) -> Column:
+    digits = F.regexp_replace(text, "[^0-9]+", "")
+    middle = F.ceil(F.length(digits) / 2)
+    halves = [_pieces(F.left(digits, middle)), _pieces(F.substr(digits, middle + 1))]
+    first, last = F.lit(1), F.lit(_STEPS)
+    steps = F.sequence(last, first) if backwards else F.sequence(first, last)
+
+    def mix(state: Column, step: Column) -> Column:
+        moving, staying = state[0], state[1]
+        shifted = F.transform(
+            moving, lambda piece, place: _shift(piece, [step, place, staying], keys, backwards)
+        )
+        return F.array(staying, shifted)
+
+    mixed = F.aggregate(steps, F.array(*(halves[::-1] if backwards else halves)), mix)
+    pieces = F.flatten(F.reverse(mixed) if backwards else mixed)
+    # Adding the modulus puts a 1 in front of the value, behind which its leading zeros survive.
+    spelt = F.transform(
+        pieces, lambda piece: F.substr((piece[0] + piece[1]).cast("string"), F.lit(2))
+    )
+    new_digits = F.split(F.array_join(spelt, ""), "")
+    woven = F.zip_with(
+        F.split(text, "[0-9]"), new_digits, lambda gap, digit: F.concat_ws("", gap, digit)
+    )
     return F.array_join(woven, "")
 
 
-def _cut_evenly(digits: Column) -> Column:
-    """At least two pieces of almost equal length."""
-    length = F.length(digits)
-    count = F.greatest(F.ceil(length / _PIECE_DIGITS), F.lit(2))
-
-    def piece(number: Column) -> Column:
-        start, end = F.floor((number - 1) * length / count), F.floor(number * length / count)
-        return F.substring(digits, start + 1, end - start)
-
-    return F.transform(F.sequence(F.lit(1), count), piece)
-
-
-def _mix(pieces: Column, step: Column, keys: Column, sign: int) -> Column:
-    """Shift every second piece by a keyed hash of the pieces between them, which stay."""
-    staying = F.filter(pieces, lambda _, position: (position + step) % 2 == 0)
-    total_length = F.length(F.array_join(pieces, ""))
+def _pieces(digits: Column) -> Column:
+    """A digit string as pairs of a piece's value and its modulus, a power of ten."""
+    texts = F.regexp_extract_all(digits, F.lit(f"[0-9]{{1,{_PIECE_DIGITS}}}"), 0)
+    return F.transform(
+        texts, lambda piece: F.array(piece.cast("long"), F.pow(10, F.length(piece)).cast("long"))
+    )
 
-    def shifted(piece: Column, position: Column) -> Column:
-        message = F.concat_ws(":", total_length, step, position, staying).cast("binary")
-        digest = F.sha2(F.concat(keys["digit_key"], message), 256)
-        shift = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
-        width = F.length(piece)
-        moved = F.pmod(piece.cast("long") + shift * sign, F.pow(10, width).cast("long"))
-        moves = ((position + step) % 2 == 1) & (width > 0)
-        return F.when(moves, F.lpad(moved.cast("string"), width, "0")).otherwise(piece)
 
-    return F.transform(pieces, shifted)
+def _shift(piece: Column, context: list[Column], keys: Column, backwards: bool) -> Column:
+    """Add to a piece, or take from it, a keyed hash of its modulus and the context."""
+    value, modulus = piece[0], piece[1]
+    message = F.concat_ws(":", *(part.cast("string") for part in (modulus, *context)))
+    digest = F.sha2(F.concat(keys["digit_key"], message.cast("binary")), 256)
+    # The digest is already unpredictable; hashing it again is only a quick way to a bigint.
+    amount = F.pmod(F.xxhash64(digest), modulus)
+    return F.array(F.pmod(value - amount if backwards else value + amount, modulus), modulus)

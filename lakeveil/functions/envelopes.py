@@ -67,7 +67,9 @@ def cell_at(record: Column, position: Column) -> Column:
 
 def ordered_values(record: Column) -> Column:
     """A record's values in the numeric order of their keys; other keys are ignored."""
-    ordinal_entries = F.filter(F.map_entries(record), lambda entry: entry["key"].rlike(_ORDINAL_KEY))
+    ordinal_entries = F.filter(
+        F.map_entries(record), lambda entry: entry["key"].rlike(_ORDINAL_KEY)
+    )
     # Without leading zeros, a shorter numeral is a smaller number, however many digits it has.
     sortable = F.transform(
         ordinal_entries,

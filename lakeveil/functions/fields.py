@@ -29,7 +29,9 @@ def split_quoted(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(
+        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
+    ).otherwise(field)
 
 
 def join_plain(cells: Sequence[Column], null_text: str) -> Column:

@@ -16,7 +16,7 @@ _OUTER_PAD = 0x5C
 
 
 class Secret:
-    """A secret from which the token, cipher and digit keys are derived.
+    """A secret from which the keys of all tokens and ciphers are derived.
 
     A key passed as a literal is printed wherever Spark prints a plan. :meth:`keys` passes the
     keys as the data of a one-row subquery instead, of which plans show only the column name.
@@ -44,7 +44,8 @@ class Secret:
             "inner_pad": bytes(byte ^ _INNER_PAD for byte in block),
             "outer_pad": bytes(byte ^ _OUTER_PAD for byte in block),
             "cipher_key": digest,
-            # Derived from bytes that aren't UTF-8, so that no published token can equal it.
+            # Derived from bytes that aren't UTF-8, so that no published token can equal them.
+            "fingerprint_key": hmac.digest(self._material, b"\xfffingerprints", "sha256"),
             "digit_key": hmac.digest(self._material, b"\xffdigits", "sha256"),
         }
         return spark.createDataFrame(pa.table({"keys": [derived]})).scalar()

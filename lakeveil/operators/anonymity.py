@@ -20,12 +20,16 @@ def anonymity_groups(
     Gives ``group_size``, the group's number of different ``protected_values`` (at 1 the group
     gives the value away) and ``at_risk``, true if the group is smaller than ``min_size``.
     """
-    grouped = rows.select(column(key), F.struct(*map(column, clear)).alias(_GROUP), column(protected))
+    grouped = rows.select(
+        column(key), F.struct(*map(column, clear)).alias(_GROUP), column(protected)
+    )
     groups = (
         grouped.groupBy(_GROUP, column(protected))
         .count()
         .groupBy(_GROUP)
-        .agg(F.sum("count").alias("group_size"), F.count(column(protected)).alias("protected_values"))
+        .agg(
+            F.sum("count").alias("group_size"), F.count(column(protected)).alias("protected_values")
+        )
     )
     at_risk = (F.col("group_size") < min_size).alias("at_risk")
     members = skew_join(grouped.drop(protected), groups, _GROUP)

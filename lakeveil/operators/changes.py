@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from lakeveil.functions.names import column, quote_name
 from lakeveil.operators.checkpoints import materialize
 from lakeveil.operators.ranking import ordered_slices
-from lakeveil.operators.skew import split_hot_rows
+from lakeveil.operators.skew import shuffle_partitions, split_hot_rows
+
+# Slices reach the tasks by hash, which evens out only if there are several for each.
+_SLICES_PER_TASK = 4
 
 _ROW, _STATE, _SLICE, _RANK, _REPEATS = "__row", "__state", "__slice", "__rank", "__repeats"
 
@@ -22,7 +25,9 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     others = F.struct(*(column(name) for name in rows.columns if name not in keys))
     latest = F.max_by(others, F.struct(*map(column, order_by))).alias(_ROW)
     reduced = rows.groupBy(*map(column, keys)).agg(latest)
-    return reduced.select(*map(quote_name, keys), f"{_ROW}.*").select(*map(quote_name, rows.columns))
+    return reduced.select(*map(quote_name, keys), f"{_ROW}.*").select(
+        *map(quote_name, rows.columns)
+    )
 
 
 def version_history(
@@ -45,7 +50,9 @@ def version_history(
 def _periods(changes: DataFrame, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Within each group, the first change of every stretch of equal states, ranked and ended."""
     window = Window.partitionBy(*map(column, group)).orderBy(*map(column, order_by))
-    repeats = (F.row_number().over(window) > 1) & F.col(_STATE).eqNullSafe(F.lag(_STATE).over(window))
+    repeats = (F.row_number().over(window) > 1) & F.col(_STATE).eqNullSafe(
+        F.lag(_STATE).over(window)
+    )
     firsts = changes.withColumn(_REPEATS, repeats).where(~F.col(_REPEATS)).drop(_REPEATS)
     return firsts.withColumns(
         {"valid_to": F.lead(column(order_by[0])).over(window), _RANK: F.row_number().over(window)}
@@ -57,7 +64,8 @@ def _periods_of_hot_keys(changes: DataFrame, key: str, order_by: Sequence[str])
 
     Mending needs only a slice's first two periods and its last, so a key's window stays small.
     """
-    sliced = ordered_slices(changes, [key, *order_by], _SLICE)
+    slices = _SLICES_PER_TASK * shuffle_partitions(changes.sparkSession)
+    sliced = ordered_slices(changes, [key, *order_by], _SLICE, slices)
     periods = materialize(_periods(sliced, [key, _SLICE], order_by))
     at_edge = (F.col(_RANK) <= 2) | F.col("valid_to").isNull()
 

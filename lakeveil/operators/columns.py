@@ -93,7 +93,7 @@ def to_ordinal_columns(rows: DataFrame, columns: ColumnList) -> DataFrame:
 
 
 def split_fields(rows: DataFrame, line: str, positions: Mapping[str, int]) -> DataFrame:
-    """Replace a line by ``field_count`` and the fields at given positions, null where it is short."""
+    """Replace a line by ``field_count`` and the fields at some positions, null if it is short."""
     split = rows.withColumn(line, split_plain(column(line)))
     picked = [F.get(column(line), position).alias(name) for name, position in positions.items()]
     return split.select("*", F.size(column(line)).alias("field_count"), *picked).drop(line)
@@ -119,6 +119,8 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Every column also gets a null value with no cells, so that it is reported for an empty table.
     """
-    counts = to_cells(rows, columns).groupBy("column_name", "value").agg(F.count("*").alias("cells"))
+    counts = to_cells(rows, columns).groupBy("column_name", "value").agg(
+        F.count("*").alias("cells")
+    )
     names = rows.sparkSession.createDataFrame(pa.table({"column_name": list(columns)}))
     return counts.unionByName(names.withColumn("cells", F.lit(0)), allowMissingColumns=True)

@@ -50,7 +50,9 @@ def logins_per_token(profiles: DataFrame, logins: DataFrame, token: str) -> Data
     one aggregation by token, so a token shared on both sides never multiplies rows.
     """
     owners = profiles.select(column(token), "id")
-    attempts = logins.select(column(token), "succeeded", "logged_in_at", F.lit(True).alias("attempt"))
+    attempts = logins.select(
+        column(token), "succeeded", "logged_in_at", F.lit(True).alias("attempt")
+    )
     totals = (
         owners.unionByName(attempts, allowMissingColumns=True)
         .groupBy(column(token))

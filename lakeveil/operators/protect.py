@@ -64,6 +64,11 @@ def with_email_token(rows: DataFrame, email: str, secret: Secret, name: str) ->
     return with_keyed_columns(rows, secret, lambda keys: {name: ciphers.token(address, keys)})
 
 
+def with_fingerprint(rows: DataFrame, text: Column, secret: Secret, name: str) -> DataFrame:
+    """Add a short keyed stand-in for a text, to join or remember it by without storing it."""
+    return with_keyed_columns(rows, secret, lambda keys: {name: ciphers.fingerprint(text, keys)})
+
+
 def _map_cells(
     rows: DataFrame,
     columns: Sequence[str],
@@ -73,7 +78,9 @@ def _map_cells(
     """Replace each column by ``transform(name, text, keys)``."""
     cells = dict(zip(columns, text_cells(rows, columns)))
     return with_keyed_columns(
-        rows, secret, lambda keys: {name: transform(name, text, keys) for name, text in cells.items()}
+        rows,
+        secret,
+        lambda keys: {name: transform(name, text, keys) for name, text in cells.items()},
     )
 
 
@@ -190,11 +197,17 @@ class DigitEncryptor:
     def protect(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Encrypt the digits in the cells of ``columns``."""
         return _map_cells(
-            rows, columns, self.secret, lambda _, text, keys: digit_cipher.encrypt_digits(text, keys)
+            rows,
+            columns,
+            self.secret,
+            lambda _, text, keys: digit_cipher.encrypt_digits(text, keys),
         )
 
     def reveal(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Decrypt the digits in the cells of ``columns``."""
         return _map_cells(
-            rows, columns, self.secret, lambda _, text, keys: digit_cipher.decrypt_digits(text, keys)
+            rows,
+            columns,
+            self.secret,
+            lambda _, text, keys: digit_cipher.decrypt_digits(text, keys),
         )

@@ -4,29 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column
-
-# The size of the KLL sketch, whose rank error is then about 0.03% of the rows. Unlike
-# ``percentile_approx`` it doesn't pass keys through a double, which would merge large ones.
-_SKETCH_SIZE = 8192
-
-
-def range_bounds(rows: DataFrame, key: str, count: int) -> list[int]:
-    """The inclusive upper bound of each range: keys that exist, the last being the greatest.
-
-    The list is empty if there is no key.
-    """
-    summary = rows.agg(
-        F.kll_sketch_agg_bigint(column(key).cast("long"), _SKETCH_SIZE).alias("sketch"),
-        F.max(column(key)).alias("greatest"),
-    )
-    ranks = F.lit([number / count for number in range(1, count + 1)])
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", ranks)
-    found = summary.where(F.col("greatest").isNotNull()).select(quantiles, "greatest").first()
-    return [] if found is None else [*found[0][:-1], found[1]]
+from lakeveil.operators.sketches import quantile_keys
 
 
 def range_filters(key: str, bounds: list[int]) -> list[Column]:
-    """Conditions that put every row in exactly one range, keys outside the bounds and nulls too."""
+    """Conditions that put any row, even one with a null key, in exactly one of these ranges."""
     cuts, value = sorted(set(bounds))[:-1], column(key)
     if not cuts:
         return [F.lit(True)]
@@ -36,7 +18,7 @@ def range_filters(key: str, bounds: list[int]) -> list[Column]:
 
 def plan_ranges(rows: DataFrame, key: str, count: int) -> DataFrame:
     """``range_no``, ``upper_id`` and the exact ``row_count`` of each range. Nothing is shuffled."""
-    bounds = range_bounds(rows, key, count)
+    bounds = quantile_keys(rows, key, count)
     if not bounds:
         return rows.sparkSession.createDataFrame([], "range_no int, upper_id long, row_count long")
     running = F.array(F.lit(0), *(F.count_if(column(key) <= bound) for bound in bounds))

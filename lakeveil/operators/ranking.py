@@ -13,14 +13,18 @@ from lakeveil.operators.checkpoints import materialize
 _ORIGIN, _SLICE, _POSITION, _SHIFT = "__origin", "__slice", "__position", "__shift"
 
 
-def ordered_slices(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
+def ordered_slices(
+    rows: DataFrame, order_by: Sequence[str], name: str, count: int | None = None
+) -> DataFrame:
     """Cut rows into slices of about equal size, numbered in column ``name`` in their order.
 
-    The cuts are sampled, so they hold only for one evaluation: materialize what is built on them.
+    Without a ``count``, Spark chooses it by the size of the data. The cuts are sampled, so they
+    hold only for one evaluation: materialize what is built on them.
     """
     # Rows that tie on every column may be cut between input partitions, however many there are.
     marked = rows.withColumn(_ORIGIN, F.spark_partition_id())
-    sliced = marked.repartitionByRange(*map(column, order_by), _ORIGIN).drop(_ORIGIN)
+    cuts = [*map(column, order_by), F.col(_ORIGIN)]
+    sliced = marked.repartitionByRange(*([count] if count else []), *cuts).drop(_ORIGIN)
     return sliced.withColumn(name, F.spark_partition_id())
 
 

@@ -41,8 +41,12 @@ def find_hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """
     spark = rows.sparkSession
     shares = _SHARES_PER_TASK * shuffle_partitions(spark)
-    sampled = rows.select(column(key).alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=1)
-    counts = sampled.rollup(_HOT_KEY).agg(F.count("*").alias("rows"), F.grouping_id().alias("total"))
+    # The row of the total has a null key, which Arrow accepts only if all its fields are nullable.
+    nullable_key = column(key).cast(rows.schema.toNullable()[key].dataType)
+    sampled = rows.select(nullable_key.alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=1)
+    counts = sampled.rollup(_HOT_KEY).agg(
+        F.count("*").alias("rows"), F.grouping_id().alias("total")
+    )
     top = counts.orderBy(F.desc("total"), F.desc("rows")).limit(shares + 1).toArrow()
     total, *sizes = top["rows"].to_pylist() or [0]
     ways = [math.ceil(size * shares / total) for size in sizes if size >= _MIN_SAMPLED_ROWS]
@@ -90,6 +94,14 @@ def skew_join_both(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.drop(_WAYS).join(right.drop(_WAYS), on).drop(*on[1:])
 
 
+def gather_by(rows: DataFrame, key: str) -> DataFrame:
+    """Bring a key's rows to one task, to write few files per key, but a hot key's to many."""
+    hot = find_hot_keys(rows, key)
+    if hot is None:
+        return rows.hint("rebalance", column(key))
+    return _spread(rows, key, hot, _SALT).hint("rebalance", column(key), F.col(_SALT)).drop(_SALT)
+
+
 def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any."""
     hot = find_hot_keys(rows, key)

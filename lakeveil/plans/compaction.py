@@ -24,7 +24,12 @@ def newest_rows(rows: DataFrame, key: str, landed_at: str) -> DataFrame:
 
 
 def compact_target(
-    spark: SparkSession, target: Target, key: str, landed_at: str, quarantine: Target, retired_path: str
+    spark: SparkSession,
+    target: Target,
+    key: str,
+    landed_at: str,
+    quarantine: Target,
+    retired_path: str,
 ) -> None:
     """Replace the folder's files by few files that hold only each key's newest rows.
 
@@ -40,7 +45,9 @@ def compact_target(
         return
     rows = target.read(spark, old_files)
 
-    keyless = rows.where(column(key).isNull()).withColumn("source_file", F.col("_metadata.file_name"))
+    keyless = rows.where(column(key).isNull()).withColumn(
+        "source_file", F.col("_metadata.file_name")
+    )
     if quarantine.exists(spark):
         # A stopped run may have set these files' rows aside already.
         handled = quarantine.read(spark).select("source_file").distinct()

@@ -157,6 +157,8 @@ def copy_holding_refused(
 
 def require_apart(spark: SparkSession, target_path: str, other_path: str) -> None:
     """Raise if a side output would lie inside the target, whose readers would pick it up."""
-    target, other = (Storage(spark, path).qualified(path) + "/" for path in (target_path, other_path))
+    target, other = (
+        Storage(spark, path).qualified(path) + "/" for path in (target_path, other_path)
+    )
     if other.startswith(target):
         raise SettingsError(f"{other_path} must lie outside the target folder {target_path}.")

@@ -6,6 +6,7 @@ from pyspark.sql import types as T
 
 from lakeveil.functions.names import column, quote_name
 from lakeveil.functions.text import as_text
+from lakeveil.operators.skew import gather_by
 from lakeveil.sinks.catalog import (
     TableName,
     check_table,
@@ -54,8 +55,7 @@ class DailyTable:
     def _write_days(self, rows: DataFrame) -> str:
         time_text = as_text(column(self._time), rows.schema[self._time].dataType)
         day = F.coalesce(F.substring_index(time_text, " ", 1), F.lit(_UNKNOWN_DAY))
-        # Rebalancing gives a day few files, yet splits a day that is too large for one task.
-        by_day = rows.withColumn(self._day, day).hint("rebalance", column(self._day))
+        by_day = gather_by(rows.withColumn(self._day, day), self._day)
         staged = self._storage.new_folder(f"{self._path}/_staging", "load")
         by_day.write.partitionBy(self._day).parquet(staged)
         days = [folder.partition("=")[2] for folder in self._storage.names(staged)]

@@ -38,7 +38,9 @@ def erase_subjects(
 
     found_profiles = profiles.read_with_file(profile_state).select("id", _TOKEN, "file_name")
     erased = materialize(skew_join(found_profiles, tokens, _TOKEN, "left_semi"))
-    found_activity = activity.read_with_file(activity_state).select("profile_id", _TOKEN, "file_name")
+    found_activity = activity.read_with_file(activity_state).select(
+        "profile_id", _TOKEN, "file_name"
+    )
     hits = materialize(
         _mark(found_activity, tokens, erased)
         .where(_is_erased())
@@ -51,7 +53,12 @@ def erase_subjects(
         rows = activity.read(files)
         _rewrite(activity, activity_state, files, _mark(rows, tokens, erased).where(~_is_erased()))
     if files := profiles.files_of(profile_state, erased):
-        _rewrite(profiles, profile_state, files, skew_join(profiles.read(files), tokens, _TOKEN, "left_anti"))
+        _rewrite(
+            profiles,
+            profile_state,
+            files,
+            skew_join(profiles.read(files), tokens, _TOKEN, "left_anti"),
+        )
     return activity.vacuum() + profiles.vacuum()
 
 

@@ -53,12 +53,11 @@ class ProtectedMirror:
 
     def merge(self, changes: DataFrame, batch_no: int | None = None) -> None:
         """Apply changes in one step. Only each key's deciding change is protected and stored."""
-        values = [F.when(~_is_delete(), column(name)).alias(name) for name in self._values]
-        states = changes.select(
-            column(self._key), "change_id", "changed_at", _is_delete().alias("is_deleted"), *values
-        )
-        deciding = latest_per_key(states, [self._key], _ORDER)
-        self._table.merge(protect_rows(deciding, self._sensitive, self._protector), batch_no)
+        self._table.merge(self._deciding(changes), batch_no)
+
+    def declare(self, changes: DataFrame) -> None:
+        """Check that such changes fit the table, and make it readable before the first one."""
+        self._table.versions.declare(self._deciding(changes))
 
     def read_all(self) -> DataFrame:
         """Every key ever seen, with its deciding change and ``is_deleted``."""
@@ -70,9 +69,21 @@ class ProtectedMirror:
         last_change = F.col("change_id").alias("last_change_id")
         return present.select(column(self._key), *map(quote_name, self._values), last_change)
 
+    def _deciding(self, changes: DataFrame) -> DataFrame:
+        values = [F.when(~_is_delete(), column(name)).alias(name) for name in self._values]
+        states = changes.select(
+            column(self._key), "change_id", "changed_at", _is_delete().alias("is_deleted"), *values
+        )
+        deciding = latest_per_key(states, [self._key], _ORDER)
+        return protect_rows(deciding, self._sensitive, self._protector)
+
 
 def protected_history(
-    changes: DataFrame, key: str, clear: Sequence[str], sensitive: Sequence[str], protector: Protector
+    changes: DataFrame,
+    key: str,
+    clear: Sequence[str],
+    sensitive: Sequence[str],
+    protector: Protector,
 ) -> DataFrame:
     """One row for each period in which a key's values stayed the same, from ``valid_from`` on.
 
@@ -84,4 +95,6 @@ def protected_history(
     protected = protect_rows(relevant, sensitive, protector)
     versions = version_history(protected, key, _ORDER, tracked, _is_delete())
     valid_from = F.col("changed_at").alias("valid_from")
-    return versions.select("change_id", column(key), valid_from, "valid_to", *map(quote_name, tracked))
+    return versions.select(
+        "change_id", column(key), valid_from, "valid_to", *map(quote_name, tracked)
+    )

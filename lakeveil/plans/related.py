@@ -24,7 +24,11 @@ class Publication(NamedTuple):
 
 
 def publish_related(
-    tables: Mapping[str, Publication], protector: Protector, link: str, anchor: str, manifest: Target
+    tables: Mapping[str, Publication],
+    protector: Protector,
+    link: str,
+    anchor: str,
+    manifest: Target,
 ) -> None:
     """Publish all tables, then a manifest of how their ``link`` column ties them to ``anchor``.
 

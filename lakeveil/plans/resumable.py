@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from lakeveil.errors import LayoutError
 from lakeveil.operators.columns import ColumnList, resolve_columns
 from lakeveil.operators.protect import Protector, protect_rows
-from lakeveil.operators.ranges import range_bounds, range_filters
+from lakeveil.operators.ranges import range_filters
+from lakeveil.operators.sketches import quantile_keys
 from lakeveil.sinks.batches import BatchFolder
 
 
@@ -27,7 +28,7 @@ def copy_resumably(
     names = resolve_columns(rows.columns, sensitive)
     plan_path = f"{target.path}/_plan.json"
     if not target.storage.exists(plan_path):
-        plan = {"key": key, "sensitive": names, "bounds": range_bounds(rows, key, chunks)}
+        plan = {"key": key, "sensitive": names, "bounds": quantile_keys(rows, key, chunks)}
         target.storage.write_json(plan_path, plan)
     plan = target.storage.read_json(plan_path)
     if (plan["key"], plan["sensitive"]) != (key, names):

@@ -43,7 +43,11 @@ class Keyring:
 
 
 def rotation_steps(
-    table: VersionedTable, columns: Sequence[str], keyring: Keyring, version: int, files_per_step: int
+    table: VersionedTable,
+    columns: Sequence[str],
+    keyring: Keyring,
+    version: int,
+    files_per_step: int,
 ) -> Iterator[int]:
     """Re-encrypt the files that hold rows of another key version, yielding how many are left.
 

@@ -5,11 +5,21 @@ from pyspark.sql import functions as F
 
 from lakeveil.audits import exposure, leaks, profiling, reconcile
 from lakeveil.audits.text_files import validate_files
+from lakeveil.operators.sketches import estimate_distinct
 from lakeveil.queries import sql
 from lakeveil.queries.dataset import EXAMPLE_SECRET, LOGIN_SENSITIVE, PROFILE_SENSITIVE, load
 
 _LANDED_CLEAR = ["city", "postcode", "balance"]
-_DESCRIBED = ["id", *PROFILE_SENSITIVE, "phone", "city", "postcode", "occupation", "balance", "notes"]
+_DESCRIBED = [
+    "id",
+    *PROFILE_SENSITIVE,
+    "phone",
+    "city",
+    "postcode",
+    "occupation",
+    "balance",
+    "notes",
+]
 _QUOTABLE = ["first_name", "last_name", "birthday", "email_address"]
 
 
@@ -30,11 +40,13 @@ VALIDATE_TEXT_FILES_SQL = f"""
                     WHEN NOT {sql.is_well_quoted("line_text")} THEN 'bad_quote'
                     WHEN len({sql.quoted_fields("line_text")}) <> len(header) THEN 'wrong_width'
                     ELSE 'good' END AS kind,
-               line_text <> '' AND line_no > min(line_no) OVER (PARTITION BY file_id, line_text) AS repeated
+               line_text <> ''
+                   AND line_no > min(line_no) OVER (PARTITION BY file_id, line_text) AS repeated
         FROM profile_lines WINDOW so_far AS (PARTITION BY file_id ORDER BY line_no))
     SELECT file_id, len(header)::INTEGER AS header_fields,
            coalesce(array_to_string(
-               [name FOR name IN {PROFILE_SENSITIVE} IF NOT list_contains(header, name)], ','), '') AS missing_columns,
+               [name FOR name IN {PROFILE_SENSITIVE} IF NOT list_contains(header, name)], ','
+           ), '') AS missing_columns,
            count(*) FILTER (kind = 'empty') AS empty_lines,
            count(*) FILTER (kind = 'bad_quote') AS bad_quote_lines,
            count(*) FILTER (kind = 'wrong_width') AS wrong_width_lines,
@@ -44,13 +56,16 @@ VALIDATE_TEXT_FILES_SQL = f"""
 
 
 def reconcile_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each id, whether the target lacks it, has it unexpectedly, or has it stale or repeated."""
-    return reconcile.reconcile_rows(*_source_and_copy(spark, data_dir), "id", _LANDED_CLEAR, "landed_at")
+    """For each id, whether the target lacks it or has it unexpectedly, stale or repeated."""
+    return reconcile.reconcile_rows(
+        *_source_and_copy(spark, data_dir), "id", _LANDED_CLEAR, "landed_at"
+    )
 
 
 RECONCILE_TARGET_ROWS_SQL = f"""
     WITH landed AS (
-        SELECT *, count(*) OVER (PARTITION BY id) AS landed_rows FROM landed_profiles WHERE id IS NOT NULL
+        SELECT *, count(*) OVER (PARTITION BY id) AS landed_rows
+        FROM landed_profiles WHERE id IS NOT NULL
         QUALIFY landed_at = max(landed_at) OVER (PARTITION BY id)),
     compared AS (
         SELECT coalesce(p.id::VARCHAR, l.id) AS id, count(p.id) > 0 AS in_source,
@@ -78,7 +93,8 @@ RECONCILE_COLUMN_CHECKSUMS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{side}' AS side, '{name}' AS column_name, count(*) AS row_count,
            count(*) - count({name}) AS null_count, count(DISTINCT {name}) AS distinct_count,
-           coalesce(sum(('0x' || sha256({name}::VARCHAR)[:8])::BIGINT) % 4294967296, 0)::BIGINT AS checksum
+           coalesce(sum(('0x' || sha256({name}::VARCHAR)[:8])::BIGINT) % 4294967296, 0)::BIGINT
+               AS checksum
     FROM {table}"""
     for side, table in (("source", "person_profiles"), ("target", "landed_profiles"))
     for name in ("id", *_LANDED_CLEAR)
@@ -86,7 +102,7 @@ RECONCILE_COLUMN_CHECKSUMS_SQL = " UNION ALL ".join(
 
 
 def audit_plaintext_in_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per earlier run and sensitive column, the cells that it left in the clear, in whatever row."""
+    """Per earlier run and sensitive column, the cells that it left in the clear, in any row."""
     source, copy = _source_and_copy(spark, data_dir)
     return leaks.plaintext_in_copy(copy, source, "id", PROFILE_SENSITIVE, "landed_at")
 
@@ -102,15 +118,36 @@ AUDIT_PLAINTEXT_IN_TARGET_SQL = " UNION ALL ".join(
 )
 
 
+def audit_misplaced_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per earlier run and sensitive column, if its cells lie in the rows where they lay before."""
+    landed = load(spark, data_dir, "landed_profiles")
+    return reconcile.misplaced_cells(landed, "id", PROFILE_SENSITIVE, "landed_at")
+
+
+AUDIT_MISPLACED_CELLS_SQL = f"""
+    WITH landings AS (
+        SELECT id, landed_at, column_name, min(value) AS value
+        FROM ({sql.cells("landed_profiles", PROFILE_SENSITIVE, "id, landed_at")})
+        WHERE id IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
+    SELECT now.landed_at, now.column_name, count(earlier.value) AS compared_keys,
+           count(*) FILTER (now.value = earlier.value) AS agreeing_keys,
+           agreeing_keys / nullif(compared_keys, 0) AS agreeing_share
+    FROM landings now ASOF LEFT JOIN landings earlier
+      ON now.id = earlier.id AND now.column_name = earlier.column_name
+     AND now.landed_at > earlier.landed_at
+    GROUP BY now.landed_at, now.column_name"""
+
+
 def audit_leaks_in_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a profile's notes, which are copied in the clear, repeat its name, birthday or address."""
+    """Where a profile's notes, copied in the clear, repeat its name, birthday or address."""
     return leaks.leaks_in_text(load(spark, data_dir, "person_profiles"), "id", "notes", _QUOTABLE)
 
 
 AUDIT_LEAKS_IN_NOTES_SQL = f"""
     SELECT id, column_name, instr(haystack, needle)::INTEGER AS first_position,
            (len(string_split(haystack, needle)) - 1)::INTEGER AS hit_count
-    FROM (SELECT id, column_name, {sql.fold("notes")} AS haystack, {sql.fold("trim(value, ' ')")} AS needle
+    FROM (SELECT id, column_name, {sql.fold("notes")} AS haystack,
+                 {sql.fold("trim(value, ' ')")} AS needle
           FROM ({sql.cells("person_profiles", _QUOTABLE, "id, notes")}))
     WHERE length(needle) >= 3 AND contains(haystack, needle)"""
 
@@ -134,7 +171,9 @@ DESCRIBE_SOURCE_COLUMNS_SQL = " UNION ALL ".join(
 def discover_sensitive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cells of each text column look like an address, a phone number, a date or an IP."""
     profiles, logins = (
-        profiling.discover_patterns(load(spark, data_dir, table)).select(F.lit(table).alias("table_name"), "*")
+        profiling.discover_patterns(load(spark, data_dir, table)).select(
+            F.lit(table).alias("table_name"), "*"
+        )
         for table in ("person_profiles", "profile_logins")
     )
     return profiles.unionByName(logins)
@@ -177,15 +216,17 @@ TOKEN_FREQUENCY_EXPOSURE_SQL = " UNION ALL ".join(
 
 
 def estimate_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many different addresses, IPs and serial numbers each month's loads hold, and all."""
+    """About how many different addresses, IPs and serial numbers were loaded, by month and all."""
     day = F.col("loaded_at").cast("date").cast("string")
     logins = load(spark, data_dir, "profile_logins").select(
         F.substring_index(day, "-", 2).alias("load_month"), *LOGIN_SENSITIVE, "device.serial_no"
     )
-    return profiling.estimate_distinct(logins, "load_month", [*LOGIN_SENSITIVE, "serial_no"])
+    return estimate_distinct(logins, "load_month", [*LOGIN_SENSITIVE, "serial_no"])
 
 
 def estimate_frequent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address and IP tokens in at least one of 200 sign-ins, which skew joins and stand out."""
     logins = load(spark, data_dir, "profile_logins")
-    return exposure.frequent_tokens(logins, LOGIN_SENSITIVE, EXAMPLE_SECRET, min_share=0.005, error=0.001)
+    return exposure.frequent_tokens(
+        logins, LOGIN_SENSITIVE, EXAMPLE_SECRET, min_share=0.005, error=0.001
+    )

@@ -12,7 +12,9 @@ _PROFILE_PASSTHROUGH = "id, phone, city, postcode, occupation, balance, notes, u
 
 def select_sensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a list as someone typed it, in list order and under their real names."""
-    return columns.select_columns(load(spark, data_dir, "person_profiles"), "Email_Address, GENDER,")
+    return columns.select_columns(
+        load(spark, data_dir, "person_profiles"), "Email_Address, GENDER,"
+    )
 
 
 SELECT_SENSITIVE_SQL = "SELECT email_address, gender FROM person_profiles"
@@ -67,7 +69,8 @@ def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # The sign-ins' clear columns as text; a null member of the device is left out.
 LOGIN_TEXTS_SQL = f"""
     {sql.texts(["login_channel", "succeeded", "duration_ms"])},
-    CASE WHEN device IS NOT NULL THEN json_merge_patch('{{}}', to_json(device))::VARCHAR END AS device,
+    CASE WHEN device IS NOT NULL
+         THEN json_merge_patch('{{}}', to_json(device))::VARCHAR END AS device,
     to_json(relay_ips)::VARCHAR AS relay_ips, {sql.texts(["logged_in_at", "loaded_at"])}"""
 
 STRINGIFY_COLUMNS_SQL = f"""
@@ -88,14 +91,16 @@ SPLIT_LINE_FIELDS_SQL = """
 
 
 def join_row_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each profile's sensitive cells as one comma-separated line, with ``null`` for a missing one."""
+    """Each profile's sensitive cells as one comma-separated line, ``null`` for a missing one."""
     profiles = load(spark, data_dir, "person_profiles").select("id", *PROFILE_SENSITIVE)
     return columns.join_fields(profiles, PROFILE_SENSITIVE, "line_text")
 
 
-JOIN_ROW_FIELDS_SQL = f"""
-    SELECT id, concat_ws(',', {", ".join(f"coalesce({name}::VARCHAR, 'null')" for name in PROFILE_SENSITIVE)})
-               AS line_text
+JOIN_ROW_FIELDS_SQL = """
+    SELECT id, array_to_string([
+               coalesce(cell, 'null')
+               FOR cell IN [first_name, last_name, gender, birthday::VARCHAR, email_address]
+           ], ',') AS line_text
     FROM person_profiles"""
 
 

@@ -34,7 +34,8 @@ SCHEMAS = {
     "service_requests": "request_id long, sent_at timestamp_ntz, body string",
     "service_replies": """
         reply_id long, request_id long, received_at timestamp_ntz, http_status int, body string""",
-    "subject_requests": "ticket_id long, kind string, email_address string, requested_at timestamp_ntz",
+    "subject_requests": """
+        ticket_id long, kind string, email_address string, requested_at timestamp_ntz""",
     "copy_settings": """
         job_id long, storage_type string, db_type string, application_id string, table_label string,
         target_database string, target_table string, encrypt_column_names string""",

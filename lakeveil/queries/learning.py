@@ -26,7 +26,9 @@ def learn_gender_from_passthrough(spark: SparkSession, data_dir: str) -> DataFra
     """Each profile's gender as guessed from the columns that a copy leaves in the clear."""
     gender = F.col("gender")
     label = F.when(gender.isin("F", "f"), "F").when(gender.isin("M", "m"), "M").alias("label")
-    profiles = load(spark, data_dir, "person_profiles").select("id", _held_out(), label, *_PASSTHROUGH)
+    profiles = load(spark, data_dir, "person_profiles").select(
+        "id", _held_out(), label, *_PASSTHROUGH
+    )
     scored = guess_from_columns(profiles, _PASSTHROUGH, F.col("label") == "F", ~F.col("held_out"))
     return scored.select(
         "id",

@@ -24,7 +24,9 @@ def zip_halves_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The n-th profile by id beside the n-th landed row by name and address."""
     names = ["first_name", "last_name", "email_address"]
     clear = load(spark, data_dir, "person_profiles").select("id", "city", "balance")
-    return zip_by_rank(clear, load(spark, data_dir, "landed_profiles").select(*names), ["id"], names)
+    return zip_by_rank(
+        clear, load(spark, data_dir, "landed_profiles").select(*names), ["id"], names
+    )
 
 
 ZIP_HALVES_BY_RANK_SQL = """
@@ -40,7 +42,9 @@ ZIP_HALVES_BY_RANK_SQL = """
 def outer_join_halves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's clear half beside the target's protected half, unmatched rows of both kept."""
     clear = load(spark, data_dir, "person_profiles").select("id", "city", "postcode", "balance")
-    protected = load(spark, data_dir, "landed_profiles").select("id", *PROFILE_SENSITIVE, "landed_at")
+    protected = load(spark, data_dir, "landed_profiles").select(
+        "id", *PROFILE_SENSITIVE, "landed_at"
+    )
     return outer_join_on_id(clear, protected, "id")
 
 

@@ -1,9 +1,10 @@
-"""The ways to protect a column: the service, tokens, encryption and format-preserving encryption."""
+"""The ways to protect a column: the service, tokens, two kinds of encryption and masking."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.operators.protect import DigitEncryptor, Encryptor, Tokenizer, preview, protect_rows
+from lakeveil.operators.redaction import redact_own_values
 from lakeveil.plans.applications import publish_per_application
 from lakeveil.queries import sql
 from lakeveil.queries.dataset import (
@@ -14,16 +15,20 @@ from lakeveil.queries.dataset import (
     load,
     stand_in_protector,
 )
-from lakeveil.service.protector import DistinctValueProtector
+from lakeveil.service.dictionary import AnswerMemory, DistinctValueProtector
 
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "person_profiles").select("id", "city", "balance", *PROFILE_SENSITIVE)
+    return load(spark, data_dir, "person_profiles").select(
+        "id", "city", "balance", *PROFILE_SENSITIVE
+    )
 
 
 def protect_via_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile with its sensitive cells replaced by the service's answers."""
-    return protect_rows(_profiles(spark, data_dir), PROFILE_SENSITIVE, stand_in_protector("profiles"))
+    return protect_rows(
+        _profiles(spark, data_dir), PROFILE_SENSITIVE, stand_in_protector("profiles")
+    )
 
 
 PROTECT_VIA_SERVICE_SQL = f"SELECT id, city, balance, {sql.answers()} FROM person_profiles"
@@ -31,7 +36,9 @@ PROTECT_VIA_SERVICE_SQL = f"SELECT id, city, balance, {sql.answers()} FROM perso
 
 def preview_protected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty profiles with the lowest ids as a copy would write them, without writing."""
-    return preview(_profiles(spark, data_dir), PROFILE_SENSITIVE, stand_in_protector("profiles"), "id")
+    return preview(
+        _profiles(spark, data_dir), PROFILE_SENSITIVE, stand_in_protector("profiles"), "id"
+    )
 
 
 PREVIEW_PROTECTED_ROWS_SQL = f"{PROTECT_VIA_SERVICE_SQL} ORDER BY id LIMIT 20"
@@ -39,16 +46,35 @@ PREVIEW_PROTECTED_ROWS_SQL = f"{PROTECT_VIA_SERVICE_SQL} ORDER BY id LIMIT 20"
 
 def protect_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sign-ins protected by the service, which is asked about each different value once."""
-    logins = load(spark, data_dir, "profile_logins").select("login_id", "profile_id", *LOGIN_SENSITIVE)
-    return protect_rows(logins, LOGIN_SENSITIVE, DistinctValueProtector(stand_in_protector("logins")))
+    logins = load(spark, data_dir, "profile_logins").select(
+        "login_id", "profile_id", *LOGIN_SENSITIVE
+    )
+    return protect_rows(
+        logins, LOGIN_SENSITIVE, DistinctValueProtector(stand_in_protector("logins"))
+    )
 
 
 PROTECT_DISTINCT_VALUES_SQL = f"""
     SELECT login_id, profile_id, {sql.answers("logins", LOGIN_SENSITIVE)} FROM profile_logins"""
 
 
+def protect_with_remembered_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the profiles' addresses, then protect the sign-ins asking only about new addresses."""
+    workspace = Workspace(spark)
+    memory = AnswerMemory(workspace.path("restricted/answers"), EXAMPLE_SECRET)
+    protector = DistinctValueProtector(stand_in_protector("profiles"), memory)
+    profiles = load(spark, data_dir, "person_profiles").select("id", "email_address")
+    workspace.folder("profiles").append(protect_rows(profiles, "email_address", protector))
+    logins = load(spark, data_dir, "profile_logins").select("login_id", "email_address")
+    return protect_rows(logins, "email_address", protector)
+
+
+PROTECT_WITH_REMEMBERED_ANSWERS_SQL = f"""
+    SELECT login_id, {sql.answers("profiles", ["email_address"])} FROM profile_logins"""
+
+
 def tokenize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles with one-way tokens for their sensitive cells, which can still be grouped and joined."""
+    """Profiles with one-way tokens for their sensitive cells, still fit to group and join."""
     return protect_rows(_profiles(spark, data_dir), PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET))
 
 
@@ -62,13 +88,16 @@ def tokenize_per_application(spark: SparkSession, data_dir: str) -> DataFrame:
     sensitive = ["last_name", "email_address"]
     profiles = load(spark, data_dir, "person_profiles").select("id", *sensitive)
     path = Workspace(spark).path("profiles")
-    return publish_per_application(profiles, sensitive, EXAMPLE_SECRET, applications, "profiles", path)
+    return publish_per_application(
+        profiles, sensitive, EXAMPLE_SECRET, applications, "profiles", path
+    )
 
 
 TOKENIZE_PER_APPLICATION_SQL = f"""
     SELECT application_id, id,
            {sql.token("application_id || ':profiles:last_name:' || last_name")} AS last_name,
-           {sql.token("application_id || ':profiles:email_address:' || email_address")} AS email_address
+           {sql.token("application_id || ':profiles:email_address:' || email_address")}
+               AS email_address
     FROM person_profiles,
          (SELECT DISTINCT trim(application_id, ' ') AS application_id FROM copy_settings)
     WHERE application_id <> ''"""
@@ -76,14 +105,17 @@ TOKENIZE_PER_APPLICATION_SQL = f"""
 
 def protect_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ins with tokens for the address, the device's serial number and every relay."""
-    logins = load(spark, data_dir, "profile_logins").select("login_id", "ip_address", "device", "relay_ips")
+    logins = load(spark, data_dir, "profile_logins").select(
+        "login_id", "ip_address", "device", "relay_ips"
+    )
     return Tokenizer(EXAMPLE_SECRET).protect_nested(logins, "ip_address,device.serial_no,relay_ips")
 
 
 PROTECT_NESTED_FIELDS_SQL = f"""
     SELECT login_id, {sql.tokens(["ip_address"])},
            CASE WHEN device IS NOT NULL
-                THEN {{model: device.model, serial_no: {sql.token("device.serial_no")}}} END AS device,
+                THEN {{model: device.model, serial_no: {sql.token("device.serial_no")}}}
+           END AS device,
            [{sql.token("relay")} FOR relay IN relay_ips] AS relay_ips
     FROM profile_logins"""
 
@@ -91,14 +123,29 @@ PROTECT_NESTED_FIELDS_SQL = f"""
 def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles encrypted, and show beside them that the address decrypts again."""
     encryptor = Encryptor(EXAMPLE_SECRET)
-    encrypted = protect_rows(_profiles(spark, data_dir).drop("balance"), PROFILE_SENSITIVE, encryptor)
+    encrypted = protect_rows(
+        _profiles(spark, data_dir).drop("balance"), PROFILE_SENSITIVE, encryptor
+    )
     stored = Workspace(spark).store("profiles", encrypted)
-    return encryptor.reveal(stored.withColumn("restored_email", F.col("email_address")), ["restored_email"])
+    return encryptor.reveal(
+        stored.withColumn("restored_email", F.col("email_address")), ["restored_email"]
+    )
 
 
 def encrypt_keeping_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone number with its digits encrypted and its punctuation kept, and decrypted again."""
     encryptor = DigitEncryptor(EXAMPLE_SECRET)
-    phones = load(spark, data_dir, "person_profiles").select("id", F.col("phone").alias("protected_phone"))
+    phones = load(spark, data_dir, "person_profiles").select(
+        "id", F.col("phone").alias("protected_phone")
+    )
     protected = encryptor.protect(phones, ["protected_phone"])
-    return encryptor.reveal(protected.withColumn("restored_phone", F.col("protected_phone")), ["restored_phone"])
+    return encryptor.reveal(
+        protected.withColumn("restored_phone", F.col("protected_phone")), ["restored_phone"]
+    )
+
+
+def redact_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each profile's notes with its own name, birthday and address masked."""
+    quotable = ["first_name", "last_name", "birthday", "email_address"]
+    profiles = load(spark, data_dir, "person_profiles")
+    return redact_own_values(profiles, "notes", quotable).select("id", "notes")

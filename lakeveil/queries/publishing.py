@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.operators.protect import Tokenizer, protect_rows
-from lakeveil.plans.copy import copy_to_plain_delimited
+from lakeveil.plans.copy import copy_rows, copy_to_plain_delimited
 from lakeveil.plans.mirror import ProtectedMirror, protected_history
 from lakeveil.plans.parallel import run_together
 from lakeveil.plans.related import Publication, publish_related
+from lakeveil.plans.repair import rows_to_recopy
 from lakeveil.plans.sampling import sample_related
 from lakeveil.queries import sql
+from lakeveil.queries.audits import RECONCILE_TARGET_ROWS_SQL
 from lakeveil.queries.dataset import (
     EXAMPLE_SECRET,
     LOGIN_SENSITIVE,
@@ -34,7 +36,7 @@ APPEND_CSV_SQL = "SELECT COLUMNS(*)::VARCHAR FROM person_profiles"
 
 
 def publish_long_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish long, awkward texts as CSV under an all-text external table, with every cell intact."""
+    """Publish long, awkward texts as CSV under an all-text external table, every cell intact."""
     target = Workspace(spark).table("documents", QuotedCsv(rows_per_file=50_000))
     target.append(load(spark, data_dir, "documents"))
     return spark.table(str(target.table))
@@ -65,7 +67,7 @@ MIGRATE_TO_DELIMITED_TABLE_SQL = rf"""
 
 
 def migrate_related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish four tables with addresses tokenized alike, and return the manifest of their links."""
+    """Publish four tables with addresses tokenized alike; return the manifest of their links."""
     workspace = Workspace(spark)
     sensitive = {
         "person_profiles": PROFILE_SENSITIVE,
@@ -87,17 +89,39 @@ MIGRATE_RELATED_TABLES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, count(*) AS row_count, count(*) - count(address) AS null_tokens,
            count(DISTINCT address) AS distinct_tokens,
-           count(*) FILTER (address IN (SELECT {sql.normal_email()} FROM person_profiles)) AS linked_rows,
+           count(*) FILTER (address IN (SELECT {sql.normal_email()} FROM person_profiles))
+               AS linked_rows,
            min({sql.token("address")}) AS min_token
     FROM (SELECT {sql.normal_email()} AS address FROM {table})"""
     for table in ("person_profiles", "profile_logins", "profile_changes", "subject_requests")
 )
 
 
+def recopy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy again, through the service, only the profiles that the target lacks or has stale."""
+    clear = ["city", "postcode", "balance"]
+    profiles = load(spark, data_dir, "person_profiles").select("id", *clear, *PROFILE_SENSITIVE)
+    wrong = rows_to_recopy(
+        profiles, load(spark, data_dir, "landed_profiles"), "id", clear, "landed_at"
+    )
+    target = Workspace(spark).folder("repairs", QuotedCsv())
+    copy_rows(wrong, PROFILE_SENSITIVE, stand_in_protector("profiles"), target)
+    return target.read(spark)
+
+
+RECOPY_DIFFERENCES_SQL = f"""
+    SELECT {sql.texts(["id", "city", "postcode", "balance"])}, {sql.answers()}
+    FROM person_profiles
+    WHERE id::VARCHAR IN (
+        SELECT id FROM ({RECONCILE_TARGET_ROWS_SQL}) WHERE status IN ('missing', 'differs'))"""
+
+
 def upsert_protected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a tokenized copy of the profiles, then merge the change log into it."""
     path = Workspace(spark).path("profiles")
-    mirror = ProtectedMirror(spark, path, "id", ["city", "balance"], PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET))
+    mirror = ProtectedMirror(
+        spark, path, "id", ["city", "balance"], PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET)
+    )
     mirror.load(load(spark, data_dir, "person_profiles"))
     mirror.merge(load(spark, data_dir, "profile_changes").withColumnRenamed("profile_id", "id"))
     return mirror.read()
@@ -114,13 +138,16 @@ UPSERT_PROTECTED_CHANGES_SQL = f"""
 def protected_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a tokenized version of each profile for every period in which it stayed the same."""
     changes = load(spark, data_dir, "profile_changes")
-    history = protected_history(changes, "profile_id", ["city"], PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET))
+    history = protected_history(
+        changes, "profile_id", ["city"], PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET)
+    )
     return Workspace(spark).store("history", history)
 
 
 PROTECTED_CHANGE_HISTORY_SQL = f"""
     WITH states AS (
-        SELECT DISTINCT *, [city, first_name, last_name, gender, birthday::VARCHAR, email_address] AS tracked
+        SELECT DISTINCT *,
+               [city, first_name, last_name, gender, birthday::VARCHAR, email_address] AS tracked
         FROM profile_changes),
     turns AS (
         SELECT * FROM states
@@ -128,13 +155,13 @@ PROTECTED_CHANGE_HISTORY_SQL = f"""
         QUALIFY op = 'D' OR coalesce(lag(op) OVER log, 'D') = 'D'
                 OR tracked IS DISTINCT FROM lag(tracked) OVER log)
     SELECT change_id, profile_id, changed_at AS valid_from, valid_to, city, {sql.tokens()}
-    FROM (SELECT *, lead(changed_at) OVER (PARTITION BY profile_id ORDER BY changed_at, change_id) AS valid_to
-          FROM turns)
+    FROM (SELECT *, lead(changed_at) OVER (PARTITION BY profile_id ORDER BY changed_at, change_id)
+                 AS valid_to FROM turns)
     WHERE op <> 'D'"""
 
 
 def sample_test_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a tokenized tenth of the profiles with all their sign-ins, and count those per profile."""
+    """Store a tokenized tenth of the profiles with all their sign-ins; count those per profile."""
     workspace, tokenizer = Workspace(spark), Tokenizer(EXAMPLE_SECRET)
     profiles, logins = sample_related(
         load(spark, data_dir, "person_profiles"),
@@ -147,9 +174,12 @@ def sample_test_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = protect_rows(profiles, PROFILE_SENSITIVE, tokenizer)
     logins = tokenizer.protect_nested(logins, [*LOGIN_SENSITIVE, "device.serial_no", "relay_ips"])
     stored_profiles, stored_logins = run_together(
-        spark, [lambda: workspace.store("profiles", profiles), lambda: workspace.store("logins", logins)]
+        spark,
+        [lambda: workspace.store("profiles", profiles), lambda: workspace.store("logins", logins)],
     )
     counts = stored_logins.groupBy(F.col("profile_id").alias("id")).count()
     return stored_profiles.join(counts, "id", "left").select(
-        "id", F.col("email_address").alias("email_token"), F.coalesce("count", F.lit(0)).alias("login_count")
+        "id",
+        F.col("email_address").alias("email_token"),
+        F.coalesce("count", F.lit(0)).alias("login_count"),
     )

@@ -20,7 +20,9 @@ def _logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def encode_ordinal_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each profile's sensitive cells as the JSON record that the service takes."""
-    return documents.encode_records(load(spark, data_dir, "person_profiles"), PROFILE_SENSITIVE, "id")
+    return documents.encode_records(
+        load(spark, data_dir, "person_profiles"), PROFILE_SENSITIVE, "id"
+    )
 
 
 ENCODE_ORDINAL_RECORDS_SQL = f"""
@@ -31,7 +33,9 @@ ENCODE_ORDINAL_RECORDS_SQL = f"""
 def build_request_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profiles in id order as request bodies of 100 records, with the ids that each covers."""
     profiles = load(spark, data_dir, "person_profiles")
-    return documents.build_envelopes(profiles, PROFILE_SENSITIVE, "id", APPLICATION_ID, "profiles", 100)
+    return documents.build_envelopes(
+        profiles, PROFILE_SENSITIVE, "id", APPLICATION_ID, "profiles", 100
+    )
 
 
 BUILD_REQUEST_ENVELOPES_SQL = f"""
@@ -41,7 +45,8 @@ BUILD_REQUEST_ENVELOPES_SQL = f"""
                'RECORDS', list(record ORDER BY id),
                'COLUMNS', [{{name: name, tablename: 'profiles'}} FOR name IN {PROFILE_SENSITIVE}],
                'aid', '{APPLICATION_ID}', 'tid', '0')::VARCHAR AS body
-    FROM (SELECT id, (row_number() OVER (ORDER BY id) - 1) // 100 + 1 AS batch_no, {_RECORD_SQL} AS record
+    FROM (SELECT id, (row_number() OVER (ORDER BY id) - 1) // 100 + 1 AS batch_no,
+                 {_RECORD_SQL} AS record
           FROM person_profiles)
     GROUP BY batch_no"""
 
@@ -49,7 +54,9 @@ BUILD_REQUEST_ENVELOPES_SQL = f"""
 def parse_reply_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cell of every usable reply. The ids of the other replies are written aside."""
     replies = load(spark, data_dir, "service_replies")
-    Workspace(spark).folder("unusable_replies").append(documents.unusable_bodies(replies, "reply_id"))
+    Workspace(spark).folder("unusable_replies").append(
+        documents.unusable_bodies(replies, "reply_id")
+    )
     return documents.parse_envelopes(replies, "reply_id")
 
 
@@ -59,8 +66,10 @@ _REPLY_RECORDS_SQL = f"""
     FROM ({_REPLIES_SQL})"""
 
 PARSE_REPLY_ENVELOPES_SQL = f"""
-    SELECT reply_id, record_no, cell_no, column_name, {sql.cell_at("record", "cell_no")} AS cell_value
-    FROM (SELECT *, unnest(names) AS column_name, (generate_subscripts(names, 1) - 1)::INTEGER AS cell_no
+    SELECT reply_id, record_no, cell_no, column_name,
+           {sql.cell_at("record", "cell_no")} AS cell_value
+    FROM (SELECT *, unnest(names) AS column_name,
+                 (generate_subscripts(names, 1) - 1)::INTEGER AS cell_no
           FROM ({_REPLY_RECORDS_SQL}))"""
 
 
@@ -72,7 +81,8 @@ def order_record_values(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_RECORD_VALUES_SQL = f"""
     SELECT reply_id, record_no, len(ordinals)::INTEGER AS cell_count,
            coalesce(array_to_string(
-               [coalesce({sql.cell_at("record", "ordinal")}, 'null') FOR ordinal IN ordinals], ','), '') AS line_text
+               [coalesce({sql.cell_at("record", "ordinal")}, 'null') FOR ordinal IN ordinals], ','
+           ), '') AS line_text
     FROM (SELECT *, list_sort([name::HUGEINT FOR name IN json_keys(record)
                                IF regexp_full_match(name, '0|[1-9][0-9]*')]) AS ordinals
           FROM ({_REPLY_RECORDS_SQL}))"""
@@ -85,15 +95,18 @@ def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select("reply_id", "record_no", "request_id", *PROFILE_SENSITIVE)
 
 
+_NAMED_CELLS_SQL = sql.each(
+    PROFILE_SENSITIVE, lambda name: sql.cell_at("record", f"list_position(folded, '{name}') - 1")
+)
+
 RECORDS_TO_TABLE_SQL = f"""
-    SELECT reply_id, record_no, request_id,
-           {sql.each(PROFILE_SENSITIVE, lambda name: sql.cell_at("record", f"list_position(folded, '{name}') - 1"))}
+    SELECT reply_id, record_no, request_id, {_NAMED_CELLS_SQL}
     FROM (SELECT *, [{sql.fold("name")} FOR name IN names] AS folded FROM ({_REPLY_RECORDS_SQL}))
     WHERE http_status = 200"""
 
 
 def check_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request's latest reply can be trusted. Replies to no request are written aside."""
+    """Whether each request's latest reply can be trusted. Stray replies are listed aside."""
     requests, replies = _logs(spark, data_dir)
     Workspace(spark).folder("stray_replies").append(logs.stray_replies(requests, replies))
     return logs.judge_replies(requests, replies)
@@ -103,7 +116,8 @@ CHECK_SERVICE_REPLIES_SQL = f"""
     WITH requests AS ({_REQUESTS_SQL}),
     latest AS (
         SELECT *, count(*) OVER (PARTITION BY request_id) AS reply_count FROM ({_REPLIES_SQL})
-        QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC, reply_id DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY request_id ORDER BY received_at DESC, reply_id DESC) = 1),
     incomplete AS (
         SELECT request_id
         FROM (SELECT *, unnest(json_keys(sent)) AS name
@@ -123,7 +137,7 @@ CHECK_SERVICE_REPLIES_SQL = f"""
 
 
 def replay_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resend the requests without a successful reply. Those too broken to send are written aside."""
+    """Resend the requests without a successful reply. Those too broken are listed aside."""
     cells, unusable = replay_open_requests(*_logs(spark, data_dir), digest_service)
     Workspace(spark).folder("unusable_requests").append(unusable)
     return cells
@@ -134,7 +148,8 @@ _REQUEST_CELLS_SQL = f"""
            coalesce(entry ->> '$.tablename', '') AS table_label,
            coalesce(entry ->> '$.name', '') AS column_name,
            {sql.cell_at("record", "cell_no")} AS plain_value
-    FROM (SELECT *, unnest(entries) AS entry, (generate_subscripts(entries, 1) - 1)::INTEGER AS cell_no
+    FROM (SELECT *, unnest(entries) AS entry,
+                 (generate_subscripts(entries, 1) - 1)::INTEGER AS cell_no
           FROM (SELECT request_id, sent_at, aid, entries, unnest(records) AS record,
                        (generate_subscripts(records, 1) - 1)::INTEGER AS record_no
                 FROM ({_REQUESTS_SQL})))
@@ -148,7 +163,7 @@ REPLAY_FAILED_REQUESTS_SQL = f"""
 
 
 def build_value_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the logs' pairs of plain and protected values in a folder of their own, and return them."""
+    """The logs' pairs of plain and protected values, stored in a folder of their own."""
     return Workspace(spark).store("restricted/vault", logs.value_vault(*_logs(spark, data_dir)))
 
 
@@ -157,7 +172,8 @@ _CELL_PAIRS_SQL = f"""
         SELECT * FROM ({_REPLIES_SQL}) WHERE http_status = 200
         QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at, reply_id) = 1),
     answers AS (
-        SELECT request_id, unnest(a.records) AS answer, generate_subscripts(a.records, 1) - 1 AS record_no
+        SELECT request_id, unnest(a.records) AS answer,
+               generate_subscripts(a.records, 1) - 1 AS record_no
         FROM ({_REQUESTS_SQL}) q JOIN earliest a USING (request_id)
         WHERE q.usable AND q.names IS NOT DISTINCT FROM a.names AND len(q.records) = len(a.records))
     SELECT aid, table_label, column_name, plain_value,
@@ -171,7 +187,7 @@ BUILD_VALUE_VAULT_SQL = f"""
 
 
 def audit_service_determinism(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per application and column, whether the service is consistent, merges values or echoes them."""
+    """Per application and column, whether the service is consistent, merges or echoes values."""
     return logs.determinism_report(logs.value_vault(*_logs(spark, data_dir)))
 
 
@@ -183,8 +199,10 @@ AUDIT_SERVICE_DETERMINISM_SQL = f"""
            count(*) FILTER (plain_value = protected_value) AS echoed_cells
     FROM (
         SELECT *,
-            count(DISTINCT protected_value) OVER (PARTITION BY aid, table_label, column_name, plain_value) AS answers,
-            count(DISTINCT plain_value) OVER (PARTITION BY aid, table_label, column_name, protected_value) AS askers
+            count(DISTINCT protected_value) OVER (
+                PARTITION BY aid, table_label, column_name, plain_value) AS answers,
+            count(DISTINCT plain_value) OVER (
+                PARTITION BY aid, table_label, column_name, protected_value) AS askers
         FROM ({_CELL_PAIRS_SQL}))
     GROUP BY ALL"""
 
@@ -199,6 +217,7 @@ SERVICE_USAGE_DAILY_SQL = f"""
            count(*) FILTER (NOT usable) AS unusable_count,
            coalesce(sum(len(records)), 0)::BIGINT AS record_count,
            coalesce(max(len(records)), 0) AS max_records,
-           coalesce(sum(list_sum([list_count(record ->> '$.*') FOR record IN records])), 0)::BIGINT AS cell_count,
+           coalesce(sum(list_sum([list_count(record ->> '$.*') FOR record IN records])), 0)::BIGINT
+               AS cell_count,
            coalesce(sum(strlen(body)), 0)::BIGINT AS body_bytes
     FROM ({_REQUESTS_SQL}) GROUP BY ALL"""

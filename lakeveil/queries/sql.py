@@ -13,7 +13,8 @@ def token(value: str) -> str:
     """HMAC-SHA-256 of a value's text under the example key."""
     block = EXAMPLE_KEY.encode().ljust(64, b"\0")
     inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
-    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode(({value})::VARCHAR))))"
+    inner_digest = f"sha256(unhex('{inner}') || encode(({value})::VARCHAR))"
+    return f"sha256(unhex('{outer}') || unhex({inner_digest}))"
 
 
 def fold(text: str) -> str:
@@ -37,9 +38,13 @@ def tokens(columns: Iterable[str] = tuple(PROFILE_SENSITIVE)) -> str:
     return each(columns, token)
 
 
-def answers(table_label: str = "profiles", columns: Iterable[str] = tuple(PROFILE_SENSITIVE)) -> str:
+def answers(
+    table_label: str = "profiles", columns: Iterable[str] = tuple(PROFILE_SENSITIVE)
+) -> str:
     """A select list of the stand-in service's answers to the columns."""
-    return each(columns, lambda name: f"sha256('{APPLICATION_ID}:{table_label}:{name}:' || {name}::VARCHAR)")
+    return each(
+        columns, lambda name: f"sha256('{APPLICATION_ID}:{table_label}:{name}:' || {name}::VARCHAR)"
+    )
 
 
 def texts(columns: Iterable[str]) -> str:
@@ -51,7 +56,8 @@ def cells(table: str, columns: Iterable[str], keep: str = "") -> str:
     """One row per cell of the columns: ``column_name`` and the text ``value``."""
     kept = f"{keep}, " if keep else ""
     return " UNION ALL ".join(
-        f"SELECT {kept}'{name}' AS column_name, {name}::VARCHAR AS value FROM {table}" for name in columns
+        f"SELECT {kept}'{name}' AS column_name, {name}::VARCHAR AS value FROM {table}"
+        for name in columns
     )
 
 
@@ -70,7 +76,8 @@ def documents(table: str) -> str:
                          IF coalesce(json_type(item), '') <> 'OBJECT']) = 0, false) AS usable
             FROM (
                 SELECT *, doc -> '$.COLUMNS[*]' AS entries, doc -> '$.RECORDS[*]' AS records
-                FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc FROM {table})))"""
+                FROM (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS doc
+                      FROM {table})))"""
 
 
 def cell_at(record: str, key: str) -> str:
@@ -107,4 +114,5 @@ HEADED_LINES = f"""
 # Each profile's last change.
 DECIDING_CHANGES = """
     SELECT * FROM profile_changes
-    QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY changed_at DESC, change_id DESC) = 1"""
+    QUALIFY row_number() OVER (
+        PARTITION BY profile_id ORDER BY changed_at DESC, change_id DESC) = 1"""

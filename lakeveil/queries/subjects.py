@@ -39,10 +39,12 @@ ANSWER_ACCESS_REQUESTS_SQL = f"""
 
 
 def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish profiles and sign-ins by token, erase those who asked, and return the sign-ins left."""
+    """Publish profiles and sign-ins by token, erase those who asked; return the sign-ins left."""
 
     def by_token(rows: DataFrame, *kept: str) -> DataFrame:
-        return with_email_token(rows, "email_address", EXAMPLE_SECRET, "email_token").select(*kept, "email_token")
+        return with_email_token(
+            rows, "email_address", EXAMPLE_SECRET, "email_token"
+        ).select(*kept, "email_token")
 
     workspace = Workspace(spark)
     profiles = VersionedTable(spark, workspace.path("profiles"))
@@ -51,7 +53,9 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         [
             lambda: profiles.append(by_token(load(spark, data_dir, "person_profiles"), "id")),
-            lambda: logins.append(by_token(load(spark, data_dir, "profile_logins"), "login_id", "profile_id")),
+            lambda: logins.append(
+                by_token(load(spark, data_dir, "profile_logins"), "login_id", "profile_id")
+            ),
         ],
     )
     tickets = by_token(_tickets(spark, data_dir, "erase"), "ticket_id")
@@ -61,9 +65,10 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ERASE_SUBJECTS_SQL = f"""
-    WITH asked AS (SELECT {sql.normal_email()} AS address FROM subject_requests WHERE kind = 'erase')
+    WITH asked AS (
+        SELECT {sql.normal_email()} AS address FROM subject_requests WHERE kind = 'erase')
     SELECT login_id, profile_id, {sql.token("address")} AS email_token
     FROM (SELECT *, {sql.normal_email()} AS address FROM profile_logins)
     ANTI JOIN asked USING (address)
-    ANTI JOIN (SELECT id FROM person_profiles WHERE {sql.normal_email()} IN (SELECT address FROM asked))
-           ON profile_id = id"""
+    ANTI JOIN (SELECT id FROM person_profiles
+               WHERE {sql.normal_email()} IN (SELECT address FROM asked)) ON profile_id = id"""

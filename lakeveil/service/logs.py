@@ -62,7 +62,9 @@ def value_vault(requests: DataFrame, replies: DataFrame) -> DataFrame:
     earliest = F.min(F.struct("received_at", "reply_id", "body"))["body"].alias("reply_body")
     answers = successful(replies).groupBy("request_id").agg(earliest)
     pairs = _parse_both(requests.join(answers, "request_id")).where(_same_columns() & _same_count())
-    zipped = F.arrays_zip(F.col("request.RECORDS").alias("plain"), F.col("reply.RECORDS").alias("safe"))
+    zipped = F.arrays_zip(
+        F.col("request.RECORDS").alias("plain"), F.col("reply.RECORDS").alias("safe")
+    )
     records = pairs.select("sent_at", "request.aid", "request.COLUMNS", F.inline(zipped))
     cells = records.select("*", F.posexplode("COLUMNS").alias("position", "entry")).select(
         F.coalesce("aid", F.lit("")).alias("aid"),
@@ -81,13 +83,17 @@ def value_vault(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 def determinism_report(vault: DataFrame) -> DataFrame:
     """Per application, table and column: whether the service is consistent, merges or echoes."""
-    echoed = F.when(F.col("plain_value") == F.col("protected_value"), F.col("times_seen")).otherwise(0)
+    echoed = F.when(
+        F.col("plain_value") == F.col("protected_value"), F.col("times_seen")
+    ).otherwise(0)
     # Each pair is counted once from its plain value and once from its protected value.
     ends = vault.withColumn("echoed", echoed).unpivot(
         [*_SCOPE, "times_seen", "echoed"], ["plain_value", "protected_value"], "side", "value"
     )
     values = ends.groupBy(*_SCOPE, "side", "value").agg(
-        F.count("*").alias("partners"), F.sum("times_seen").alias("cells"), F.sum("echoed").alias("echoed")
+        F.count("*").alias("partners"),
+        F.sum("times_seen").alias("cells"),
+        F.sum("echoed").alias("echoed"),
     )
     is_plain, ambiguous = F.col("side") == "plain_value", F.col("partners") > 1
     return values.groupBy(*_SCOPE).agg(

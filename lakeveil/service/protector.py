@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeveil.functions import ciphers
-from lakeveil.functions.names import column, fold_name, quote_name
-from lakeveil.functions.secret import Secret
-from lakeveil.operators.checkpoints import materialize
+from lakeveil.functions.names import fold_name, quote_name
 from lakeveil.operators.columns import text_cells
-from lakeveil.operators.protect import Protector, with_keyed_columns
-from lakeveil.operators.skew import skew_join
 from lakeveil.service.client import ServiceClient
 
-_ANSWERS, _REFUSED, _LOOKUP, _ANSWER = "__answers", "refused", "__lookup", "__answer"
+_ANSWERS, _REFUSED = "__answers", "refused"
 
 
 @dataclass(frozen=True)
@@ -71,42 +66,13 @@ def _answer_batch(
     answers = [next(replies) if record else record for record in records]
     protected = [
         pa.array(
-            [answer[key] if answer and key in record else None for record, answer in zip(records, answers)],
+            [
+                answer[key] if answer and key in record else None
+                for record, answer in zip(records, answers)
+            ],
             pa.string(),
         )
         for key in keys
     ]
     refused = pa.array([answer is None for answer in answers], pa.bool_())
     return pa.StructArray.from_arrays([*protected, refused], [*keys, _REFUSED])
-
-
-@dataclass(frozen=True)
-class DistinctValueProtector:
-    """Asks ``inner`` about each different value of a column once, and joins the answers back.
-
-    It trades a shuffle per column for fewer calls, which pays when values repeat and the service
-    is the bottleneck. The answers are stored, so that neither a lost executor nor a second action
-    asks again; they are filed under a token whose key dies with the run, not under the plaintext.
-    """
-
-    inner: Protector
-
-    def protect(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Replace the cells of ``columns`` by the answers to their values."""
-        run_secret = Secret.random()
-
-        def with_lookup(table: DataFrame, name: str) -> DataFrame:
-            (text,) = text_cells(table, [name])
-            return with_keyed_columns(
-                table, run_secret, lambda keys: {_LOOKUP: F.unhex(ciphers.token(text, keys))}
-            )
-
-        protected = rows
-        for name in columns:
-            values = rows.select(column(name)).where(column(name).isNotNull()).distinct()
-            answers = self.inner.protect(with_lookup(values, name), [name])
-            dictionary = materialize(answers.select(_LOOKUP, column(name).alias(_ANSWER)))
-            waiting = with_lookup(protected, name).drop(name)
-            joined = skew_join(waiting, dictionary, _LOOKUP, "left", like=with_lookup(rows, name))
-            protected = joined.drop(_LOOKUP).withColumnRenamed(_ANSWER, name)
-        return protected.select(*map(quote_name, rows.columns))

@@ -8,11 +8,13 @@ from lakeveil.service.client import parse_document
 
 
 def digest_service(body: str) -> str:
-    """A transport that answers each cell with hex SHA-256 of ``<aid>:<tablename>:<name>:<value>``."""
+    """A transport that answers a cell with the SHA-256 of ``<aid>:<tablename>:<name>:<value>``."""
     request = parse_document(body)
     aid = _as_written(request.get("aid"))
     prefixes = {
-        str(position): f"{aid}:{_as_written(entry.get('tablename'))}:{_as_written(entry.get('name'))}:"
+        str(
+            position
+        ): f"{aid}:{_as_written(entry.get('tablename'))}:{_as_written(entry.get('name'))}:"
         for position, entry in enumerate(request["COLUMNS"])
     }
     records = [

@@ -45,8 +45,7 @@ class BatchFolder:
 
     def declare(self, rows: DataFrame) -> None:
         """Fix the folder's columns to those of ``rows``, or raise if it has others."""
-        self._layout.check(rows.schema)
-        self._layout.record(rows.schema)
+        self._layout.declare(rows.schema)
 
     def stage(self, rows: DataFrame) -> str:
         """Write rows where readers don't look, and return that place."""
@@ -63,7 +62,9 @@ class BatchFolder:
 
     def read(self) -> DataFrame:
         """The published rows, with their batch number in a last column named by the label."""
-        return self.spark.read.schema(self._layout.schema().add(self.label, "integer")).parquet(self.path)
+        return self.spark.read.schema(
+            self._layout.schema().add(self.label, "integer")
+        ).parquet(self.path)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{self.label}={number}"

@@ -17,7 +17,7 @@ _CATALOG_NAME = re.compile(r"[A-Za-z0-9_]+")
 
 @dataclass(frozen=True)
 class TableName:
-    """A table in the session's catalog. An absent database is created, at ``database_path`` if given."""
+    """A table in the catalog. An absent database is created, at ``database_path`` if given."""
 
     database: str
     table: str
@@ -76,9 +76,10 @@ def create_external_table(
     location = f" LOCATION {sql_string(name.database_path)}" if name.database_path else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name.database)}{location}")
     columns = T.StructType([T.StructField(field.name, field.dataType) for field in schema]).toDDL()
-    partitions = f"PARTITIONED BY ({', '.join(map(quote_name, partition_by))})" if partition_by else ""
+    if partition_by:
+        storage_clause += f" PARTITIONED BY ({', '.join(map(quote_name, partition_by))})"
     spark.sql(
-        f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) {storage_clause} {partitions}"
+        f"CREATE EXTERNAL TABLE IF NOT EXISTS {name} ({columns}) {storage_clause}"
         f" LOCATION {sql_string(Storage(spark, path).qualified(path))}"
     )
     spark.catalog.refreshTable(str(name))

@@ -41,7 +41,9 @@ class FileFormat(ABC):
         """The data source by which the catalog knows such a table."""
 
     @abstractmethod
-    def register(self, spark: SparkSession, name: TableName, path: str, schema: T.StructType) -> None:
+    def register(
+        self, spark: SparkSession, name: TableName, path: str, schema: T.StructType
+    ) -> None:
         """Create the external table if it is absent, and refresh it."""
 
 
@@ -68,7 +70,9 @@ class QuotedCsv(FileFormat):
     def provider(self, spark: SparkSession) -> str:
         return "csv"
 
-    def register(self, spark: SparkSession, name: TableName, path: str, schema: T.StructType) -> None:
+    def register(
+        self, spark: SparkSession, name: TableName, path: str, schema: T.StructType
+    ) -> None:
         create_external_table(spark, name, path, schema, using_clause("csv", self._options()))
 
     @staticmethod
@@ -101,13 +105,17 @@ class PlainDelimited(FileFormat):
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
         split = spark.read.text(list(paths)).select(split_plain(F.col("value")).alias("fields"))
-        cells = [F.nullif(F.get("fields", index), F.lit(_PLAIN_NULL)) for index in range(len(schema))]
+        cells = [
+            F.nullif(F.get("fields", index), F.lit(_PLAIN_NULL)) for index in range(len(schema))
+        ]
         return split.select(*cells).toDF(*schema.names)
 
     def provider(self, spark: SparkSession) -> str:
         return "hive" if spark.conf.get("spark.sql.catalogImplementation") == "hive" else "csv"
 
-    def register(self, spark: SparkSession, name: TableName, path: str, schema: T.StructType) -> None:
+    def register(
+        self, spark: SparkSession, name: TableName, path: str, schema: T.StructType
+    ) -> None:
         """With a Hive catalog, the native table. Without one, a CSV table and a view to query.
 
         Spark's CSV source reads an empty field as null and can't be told otherwise. The view
@@ -143,5 +151,7 @@ class Parquet(FileFormat):
     def provider(self, spark: SparkSession) -> str:
         return "parquet"
 
-    def register(self, spark: SparkSession, name: TableName, path: str, schema: T.StructType) -> None:
+    def register(
+        self, spark: SparkSession, name: TableName, path: str, schema: T.StructType
+    ) -> None:
         create_external_table(spark, name, path, schema, using_clause("parquet"))

@@ -37,9 +37,11 @@ class FolderLayout:
         if found != offered:
             raise LayoutError(f"{self.folder} holds {found}, but the rows are {offered}.")
 
-    def record(self, schema: T.StructType) -> None:
-        """Remember the columns, unless they are known."""
-        if not self.exists():
+    def declare(self, schema: T.StructType) -> None:
+        """Remember the columns, or raise if the folder is known to have others."""
+        if self.exists():
+            self.check(schema)
+        else:
             content = {"format": self.format_name, "schema": schema.toNullable().jsonValue()}
             self.storage.write_json(self._path, content)
 

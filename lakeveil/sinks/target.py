@@ -26,12 +26,12 @@ class Target:
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving earlier ones alone, and make them show in the table.
 
-        The layout is checked first. A write that fails adds no file and creates no table.
+        The layout is checked first. A write that fails adds no rows and creates no table.
         """
         spark, stored = rows.sparkSession, self.file_format.storable(rows)
         self._check_stored(stored)
+        self._layout(spark).declare(stored.schema)
         self.file_format.append(stored, self.path)
-        self._layout(spark).record(stored.schema)
         if self.table is not None:
             self.file_format.register(spark, self.table, self.path, stored.schema)
 
@@ -40,7 +40,7 @@ class Target:
         return self.file_format.read(spark, files or [self.path], self._layout(spark).schema())
 
     def exists(self, spark: SparkSession) -> bool:
-        """Whether anything has been appended."""
+        """Whether the folder has been given its columns, so that it can be read."""
         return self._layout(spark).exists()
 
     def refresh(self, spark: SparkSession) -> None:

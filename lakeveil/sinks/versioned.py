@@ -59,18 +59,25 @@ class VersionedTable:
         names = {name for (name,) in rows.select("file_name").distinct().collect()}
         return [file for file in version.files if posixpath.basename(file) in names]
 
+    def declare(self, rows: DataFrame) -> None:
+        """Fix the table's columns to those of ``rows``, or raise if it has others."""
+        self._layout.declare(rows.schema)
+
     def append(self, rows: DataFrame) -> Version:
         """Add rows to the current version."""
         return self.replace(self.current(), [], rows)
 
     def replace(
-        self, base: Version, files: Sequence[str], rows: DataFrame, notes: dict[str, Any] | None = None
+        self,
+        base: Version,
+        files: Sequence[str],
+        rows: DataFrame,
+        notes: dict[str, Any] | None = None,
     ) -> Version:
         """Publish the version after ``base``, with ``rows`` in the place of some of its files."""
-        self._layout.check(rows.schema)
+        self.declare(rows)
         folder = self._storage.new_folder(f"{self.path}/data", "files")
         rows.write.parquet(folder)
-        self._layout.record(rows.schema)
         dropped = set(files)
         kept = {file: size for file, size in base.files.items() if file not in dropped}
         added = {self._relative(path): size for path, size in self._storage.files(folder)}

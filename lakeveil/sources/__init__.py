@@ -14,7 +14,9 @@ class Source(Protocol):
         """All rows and columns. Spark fetches only those that the job goes on to use."""
 
 
-def read_source(spark: SparkSession, source: Source, columns: ColumnList | None = None) -> DataFrame:
+def read_source(
+    spark: SparkSession, source: Source, columns: ColumnList | None = None
+) -> DataFrame:
     """The listed columns of a source in list order, or all of them. A bad list raises."""
     rows = source.read(spark)
     return rows if columns is None else select_columns(rows, columns)

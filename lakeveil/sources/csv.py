@@ -4,7 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from lakeveil.functions.names import column
 from lakeveil.operators.columns import fill_empty
 
 # RFC 4180 quoting, in which a backslash or NUL is ordinary data.
@@ -33,10 +35,17 @@ class CsvSource:
         options = {**QUOTING, "header": True, "multiLine": self.multiline, "enforceSchema": False}
         if self.line_end:
             options["lineSep"] = self.line_end
-        schema = spark.read.options(**options).csv(self.path).schema
+        names = spark.read.options(**options).csv(self.path).columns
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in [*names, _RAGGED]])
         reader = spark.read.options(**options, columnNameOfCorruptRecord=_RAGGED)
-        records = reader.schema(schema.add(_RAGGED, "string")).csv(self.path)
-        # Spark's own fail-fast mode would quote the record, plaintext and all, in its error.
-        message = F.concat(F.lit("A record doesn't fit the header of "), F.col("_metadata.file_path"))
+        records = reader.schema(schema).csv(self.path)
+
+        # Spark's own fail-fast mode would quote the record, plaintext and all, in its error. The
+        # message uses every field because Spark checks a record's width only if it parses them all.
+        message = F.format_string(
+            "A record with %d filled fields doesn't fit the header of %s",
+            F.size(F.array_compact(F.array(*map(column, names)))),
+            F.col("_metadata.file_path"),
+        )
         checked = records.where(F.assert_true(F.col(_RAGGED).isNull(), message).isNull())
         return fill_empty(checked.drop(_RAGGED))

@@ -112,5 +112,7 @@ class Storage:
     def _visible(self, folder: str) -> list[tuple[str, Any]]:
         if not self.exists(folder):
             return []
-        listed = ((item.getPath().getName(), item) for item in self._fs.listStatus(self._path(folder)))
+        listed = (
+            (item.getPath().getName(), item) for item in self._fs.listStatus(self._path(folder))
+        )
         return [(name, status) for name, status in listed if not name.startswith(("_", "."))]

@@ -13,4 +13,5 @@ def mirror_stream(changes: DataFrame, mirror: ProtectedMirror, run: StreamRun) -
     The mirror decides by change time and remembers deletes, so the query keeps no state and needs
     no watermark: a change counts however late it is, and a replayed batch is skipped.
     """
+    mirror.declare(changes)
     return run.start(changes.writeStream.foreachBatch(mirror.merge))

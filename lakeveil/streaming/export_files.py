@@ -1,6 +1,7 @@
 """Watching a folder for export files and copying each new file once."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +11,7 @@ from lakeveil.operators.protect import Protector, protect_rows
 from lakeveil.plans.copy import require_apart
 from lakeveil.plans.parallel import run_together
 from lakeveil.sinks.batches import BatchFolder
-from lakeveil.sources.lines import ExportFiles, NumberedLines, quoted_fields
+from lakeveil.sources.lines import HEADED_LINES, ExportFiles, NumberedLines, quoted_fields
 from lakeveil.streaming.runs import StreamRun
 
 
@@ -23,7 +24,7 @@ def copy_arriving_files(
     target: BatchFolder,
     quarantine: BatchFolder,
     run: StreamRun,
-    files_per_batch: int = 1000,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Copy the named fields of each new file, read by its own header, with its ``file_id``.
 
@@ -34,12 +35,17 @@ def copy_arriving_files(
     require_apart(spark, target.path, quarantine.path)
     names = parse_column_list([*passthrough, *parse_column_list(sensitive)])
 
+    def outputs(headed_lines: DataFrame) -> dict[BatchFolder, DataFrame]:
+        records, unreadable = quoted_fields(headed_lines, names)
+        protected = protect_rows(records.drop("line_no"), sensitive, protector)
+        return {target: protected, quarantine: unreadable}
+
     def copy_batch(text: DataFrame, batch_no: int) -> None:
         lines = NumberedLines(text)
-        records, unreadable = quoted_fields(lines.headed_lines, names)
-        protected = protect_rows(records.drop("line_no"), sensitive, protector)
-        writes = [lambda: target.publish(batch_no, protected), lambda: quarantine.publish(batch_no, unreadable)]
-        run_together(text.sparkSession, writes)
+        batches = outputs(lines.headed_lines).items()
+        run_together(spark, [partial(folder.publish, batch_no, rows) for folder, rows in batches])
         lines.discard()
 
+    for folder, rows in outputs(spark.createDataFrame([], HEADED_LINES)).items():
+        folder.declare(rows)
     return run.start(files.stream(spark, files_per_batch).writeStream.foreachBatch(copy_batch))

@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeveil.functions import ciphers
 from lakeveil.functions.names import column
 from lakeveil.functions.secret import Secret
 from lakeveil.functions.text import as_text
 from lakeveil.operators.columns import ColumnList
-from lakeveil.operators.protect import Protector, protect_rows, with_keyed_columns
+from lakeveil.operators.protect import Protector, protect_rows, with_fingerprint
 from lakeveil.streaming.runs import StreamRun
 
 _FINGERPRINT = "__fingerprint"
 
 
 def protect_stream(
-    rows: DataFrame, sensitive: ColumnList, protector: Protector, secret: Secret, path: str, run: StreamRun
+    rows: DataFrame,
+    sensitive: ColumnList,
+    protector: Protector,
+    secret: Secret,
+    path: str,
+    run: StreamRun,
 ) -> StreamingQuery:
     """Append the protected rows to the Parquet folder ``path``, leaving out redeliveries.
 
@@ -31,9 +35,7 @@ def protect_stream(
     are dropped before they are protected, so the protector needn't be deterministic.
     """
     row_text = as_text(F.struct(*map(column, rows.columns)), rows.schema)
-    marked = with_keyed_columns(
-        rows, secret, lambda keys: {_FINGERPRINT: F.unhex(ciphers.token(row_text, keys))}
-    )
+    marked = with_fingerprint(rows, row_text, secret, _FINGERPRINT)
     thinned = marked.mapInArrow(_drop_copies_within_batches, marked.schema)
     first_deliveries = thinned.dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
     protected = protect_rows(first_deliveries, sensitive, protector)

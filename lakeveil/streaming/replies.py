@@ -14,7 +14,9 @@ from lakeveil.service.logs import successful
 from lakeveil.sinks.batches import BatchFolder
 from lakeveil.streaming.runs import StreamRun
 
-_OUTCOMES = "request_id long, sent_at timestamp_ntz, reply_id long, wait_micros long, timed_out boolean"
+_OUTCOMES = (
+    "request_id long, sent_at timestamp_ntz, reply_id long, wait_micros long, timed_out boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -23,8 +25,11 @@ class ReplyMatcher:
 
     Either log may run ahead of the other by any amount, but within a log no entry may come more
     than ``max_disorder`` after a younger one. That bounds the state: a request's outcome is written
-    once both logs have passed its deadline by that much. The replies to one request are spread
-    over ``spread`` tasks, at the price of that many copies of each waiting request.
+    once both logs have passed its deadline by that much. After a restart, Spark settles nothing
+    until it has seen a new entry in each log.
+
+    The replies to one request are spread over ``spread`` tasks, at the price of that many copies
+    of each waiting request.
     """
 
     spark: SparkSession
@@ -50,13 +55,19 @@ class ReplyMatcher:
             F.pmod(F.hash("reply_id"), F.lit(self.spread)).alias("reply_salt"),
         ).withWatermark("received", delay)
 
-        same_request = (F.col("request_id") == F.col("answers")) & (F.col("salt") == F.col("reply_salt"))
+        same_request = (F.col("request_id") == F.col("answers")) & (
+            F.col("salt") == F.col("reply_salt")
+        )
         candidates = waiting.join(answers, same_request & self._in_time("sent", "received"), "left")
-        earliest = candidates.drop("received").groupBy("request_id", "sent_at", "sent").agg(_earliest())
-        return run.start(_outcomes(earliest).writeStream.format("parquet").option("path", self._streamed))
+        earliest = candidates.drop("received").groupBy(
+            "request_id", "sent_at", "sent"
+        ).agg(_earliest())
+        return run.start(
+            _outcomes(earliest).writeStream.format("parquet").option("path", self._streamed)
+        )
 
     def finish(self, requests: DataFrame, replies: DataFrame) -> None:
-        """Once both logs have ended, settle from the whole logs every request still without outcome.
+        """Once both logs have ended, settle from them every request still without an outcome.
 
         These are the last ones, which no watermark will pass, and any that came too late.
         """
@@ -64,9 +75,13 @@ class ReplyMatcher:
             self._read_streamed().select("request_id"), "request_id", "left_anti"
         )
         answers = successful(replies).select("request_id", "reply_id", "received_at")
-        in_time = skew_join(answers, unsettled, "request_id").where(self._in_time("sent_at", "received_at"))
+        in_time = skew_join(answers, unsettled, "request_id").where(
+            self._in_time("sent_at", "received_at")
+        )
         candidates = unsettled.unionByName(in_time, allowMissingColumns=True)
-        self._closing.publish(0, _outcomes(candidates.groupBy("request_id", "sent_at").agg(_earliest())))
+        self._closing.publish(
+            0, _outcomes(candidates.groupBy("request_id", "sent_at").agg(_earliest()))
+        )
 
     def read(self) -> DataFrame:
         """The outcomes so far."""

@@ -46,6 +46,7 @@ class HourlyVolume:
                 F.count_if(column(load_time) - column(event_time) > late_after).alias("late_rows"),
             )
         )
+        self._table.versions.declare(_numbered(totals, 0))
         return run.start(totals.writeStream.outputMode("update").foreachBatch(self._store))
 
     def read(self) -> DataFrame:
@@ -55,4 +56,8 @@ class HourlyVolume:
     def _store(self, totals: DataFrame, batch_no: int) -> None:
         # A replayed batch is not skipped, as Spark saves its state only if it is computed. It
         # stores the same totals under the same number again, which changes nothing.
-        self._table.merge(totals.withColumn("batch_no", F.lit(batch_no).cast("long")))
+        self._table.merge(_numbered(totals, batch_no))
+
+
+def _numbered(totals: DataFrame, batch_no: int) -> DataFrame:
+    return totals.withColumn("batch_no", F.lit(batch_no).cast("long"))
