@@ -4,9 +4,14 @@ Features are hashed into vectors of a fixed size, so a model doesn't grow with t
 scoring needs no join.
 """
 
-from collections.abc import Sequence
-
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    NaiveBayes,
+    ProbabilisticClassificationModel,
+)
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -15,6 +20,7 @@ from pyspark.sql import types as T
 
 from lakeveil.functions.names import column, quote_name
 
+_TERMS, _VECTOR, _ODDS = "__terms", "__vector", "__odds"
 _VECTOR_SIZE = 1 << 16
 # Scores are given to this many decimals, which hides the order in which tasks were summed.
 _DECIMALS = 6
@@ -30,25 +36,19 @@ def classify_cells(
     A naive Bayes model learns from the training cells what each ``label`` looks like. It sees
     only the text: its shape, its length, its letter triples and the value as a whole.
     """
-    examples = cells.where(is_training).groupBy(column(label), "value").count()
-    seen = sorted(
-        kind for (kind,) in cells.where(is_training).select(column(label)).distinct().collect()
-    )
-    if not seen:
-        return cells.withColumns(
-            {"predicted_column": F.lit(kinds[0]), "confidence": F.lit(1 / len(kinds))}
-        )
-
-    position = (F.array_position(F.lit(seen), column(label)) - 1).cast("double")
-    training = _vectors(examples, _text_terms(F.col("value"))).withColumn("__kind", position)
-    bayes = NaiveBayes(featuresCol="__vector", labelCol="__kind", weightCol="count", smoothing=0.1)
-    model = bayes.fit(training).setRawPredictionCol("").setPredictionCol("").setProbabilityCol(
-        "__odds"
-    )
-    scored = model.transform(_vectors(cells, _text_terms(F.col("value"))))
-    odds = F.col("__odds")
+    terms = _text_terms(F.col("value"))
+    with _examples(cells.where(is_training), column(label), F.col("value")) as examples:
+        seen = sorted(kind for (kind,) in examples.select("label").distinct().collect())
+        if not seen:
+            guess = {"predicted_column": F.lit(kinds[0]), "confidence": F.lit(1 / len(kinds))}
+            return cells.withColumns(guess)
+        position = (F.array_position(F.lit(seen), F.col("label")) - 1).cast("double")
+        bayes = NaiveBayes(featuresCol=_VECTOR, weightCol="count", smoothing=0.1)
+        model = bayes.fit(_vectors(examples.withColumn("label", position), terms))
+
+    odds = F.col(_ODDS)
     best = F.array_position(odds, F.array_max(odds)).cast("int")
-    return scored.withColumn("__odds", vector_to_array(odds)).select(
+    return _scored(model, cells, terms).select(
         *map(quote_name, cells.columns),
         F.element_at(F.lit(seen), best).alias("predicted_column"),
         F.round(F.array_max(odds), _DECIMALS).alias("confidence"),
@@ -66,38 +66,47 @@ def guess_from_columns(
     """
     terms = F.array(*(_category(name, rows.schema[name].dataType) for name in features))
     labelled = rows.where(is_training & outcome.isNotNull())
-    example_count = labelled.count()
-    if not example_count:
-        return rows.withColumn("probability", F.lit(0.5))
-
-    # Equal examples become one weighted example, as the fit passes over them many times.
-    examples = labelled.groupBy(
-        terms.alias("terms"), outcome.cast("double").alias("outcome")
-    ).count()
-    regression = LogisticRegression(
-        featuresCol="__vector",
-        labelCol="outcome",
-        weightCol="count",
-        family="binomial",
-        regParam=_PRIOR_ROWS / example_count,
-        standardization=False,
-        maxIter=40,
-        tol=1e-4,
-    )
-    model = regression.fit(_vectors(examples, F.col("terms")))
+    with _examples(labelled, outcome.cast("double"), terms) as examples:
+        (row_count,) = examples.agg(F.sum("count")).first()
+        if not row_count:
+            return rows.withColumn("probability", F.lit(0.5))
+        regression = LogisticRegression(
+            featuresCol=_VECTOR,
+            weightCol="count",
+            family="binomial",
+            regParam=_PRIOR_ROWS / row_count,
+            standardization=False,
+            maxIter=40,
+            tol=1e-4,
+        )
+        model = regression.fit(_vectors(examples, F.col("value")))
+
     # The training summary refers to the session, which Spark 4.1 can't send to a task once any
     # query has used an Observation.
     model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
-    scored = model.setPredictionCol("").setProbabilityCol("__odds").transform(_vectors(rows, terms))
-    probability = F.round(vector_to_array(F.col("__odds"))[1], _DECIMALS)
-    return scored.select(*map(quote_name, rows.columns), probability.alias("probability"))
+    probability = F.round(F.col(_ODDS)[1], _DECIMALS).alias("probability")
+    return _scored(model, rows, terms).select(*map(quote_name, rows.columns), probability)
+
+
+@contextmanager
+def _examples(rows: DataFrame, label: Column, value: Column) -> Iterator[DataFrame]:
+    """Each different ``label`` and ``value`` with its ``count``, cached while a model is fitted."""
+    examples = rows.groupBy(label.alias("label"), value.alias("value")).count().cache()
+    try:
+        yield examples
+    finally:
+        examples.unpersist()
+
+
+def _scored(model: ProbabilisticClassificationModel, rows: DataFrame, terms: Column) -> DataFrame:
+    """Add the model's probability for each label, as an array."""
+    model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(_ODDS)
+    return model.transform(_vectors(rows, terms)).withColumn(_ODDS, vector_to_array(F.col(_ODDS)))
 
 
 def _vectors(rows: DataFrame, terms: Column) -> DataFrame:
-    hasher = HashingTF(
-        inputCol="__terms", outputCol="__vector", numFeatures=_VECTOR_SIZE, binary=True
-    )
-    return hasher.transform(rows.withColumn("__terms", terms))
+    hasher = HashingTF(inputCol=_TERMS, outputCol=_VECTOR, numFeatures=_VECTOR_SIZE, binary=True)
+    return hasher.transform(rows.withColumn(_TERMS, terms))
 
 
 def _text_terms(text: Column) -> Column:

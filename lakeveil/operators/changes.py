@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakeveil.functions.names import column, quote_name
 from lakeveil.operators.checkpoints import materialize
 from lakeveil.operators.ranking import ordered_slices
-from lakeveil.operators.skew import shuffle_partitions, split_hot_rows
+from lakeveil.operators.sizing import shuffle_partitions
+from lakeveil.operators.skew import split_hot_rows
 
 # Slices reach the tasks by hash, which evens out only if there are several for each.
 _SLICES_PER_TASK = 4

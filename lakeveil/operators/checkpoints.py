@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from lakeveil.operators.sizing import will_be_broadcast
 from lakeveil.storage import Storage, scratch_root
 
 
@@ -25,3 +26,11 @@ class ScratchTable:
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut a lineage, or pin down rows that could differ or cost again if they were recomputed."""
     return ScratchTable(rows).rows
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows whose real size a join can go by, such as the few rows of a large aggregation.
+
+    Spark estimates those by their input, and would shuffle the other side before it knew better.
+    """
+    return rows if will_be_broadcast(rows) else materialize(rows)

@@ -5,16 +5,18 @@ not when one side comes straight from an aggregation. These joins find the hot k
 spread those keys' rows over several tasks and copy their partners to each. Other keys are joined
 as usual, and the sample affects only the balance, never the result.
 
-A join has one key column. Pack several into a struct; its null fields then match each other.
+A join has one key column. Pack several into a struct; its null fields then match each other. Rows
+are spread by their content, so they must come out the same when a lost task is computed again:
+join first and encrypt afterwards, or store the encrypted rows.
 """
 
-import math
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column
+from lakeveil.operators.sizing import shuffle_partitions, will_be_broadcast
 
 _SAMPLE_FRACTION = 0.02
 _MIN_SAMPLED_ROWS = 5
@@ -24,37 +26,22 @@ _SHARES_PER_TASK = 4
 _HOT_KEY, _WAYS, _SALT, _OTHER_SALT, _PRESENT = "__hot", "__ways", "__salt", "__salt2", "__present"
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that follow a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate of a DataFrame's size. No job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def find_hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """The keys that would overload a task and the ways to split each; None if there are none.
 
-    There are at most ``_SHARES_PER_TASK`` of them per shuffle partition, so they can be broadcast.
+    Each holds more than one share of the sample, so there are fewer of them than shares, whatever
+    the size of the table, and they can be broadcast.
     """
     spark = rows.sparkSession
     shares = _SHARES_PER_TASK * shuffle_partitions(spark)
-    # The row of the total has a null key, which Arrow accepts only if all its fields are nullable.
-    nullable_key = column(key).cast(rows.schema.toNullable()[key].dataType)
-    sampled = rows.select(nullable_key.alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=1)
-    counts = sampled.rollup(_HOT_KEY).agg(
-        F.count("*").alias("rows"), F.grouping_id().alias("total")
-    )
-    top = counts.orderBy(F.desc("total"), F.desc("rows")).limit(shares + 1).toArrow()
-    total, *sizes = top["rows"].to_pylist() or [0]
-    ways = [math.ceil(size * shares / total) for size in sizes if size >= _MIN_SAMPLED_ROWS]
-    ways = [count for count in ways if count > 1]
-    if not ways:
-        return None
-    hot = pa.table({_HOT_KEY: top[_HOT_KEY].slice(1, len(ways)), _WAYS: ways})
-    return spark.createDataFrame(hot, sampled.withColumn(_WAYS, F.lit(0)).schema)
+    sampled = rows.select(column(key).alias(_HOT_KEY)).sample(_SAMPLE_FRACTION, seed=1)
+    counts = sampled.groupBy(_HOT_KEY).count()
+    ways = F.ceil(F.col("count") * shares / counts.agg(F.sum("count")).scalar()).cast("int")
+    frequent = counts.where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    hot = frequent.select(_HOT_KEY, ways.alias(_WAYS)).where(F.col(_WAYS) > 1)
+    # Collected so that both sides of a join see the same list.
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
 
 
 def skew_join(
@@ -67,7 +54,7 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti", "full"):
         raise ValueError(f"Unsupported join type: {how}")
-    needs_shuffle = how == "full" or not _will_be_broadcast(one)
+    needs_shuffle = how == "full" or not will_be_broadcast(one)
     hot = find_hot_keys(many if like is None else like, key) if needs_shuffle else None
     if hot is None:
         return many.join(one, key, how)
@@ -94,12 +81,16 @@ def skew_join_both(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.drop(_WAYS).join(right.drop(_WAYS), on).drop(*on[1:])
 
 
-def gather_by(rows: DataFrame, key: str) -> DataFrame:
-    """Bring a key's rows to one task, to write few files per key, but a hot key's to many."""
+def gather_by(rows: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """Bring a key's rows to one task, to write few files per key, but a hot key's to many.
+
+    Only the ``spread_by`` columns need to come out the same when a task is computed again.
+    """
     hot = find_hot_keys(rows, key)
     if hot is None:
         return rows.hint("rebalance", column(key))
-    return _spread(rows, key, hot, _SALT).hint("rebalance", column(key), F.col(_SALT)).drop(_SALT)
+    spread = _spread(rows, key, hot, _SALT, spread_by)
+    return spread.hint("rebalance", column(key), F.col(_SALT)).drop(_SALT)
 
 
 def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -112,20 +103,17 @@ def split_hot_rows(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     return rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's own size check will broadcast this side, so that no key is shuffled."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def _spread(rows: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+def _spread(
+    rows: DataFrame, key: str, hot: DataFrame, salt: str, by: Sequence[str] | None = None
+) -> DataFrame:
     """Give each row of a hot key one of that key's salts, and every other row salt 0.
 
     The salt depends on the row and its input partition but not on row order, so a retried task
     repeats it, and even identical rows are spread.
     """
-    content = [column(name) for name, type_name in rows.dtypes if "map<" not in type_name]
-    choice = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col(_WAYS)).cast("int")
+    if by is None:
+        by = [name for name, type_name in rows.dtypes if "map<" not in type_name]
+    choice = F.pmod(F.xxhash64(F.spark_partition_id(), *map(column, by)), F.col(_WAYS)).cast("int")
     marked = rows.join(F.broadcast(hot), column(key).eqNullSafe(F.col(_HOT_KEY)), "left")
     salted = marked.withColumn(salt, F.when(F.col(_WAYS).isNull(), 0).otherwise(choice))
     return salted.drop(_HOT_KEY, _WAYS)

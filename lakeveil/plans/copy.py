@@ -1,7 +1,7 @@
 """Copying a table to the lake with its sensitive columns protected.
 
-The plain copy is one pass with no shuffle: scan, protect in place, write, register. The other
-copies set aside the rows that can't make it, in a quarantine that never holds plaintext.
+The plain copy is one pass: scan, protect in place, write, register. The other copies set
+aside the rows that can't make it, in a quarantine that never holds plaintext.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ from lakeveil.operators.columns import (
 )
 from lakeveil.operators.halves import outer_join_on_id
 from lakeveil.operators.protect import Protector, protect_rows
+from lakeveil.operators.sizing import widen
 from lakeveil.plans.parallel import run_together
 from lakeveil.service.protector import ServiceProtector
 from lakeveil.sinks.formats import PlainDelimited
@@ -63,7 +64,7 @@ def copy_table(
     spark: SparkSession, source: Source, sensitive: ColumnList, protector: Protector, target: Target
 ) -> CopyReport:
     """Copy a whole database table, catalog table or set of CSV files."""
-    return copy_rows(source.read(spark), sensitive, protector, target)
+    return copy_rows(widen(source.read(spark)), sensitive, protector, target)
 
 
 def copy_export_files(

@@ -55,7 +55,7 @@ class DailyTable:
     def _write_days(self, rows: DataFrame) -> str:
         time_text = as_text(column(self._time), rows.schema[self._time].dataType)
         day = F.coalesce(F.substring_index(time_text, " ", 1), F.lit(_UNKNOWN_DAY))
-        by_day = gather_by(rows.withColumn(self._day, day), self._day)
+        by_day = gather_by(rows.withColumn(self._day, day), self._day, [self._time])
         staged = self._storage.new_folder(f"{self._path}/_staging", "load")
         by_day.write.partitionBy(self._day).parquet(staged)
         days = [folder.partition("=")[2] for folder in self._storage.names(staged)]

@@ -4,12 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeveil.operators import columns
 from lakeveil.queries import sql
-from lakeveil.queries.dataset import PROFILE_SENSITIVE, load
+from lakeveil.queries.dataset import PROFILE_SENSITIVE, Workspace, load
+from lakeveil.sources import read_source
 from lakeveil.sources.lines import attach_headers, plain_fields
 
 _PROFILE_PASSTHROUGH = "id, phone, city, postcode, occupation, balance, notes, updated_at"
 
 
+def scan_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole profile table, found in the catalog by database and table."""
+    return read_source(spark, Workspace(spark).offer(data_dir, "person_profiles"))
+
+
+SCAN_CATALOG_TABLE_SQL = "SELECT * FROM person_profiles"
+
+
+def scan_catalog_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the listed columns of the sign-in table, found in the catalog, in list order."""
+    source = Workspace(spark).offer(data_dir, "profile_logins")
+    return read_source(spark, source, "ip_address,Email_Address,")
+
+
+SCAN_CATALOG_COLUMNS_SQL = "SELECT ip_address, email_address FROM profile_logins"
+
+
 def select_sensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of a list as someone typed it, in list order and under their real names."""
     return columns.select_columns(
@@ -66,15 +84,8 @@ def stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.stringify(load(spark, data_dir, "profile_logins"))
 
 
-# The sign-ins' clear columns as text; a null member of the device is left out.
-LOGIN_TEXTS_SQL = f"""
-    {sql.texts(["login_channel", "succeeded", "duration_ms"])},
-    CASE WHEN device IS NOT NULL
-         THEN json_merge_patch('{{}}', to_json(device))::VARCHAR END AS device,
-    to_json(relay_ips)::VARCHAR AS relay_ips, {sql.texts(["logged_in_at", "loaded_at"])}"""
-
 STRINGIFY_COLUMNS_SQL = f"""
-    SELECT {sql.texts(["login_id", "profile_id"])}, email_address, ip_address, {LOGIN_TEXTS_SQL}
+    SELECT {sql.texts(["login_id", "profile_id"])}, email_address, ip_address, {sql.LOGIN_TEXTS}
     FROM profile_logins"""
 
 

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeveil.functions.secret import Secret
+from lakeveil.operators.sizing import widen
 from lakeveil.service.client import ServiceClient
 from lakeveil.service.protector import ServiceProtector
 from lakeveil.service.standin import digest_service
-from lakeveil.sinks.catalog import TableName
+from lakeveil.sinks.catalog import TableName, create_external_table, using_clause
 from lakeveil.sinks.formats import FileFormat, Parquet, QuotedCsv
 from lakeveil.sinks.target import Target
+from lakeveil.sources.catalog import CatalogSource
 from lakeveil.storage import Storage, scratch_root
 
 _PROFILE_VALUES = """
@@ -51,9 +53,18 @@ EXAMPLE_SECRET = Secret(EXAMPLE_KEY)
 APPLICATION_ID = "5"
 
 
+def _table_path(data_dir: str, table: str) -> str:
+    return f"{data_dir}/{table}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the data set, which is stored as ``<data_dir>/<table>.parquet``."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(SCHEMAS[table]).parquet(_table_path(data_dir, table))
+
+
+def load_wide(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Like :func:`load`, before costly work per row: a table of few splits is spread out."""
+    return widen(load(spark, data_dir, table))
 
 
 def stand_in_protector(table_label: str) -> ServiceProtector:
@@ -86,6 +97,13 @@ class Workspace:
         """A target without a table."""
         return Target(self.path(name), None, file_format)
 
+    def offer(self, data_dir: str, table: str) -> CatalogSource:
+        """Register a table of the data set in the catalog, where it lies."""
+        name, schema = self.table_name(table), load(self._spark, data_dir, table).schema
+        path = _table_path(data_dir, table)
+        create_external_table(self._spark, name, path, schema, using_clause("parquet"))
+        return CatalogSource(name.database, name.table)
+
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows to a Parquet folder, and return them read back."""
         target = self.folder(name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeveil.audits.learning import classify_cells, guess_from_columns
 from lakeveil.operators.columns import to_cells
-from lakeveil.queries.dataset import PROFILE_SENSITIVE, load
+from lakeveil.queries.dataset import PROFILE_SENSITIVE, load, load_wide
 
 _CELL_KINDS = [*PROFILE_SENSITIVE, "phone", "city", "postcode", "occupation"]
 _PASSTHROUGH = ["city", "postcode", "occupation", "balance"]
@@ -17,7 +17,7 @@ def _held_out() -> Column:
 
 def learn_cell_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every filled cell of nine profile columns, the column that its text alone suggests."""
-    cells = to_cells(load(spark, data_dir, "person_profiles"), _CELL_KINDS, ["id"])
+    cells = to_cells(load_wide(spark, data_dir, "person_profiles"), _CELL_KINDS, ["id"])
     filled = cells.where(F.col("value") != "").select("*", _held_out())
     return classify_cells(filled, "column_name", ~F.col("held_out"), _CELL_KINDS).drop("value")
 

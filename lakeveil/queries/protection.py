@@ -13,22 +13,18 @@ from lakeveil.queries.dataset import (
     PROFILE_SENSITIVE,
     Workspace,
     load,
+    load_wide,
     stand_in_protector,
 )
 from lakeveil.service.dictionary import AnswerMemory, DistinctValueProtector
 
-
-def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "person_profiles").select(
-        "id", "city", "balance", *PROFILE_SENSITIVE
-    )
+_COLUMNS = ["id", "city", "balance", *PROFILE_SENSITIVE]
 
 
 def protect_via_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every profile with its sensitive cells replaced by the service's answers."""
-    return protect_rows(
-        _profiles(spark, data_dir), PROFILE_SENSITIVE, stand_in_protector("profiles")
-    )
+    profiles = load_wide(spark, data_dir, "person_profiles").select(*_COLUMNS)
+    return protect_rows(profiles, PROFILE_SENSITIVE, stand_in_protector("profiles"))
 
 
 PROTECT_VIA_SERVICE_SQL = f"SELECT id, city, balance, {sql.answers()} FROM person_profiles"
@@ -36,9 +32,8 @@ PROTECT_VIA_SERVICE_SQL = f"SELECT id, city, balance, {sql.answers()} FROM perso
 
 def preview_protected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty profiles with the lowest ids as a copy would write them, without writing."""
-    return preview(
-        _profiles(spark, data_dir), PROFILE_SENSITIVE, stand_in_protector("profiles"), "id"
-    )
+    profiles = load(spark, data_dir, "person_profiles").select(*_COLUMNS)
+    return preview(profiles, PROFILE_SENSITIVE, stand_in_protector("profiles"), "id")
 
 
 PREVIEW_PROTECTED_ROWS_SQL = f"{PROTECT_VIA_SERVICE_SQL} ORDER BY id LIMIT 20"
@@ -75,7 +70,8 @@ PROTECT_WITH_REMEMBERED_ANSWERS_SQL = f"""
 
 def tokenize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles with one-way tokens for their sensitive cells, still fit to group and join."""
-    return protect_rows(_profiles(spark, data_dir), PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET))
+    profiles = load(spark, data_dir, "person_profiles").select(*_COLUMNS)
+    return protect_rows(profiles, PROFILE_SENSITIVE, Tokenizer(EXAMPLE_SECRET))
 
 
 TOKENIZE_COLUMNS_SQL = f"SELECT id, city, balance, {sql.tokens()} FROM person_profiles"
@@ -123,25 +119,21 @@ PROTECT_NESTED_FIELDS_SQL = f"""
 def encrypt_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the profiles encrypted, and show beside them that the address decrypts again."""
     encryptor = Encryptor(EXAMPLE_SECRET)
-    encrypted = protect_rows(
-        _profiles(spark, data_dir).drop("balance"), PROFILE_SENSITIVE, encryptor
-    )
-    stored = Workspace(spark).store("profiles", encrypted)
-    return encryptor.reveal(
-        stored.withColumn("restored_email", F.col("email_address")), ["restored_email"]
+    profiles = load_wide(spark, data_dir, "person_profiles").select(
+        "id", "city", *PROFILE_SENSITIVE
     )
+    stored = Workspace(spark).store("profiles", encryptor.protect(profiles, PROFILE_SENSITIVE))
+    with_copy = stored.withColumn("restored_email", F.col("email_address"))
+    return encryptor.reveal(with_copy, ["restored_email"])
 
 
 def encrypt_keeping_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each phone number with its digits encrypted and its punctuation kept, and decrypted again."""
     encryptor = DigitEncryptor(EXAMPLE_SECRET)
-    phones = load(spark, data_dir, "person_profiles").select(
-        "id", F.col("phone").alias("protected_phone")
-    )
-    protected = encryptor.protect(phones, ["protected_phone"])
-    return encryptor.reveal(
-        protected.withColumn("restored_phone", F.col("protected_phone")), ["restored_phone"]
-    )
+    phones = load_wide(spark, data_dir, "person_profiles").select("id", "phone")
+    protected = encryptor.protect(phones, ["phone"]).withColumnRenamed("phone", "protected_phone")
+    with_copy = protected.withColumn("restored_phone", F.col("protected_phone"))
+    return encryptor.reveal(with_copy, ["restored_phone"])
 
 
 def redact_notes(spark: SparkSession, data_dir: str) -> DataFrame:

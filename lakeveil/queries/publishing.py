@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.operators.protect import Tokenizer, protect_rows
-from lakeveil.plans.copy import copy_rows, copy_to_plain_delimited
+from lakeveil.plans.copy import copy_rows, copy_table, copy_to_plain_delimited
 from lakeveil.plans.mirror import ProtectedMirror, protected_history
 from lakeveil.plans.parallel import run_together
 from lakeveil.plans.related import Publication, publish_related
@@ -25,6 +25,20 @@ from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
 _SAMPLE_FRACTION, _SAMPLE_SEED = 0.1, 2024
 
 
+def migrate_catalog_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the sign-ins from the catalog, through the service, to CSV under an external table."""
+    source = Workspace(spark).offer(data_dir, "profile_logins")
+    target = Workspace(spark).table("logins")
+    copy_table(spark, source, LOGIN_SENSITIVE, stand_in_protector("logins"), target)
+    return spark.table(str(target.table))
+
+
+MIGRATE_CATALOG_TABLE_SQL = f"""
+    SELECT {sql.texts(["login_id", "profile_id"])}, {sql.LOGIN_TEXTS},
+           {sql.answers("logins", LOGIN_SENSITIVE)}
+    FROM profile_logins"""
+
+
 def append_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the profiles as they are to a folder of headerless CSV files, without a table."""
     target = Workspace(spark).folder("profiles", QuotedCsv())

@@ -116,3 +116,10 @@ DECIDING_CHANGES = """
     SELECT * FROM profile_changes
     QUALIFY row_number() OVER (
         PARTITION BY profile_id ORDER BY changed_at DESC, change_id DESC) = 1"""
+
+# The sign-ins' clear columns as text; a null member of the device is left out.
+LOGIN_TEXTS = f"""
+    {texts(["login_channel", "succeeded", "duration_ms"])},
+    CASE WHEN device IS NOT NULL
+         THEN json_merge_patch('{{}}', to_json(device))::VARCHAR END AS device,
+    to_json(relay_ips)::VARCHAR AS relay_ips, {texts(["logged_in_at", "loaded_at"])}"""

@@ -8,7 +8,7 @@ from lakeveil.plans import erasure
 from lakeveil.plans.access import SubjectStore
 from lakeveil.plans.parallel import run_together
 from lakeveil.queries import sql
-from lakeveil.queries.dataset import EXAMPLE_SECRET, PROFILE_SENSITIVE, Workspace, load
+from lakeveil.queries.dataset import EXAMPLE_SECRET, PROFILE_SENSITIVE, Workspace, load, load_wide
 from lakeveil.sinks.batches import BatchFolder
 from lakeveil.sinks.versioned import VersionedTable
 
@@ -24,7 +24,9 @@ def answer_access_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark)
     subjects = SubjectStore(EXAMPLE_SECRET, "id", "email_address", PROFILE_SENSITIVE)
-    profiles = load(spark, data_dir, "person_profiles").select("id", "city", *PROFILE_SENSITIVE)
+    profiles = load_wide(spark, data_dir, "person_profiles").select(
+        "id", "city", *PROFILE_SENSITIVE
+    )
     store = workspace.store("profiles", subjects.protect(profiles))
     tickets = _tickets(spark, data_dir, "access")
     workspace.folder("unanswered_tickets").append(subjects.unanswered(store, tickets))

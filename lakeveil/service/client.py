@@ -104,6 +104,13 @@ def parse_document(body: str) -> Any:
     return json.loads(body, parse_int=str, parse_float=str)
 
 
+def as_written(value: Any) -> str:
+    """A member of a parsed document as text; empty if it is absent or null."""
+    if isinstance(value, str):
+        return value
+    return "" if value is None else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+
+
 def exchange(
     transport: Transport, body: str, names: Sequence[str | None], records: list[Record]
 ) -> list[Record]:

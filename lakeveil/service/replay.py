@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeveil.operators.checkpoints import materialize
-from lakeveil.service.client import RetryPolicy, Transport, exchange, parse_document
+from lakeveil.service.client import RetryPolicy, Transport, as_written, exchange, parse_document
 from lakeveil.service.documents import with_document
 from lakeveil.service.logs import successful
 
@@ -59,7 +59,7 @@ def _resend(body: str, transport: Transport, retries: RetryPolicy) -> list[tuple
     ]
     answers = retries.run(lambda: exchange(transport, body, names, records))
     return [
-        (record_no, int(key), str(names[int(key)] or ""), answer[key])
+        (record_no, int(key), as_written(names[int(key)]), answer[key])
         for record_no, (record, answer) in enumerate(zip(records, answers))
         for key in record
     ]

@@ -2,24 +2,20 @@
 
 import json
 from hashlib import sha256
-from typing import Any
 
-from lakeveil.service.client import parse_document
+from lakeveil.service.client import as_written, parse_document
 
 
 def digest_service(body: str) -> str:
     """A transport that answers a cell with the SHA-256 of ``<aid>:<tablename>:<name>:<value>``."""
     request = parse_document(body)
-    aid = _as_written(request.get("aid"))
-    prefixes = {
-        str(
-            position
-        ): f"{aid}:{_as_written(entry.get('tablename'))}:{_as_written(entry.get('name'))}:"
-        for position, entry in enumerate(request["COLUMNS"])
-    }
+    prefixes = {}
+    for position, entry in enumerate(request["COLUMNS"]):
+        scope = request.get("aid"), entry.get("tablename"), entry.get("name")
+        prefixes[str(position)] = "".join(f"{as_written(part)}:" for part in scope)
     records = [
         {
-            key: sha256((prefixes[key] + _as_written(value)).encode(errors="replace")).hexdigest()
+            key: sha256((prefixes[key] + as_written(value)).encode(errors="replace")).hexdigest()
             for key, value in record.items()
             if value is not None and key in prefixes
         }
@@ -27,9 +23,3 @@ def digest_service(body: str) -> str:
     ]
     columns = [{"name": entry.get("name")} for entry in request["COLUMNS"]]
     return json.dumps({"COLUMNS": columns, "RECORDS": records})
-
-
-def _as_written(value: Any) -> str:
-    if isinstance(value, str):
-        return value
-    return "" if value is None else json.dumps(value, separators=(",", ":"), ensure_ascii=False)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeveil.errors import LayoutError
 from lakeveil.functions.names import quote_name
 from lakeveil.operators.changes import latest_per_key
+from lakeveil.operators.sizing import will_be_broadcast
 from lakeveil.sinks.versioned import Version, VersionedTable
 
 
@@ -63,6 +64,9 @@ class KeyedTable:
             return base
         changes = self.versions.read(change_files)
         changed_keys = changes.select(*map(quote_name, self._keys)).distinct()
+        if not will_be_broadcast(changed_keys):
+            return self._latest(base.unionByName(changes))
+        # Few keys have changed, so the rest of the base needn't be shuffled.
         contested = base.join(changed_keys, self._keys, "left_semi").unionByName(changes)
         untouched = base.join(changed_keys, self._keys, "left_anti")
         return self._latest(contested).unionByName(untouched).select(*map(quote_name, base.columns))

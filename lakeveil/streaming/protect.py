@@ -14,7 +14,7 @@ from lakeveil.functions.secret import Secret
 from lakeveil.functions.text import as_text
 from lakeveil.operators.columns import ColumnList
 from lakeveil.operators.protect import Protector, protect_rows, with_fingerprint
-from lakeveil.streaming.runs import StreamRun
+from lakeveil.streaming.runs import StreamRun, state_on_disk
 
 _FINGERPRINT = "__fingerprint"
 
@@ -30,16 +30,17 @@ def protect_stream(
     """Append the protected rows to the Parquet folder ``path``, leaving out redeliveries.
 
     A redelivery equals an earlier row in every column, however late it comes, so the state has no
-    watermark and grows by one entry per row: use the RocksDB state store for a large stream. An
-    entry is a fingerprint under ``secret``, which must stay the same across restarts. Redeliveries
-    are dropped before they are protected, so the protector needn't be deterministic.
+    watermark. It grows by one fingerprint per row and is kept in RocksDB. ``secret`` keys the
+    fingerprints and must stay the same across restarts. Redeliveries are dropped before they are
+    protected, so the protector needn't be deterministic.
     """
     row_text = as_text(F.struct(*map(column, rows.columns)), rows.schema)
     marked = with_fingerprint(rows, row_text, secret, _FINGERPRINT)
     thinned = marked.mapInArrow(_drop_copies_within_batches, marked.schema)
     first_deliveries = thinned.dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
     protected = protect_rows(first_deliveries, sensitive, protector)
-    return run.start(protected.writeStream.format("parquet").option("path", path))
+    with state_on_disk(rows.sparkSession):
+        return run.start(protected.writeStream.format("parquet").option("path", path))
 
 
 def _drop_copies_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

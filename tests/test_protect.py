@@ -1,5 +1,6 @@
 """Tokens, encryption and masking."""
 
+import hashlib
 import hmac
 import re
 
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lakeveil.errors import ColumnListError, SettingsError
+from lakeveil.functions.ciphers import decrypt
 from lakeveil.functions.secret import Secret
 from lakeveil.operators.protect import DigitEncryptor, Encryptor, Tokenizer
 from lakeveil.operators.redaction import redact_own_values
@@ -87,6 +89,17 @@ def test_encryption_hides_equal_values_and_is_undone(spark, cells):
     ) == {(None,)}
 
 
+def test_the_layout_is_nonce_ciphertext_tag_under_the_digest_of_the_secret(spark):
+    # Test case 14 of the GCM specification: a zero key, nonce and block.
+    sealed = "00" * 12 + "cea7403d4d606b6e074ec5d3baf39d18" + "d0d1c8a799996bf0265b98b5d48ab919"
+    zero_key = F.struct(F.lit(bytes(32)).alias("cipher_key"))
+    assert spark.range(1).select(decrypt(F.lit(sealed), zero_key)).first()[0] == "\0" * 16
+
+    stored = Encryptor(SECRET).protect(spark.sql("SELECT 'Ada' AS name"), ["name"])
+    plain = F.aes_decrypt(F.unhex("name"), F.lit(hashlib.sha256(KEY.encode()).digest()))
+    assert stored.select(plain).first()[0] == b"Ada"
+
+
 def test_a_bound_ciphertext_is_useless_in_another_row_or_column(cells):
     encryptor = Encryptor(SECRET, bind_to="id")
     stored = encryptor.protect(cells, ["value"])

@@ -9,6 +9,7 @@ import lakeveil.queries
 from tests.support import assert_equals_sql, physical_plan
 
 JSON_COLUMNS = {
+    "migrate_catalog_table": ["device", "relay_ips"],
     "stringify_columns": ["device", "relay_ips"],
     "encode_ordinal_records": ["record_json"],
     "build_request_envelopes": ["body"],

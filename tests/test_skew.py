@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakeveil.operators import skew
 from lakeveil.operators.changes import latest_per_key, version_history
 from lakeveil.operators.ranking import add_row_number, ordered_slices, zip_by_rank
+from lakeveil.operators.sizing import widen
 from tests.support import bag, largest_task_share, physical_plan
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -59,12 +60,19 @@ def test_even_keys_are_left_alone(spark):
 
 
 def test_gathering_spreads_only_hot_keys(many):
-    gathered = skew.gather_by(many, "key")
+    gathered = skew.gather_by(many, "key", ["detail"])
     assert bag(gathered) == bag(many) and largest_task_share(gathered) < 0.25
     placed = gathered.select("key", F.spark_partition_id()).distinct()
     assert placed.where("key = 8").count() == 1
 
 
+def test_only_a_sizeable_scan_with_few_splits_is_widened(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for rows in (spark.range(0, 10, numPartitions=1), spark.range(0, 10**6, numPartitions=cores)):
+        assert widen(rows) is rows
+    assert largest_task_share(widen(spark.range(0, 10**6, numPartitions=1))) < 1.1 / cores
+
+
 def test_row_numbers_equal_those_of_a_global_window(many):
     numbered = add_row_number(many, ["key", "detail"])
     expected = many.select(F.row_number().over(Window.orderBy("key", "detail")), "*")
