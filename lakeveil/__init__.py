@@ -9,6 +9,45 @@ import sys
 
 from pyspark import cloudpickle
 
+from lakeveil.functions.secret import Secret
+from lakeveil.operators.protect import DigitEncryptor, Encryptor, Tokenizer, preview, protect_rows
+from lakeveil.plans.copy import copy_rows, copy_table
+from lakeveil.service.client import RetryPolicy, ServiceClient
+from lakeveil.service.dictionary import AnswerMemory, DistinctValueProtector
+from lakeveil.service.http import HttpTransport
+from lakeveil.service.protector import ServiceProtector
+from lakeveil.sinks.catalog import TableName
+from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
+from lakeveil.sinks.target import Target
+from lakeveil.sources.catalog import CatalogSource
+from lakeveil.sources.csv import CsvSource
+from lakeveil.sources.database import DatabaseSource
+
+__all__ = [
+    "AnswerMemory",
+    "CatalogSource",
+    "CsvSource",
+    "DatabaseSource",
+    "DigitEncryptor",
+    "DistinctValueProtector",
+    "Encryptor",
+    "HttpTransport",
+    "Parquet",
+    "PlainDelimited",
+    "QuotedCsv",
+    "RetryPolicy",
+    "Secret",
+    "ServiceClient",
+    "ServiceProtector",
+    "TableName",
+    "Target",
+    "Tokenizer",
+    "copy_rows",
+    "copy_table",
+    "preview",
+    "protect_rows",
+]
+
 # The few helpers that run in Python workers travel inside the tasks that use them, so the package
 # needs to be installed only where a job is submitted.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

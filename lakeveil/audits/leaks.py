@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column
 from lakeveil.functions.text import ascii_lower
-from lakeveil.operators.columns import select_columns, stringify, text_cells, to_cells
+from lakeveil.operators.columns import keyed_texts, select_columns, text_cells, to_cells
 from lakeveil.operators.redaction import MIN_VALUE_LENGTH
 from lakeveil.operators.skew import skew_join
 
+_ORIGINAL = "__original"
+
 
 def plaintext_in_copy(
     copy: DataFrame, source: DataFrame, key: str, sensitive: Sequence[str], run: str
@@ -20,37 +22,43 @@ def plaintext_in_copy(
     ``leaked_cells`` equal that column's value in some source row, and ``own_row_cells`` equal it in
     the row with the same key. ``cell_count`` counts the cells that are neither null nor empty.
     """
+    anywhere = _leaked_anywhere(copy, source, sensitive, run)
+    in_own_row = _leaked_in_own_row(copy, source, key, sensitive, run)
+    counts = ["cell_count", "leaked_cells", "own_row_cells"]
+    return (
+        anywhere.unionByName(in_own_row, allowMissingColumns=True)
+        .groupBy(column(run), "column_name")
+        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
+    )
+
+
+def _leaked_anywhere(
+    copy: DataFrame, source: DataFrame, sensitive: Sequence[str], run: str
+) -> DataFrame:
+    """A value is joined once per run, however many cells or source rows hold it."""
     is_filled = F.col("value") != ""
-    # A value is joined once per run, however many cells or source rows hold it.
     landed = to_cells(copy, sensitive, [run]).groupBy(column(run), "column_name", "value").count()
-    plain = to_cells(source, sensitive).where(is_filled).distinct().withColumn(
-        "leaked", F.lit(True)
-    )
-    anywhere = landed.join(plain, ["column_name", "value"], "left").select(
+    plain = to_cells(source, sensitive).where(is_filled).distinct()
+    matched = landed.join(plain.withColumn("leaked", F.lit(True)), ["column_name", "value"], "left")
+    return matched.select(
         column(run),
         "column_name",
         F.when(is_filled, F.col("count")).alias("cell_count"),
         F.when(F.col("leaked"), F.col("count")).alias("leaked_cells"),
     )
 
-    originals = stringify(select_columns(source, [key, *sensitive])).select(
-        column(key), F.array(*map(column, sensitive)).alias("__original")
-    )
+
+def _leaked_in_own_row(
+    copy: DataFrame, source: DataFrame, key: str, sensitive: Sequence[str], run: str
+) -> DataFrame:
+    originals = keyed_texts(source, key, sensitive, _ORIGINAL)
     paired = skew_join(select_columns(copy, [key, run, *sensitive]), originals, key)
     unchanged = [
-        F.count_if((column(name) != "") & (column(name) == F.col("__original")[index])).alias(name)
+        F.count_if((column(name) != "") & (column(name) == F.col(_ORIGINAL)[index])).alias(name)
         for index, name in enumerate(sensitive)
     ]
-    own_row = paired.groupBy(column(run)).agg(*unchanged).unpivot(
-        column(run), None, "column_name", "own_row_cells"
-    )
-
-    counts = ["cell_count", "leaked_cells", "own_row_cells"]
-    return (
-        anywhere.unionByName(own_row, allowMissingColumns=True)
-        .groupBy(column(run), "column_name")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts))
-    )
+    per_run = paired.groupBy(column(run)).agg(*unchanged)
+    return per_run.unpivot(column(run), None, "column_name", "own_row_cells")
 
 
 def leaks_in_text(rows: DataFrame, key: str, text: str, sensitive: Sequence[str]) -> DataFrame:

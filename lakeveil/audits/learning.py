@@ -4,6 +4,7 @@ Features are hashed into vectors of a fixed size, so a model doesn't grow with t
 scoring needs no join.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -26,6 +27,8 @@ _VECTOR_SIZE = 1 << 16
 _DECIMALS = 6
 # The strength of the prior that a single feature says nothing, in rows.
 _PRIOR_ROWS = 5.0
+# In every iteration each task returns a whole gradient, so it should have work worth that.
+_EXAMPLES_PER_TASK = 20_000
 
 
 def classify_cells(
@@ -67,7 +70,7 @@ def guess_from_columns(
     terms = F.array(*(_category(name, rows.schema[name].dataType) for name in features))
     labelled = rows.where(is_training & outcome.isNotNull())
     with _examples(labelled, outcome.cast("double"), terms) as examples:
-        (row_count,) = examples.agg(F.sum("count")).first()
+        example_count, row_count = examples.agg(F.count("*"), F.sum("count")).first()
         if not row_count:
             return rows.withColumn("probability", F.lit(0.5))
         regression = LogisticRegression(
@@ -79,7 +82,8 @@ def guess_from_columns(
             maxIter=40,
             tol=1e-4,
         )
-        model = regression.fit(_vectors(examples, F.col("value")))
+        tasks = math.ceil(example_count / _EXAMPLES_PER_TASK)
+        model = regression.fit(_vectors(examples.coalesce(tasks), F.col("value")))
 
     # The training summary refers to the session, which Spark 4.1 can't send to a task once any
     # query has used an Observation.

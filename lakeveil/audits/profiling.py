@@ -65,20 +65,18 @@ def discover_patterns(
     It is one scan that keeps only counters.
     """
     names = [name for name, type_name in rows.dtypes if type_name == "string"]
-    counters = [
-        F.struct(
+
+    def counters(name: str) -> Column:
+        matches = [F.count_if(column(name).rlike(pattern)) for pattern in patterns.values()]
+        return F.struct(
             F.lit(name).alias("column_name"),
             F.count_if(column(name) != "").alias("cell_count"),
-            F.array(
-                *(F.count_if(column(name).rlike(pattern)) for pattern in patterns.values())
-            ).alias("matches"),
+            F.map_from_arrays(F.lit(list(patterns)), F.array(*matches)).alias("matches"),
         )
-        for name in names
-    ]
-    per_column = rows.agg(F.array(*counters).alias("counters")).select(F.inline("counters"))
-    by_kind = F.explode(
-        F.map_from_arrays(F.lit(list(patterns)), "matches")
-    ).alias("kind", "match_count")
+
+    totals = rows.agg(F.array(*map(counters, names)).alias("counters"))
+    per_column = totals.select(F.inline("counters"))
+    by_kind = F.explode("matches").alias("kind", "match_count")
     return per_column.select("column_name", "cell_count", by_kind).select(
         "column_name",
         "kind",

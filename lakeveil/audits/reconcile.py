@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column
 from lakeveil.functions.times import epoch_micros
-from lakeveil.operators.columns import select_columns, stringify, to_cells, value_counts
+from lakeveil.operators.columns import keyed_texts, to_cells, value_counts
 
 _CHECKSUM_MODULUS = 1 << 32
 
@@ -34,9 +34,7 @@ def reconcile_rows(
             F.array(*greatest).alias("greatest"),
         )
     )
-    expected = stringify(select_columns(source, [key, *columns])).select(
-        column(key), F.array(*map(column, columns)).alias("expected")
-    )
+    expected = keyed_texts(source, key, columns, "expected")
 
     in_source, in_copy = F.col("expected").isNotNull(), F.col("landed_rows").isNotNull()
     flags = {}
@@ -96,10 +94,8 @@ def misplaced_cells(copy: DataFrame, key: str, protected: Sequence[str], run: st
         .agg(F.min("value").alias("value"))
     )
     # A window holds one row per run, however often the key was landed.
-    previous = F.lag("value").over(
-        Window.partitionBy(column(key), "column_name").orderBy(column(run))
-    )
-    compared = landings.withColumn("agrees", F.col("value") == previous)
+    runs = Window.partitionBy(column(key), "column_name").orderBy(column(run))
+    compared = landings.withColumn("agrees", F.col("value") == F.lag("value").over(runs))
     counts = compared.groupBy(column(run), "column_name").agg(
         F.count("agrees").alias("compared_keys"), F.count_if("agrees").alias("agreeing_keys")
     )

@@ -22,16 +22,13 @@ def split_plain(line: Column) -> Column:
 def split_quoted(line: Column) -> Column:
     """The fields of a line with their quoting removed; null if the quoting is broken."""
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), split_plain(line)).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(raw_fields, _unquote)
-    )
+    unquoted = F.when(line.rlike(_WELL_QUOTED_LINE), F.transform(raw_fields, _unquote))
+    return F.when(line.contains('"'), unquoted).otherwise(split_plain(line))
 
 
 def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(
-        field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))
-    ).otherwise(field)
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def join_plain(cells: Sequence[Column], null_text: str) -> Column:

@@ -50,10 +50,9 @@ def from_text(text: Column, data_type: T.DataType) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and nothing else, so that length and accents are kept."""
     is_ascii = F.length(text) == F.octet_length(text)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     # ``lower`` is several times faster than ``translate`` and agrees with it on ASCII text.
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    )
+    return F.when(is_ascii, F.lower(text)).otherwise(translated)
 
 
 def normal_email(address: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column, quote_name
@@ -25,10 +25,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     """
     others = F.struct(*(column(name) for name in rows.columns if name not in keys))
     latest = F.max_by(others, F.struct(*map(column, order_by))).alias(_ROW)
-    reduced = rows.groupBy(*map(column, keys)).agg(latest)
-    return reduced.select(*map(quote_name, keys), f"{_ROW}.*").select(
-        *map(quote_name, rows.columns)
-    )
+    reduced = rows.groupBy(*map(column, keys)).agg(latest).select("*", f"{_ROW}.*")
+    return reduced.select(*map(quote_name, rows.columns))
 
 
 def version_history(
@@ -51,9 +49,7 @@ def version_history(
 def _periods(changes: DataFrame, group: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Within each group, the first change of every stretch of equal states, ranked and ended."""
     window = Window.partitionBy(*map(column, group)).orderBy(*map(column, order_by))
-    repeats = (F.row_number().over(window) > 1) & F.col(_STATE).eqNullSafe(
-        F.lag(_STATE).over(window)
-    )
+    repeats = _repeats_previous(window)
     firsts = changes.withColumn(_REPEATS, repeats).where(~F.col(_REPEATS)).drop(_REPEATS)
     return firsts.withColumns(
         {"valid_to": F.lead(column(order_by[0])).over(window), _RANK: F.row_number().over(window)}
@@ -71,9 +67,13 @@ def _periods_of_hot_keys(changes: DataFrame, key: str, order_by: Sequence[str])
     at_edge = (F.col(_RANK) <= 2) | F.col("valid_to").isNull()
 
     window = Window.partitionBy(column(key)).orderBy(_SLICE, _RANK)
-    same_state = F.col(_STATE).eqNullSafe(F.lag(_STATE).over(window))
-    continues = (F.col(_RANK) == 1) & (F.row_number().over(window) > 1) & same_state
+    continues = (F.col(_RANK) == 1) & _repeats_previous(window)
     edges = periods.where(at_edge).withColumn(_REPEATS, continues).where(~F.col(_REPEATS))
     next_start = F.lead(column(order_by[0])).over(window)
     mended = edges.withColumn("valid_to", F.coalesce("valid_to", next_start)).drop(_REPEATS)
     return periods.where(~at_edge).unionByName(mended).drop(_SLICE)
+
+
+def _repeats_previous(window: WindowSpec) -> Column:
+    same_state = F.col(_STATE).eqNullSafe(F.lag(_STATE).over(window))
+    return (F.row_number().over(window) > 1) & same_state

@@ -70,6 +70,12 @@ def text_cells(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [as_text(column(name), schema[name].dataType) for name in columns]
 
 
+def keyed_texts(rows: DataFrame, key: str, columns: Sequence[str], name: str) -> DataFrame:
+    """The key as text and an array of the columns as text, to compare with an all-text copy."""
+    key_text, *cells = text_cells(rows, [key, *columns])
+    return rows.select(key_text.alias(key), F.array(*cells).alias(name))
+
+
 def replace_columns(rows: DataFrame, replacements: Mapping[str, Column]) -> DataFrame:
     """Replace columns in place, matching their names exactly."""
     return rows.select(
@@ -119,8 +125,7 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Every column also gets a null value with no cells, so that it is reported for an empty table.
     """
-    counts = to_cells(rows, columns).groupBy("column_name", "value").agg(
-        F.count("*").alias("cells")
-    )
+    cells = to_cells(rows, columns)
+    counts = cells.groupBy("column_name", "value").agg(F.count("*").alias("cells"))
     names = rows.sparkSession.createDataFrame(pa.table({"column_name": list(columns)}))
     return counts.unionByName(names.withColumn("cells", F.lit(0)), allowMissingColumns=True)

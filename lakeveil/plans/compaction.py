@@ -5,7 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeveil.functions.names import column
+from lakeveil.functions.names import column, quote_name
 from lakeveil.operators.skew import skew_join
 from lakeveil.plans.copy import require_apart
 from lakeveil.sinks.target import Target
@@ -45,16 +45,20 @@ def compact_target(
         return
     rows = target.read(spark, old_files)
 
-    keyless = rows.where(column(key).isNull()).withColumn(
-        "source_file", F.col("_metadata.file_name")
-    )
-    if quarantine.exists(spark):
-        # A stopped run may have set these files' rows aside already.
-        handled = quarantine.read(spark).select("source_file").distinct()
-        keyless = skew_join(keyless, handled, "source_file", "left_anti").select(*keyless.columns)
-    quarantine.append(keyless)
+    _set_aside(rows.where(column(key).isNull()), quarantine)
     target.append(newest_rows(rows, key, landed_at))
 
     for path in old_files:
         storage.move(path, f"{retired_path}/{posixpath.basename(path)}")
     target.refresh(spark)
+
+
+def _set_aside(rows: DataFrame, quarantine: Target) -> None:
+    """Quarantine rows with their file's name, unless a stopped run has done so for that file."""
+    spark = rows.sparkSession
+    named = rows.withColumn("source_file", F.col("_metadata.file_name"))
+    if quarantine.exists(spark):
+        handled = quarantine.read(spark).select("source_file").distinct()
+        unhandled = skew_join(named, handled, "source_file", "left_anti")
+        named = unhandled.select(*map(quote_name, named.columns))
+    quarantine.append(named)

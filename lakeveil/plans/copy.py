@@ -111,7 +111,7 @@ def copy_to_plain_delimited(
     """Copy to a format without quoting, setting aside the rows that it would corrupt.
 
     Only the clear columns decide, so each row is protected once, on its way to one side or the
-    other. Quarantined rows get a ``reason`` such as ``notes: line_break``.
+    other. Quarantined rows get a ``quarantine_reason`` such as ``notes: line_break``.
     """
     require_apart(rows.sparkSession, target.path, quarantine.path)
     clear = select_passthrough(rows, sensitive).columns
@@ -120,7 +120,7 @@ def copy_to_plain_delimited(
         for name, text in zip(clear, text_cells(rows, clear))
     ]
     reason = F.coalesce(*defects, F.lit(None).cast("string"))
-    unstorable = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    unstorable = rows.where(reason.isNotNull()).select("*", reason.alias("quarantine_reason"))
     set_aside = protect_rows(unstorable, sensitive, protector)
     quarantine.check(set_aside)
     report = copy_rows(rows.where(reason.isNull()), sensitive, protector, target)

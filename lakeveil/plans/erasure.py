@@ -36,29 +36,19 @@ def erase_subjects(
     tokens = tickets.select(_TOKEN).dropna().distinct()
     profile_state, activity_state = profiles.current(), activity.current()
 
-    found_profiles = profiles.read_with_file(profile_state).select("id", _TOKEN, "file_name")
-    erased = materialize(skew_join(found_profiles, tokens, _TOKEN, "left_semi"))
-    found_activity = activity.read_with_file(activity_state).select(
-        "profile_id", _TOKEN, "file_name"
-    )
-    hits = materialize(
-        _mark(found_activity, tokens, erased)
-        .where(_is_erased())
-        .groupBy("file_name", _OWN, _INHERITED)
-        .count()
-    )
+    located_profiles = profiles.read_with_file(profile_state).select("id", _TOKEN, "file_name")
+    erased = materialize(skew_join(located_profiles, tokens, _TOKEN, "left_semi"))
+    located_activity = activity.read_with_file(activity_state)
+    marked = _mark(located_activity.select("profile_id", _TOKEN, "file_name"), tokens, erased)
+    hits = materialize(marked.where(_is_erased()).groupBy("file_name", _OWN, _INHERITED).count())
     receipts.publish(erasure_no, _receipts(tickets, erased, hits))
 
     if files := activity.files_of(activity_state, hits):
-        rows = activity.read(files)
-        _rewrite(activity, activity_state, files, _mark(rows, tokens, erased).where(~_is_erased()))
+        kept = _mark(activity.read(files), tokens, erased).where(~_is_erased())
+        _rewrite(activity, activity_state, files, kept)
     if files := profiles.files_of(profile_state, erased):
-        _rewrite(
-            profiles,
-            profile_state,
-            files,
-            skew_join(profiles.read(files), tokens, _TOKEN, "left_anti"),
-        )
+        kept = skew_join(profiles.read(files), tokens, _TOKEN, "left_anti")
+        _rewrite(profiles, profile_state, files, kept)
     return activity.vacuum() + profiles.vacuum()
 
 
@@ -73,7 +63,7 @@ def _is_erased() -> Column:
 
 
 def _rewrite(table: VersionedTable, state: Version, files: list[str], kept: DataFrame) -> None:
-    table.replace(state, files, kept.select(*map(quote_name, table.read(files).columns)))
+    table.replace(state, files, kept.select(*map(quote_name, table.schema().names)))
 
 
 def _receipts(tickets: DataFrame, erased: DataFrame, hits: DataFrame) -> DataFrame:

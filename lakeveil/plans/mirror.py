@@ -69,6 +69,10 @@ class ProtectedMirror:
         last_change = F.col("change_id").alias("last_change_id")
         return present.select(column(self._key), *map(quote_name, self._values), last_change)
 
+    def vacuum(self) -> list[str]:
+        """Free superseded files once no reader uses them; see :meth:`VersionedTable.vacuum`."""
+        return self._table.versions.vacuum()
+
     def _deciding(self, changes: DataFrame) -> DataFrame:
         values = [F.when(~_is_delete(), column(name)).alias(name) for name in self._values]
         states = changes.select(

@@ -44,9 +44,8 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish profiles and sign-ins by token, erase those who asked; return the sign-ins left."""
 
     def by_token(rows: DataFrame, *kept: str) -> DataFrame:
-        return with_email_token(
-            rows, "email_address", EXAMPLE_SECRET, "email_token"
-        ).select(*kept, "email_token")
+        tokenized = with_email_token(rows, "email_address", EXAMPLE_SECRET, "email_token")
+        return tokenized.select(*kept, "email_token")
 
     workspace = Workspace(spark)
     profiles = VersionedTable(spark, workspace.path("profiles"))

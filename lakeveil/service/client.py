@@ -48,7 +48,8 @@ class ServiceClient:
     """One application's access to the service, for one table.
 
     A request holds at most ``max_records`` records and, unless a single record is larger, at most
-    ``max_bytes`` bytes.
+    ``max_bytes`` bytes. An answer equal to its cell counts as a bad reply; set ``allow_echo`` for a
+    format-preserving service, which gives one now and then by chance.
     """
 
     transport: Transport
@@ -57,6 +58,7 @@ class ServiceClient:
     max_records: int = 1000
     max_bytes: int = 1 << 20
     retries: RetryPolicy = RetryPolicy()
+    allow_echo: bool = False
 
     def protect(
         self, names: Sequence[str], records: list[Record], hold_refused: bool = False
@@ -80,7 +82,9 @@ class ServiceClient:
         )
         if len(body) <= self.max_bytes or len(records) == 1:
             try:
-                return self.retries.run(lambda: exchange(self.transport, body, names, records))
+                return self.retries.run(
+                    lambda: exchange(self.transport, body, names, records, self.allow_echo)
+                )
             except RequestRefusedError:
                 if not hold_refused:
                     raise
@@ -112,7 +116,11 @@ def as_written(value: Any) -> str:
 
 
 def exchange(
-    transport: Transport, body: str, names: Sequence[str | None], records: list[Record]
+    transport: Transport,
+    body: str,
+    names: Sequence[str | None],
+    records: list[Record],
+    allow_echo: bool = False,
 ) -> list[Record]:
     """Send ``body``, which asks about ``records``, once, and return the checked answers."""
     try:
@@ -133,16 +141,16 @@ def exchange(
     if not isinstance(answers, list) or len(answers) != len(records):
         raise TransientServiceError("the reply doesn't have one record for each record sent")
     for record, answer in zip(records, answers):
-        _check_cells(record, answer)
+        _check_cells(record, answer, allow_echo)
     return answers
 
 
-def _check_cells(record: Record, answer: Any) -> None:
+def _check_cells(record: Record, answer: Any, allow_echo: bool) -> None:
     if not isinstance(answer, dict):
         raise TransientServiceError("a record of the reply isn't an object")
     for key, value in record.items():
         protected = answer.get(key)
         if not isinstance(protected, str):
             raise TransientServiceError(f"the reply lacks a cell of column {key}")
-        if protected == value and value:
+        if protected == value and value and not allow_echo:
             raise TransientServiceError(f"the reply echoes a cell of column {key} in the clear")

@@ -69,9 +69,8 @@ def _records(messages: DataFrame, keep: Sequence[str], *shared: Column) -> DataF
     """One row per ``record`` of each usable body; ``shared`` is computed once per body."""
     kept = [quote_name(name) for name in keep]
     documents = with_document(messages).select(*kept, *shared, "document.RECORDS")
-    return documents.select(
-        "*", F.posexplode("RECORDS").alias("record_no", "record")
-    ).drop("RECORDS")
+    numbered = F.posexplode("RECORDS").alias("record_no", "record")
+    return documents.select("*", numbered).drop("RECORDS")
 
 
 def parse_envelopes(messages: DataFrame, key: str) -> DataFrame:
@@ -84,9 +83,8 @@ def parse_envelopes(messages: DataFrame, key: str) -> DataFrame:
 
 def ordered_record_values(messages: DataFrame, key: str) -> DataFrame:
     """Each record's values as one comma-joined line, in the numeric order of their keys."""
-    records = _records(messages, [key]).withColumn(
-        "cells", envelopes.ordered_values(F.col("record"))
-    )
+    ordered = envelopes.ordered_values(F.col("record"))
+    records = _records(messages, [key]).withColumn("cells", ordered)
     return records.select(
         column(key),
         "record_no",

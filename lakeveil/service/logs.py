@@ -83,9 +83,8 @@ def value_vault(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 def determinism_report(vault: DataFrame) -> DataFrame:
     """Per application, table and column: whether the service is consistent, merges or echoes."""
-    echoed = F.when(
-        F.col("plain_value") == F.col("protected_value"), F.col("times_seen")
-    ).otherwise(0)
+    is_echo = F.col("plain_value") == F.col("protected_value")
+    echoed = F.when(is_echo, F.col("times_seen")).otherwise(0)
     # Each pair is counted once from its plain value and once from its protected value.
     ends = vault.withColumn("echoed", echoed).unpivot(
         [*_SCOPE, "times_seen", "echoed"], ["plain_value", "protected_value"], "side", "value"

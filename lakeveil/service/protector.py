@@ -64,15 +64,11 @@ def _answer_batch(
     ]
     replies = iter(client.protect(names, [record for record in records if record], hold_refused))
     answers = [next(replies) if record else record for record in records]
-    protected = [
-        pa.array(
-            [
-                answer[key] if answer and key in record else None
-                for record, answer in zip(records, answers)
-            ],
-            pa.string(),
-        )
-        for key in keys
-    ]
+
+    def protected(key: str) -> pa.Array:
+        pairs = zip(records, answers)
+        values = [answer[key] if answer and key in record else None for record, answer in pairs]
+        return pa.array(values, pa.string())
+
     refused = pa.array([answer is None for answer in answers], pa.bool_())
-    return pa.StructArray.from_arrays([*protected, refused], [*keys, _REFUSED])
+    return pa.StructArray.from_arrays([*map(protected, keys), refused], [*keys, _REFUSED])

@@ -62,9 +62,8 @@ class BatchFolder:
 
     def read(self) -> DataFrame:
         """The published rows, with their batch number in a last column named by the label."""
-        return self.spark.read.schema(
-            self._layout.schema().add(self.label, "integer")
-        ).parquet(self.path)
+        schema = self._layout.schema().add(self.label, "integer")
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{self.label}={number}"

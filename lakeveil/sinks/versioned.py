@@ -7,6 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeveil.sinks.layout import FolderLayout
 from lakeveil.storage import Storage
@@ -35,14 +36,24 @@ class VersionedTable:
 
     def current(self) -> Version:
         """The newest version; number 0, with no files, if nothing has been written."""
-        names = self._storage.names(f"{self.path}/_versions")
-        if not names:
+        # Versions are numbered without gaps, so the newest is found without listing them all.
+        number, step = 0, 1
+        while step:
+            if self._storage.exists(self._version_path(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if not number:
             return Version()
-        return Version(**self._storage.read_json(f"{self.path}/_versions/{names[-1]}"))
+        return Version(**self._storage.read_json(self._version_path(number)))
+
+    def schema(self) -> T.StructType:
+        """The table's columns."""
+        return self._layout.schema()
 
     def read(self, files: Collection[str] | None = None) -> DataFrame:
         """The rows of the current version, or of the given files."""
-        schema = self._layout.schema()
+        schema = self.schema()
         files = self.current().files if files is None else files
         if not files:
             return self.spark.createDataFrame([], schema)
@@ -82,7 +93,7 @@ class VersionedTable:
         kept = {file: size for file, size in base.files.items() if file not in dropped}
         added = {self._relative(path): size for path, size in self._storage.files(folder)}
         version = Version(base.number + 1, kept | added, base.notes | (notes or {}))
-        self._storage.write_json(f"{self.path}/_versions/{version.number:012}.json", vars(version))
+        self._storage.write_json(self._version_path(version.number), vars(version))
         return version
 
     def vacuum(self) -> list[str]:
@@ -100,5 +111,8 @@ class VersionedTable:
         superseded = [path for path in stored if self._relative(path) not in live]
         return [path for path in superseded if not self._storage.discard(path)]
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012}.json"
+
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self.path}/")

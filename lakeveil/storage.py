@@ -101,6 +101,8 @@ class Storage:
         if path not in _OWN_FOLDERS and posixpath.dirname(path) not in _OWN_FOLDERS:
             return False
         self._fs.delete(self._path(path), True)
+        self._fs.cancelDeleteOnExit(self._path(path))
+        _OWN_FOLDERS.discard(path)
         return True
 
     def discard_on_exit(self, folder: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeveil.errors import LayoutError
 from lakeveil.functions.times import duration_micros, to_instant
+from lakeveil.operators.checkpoints import measured
 from lakeveil.operators.skew import skew_join
 from lakeveil.service.logs import successful
 from lakeveil.sinks.batches import BatchFolder
@@ -42,46 +43,39 @@ class ReplyMatcher:
         """Match two streams, writing the outcomes that are settled."""
         if self._closing.numbers():
             raise LayoutError(f"{self.path} is finished and takes no more outcomes.")
-        delay = f"{int(self.max_disorder.total_seconds())} seconds"
-        salts = F.explode(F.sequence(F.lit(0), F.lit(self.spread - 1))).alias("salt")
-        waiting = requests.select(
-            "request_id", "sent_at", to_instant(F.col("sent_at")).alias("sent"), salts
-        ).withWatermark("sent", delay)
+        waiting = self._timed(requests.select("request_id", "sent_at"), "sent_at", "sent")
+        copies = waiting.withColumn("salt", F.explode(F.lit(list(range(self.spread)))))
         answers = successful(replies).select(
             F.col("request_id").alias("answers"),
             "reply_id",
             "received_at",
-            to_instant(F.col("received_at")).alias("received"),
             F.pmod(F.hash("reply_id"), F.lit(self.spread)).alias("reply_salt"),
-        ).withWatermark("received", delay)
-
-        same_request = (F.col("request_id") == F.col("answers")) & (
-            F.col("salt") == F.col("reply_salt")
         )
-        candidates = waiting.join(answers, same_request & self._in_time("sent", "received"), "left")
-        earliest = candidates.drop("received").groupBy(
-            "request_id", "sent_at", "sent"
-        ).agg(_earliest())
-        return run.start(
-            _outcomes(earliest).writeStream.format("parquet").option("path", self._streamed)
+        belongs = (F.col("request_id") == F.col("answers")) & (F.col("salt") == F.col("reply_salt"))
+        candidates = copies.join(
+            self._timed(answers, "received_at", "received"),
+            belongs & self._in_time("sent", "received"),
+            "left",
         )
+        # An aggregation can follow the join only if a single event time is left.
+        per_request = candidates.drop("received").groupBy("request_id", "sent_at", "sent")
+        outcomes = _outcomes(per_request.agg(_earliest()))
+        return run.start(outcomes.writeStream.format("parquet").option("path", self._streamed))
 
     def finish(self, requests: DataFrame, replies: DataFrame) -> None:
         """Once both logs have ended, settle from them every request still without an outcome.
 
         These are the last ones, which no watermark will pass, and any that came too late.
         """
-        unsettled = requests.select("request_id", "sent_at").join(
-            self._read_streamed().select("request_id"), "request_id", "left_anti"
-        )
+        settled = self._read_streamed().select("request_id")
+        sent = requests.select("request_id", "sent_at")
+        unsettled = measured(sent.join(settled, "request_id", "left_anti"))
         answers = successful(replies).select("request_id", "reply_id", "received_at")
-        in_time = skew_join(answers, unsettled, "request_id").where(
-            self._in_time("sent_at", "received_at")
-        )
+        paired = skew_join(answers, unsettled, "request_id")
+        in_time = paired.where(self._in_time("sent_at", "received_at"))
         candidates = unsettled.unionByName(in_time, allowMissingColumns=True)
-        self._closing.publish(
-            0, _outcomes(candidates.groupBy("request_id", "sent_at").agg(_earliest()))
-        )
+        per_request = candidates.groupBy("request_id", "sent_at")
+        self._closing.publish(0, _outcomes(per_request.agg(_earliest())))
 
     def read(self) -> DataFrame:
         """The outcomes so far."""
@@ -89,6 +83,11 @@ class ReplyMatcher:
             return self._read_streamed()
         return self._read_streamed().unionByName(self._closing.read().drop(self._closing.label))
 
+    def _timed(self, log: DataFrame, wall_time: str, event_time: str) -> DataFrame:
+        delay = f"{int(self.max_disorder.total_seconds())} seconds"
+        timed = log.withColumn(event_time, to_instant(F.col(wall_time)))
+        return timed.withWatermark(event_time, delay)
+
     def _in_time(self, sent: str, received: str) -> Column:
         # Counted in microseconds, since days would be calendar days in the session's zone.
         wait = F.expr(f"INTERVAL {self.max_wait // timedelta(microseconds=1)} MICROSECONDS")

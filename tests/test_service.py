@@ -70,6 +70,12 @@ def test_a_passing_failure_is_retried(fault):
     assert answers == [{"0": answer("name", "Ada")}, {"0": answer("name", "Bo")}]
 
 
+def test_an_echo_is_accepted_only_for_empty_text_or_on_request():
+    echo = BAD_SERVICES["echo"]
+    assert service(echo).client.protect(["name"], [{"0": ""}]) == [{"0": ""}]
+    assert service(echo, allow_echo=True).client.protect(["name"], RECORDS) == RECORDS
+
+
 def test_requests_are_bounded_in_records_and_bytes():
     bodies = []
     client = service(
