@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 
 from lakeveil.errors import SettingsError
 from lakeveil.plans.settings import JobSettings, Site, run_job
+from lakeveil.service.client import Transport
 from lakeveil.service.http import HttpTransport
 from lakeveil.service.standin import digest_service
+from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
 from lakeveil.sources import Source
 from lakeveil.sources.catalog import CatalogSource
 from lakeveil.sources.csv import CsvSource
@@ -27,6 +29,7 @@ _JOB_KEYS = {
     "target_table": "JDBC.target.tablename",
     "encrypt_column_names": "EncryptColumnNames",
 }
+_FORMATS = {"quoted": QuotedCsv(), "plain": PlainDelimited(), "parquet": Parquet()}
 # Where the service listens when only its host is given.
 _SERVICE_URL = "http://{host}:45670/path7"
 
@@ -59,15 +62,21 @@ def _source(properties: Mapping[str, str], route: str) -> Source:
     return DatabaseSource(url, table, login, properties.get("JDBC.source.key") or None)
 
 
+def _transport(properties: Mapping[str, str]) -> Transport:
+    url = properties.get("service.url")
+    return HttpTransport(url or _SERVICE_URL.format(host=_required(properties, "APIJarIP")))
+
+
 def _site(properties: Mapping[str, str], route: str, stand_in: bool) -> Site:
-    if stand_in:
-        transport = digest_service
-    else:
-        url = properties.get("service.url") or _SERVICE_URL.format(
-            host=_required(properties, "APIJarIP")
-        )
-        transport = HttpTransport(url)
-    return Site({route: _source(properties, route)}, transport, _required(properties, "hdfs.path"))
+    format_name = properties.get("target.format") or "quoted"
+    if format_name not in _FORMATS:
+        raise SettingsError(f"The setting target.format must be one of {', '.join(_FORMATS)}.")
+    return Site(
+        {route: _source(properties, route)},
+        digest_service if stand_in else _transport(properties),
+        _required(properties, "hdfs.path"),
+        file_format=_FORMATS[format_name],
+    )
 
 
 def _session(properties: Mapping[str, str]) -> SparkSession:

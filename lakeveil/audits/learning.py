@@ -61,7 +61,7 @@ def classify_cells(
 def guess_from_columns(
     rows: DataFrame, features: Sequence[str], outcome: Column, is_training: Column
 ) -> DataFrame:
-    """Add the ``probability`` that the boolean ``outcome`` is true, judged by ``features`` alone.
+    """Add the ``probability`` that the boolean ``outcome`` is true, going by ``features`` alone.
 
     A logistic regression learns from the training rows whose outcome is known. Good guesses for
     the other rows mean that the clear columns betray the protected one. With nothing to learn

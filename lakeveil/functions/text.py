@@ -10,7 +10,7 @@ from lakeveil.functions.times import to_instant, to_wall_time
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 
-# Spark's JSON defaults would round nested times to milliseconds and show the session's zone.
+# Spark's JSON defaults would cut nested times to milliseconds and show the session's zone.
 _JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

@@ -1,8 +1,9 @@
 """Connected components of a graph of any size, depth and degree.
 
 An edge points from a ``node`` to a smaller ``parent``. Each pass merges the edges that share a
-task, then lets every edge skip over its parent, which halves the length of chains. The passes end
-when every node points straight at the least node of its component.
+task, sets aside the leaves, which can no longer connect anything, and lets the other edges skip
+over their parent, which halves the length of chains. The passes shrink until only leaves are left;
+these are then attached again, the last ones first.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeveil.operators.checkpoints import ScratchTable
+from lakeveil.operators.checkpoints import materialize
 from lakeveil.operators.skew import skew_join
 
 _EDGES = "node long, parent long"
@@ -24,27 +25,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the same two bigint columns, in any direction. No ``node`` may have more edges
     than a task can hold; a ``parent`` may have any number.
     """
-    previous = None
+    is_leaf = (F.size("parents") == 1) & ~F.col("has_child")
+    layers = []
     while True:
-        # A task emits one edge per node, so a node never has more edges than there are tasks.
-        forest = ScratchTable(edges.repartition("node").mapInArrow(_merge_in_task, _EDGES))
-        if previous is not None:
-            previous.discard()
-        unsettled = _unsettled_nodes(forest.rows)
-        if unsettled.isEmpty():
-            return forest.rows
-        skipping = skew_join(forest.rows, unsettled, "parent", "left")
-        edges = skipping.select("node", F.coalesce("grandparent", "parent").alias("parent"))
-        previous = forest
-
-
-def _unsettled_nodes(forest: DataFrame) -> DataFrame:
-    """The nodes that have a parent and also a child or a second parent, with their least parent."""
-    ends = forest.selectExpr("stack(2, node, parent, parent, NULL) AS (parent, grandparent)")
-    degrees = ends.groupBy("parent").agg(
-        F.min("grandparent").alias("grandparent"), F.count("*").alias("edges")
+        nodes = materialize(_nodes(edges.repartition("node").mapInArrow(_merge_in_task, _EDGES)))
+        layers.append(nodes.where(is_leaf).select("node", F.array_min("parents").alias("parent")))
+        inner = nodes.where(~is_leaf)
+        if inner.isEmpty():
+            break
+        remaining = inner.select("node", F.explode("parents").alias("parent"))
+        edges = _skip(remaining, inner.select("node", F.array_min("parents").alias("parent")))
+
+    members = layers.pop()
+    for leaves in reversed(layers):
+        members = materialize(members.unionByName(_skip(leaves, members)))
+    return members
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node that has ``parents``, and whether it ``has_child``.
+
+    A task emits one edge per node, so a node never has more parents than there are tasks.
+    """
+    ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+    nodes = ends.groupBy("node").agg(
+        F.collect_set("parent").alias("parents"),
+        F.bool_or(F.col("parent").isNull()).alias("has_child"),
+    )
+    return nodes.where(F.size("parents") > 0)
+
+
+def _skip(edges: DataFrame, upward: DataFrame) -> DataFrame:
+    """Point each edge at its parent's parent, where ``upward``, with one edge per node, has one."""
+    grandparents = upward.select(
+        F.col("node").alias("parent"), F.col("parent").alias("grandparent")
     )
-    return degrees.where(F.col("grandparent").isNotNull() & (F.col("edges") > 1)).drop("edges")
+    skipping = skew_join(edges, grandparents, "parent", "left")
+    return skipping.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
 def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -33,7 +33,7 @@ def validate_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VALIDATE_TEXT_FILES_SQL = f"""
-    WITH judged AS (
+    WITH classified AS (
         SELECT file_id, string_split({sql.fold("first(line_text) OVER so_far")}, ',') AS header,
                CASE WHEN row_number() OVER so_far = 1 THEN 'header'
                     WHEN line_text = '' THEN 'empty'
@@ -52,7 +52,7 @@ VALIDATE_TEXT_FILES_SQL = f"""
            count(*) FILTER (kind = 'wrong_width') AS wrong_width_lines,
            count(*) FILTER (kind = 'good') AS good_lines,
            count(*) FILTER (repeated) AS repeated_lines
-    FROM judged GROUP BY file_id, header"""
+    FROM classified GROUP BY file_id, header"""
 
 
 def reconcile_target_rows(spark: SparkSession, data_dir: str) -> DataFrame:

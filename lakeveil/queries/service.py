@@ -109,7 +109,7 @@ def check_service_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request's latest reply can be trusted. Stray replies are listed aside."""
     requests, replies = _logs(spark, data_dir)
     Workspace(spark).folder("stray_replies").append(logs.stray_replies(requests, replies))
-    return logs.judge_replies(requests, replies)
+    return logs.check_replies(requests, replies)
 
 
 CHECK_SERVICE_REPLIES_SQL = f"""

@@ -21,7 +21,7 @@ def successful(replies: DataFrame) -> DataFrame:
     return replies.where(F.col("http_status") == _HTTP_OK)
 
 
-def judge_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
+def check_replies(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """For each request, its number of replies and a verdict on the latest one."""
     latest = F.max(F.struct("received_at", "reply_id", "http_status", "body")).alias("latest")
     reduced = replies.groupBy("request_id").agg(F.count("*").alias("reply_count"), latest)

@@ -29,6 +29,9 @@ class ReplyMatcher:
     once both logs have passed its deadline by that much. After a restart, Spark settles nothing
     until it has seen a new entry in each log.
 
+    Spark counts entries that come later still in ``numRowsDroppedByWatermark``. Such a request is
+    settled by :meth:`finish`; such a reply can't change an outcome that has been written.
+
     The replies to one request are spread over ``spread`` tasks, at the price of that many copies
     of each waiting request.
     """

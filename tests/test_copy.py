@@ -251,6 +251,10 @@ def test_the_command_line_runs_a_settings_file(spark, site, tmp_path, capsys):
     written = Target(f"{tmp_path}/lake/db/t").read(spark)
     assert bag(written) == bag([("1", answer("name", "Ada")), ("2", answer("name", ""))])
 
+    settings.write_text(lines + "name\ntarget.format=plain")
+    assert main([str(settings), "--stand-in"]) == 2
+    assert "PlainDelimited" in json.loads(capsys.readouterr().out)["reason"]
+
     settings.write_text(lines + "nmae")
     assert main([str(settings), "--stand-in"]) == 2
     with pytest.raises(SystemExit):
