@@ -1,6 +1,7 @@
 """A long copy that can be stopped at any point and finished by a later run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from lakeveil.errors import LayoutError
 from lakeveil.operators.columns import ColumnList, resolve_columns
@@ -12,7 +13,7 @@ from lakeveil.sinks.batches import BatchFolder
 
 def copy_resumably(
     rows: DataFrame,
-    key: str,
+    key: str | None,
     sensitive: ColumnList,
     protector: Protector,
     target: BatchFolder,
@@ -20,24 +21,31 @@ def copy_resumably(
 ) -> list[int]:
     """Copy the chunks that the target still lacks, and return their numbers.
 
-    The first run cuts the integer ``key`` into ranges of about equal size and stores that plan.
-    Each range is one Spark job and one batch of the target, so a stop costs at most one chunk, and
-    finished chunks are neither read nor protected again. The range is pushed down to the source,
-    which should be indexed or roughly ordered by the key and must not change until the copy ends.
+    The first run divides the source and stores that plan. Each chunk is one Spark job and one
+    batch of the target, so a stop costs at most one chunk, and finished chunks are neither read
+    nor protected again. The source must not change until the copy ends.
+
+    Without a ``key``, ``rows`` is a scan of many files and each chunk reads only some of them.
+    With an integer ``key``, chunks are ranges of about equal size, which suits a source that is
+    indexed or roughly ordered by it, such as a database table.
     """
     names = resolve_columns(rows.columns, sensitive)
     plan_path = f"{target.path}/_plan.json"
     if not target.storage.exists(plan_path):
-        plan = {"key": key, "sensitive": names, "bounds": quantile_keys(rows, key, chunks)}
-        target.storage.write_json(plan_path, plan)
+        division = {"bounds": quantile_keys(rows, key, chunks)} if key else {"groups": chunks}
+        target.storage.write_json(plan_path, {"key": key, "sensitive": names, **division})
     plan = target.storage.read_json(plan_path)
     if (plan["key"], plan["sensitive"]) != (key, names):
         raise LayoutError(f"{target.path} was begun with another key or other sensitive columns.")
 
-    finished = set(target.numbers())
-    copied = []
-    for number, in_range in enumerate(range_filters(key, plan["bounds"])):
-        if number not in finished:
-            target.publish(number, protect_rows(rows.where(in_range), names, protector))
-            copied.append(number)
-    return copied
+    filters = range_filters(key, plan["bounds"]) if key else _file_filters(plan["groups"])
+    missing = [number for number in range(len(filters)) if not target.has(number)]
+    for number in missing:
+        target.publish(number, protect_rows(rows.where(filters[number]), names, protector))
+    return missing
+
+
+def _file_filters(groups: int) -> list[Column]:
+    """Conditions on the file's name alone, which Spark applies before it opens any file."""
+    group = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(groups))
+    return [group == number for number in range(groups)]

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakeveil.sinks.catalog import TableName, check_table
 from lakeveil.sinks.formats import FileFormat, QuotedCsv
@@ -21,7 +22,7 @@ class Target:
 
     def check(self, rows: DataFrame) -> None:
         """Raise if the rows don't fit the folder or the table as they exist. Nothing is written."""
-        self._check_stored(self.file_format.storable(rows))
+        self._check(rows.sparkSession, self.file_format.storable(rows).schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows as new files, leaving earlier ones alone, and make them show in the table.
@@ -29,11 +30,18 @@ class Target:
         The layout is checked first. A write that fails adds no rows and creates no table.
         """
         spark, stored = rows.sparkSession, self.file_format.storable(rows)
-        self._check_stored(stored)
-        self._layout(spark).declare(stored.schema)
+        self._declare(spark, stored.schema)
         self.file_format.append(stored, self.path)
-        if self.table is not None:
-            self.file_format.register(spark, self.table, self.path, stored.schema)
+        self._register(spark, stored.schema)
+
+    def adopt(self, spark: SparkSession, columns: Sequence[str]) -> None:
+        """Take over a folder of headerless text files that another tool wrote in this format.
+
+        It gets these text columns and its table, and can then be read, appended to and compacted.
+        """
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+        self._declare(spark, schema)
+        self._register(spark, schema)
 
     def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
         """The stored rows, of the whole folder or of some of its files."""
@@ -48,12 +56,18 @@ class Target:
         if self.table is not None:
             spark.catalog.refreshTable(str(self.table))
 
-    def _check_stored(self, stored: DataFrame) -> None:
-        spark = stored.sparkSession
-        self._layout(spark).check(stored.schema)
+    def _check(self, spark: SparkSession, schema: T.StructType) -> None:
+        self._layout(spark).check(schema)
+        if self.table is not None:
+            check_table(spark, self.table, self.path, schema, self.file_format.provider(spark))
+
+    def _declare(self, spark: SparkSession, schema: T.StructType) -> None:
+        self._check(spark, schema)
+        self._layout(spark).declare(schema)
+
+    def _register(self, spark: SparkSession, schema: T.StructType) -> None:
         if self.table is not None:
-            provider = self.file_format.provider(spark)
-            check_table(spark, self.table, self.path, stored.schema, provider)
+            self.file_format.register(spark, self.table, self.path, schema)
 
     def _layout(self, spark: SparkSession) -> FolderLayout:
         return FolderLayout(Storage(spark, self.path), self.path, type(self.file_format).__name__)

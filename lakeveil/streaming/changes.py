@@ -14,4 +14,4 @@ def mirror_stream(changes: DataFrame, mirror: ProtectedMirror, run: StreamRun) -
     no watermark: a change counts however late it is, and a replayed batch is skipped.
     """
     mirror.declare(changes)
-    return run.start(changes.writeStream.foreachBatch(mirror.merge))
+    return run.start(changes.sparkSession, changes.writeStream.foreachBatch(mirror.merge))

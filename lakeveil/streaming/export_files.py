@@ -48,4 +48,5 @@ def copy_arriving_files(
 
     for folder, rows in outputs(spark.createDataFrame([], HEADED_LINES)).items():
         folder.declare(rows)
-    return run.start(files.stream(spark, files_per_batch).writeStream.foreachBatch(copy_batch))
+    arrivals = files.stream(spark, files_per_batch)
+    return run.start(spark, arrivals.writeStream.foreachBatch(copy_batch))

@@ -14,7 +14,7 @@ from lakeveil.functions.secret import Secret
 from lakeveil.functions.text import as_text
 from lakeveil.operators.columns import ColumnList
 from lakeveil.operators.protect import Protector, protect_rows, with_fingerprint
-from lakeveil.streaming.runs import StreamRun, state_on_disk
+from lakeveil.streaming.runs import StreamRun
 
 _FINGERPRINT = "__fingerprint"
 
@@ -39,8 +39,8 @@ def protect_stream(
     thinned = marked.mapInArrow(_drop_copies_within_batches, marked.schema)
     first_deliveries = thinned.dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
     protected = protect_rows(first_deliveries, sensitive, protector)
-    with state_on_disk(rows.sparkSession):
-        return run.start(protected.writeStream.format("parquet").option("path", path))
+    writer = protected.writeStream.format("parquet").option("path", path)
+    return run.start(rows.sparkSession, writer, large_state=True)
 
 
 def _drop_copies_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -63,7 +63,8 @@ class ReplyMatcher:
         # An aggregation can follow the join only if a single event time is left.
         per_request = candidates.drop("received").groupBy("request_id", "sent_at", "sent")
         outcomes = _outcomes(per_request.agg(_earliest()))
-        return run.start(outcomes.writeStream.format("parquet").option("path", self._streamed))
+        writer = outcomes.writeStream.format("parquet").option("path", self._streamed)
+        return run.start(self.spark, writer)
 
     def finish(self, requests: DataFrame, replies: DataFrame) -> None:
         """Once both logs have ended, settle from them every request still without an outcome.

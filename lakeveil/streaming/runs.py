@@ -1,6 +1,6 @@
 """What all streaming jobs share: reading a folder of arrivals, and how a query is run."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -29,25 +29,38 @@ class StreamRun:
     """Where a query saves its progress, on shared storage, and when it looks for new data.
 
     Without an ``interval`` such as ``"1 minute"``, it works off what has arrived and ends.
+    ``partitions`` replaces the session's number of shuffle partitions. A query with state keeps
+    the number it first started with, and saves every partition in every batch, however small.
     """
 
     checkpoint: str
     interval: str | None = None
+    partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the query, or resume it if the checkpoint exists."""
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, large_state: bool = False
+    ) -> StreamingQuery:
+        """Start or resume the query. ``large_state`` goes to RocksDB unless the session decides."""
+        defaults = _STATE_ON_DISK if large_state else {}
+        settings = {name: spark.conf.get(name, value) for name, value in defaults.items()}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+        # A query copies the session's settings as it starts.
+        with _temporarily(spark, settings):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of queries started in this block off the heap, unless the session says how."""
-    unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_ON_DISK[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

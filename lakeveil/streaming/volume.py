@@ -47,7 +47,8 @@ class HourlyVolume:
             )
         )
         self._table.versions.declare(_numbered(totals, 0))
-        return run.start(totals.writeStream.outputMode("update").foreachBatch(self._store))
+        writer = totals.writeStream.outputMode("update").foreachBatch(self._store)
+        return run.start(rows.sparkSession, writer)
 
     def read(self) -> DataFrame:
         """The totals so far."""

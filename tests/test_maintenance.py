@@ -82,10 +82,24 @@ def test_a_stopped_copy_is_finished_without_redoing_finished_chunks(spark, tmp_p
     assert run(service()) == [] and data_files(path) == files
 
 
+def test_a_copy_divided_by_file_never_opens_a_finished_file_again(spark, tmp_path):
+    source, target = tmp_path / "source", BatchFolder(spark, str(tmp_path / "target"))
+    spark.range(0, 60, numPartitions=30).selectExpr("id", "id AS name").write.parquet(str(source))
+    rows = spark.read.parquet(str(source))
+    with stopping_at_move(3):
+        copy_resumably(rows, None, "name", TOKENIZER, target, chunks=2)
+    assert target.numbers() == [0]
+
+    finished = rows.withColumn("file", F.col("_metadata.file_name")).join(target.read(), "id")
+    for (file,) in finished.select("file").distinct().collect():
+        (source / file).write_text("corrupted on purpose, so that reading it would fail")
+    assert copy_resumably(rows, None, "name", TOKENIZER, target, chunks=2) == [1]
+    assert bag(target.read().drop("batch_no")) == bag([(n, token(str(n))) for n in range(60)])
+
+
 def test_a_copy_is_not_resumed_with_other_settings(spark, tmp_path):
-    rows, target = spark.range(3).selectExpr(
-        "id", "id AS a", "id AS b"
-    ), BatchFolder(spark, str(tmp_path))
+    rows = spark.range(3).selectExpr("id", "id AS a", "id AS b")
+    target = BatchFolder(spark, str(tmp_path))
     copy_resumably(rows, "id", "a,b", TOKENIZER, target, chunks=2)
     with pytest.raises(LayoutError):
         copy_resumably(rows, "id", "a", TOKENIZER, target, chunks=2)

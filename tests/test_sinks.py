@@ -114,9 +114,9 @@ def test_appending_shows_at_once_and_dropping_leaves_the_files(spark, tmp_path,
 
 
 def test_rows_that_do_not_fit_change_nothing(spark, tmp_path, name):
-    rows, path, elsewhere = spark.sql("SELECT 1 AS a, 2 AS b"), str(tmp_path / "t"), str(
-        tmp_path / "u"
-    )
+    rows = spark.sql("SELECT 1 AS a, 2 AS b")
+    path = str(tmp_path / "t")
+    elsewhere = str(tmp_path / "u")
     Target(path, name).append(rows)
     before = data_files(tmp_path)
     misfits = [
@@ -138,6 +138,19 @@ def test_a_table_made_by_someone_else_is_checked_too(spark, tmp_path, name):
         Target(str(tmp_path), name).append(spark.range(1))
 
 
+def test_a_folder_from_another_tool_is_adopted(spark, tmp_path, name):
+    (tmp_path / "old.txt").write_text("1,\\N\n2,\n")
+    target = Target(str(tmp_path), name, PlainDelimited())
+    with pytest.raises(LayoutError):
+        target.read(spark)
+    target.adopt(spark, ["id", "city"])
+    target.append(spark.sql("SELECT 3 AS id, 'Oslo' AS city"))
+    assert bag(target.read(spark)) == bag([("1", None), ("2", ""), ("3", "Oslo")])
+    assert spark.table(str(name)).count() == 3
+    with pytest.raises(LayoutError):
+        target.adopt(spark, ["id"])
+
+
 def test_a_bad_table_name_is_refused_before_anything_runs():
     with pytest.raises(SettingsError):
         TableName("lake", "x; DROP TABLE y")

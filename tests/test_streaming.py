@@ -23,7 +23,6 @@ from tests.support import (
     answer,
     bag,
     service,
-    session_settings,
     stored_bytes,
     token,
 )
@@ -51,9 +50,8 @@ class Feed:
 
 
 @pytest.fixture
-def run(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield StreamRun(str(tmp_path / "progress"))
+def run(tmp_path):
+    return StreamRun(str(tmp_path / "progress"), partitions=2)
 
 
 def forget_last_commit(run):
@@ -65,9 +63,8 @@ def forget_last_commit(run):
 
 
 def test_redeliveries_are_appended_and_protected_once(spark, tmp_path, run):
-    feed, recorder = Feed(
-        spark, tmp_path / "in", "id int, name string, email string"
-    ), RecordingService(tmp_path / "sent")
+    feed = Feed(spark, tmp_path / "in", "id int, name string, email string")
+    recorder = RecordingService(tmp_path / "sent")
 
     def work_off():
         path = str(tmp_path / "out")
@@ -92,6 +89,16 @@ def test_redeliveries_are_appended_and_protected_once(spark, tmp_path, run):
     assert work_off().total() == 5
 
 
+def test_a_run_has_settings_of_its_own(spark, tmp_path, run):
+    feed, before = Feed(spark, tmp_path / "in", "name string"), spark.conf.getAll
+    feed.add(("Ada",))
+    query = protect_stream(feed.stream(), "name", TOKENIZER, SECRET, str(tmp_path / "out"), run)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.getAll == before
+
+
 def test_a_late_update_does_not_undo_a_delete(spark, tmp_path, run):
     feed = Feed(
         spark,
@@ -169,9 +176,9 @@ def test_every_request_gets_one_outcome_whichever_log_is_ahead(spark, tmp_path,
         "reply_id long, request_id long, received_at timestamp_ntz, http_status int",
     )
     matcher, later = ReplyMatcher(spark, str(tmp_path / "out")), START + timedelta(days=1)
-    deadline, tick, ids = START + timedelta(minutes=10), timedelta(microseconds=1), itertools.count(
-        1
-    )
+    deadline = START + timedelta(minutes=10)
+    tick = timedelta(microseconds=1)
+    ids = itertools.count(1)
 
     def add_requests():
         requests.add((1, START), (2, START), (3, START), (4, later))
