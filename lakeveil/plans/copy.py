@@ -156,6 +156,18 @@ def copy_holding_refused(
     answered.discard()
 
 
+def written_and_held(
+    spark: SparkSession, key: str, target: Target, quarantine: Target
+) -> DataFrame:
+    """The rows of :func:`copy_holding_refused` with a ``status``; a held one has only its key."""
+    written = target.read(spark)
+    key_type = written.schema[key].dataType
+    others = [quote_name(name) for name in written.columns if name != key]
+    held = quarantine.read(spark).select(column(key).cast(key_type), F.lit("held").alias("status"))
+    stored = written.select(column(key), F.lit("written").alias("status"), *others)
+    return stored.unionByName(held, allowMissingColumns=True)
+
+
 def require_apart(spark: SparkSession, target_path: str, other_path: str) -> None:
     """Raise if a side output would lie inside the target, whose readers would pick it up."""
     target, other = (

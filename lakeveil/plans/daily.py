@@ -52,6 +52,16 @@ class DailyTable:
         """The table, with the day and ``load_no`` as its last columns."""
         return self._spark.table(str(self._table))
 
+    def summary(self, token: str, load_no: int) -> DataFrame:
+        """Per day: its rows, those that one load brought, and its different and least tokens."""
+        days = self.read().groupBy(column(self._day))
+        return days.agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.col("load_no") == load_no).alias("load_rows"),
+            F.count_distinct(column(token)).alias("distinct_tokens"),
+            F.min(column(token)).alias("min_token"),
+        )
+
     def _write_days(self, rows: DataFrame) -> str:
         time_text = as_text(column(self._time), rows.schema[self._time].dataType)
         day = F.coalesce(F.substring_index(time_text, " ", 1), F.lit(_UNKNOWN_DAY))

@@ -16,9 +16,9 @@ _STORED, _DAMAGED = "__stored", "damaged_columns"
 def restore_table(
     copy: DataFrame, schema: T.StructType, encrypted: Sequence[str], encryptor: Encryptor
 ) -> DataFrame:
-    """The columns of ``schema`` with their types, and ``damaged_columns``.
+    """The columns of ``schema`` with their types, ``damaged_columns`` and ``intact``.
 
-    A cell that fails authentication is null and listed there; the rest of its row is restored.
+    A cell that fails authentication is null and listed as damaged; the rest of its row is restored.
     """
     was_stored = F.array(*(column(name).isNotNull() for name in encrypted))
     revealed = encryptor.reveal(copy.withColumn(_STORED, was_stored), encrypted)
@@ -27,7 +27,8 @@ def restore_table(
         for index, name in enumerate(encrypted)
     ]
     typed = [from_text(column(field.name), field.dataType).alias(field.name) for field in schema]
-    return revealed.select(*typed, F.array_compact(F.array(*failures)).alias(_DAMAGED))
+    restored = revealed.select(*typed, F.array_compact(F.array(*failures)).alias(_DAMAGED))
+    return restored.withColumn("intact", F.size(_DAMAGED) == 0)
 
 
 def damaged_cells(restored: DataFrame, key: str) -> DataFrame:

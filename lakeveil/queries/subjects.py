@@ -50,15 +50,9 @@ def erase_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     profiles = VersionedTable(spark, workspace.path("profiles"))
     logins = VersionedTable(spark, workspace.path("logins"))
-    run_together(
-        spark,
-        [
-            lambda: profiles.append(by_token(load(spark, data_dir, "person_profiles"), "id")),
-            lambda: logins.append(
-                by_token(load(spark, data_dir, "profile_logins"), "login_id", "profile_id")
-            ),
-        ],
-    )
+    profile_rows = by_token(load(spark, data_dir, "person_profiles"), "id")
+    login_rows = by_token(load(spark, data_dir, "profile_logins"), "login_id", "profile_id")
+    run_together(spark, [lambda: profiles.append(profile_rows), lambda: logins.append(login_rows)])
     tickets = by_token(_tickets(spark, data_dir, "erase"), "ticket_id")
     receipts = BatchFolder(spark, workspace.path("receipts"), "erasure_no")
     erasure.erase_subjects(profiles, logins, tickets, receipts, erasure_no=1)

@@ -147,6 +147,8 @@ def test_a_refused_row_holds_back_no_other(spark, people, target, quarantine, tm
         [("1", answer("name", "Ada")), ("3", None)]
     )
     assert bag(quarantine.read(spark)) == bag([(2, "refused")])
+    statuses = copy.written_and_held(spark, "id", target, quarantine).select("id", "status")
+    assert bag(statuses) == bag([("1", "written"), ("2", "held"), ("3", "written")])
     assert b"Reed" not in stored_bytes(tmp_path)
 
 

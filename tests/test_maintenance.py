@@ -144,6 +144,8 @@ def test_a_repeated_load_adds_its_rows_once_and_leaves_other_days_alone(spark, t
     table.add_load(late, 2)
     expected = [("2024-01-01", 1), ("2024-01-02", 1), ("2024-01-02", 2), ("unknown", 2)]
     assert bag(table.read().drop("at")) == bag(expected)
+    days = [("2024-01-01", 1, 0, 1), ("2024-01-02", 2, 1, 1), ("unknown", 1, 1, 0)]
+    assert bag(table.summary("at", load_no=2).drop("min_token")) == bag(days)
     assert first_files.items() <= data_files(tmp_path).items()
     assert len(data_files(tmp_path / "day=2024-01-01")) == 1
 
@@ -238,10 +240,12 @@ def test_damaged_cells_are_listed_and_the_rest_is_restored(spark):
     rows = spark.sql("SELECT 1L AS id, '' AS name, DATE '1984-02-29' AS born, array(1) AS marks")
     encrypted, encryptor = ["name", "born", "marks"], Encryptor(SECRET, bind_to="id")
     copy = encryptor.protect(rows, encrypted).withColumn("id", F.lit("1"))
-    assert restore_table(copy, rows.schema, encrypted, encryptor).first() == (*rows.first(), [])
+    assert restore_table(
+        copy, rows.schema, encrypted, encryptor
+    ).first() == (*rows.first(), [], True)
     damaged = copy.withColumn("born", F.concat("born", F.lit("00")))
     restored = restore_table(damaged, rows.schema, encrypted, encryptor)
-    assert restored.first() == (1, "", None, [1], ["born"])
+    assert restored.first() == (1, "", None, [1], ["born"], False)
     assert bag(damaged_cells(restored, "id")) == bag([(1, "born")])
 
 
