@@ -1,51 +1,61 @@
 """Connected components of a graph of any size, depth and degree.
 
-An edge points from a ``node`` to a smaller ``parent``. Each pass merges the edges that share a
-task, sets aside the leaves, which can no longer connect anything, and lets the other edges skip
-over their parent, which halves the length of chains. The passes shrink until only leaves are left;
-these are then attached again, the last ones first.
+An edge points from a ``node`` to a smaller ``parent``. Each pass merges edges in chunks of bounded
+size, sets aside the leaves, which can no longer connect anything, and lets the other edges skip
+over their parent, which halves the length of chains. The passes shrink until the edges fit in one
+chunk; the leaves are then attached again, the last ones first.
 """
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeveil.operators.checkpoints import materialize
+from lakeveil.operators.checkpoints import ScratchTable, materialize
 from lakeveil.operators.skew import skew_join
 
 _EDGES = "node long, parent long"
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
     """One (``node``, ``parent``) row for every node but the least of each component, its parent.
 
-    ``edges`` has the same two bigint columns, in any direction. No ``node`` may have more edges
-    than a task can hold; a ``parent`` may have any number.
+    ``edges`` has the same two bigint columns, in any direction. No task holds more than
+    ``chunk_edges`` of them in memory, whatever the degree of a node.
     """
+    if chunk_edges < 2:
+        raise ValueError("A chunk must hold at least two edges.")
+    merge = partial(_merge_in_chunks, chunk_edges)
     is_leaf = (F.size("parents") == 1) & ~F.col("has_child")
+    to_least_parent = ["node", F.array_min("parents").alias("parent")]
     layers = []
-    while True:
-        nodes = materialize(_nodes(edges.repartition("node").mapInArrow(_merge_in_task, _EDGES)))
-        layers.append(nodes.where(is_leaf).select("node", F.array_min("parents").alias("parent")))
-        inner = nodes.where(~is_leaf)
-        if inner.isEmpty():
-            break
-        remaining = inner.select("node", F.explode("parents").alias("parent"))
-        edges = _skip(remaining, inner.select("node", F.array_min("parents").alias("parent")))
-
-    members = layers.pop()
+    remaining = ScratchTable(edges.select("node", "parent"))
+    while (count := remaining.rows.count()) > chunk_edges:
+        dealt = remaining.rows.repartition(math.ceil(2 * count / chunk_edges), "node")
+        nodes = ScratchTable(_nodes(dealt.sortWithinPartitions("node").mapInArrow(merge, _EDGES)))
+        remaining.discard()
+        layers.append(ScratchTable(nodes.rows.where(is_leaf).select(*to_least_parent)))
+        inner = nodes.rows.where(~is_leaf)
+        inner_edges = inner.select("node", F.explode("parents").alias("parent"))
+        remaining = ScratchTable(_skip(inner_edges, inner.select(*to_least_parent)))
+        nodes.discard()
+
+    members = materialize(remaining.rows.coalesce(1).mapInArrow(merge, _EDGES))
+    remaining.discard()
     for leaves in reversed(layers):
-        members = materialize(members.unionByName(_skip(leaves, members)))
+        members = members.unionByName(materialize(_skip(leaves.rows, members)))
+        leaves.discard()
     return members
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
     """Each node that has ``parents``, and whether it ``has_child``.
 
-    A task emits one edge per node, so a node never has more parents than there are tasks.
+    A chunk emits one edge per node, so a node never has more parents than there are chunks.
     """
     ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
     nodes = ends.groupBy("node").agg(
@@ -64,12 +74,22 @@ def _skip(edges: DataFrame, upward: DataFrame) -> DataFrame:
     return skipping.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace one task's edges by an edge from each of its nodes to the least one it reaches."""
-    ends = [np.stack([batch["node"].to_numpy(), batch["parent"].to_numpy()]) for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
+def _merge_in_chunks(limit: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge edges that are sorted by node, parting a node's edges only if they fill a chunk."""
+    held = np.empty((2, 0), np.int64)
+    for batch in batches:
+        held = np.hstack([held, [batch["node"].to_numpy(), batch["parent"].to_numpy()]])
+        while held.shape[1] > limit:
+            cut = np.searchsorted(held[0, :limit], held[0, limit]) or limit
+            yield _merged(held[:, :cut])
+            held = held[:, cut:]
+    if held.size:
+        yield _merged(held)
+
+
+def _merged(ends: np.ndarray) -> pa.RecordBatch:
+    """Replace edges by an edge from each of their nodes to the least one it reaches."""
+    nodes, positions = np.unique(ends, return_inverse=True)
     left, right = positions.reshape(2, -1)
     root = np.arange(len(nodes))
     while left.size:
@@ -79,4 +99,4 @@ def _merge_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
     linked = root != np.arange(len(nodes))
-    yield pa.record_batch({"node": nodes[linked], "parent": nodes[root[linked]]})
+    return pa.record_batch({"node": nodes[linked], "parent": nodes[root[linked]]})
