@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeveil.llm.documents import ROW_KEY, attach, keyed_texts, store, whole_text
-from lakeveil.llm.tiling import greedy_tiles
+from lakeveil.llm.tiling import Tile, greedy_tiles
 from lakeveil.llm.words import (
     offsets_of,
     owners,
@@ -31,6 +31,11 @@ from lakeveil.llm.words import (
 _MATCHES = """
     doc_id long, checksum int, item_id long, coverage double,
     tiles array<struct<item_start: long, doc_start: long, length: long>>"""
+_LEAK = {
+    "item_id": pa.int64(),
+    "coverage": pa.float64(),
+    "tiles": pa.list_(pa.struct([(name, pa.int64()) for name in Tile._fields])),
+}
 _SIEVE_BITS = 22
 
 
@@ -139,8 +144,8 @@ class _Seeds:
             tiles = greedy_tiles(pattern, tokens, self._overlap.min_match)
             tiled = sum(tile.length for tile in tiles)
             if tiled >= self._needed[item]:
-                listed = [tile._asdict() for tile in sorted(tiles)]
-                yield {"item_id": self.ids[item], "coverage": tiled / len(pattern), "tiles": listed}
+                coverage = tiled / len(pattern)
+                yield {"item_id": self.ids[item], "coverage": coverage, "tiles": sorted(tiles)}
 
     def _bounds(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self._hashes.searchsorted(hashes), self._hashes.searchsorted(hashes, side="right")
@@ -167,6 +172,6 @@ def _match(
         ]
         if leaks:
             found = batch.select(ROW_KEY).take([row for row, _ in leaks])
-            for name, kind in (("item_id", pa.int64()), ("coverage", None), ("tiles", None)):
+            for name, kind in _LEAK.items():
                 found = found.append_column(name, pa.array([leak[name] for _, leak in leaks], kind))
             yield found
