@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeveil.functions.names import fold_name, quote_name
 from lakeveil.llm.darts import band_hashes, shingle_cells, signatures
-from lakeveil.llm.documents import ROW_KEY, attach, keyed_texts, store
+from lakeveil.llm.documents import ROW_KEY, keyed_texts, store
 from lakeveil.llm.words import as_lists, offsets_of, owners, ranges, sums
 from lakeveil.operators.components import connected_components
 from lakeveil.operators.skew import skew_join
@@ -52,6 +53,26 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     counting as empty. An id with several texts joins their classes. A row without an id is linked
     to nothing and has a null class.
     """
+    carried = [quote_name(name) for name in docs.columns if fold_name(name) != "class_id"]
+    classed = docs.select(*carried).join(_followers(docs, similarity), "doc_id", "left")
+    return classed.select(*carried, F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep one row of each class: that of its least id and, among those, of the least text.
+
+    Rows without an id all stay.
+    """
+    has_id = F.col("doc_id").isNotNull()
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
+    rows = docs.where(has_id).select("doc_id", F.struct("*").alias("document"))
+    one_per_id = rows.withColumn("place", place).where("place = 1")
+    kept = one_per_id.join(_followers(docs, similarity), "doc_id", "left_anti")
+    return kept.select("document.*").unionByName(docs.where(~has_id))
+
+
+def _followers(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``doc_id`` that isn't the least of its class, with that ``class_id``."""
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     sketches = store(texts.select(*ROW_KEY, digest, _bands(similarity).alias("bands")))
@@ -62,23 +83,10 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     leaders = originals.rows.select("digest", F.col("doc_id").alias("parent"))
     copies = skew_join(sketches.rows.select("digest", "doc_id"), leaders, "digest")
     edges = copies.select(F.col("doc_id").alias("node"), "parent").where("node != parent")
-    classes = _labels(connected_components(edges.unionByName(links)), "class_id")
-    found = store(sketches.rows.select(*ROW_KEY).distinct().join(classes, "doc_id"))
+    followers = _labels(connected_components(edges.unionByName(links)), "class_id")
     sketches.discard()
     originals.discard()
-    return attach(docs, found.rows).withColumn("class_id", F.coalesce("class_id", "doc_id"))
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each class: that of its least id and, among those, of the least text.
-
-    Rows without an id all stay.
-    """
-    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    leaders = near_duplicate_classes(rows, similarity).where("doc_id = class_id")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("document.text"))
-    kept = leaders.select("document", place.alias("place")).where("place = 1")
-    return kept.select("document.*").unionByName(docs.where(F.col("doc_id").isNull()))
+    return followers
 
 
 def _bands(similarity: Similarity) -> Column:
