@@ -1,20 +1,21 @@
 """Matching the streams of service requests and replies, to see which were answered in time."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeveil.errors import LayoutError
-from lakeveil.functions.times import duration_micros, to_instant
-from lakeveil.operators.checkpoints import measured
+from lakeveil.functions.times import duration_micros
+from lakeveil.operators.checkpoints import ScratchTable
 from lakeveil.operators.skew import skew_join
 from lakeveil.service.logs import successful
 from lakeveil.sinks.batches import BatchFolder
 from lakeveil.streaming.runs import StreamRun
 
+_ENTRIES = "request_id long, sent_at timestamp_ntz, reply_id long, received_at timestamp_ntz"
 _OUTCOMES = (
     "request_id long, sent_at timestamp_ntz, reply_id long, wait_micros long, timed_out boolean"
 )
@@ -24,101 +25,72 @@ _OUTCOMES = (
 class ReplyMatcher:
     """One outcome per request under ``path``: its earliest successful reply within ``max_wait``.
 
-    Either log may run ahead of the other by any amount, but within a log no entry may come more
-    than ``max_disorder`` after a younger one. That bounds the state: a request's outcome is written
-    once both logs have passed its deadline by that much. After a restart, Spark settles nothing
-    until it has seen a new entry in each log.
-
-    Spark counts entries that come later still in ``numRowsDroppedByWatermark``. Such a request is
-    settled by :meth:`finish`; such a reply can't change an outcome that has been written.
-
-    The replies to one request are spread over ``spread`` tasks, at the price of that many copies
-    of each waiting request.
+    The logs may arrive in any order, so no entry is ever too late and there is no watermark. The
+    stream stores each request and successful reply once, without its body. Only the caller can know
+    that no more entries will come before some time; :meth:`settle` then writes those outcomes.
     """
 
     spark: SparkSession
     path: str
     max_wait: timedelta = timedelta(minutes=10)
-    max_disorder: timedelta = timedelta(hours=1)
-    spread: int = 4
 
     def start(self, requests: DataFrame, replies: DataFrame, run: StreamRun) -> StreamingQuery:
-        """Match two streams, writing the outcomes that are settled."""
-        if self._closing.numbers():
-            raise LayoutError(f"{self.path} is finished and takes no more outcomes.")
-        waiting = self._timed(requests.select("request_id", "sent_at"), "sent_at", "sent")
-        copies = waiting.withColumn("salt", F.explode(F.lit(list(range(self.spread)))))
-        answers = successful(replies).select(
-            F.col("request_id").alias("answers"),
-            "reply_id",
-            "received_at",
-            F.pmod(F.hash("reply_id"), F.lit(self.spread)).alias("reply_salt"),
-        )
-        belongs = (F.col("request_id") == F.col("answers")) & (F.col("salt") == F.col("reply_salt"))
-        candidates = copies.join(
-            self._timed(answers, "received_at", "received"),
-            belongs & self._in_time("sent", "received"),
-            "left",
-        )
-        # An aggregation can follow the join only if a single event time is left.
-        per_request = candidates.drop("received").groupBy("request_id", "sent_at", "sent")
-        outcomes = _outcomes(per_request.agg(_earliest()))
-        writer = outcomes.writeStream.format("parquet").option("path", self._streamed)
+        """Merge two streams into the stored entries."""
+        settlements = self._outcomes.numbers()
+        if settlements and self._outcomes.note(settlements[-1])["is_final"]:
+            raise LayoutError(f"{self.path} is finished and takes no more entries.")
+        answers = successful(replies).select("request_id", "reply_id", "received_at")
+        sent = requests.select("request_id", "sent_at")
+        entries = sent.unionByName(answers, allowMissingColumns=True)
+        writer = entries.writeStream.format("parquet").option("path", self._entries_path)
         return run.start(self.spark, writer)
 
-    def finish(self, requests: DataFrame, replies: DataFrame) -> None:
-        """Once both logs have ended, settle from them every request still without an outcome.
+    def settle(self, complete_through: datetime) -> None:
+        """Write the outcomes that are certain, now that both logs are stored up to this UTC time."""
+        latest = F.lit((complete_through - self.max_wait).isoformat()).cast("timestamp_ntz")
+        self._settle(F.col("sent_at") <= latest, is_final=False)
 
-        These are the last ones, which no watermark will pass, and any that came too late.
-        """
-        settled = self._read_streamed().select("request_id")
-        sent = requests.select("request_id", "sent_at")
-        unsettled = measured(sent.join(settled, "request_id", "left_anti"))
-        answers = successful(replies).select("request_id", "reply_id", "received_at")
-        paired = skew_join(answers, unsettled, "request_id")
-        in_time = paired.where(self._in_time("sent_at", "received_at"))
-        candidates = unsettled.unionByName(in_time, allowMissingColumns=True)
-        per_request = candidates.groupBy("request_id", "sent_at")
-        self._closing.publish(0, _outcomes(per_request.agg(_earliest())))
+    def finish(self) -> None:
+        """Write all remaining outcomes, once both logs have ended and are stored."""
+        self._settle(F.col("sent_at").isNotNull(), is_final=True)
 
     def read(self) -> DataFrame:
         """The outcomes so far."""
-        if not self._closing.numbers():
-            return self._read_streamed()
-        return self._read_streamed().unionByName(self._closing.read().drop(self._closing.label))
-
-    def _timed(self, log: DataFrame, wall_time: str, event_time: str) -> DataFrame:
-        delay = f"{int(self.max_disorder.total_seconds())} seconds"
-        timed = log.withColumn(event_time, to_instant(F.col(wall_time)))
-        return timed.withWatermark(event_time, delay)
-
-    def _in_time(self, sent: str, received: str) -> Column:
-        # Counted in microseconds, since days would be calendar days in the session's zone.
-        wait = F.expr(f"INTERVAL {self.max_wait // timedelta(microseconds=1)} MICROSECONDS")
-        return (F.col(received) >= F.col(sent)) & (F.col(received) <= F.col(sent) + wait)
-
-    def _read_streamed(self) -> DataFrame:
-        return self.spark.read.schema(_OUTCOMES).parquet(self._streamed)
+        if not self._outcomes.numbers():
+            return self.spark.createDataFrame([], _OUTCOMES)
+        return self._outcomes.read().drop(self._outcomes.label)
+
+    def _settle(self, is_due: Column, is_final: bool) -> None:
+        settlements = self._outcomes.numbers()
+        entries = self.spark.read.schema(_ENTRIES).parquet(self._entries_path)
+        due = entries.where(is_due).select("request_id", "sent_at").distinct()
+        if settlements:
+            due = due.join(self.read().select("request_id"), "request_id", "left_anti")
+        waiting = ScratchTable(due)
+        answers = entries.where(F.col("received_at").isNotNull()).drop("sent_at")
+        wait = duration_micros(F.col("received_at") - F.col("sent_at"))
+        in_time = skew_join(answers, waiting.rows, "request_id").where(
+            wait.between(0, self.max_wait // timedelta(microseconds=1))
+        )
+        reply = F.struct(wait.alias("wait_micros"), "reply_id").alias("reply")
+        candidates = in_time.select("request_id", "sent_at", reply)
+        earliest = (
+            waiting.rows.unionByName(candidates, allowMissingColumns=True)
+            .groupBy("request_id", "sent_at")
+            .agg(F.min("reply").alias("reply"))
+        )
+        timed_out = F.isnull("reply").alias("timed_out")
+        outcomes = earliest.select(
+            "request_id", "sent_at", "reply.reply_id", "reply.wait_micros", timed_out
+        )
+        staged = self._outcomes.stage(outcomes)
+        self._outcomes.commit(len(settlements), staged, {"is_final": is_final})
+        waiting.discard()
 
     @property
-    def _streamed(self) -> str:
-        return f"{self.path}/streamed"
+    def _entries_path(self) -> str:
+        return f"{self.path}/entries"
 
     @property
-    def _closing(self) -> BatchFolder:
-        return BatchFolder(self.spark, f"{self.path}/closing")
-
-
-def _earliest() -> Column:
-    reply = F.when(F.col("reply_id").isNotNull(), F.struct("received_at", "reply_id"))
-    return F.min(reply).alias("reply")
-
-
-def _outcomes(earliest: DataFrame) -> DataFrame:
-    return earliest.select(
-        "request_id",
-        "sent_at",
-        "reply.reply_id",
-        duration_micros(F.col("reply.received_at") - F.col("sent_at")).alias("wait_micros"),
-        F.col("reply").isNull().alias("timed_out"),
-    )
+    def _outcomes(self) -> BatchFolder:
+        return BatchFolder(self.spark, f"{self.path}/outcomes", "settlement")

@@ -193,9 +193,8 @@ def test_every_request_gets_one_outcome_whichever_log_is_ahead(spark, tmp_path,
         matcher.start(requests.stream(), replies.stream(), run).awaitTermination()
     assert matcher.read().isEmpty()
 
-    requests.add((5, later))
-    replies.add((next(ids), 98, later, 200))
-    matcher.start(requests.stream(), replies.stream(), run).awaitTermination()
+    for _ in range(2):
+        matcher.settle(deadline)
     settled = [
         (1, START, 3, 600_000_000, False),
         (2, START, None, None, True),
@@ -203,11 +202,14 @@ def test_every_request_gets_one_outcome_whichever_log_is_ahead(spark, tmp_path,
     ]
     assert bag(matcher.read()) == bag(settled)
 
-    requests.add((99, START))
-    matcher.start(requests.stream(), replies.stream(), run).awaitTermination()
+    # A reply that is read after a much younger one still counts.
+    requests.add((5, later), (6, later), (99, START))
+    for reply in [(98, later + timedelta(days=30), 200), (6, later + tick, 200)]:
+        replies.add((next(ids), *reply))
+        matcher.start(requests.stream(), replies.stream(), run).awaitTermination()
     for _ in range(2):
-        matcher.finish(requests.table(), replies.table())
-    rest = [(4, later, 6, 0, False), (5, later, None, None, True), (99, START, 7, 0, False)]
-    assert bag(matcher.read()) == bag(settled + rest)
+        matcher.finish()
+    rest = [(4, later, 6, 0, False), (5, later, None, None, True), (6, later, 9, 1, False)]
+    assert bag(matcher.read()) == bag([*settled, *rest, (99, START, 7, 0, False)])
     with pytest.raises(LayoutError):
         matcher.start(requests.stream(), replies.stream(), run)
