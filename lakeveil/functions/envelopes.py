@@ -5,19 +5,18 @@ A request is ``{"RECORDS": [{"0": "Ada", ...}], "COLUMNS": [{"name": ..., "table
 same RECORDS and COLUMNS, with the cells protected and the records in request order.
 """
 
+import json
+import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A body is parsed inside a wrapper, because Spark ignores whatever follows a complete object.
-_WRAPPER_START, _WRAPPER_END = '{"documents":[', '],"closed":true}'
-_WRAPPER_SCHEMA = """
-    documents array<struct<
-        aid: string,
-        COLUMNS: array<struct<name: string, tablename: string>>,
-        RECORDS: array<map<string, string>>>>,
-    closed boolean,
+_SCHEMA = """
+    aid string,
+    COLUMNS array<struct<name: string, tablename: string>>,
+    RECORDS array<map<string, string>>,
     malformed string"""
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -25,12 +24,13 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-# Spark would respell 1.50 as 1.5, so a body that may hold such a number has its numbers quoted.
-_MAY_RESPELL_NUMBER = r":\s*+(?:-0|-?\d++[.eE])"
-_UP_TO_NEXT_NUMBER = (
-    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
-)
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf"{_STRING}|[\s:,]++|-?[1-9]\d*+|0|true|false|null"
+# One object and nothing after it, whose cells are all of kinds that Spark reads as they are written.
+_PLAIN_BODY = rf"\A\s*+\{{(?:{_FLAT}|\[(?:\{{(?:{_FLAT})*+\}}|[\s,]++)*+\])*+\}}\s*+\z"
+_TOKEN = rf'{_STRING}|[\[\]{{}}]|[^\s"\[\]{{}},:]+'
+# A cell lies in a record, in a list, in the body.
+_CELL_DEPTH = 3
 _ORDINAL_KEY = r"\A(?:0|[1-9][0-9]*)\z"
 
 
@@ -40,12 +40,35 @@ def encode_record(cells: Sequence[Column]) -> Column:
     return F.to_json(F.struct(*keyed), {"ignoreNullFields": "true"})
 
 
+def quote_cells(body: str) -> str:
+    """Valid JSON with each cell other than null turned into a string of the text that spells it."""
+    pieces, copied, depth, start = [], 0, 0, 0
+    for token in re.finditer(_TOKEN, body):
+        first = token[0][0]
+        if depth <= _CELL_DEPTH:
+            start = token.start()
+        ends_nested_cell = first in "]}" and depth == _CELL_DEPTH + 1
+        is_bare = first not in '"[]{}n' and depth <= _CELL_DEPTH
+        depth += (first in "[{") - (first in "]}")
+        if ends_nested_cell or is_bare:
+            pieces += [body[copied:start], json.dumps(body[start : token.end()])]
+            copied = token.end()
+    return "".join([*pieces, body[copied:]])
+
+
 def parse_body(body: Column) -> Column:
-    """Parse a request or reply; pass the result to :func:`usable_document`."""
-    numbers_quoted = F.regexp_replace(body, _UP_TO_NEXT_NUMBER, '$1"$2"')
-    exact = F.when(body.rlike(_MAY_RESPELL_NUMBER), numbers_quoted).otherwise(body)
-    wrapped = F.concat(F.lit(_WRAPPER_START), exact, F.lit(_WRAPPER_END))
-    return F.from_json(wrapped, _WRAPPER_SCHEMA, _STRICT_JSON)
+    """Parse a request or reply; pass the result to :func:`usable_document`.
+
+    Spark would respell ``1.50`` or ``{"k": 1}``, and ignores what follows a complete object. The few
+    bodies of which that could be true are checked and have their cells quoted in Python first.
+    """
+
+    @F.arrow_udf("string")
+    def quoted(bodies: pa.Array) -> pa.Array:
+        return pa.array(map(_quote_if_valid, bodies.to_pylist()), pa.string())
+
+    unusual = F.when(~body.rlike(_PLAIN_BODY), body)
+    return F.from_json(F.coalesce(quoted(unusual), body), _SCHEMA, _STRICT_JSON)
 
 
 def usable_document(parsed: Column) -> Column:
@@ -53,11 +76,8 @@ def usable_document(parsed: Column) -> Column:
 
     It is null unless the body is one JSON object whose two lists are arrays of objects.
     """
-    documents = parsed["documents"]
-    document = F.get(documents, 0)
-    well_formed = parsed["malformed"].isNull() & parsed["closed"] & (F.size(documents) == 1)
-    has_gap = F.exists(document["COLUMNS"], F.isnull) | F.exists(document["RECORDS"], F.isnull)
-    return F.when(well_formed & ~has_gap, document)
+    has_gap = F.exists(parsed["COLUMNS"], F.isnull) | F.exists(parsed["RECORDS"], F.isnull)
+    return F.when(parsed["malformed"].isNull() & ~has_gap, parsed.dropFields("malformed"))
 
 
 def cell_at(record: Column, position: Column) -> Column:
@@ -76,3 +96,14 @@ def ordered_values(record: Column) -> Column:
         lambda entry: F.struct(F.length(entry["key"]), entry["key"], entry["value"].alias("value")),
     )
     return F.sort_array(sortable)["value"]
+
+
+def _quote_if_valid(body: str | None) -> str | None:
+    """The body with its cells quoted, or an empty object if it isn't a JSON object."""
+    if body is None:
+        return None
+    try:
+        document = json.loads(body, parse_int=str, parse_constant=int)
+    except (ValueError, RecursionError):
+        return "{}"
+    return quote_cells(body) if isinstance(document, dict) else "{}"

@@ -8,10 +8,12 @@ import json
 import random
 import time
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any
 
 from lakeveil.errors import RequestRefusedError, ServiceError, SettingsError, TransientServiceError
+from lakeveil.functions.envelopes import quote_cells
 
 # Sends a request body and returns the reply body.
 Transport = Callable[[str], str]
@@ -49,7 +51,8 @@ class ServiceClient:
 
     A request holds at most ``max_records`` records and, unless a single record is larger, at most
     ``max_bytes`` bytes. An answer equal to its cell counts as a bad reply; set ``allow_echo`` for a
-    format-preserving service, which gives one now and then by chance.
+    format-preserving service, which gives one now and then by chance. Each task keeps up to
+    ``max_in_flight`` requests open, for which the transport must be safe to call from threads.
     """
 
     transport: Transport
@@ -59,6 +62,7 @@ class ServiceClient:
     max_bytes: int = 1 << 20
     retries: RetryPolicy = RetryPolicy()
     allow_echo: bool = False
+    max_in_flight: int = 1
 
     def protect(
         self, names: Sequence[str], records: list[Record], hold_refused: bool = False
@@ -68,10 +72,15 @@ class ServiceClient:
         With ``hold_refused``, a refused request is halved until the records to blame stand alone;
         their answer is None. Otherwise a refusal raises.
         """
-        answers = []
-        for start in range(0, len(records), self.max_records):
-            answers += self._ask(names, records[start : start + self.max_records], hold_refused)
-        return answers
+
+        def ask(start: int) -> list[Record | None]:
+            return self._ask(names, records[start : start + self.max_records], hold_refused)
+
+        starts = range(0, len(records), self.max_records)
+        if self.max_in_flight == 1:
+            return [answer for start in starts for answer in ask(start)]
+        with ThreadPoolExecutor(self.max_in_flight) as threads:
+            return [answer for answers in threads.map(ask, starts) for answer in answers]
 
     def _ask(
         self, names: Sequence[str], records: list[Record], hold_refused: bool
@@ -104,15 +113,18 @@ def request_document(
 
 
 def parse_document(body: str) -> Any:
-    """Parse a request or reply, keeping numbers as the text that spells them."""
-    return json.loads(body, parse_int=str, parse_float=str)
+    """Parse a request or reply, keeping numbers, arrays and objects in cells as they are written."""
+    document = json.loads(body, parse_int=str, parse_float=str)
+    containers = 3 + len(document["COLUMNS"]) + len(document["RECORDS"])
+    may_nest = body.count("[") + body.count("{") > containers
+    return json.loads(quote_cells(body)) if may_nest else document
 
 
 def as_written(value: Any) -> str:
     """A member of a parsed document as text; empty if it is absent or null."""
     if isinstance(value, str):
         return value
-    return "" if value is None else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return "" if value is None else json.dumps(value)
 
 
 def exchange(
@@ -131,7 +143,7 @@ def exchange(
         # Another library's message may quote the request, so only the kind of error is passed on.
         raise TransientServiceError(f"the transport raised {type(error).__name__}") from None
     try:
-        document = parse_document(reply)
+        document = json.loads(reply, parse_int=str, parse_float=str)
         answered_names = [entry.get("name") for entry in document["COLUMNS"]]
         answers = document["RECORDS"]
     except (ValueError, TypeError, KeyError, AttributeError):

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeveil.functions import envelopes, fields, text, times
-from lakeveil.service.documents import with_document
+from lakeveil.service.client import parse_document
+from lakeveil.service.documents import unusable_bodies, with_document
 from tests.support import AWKWARD_TEXTS, bag
 
 
@@ -106,6 +107,23 @@ def test_numbers_are_kept_as_written(spark):
     ]
 
 
+def test_arrays_and_objects_are_kept_as_written_whatever_their_neighbours(spark):
+    cells = ["[1,2]", '{"k": 1}', '[ {"]": [1.50, null]} ]', "[]"]
+    records = [f'{{"0":{cell}{other}}}' for cell in cells for other in ("", ',"1":1.5')]
+    bodies = [f'{{"COLUMNS":[],"RECORDS":[{record}]}}' for record in records]
+    expected = [cell for cell in cells for _ in range(2)]
+    assert [document.RECORDS[0]["0"] for document in documents(spark, *bodies)] == expected
+    assert [parse_document(body)["RECORDS"][0]["0"] for body in bodies] == expected
+
+
+def test_nothing_may_follow_a_body(spark):
+    body = '{"COLUMNS":[],"RECORDS":[]}'
+    bodies = [f'{body}],"z":[1', body + body, f"[{body}]", f"{body} x", "[" * 100_000, None]
+    assert documents(spark, *bodies) == [None] * len(bodies)
+    rows = spark.createDataFrame(list(enumerate([f" {body}\n", *bodies])), "n int, body string")
+    assert sorted(row.n for row in unusable_bodies(rows, "n").collect()) == [1, 2, 3, 4, 5, 6]
+
+
 @pytest.mark.parametrize("record", ['{"0":01.5}', '{"0":1.5,2:3}', '{"0":1.5.2}', '{"0":NaN}'])
 def test_quoting_numbers_mends_no_broken_body(spark, record):
     assert documents(spark, '{"COLUMNS":[],"RECORDS":[' + record + "]}") == [None]

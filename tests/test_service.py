@@ -3,6 +3,7 @@
 import http.client
 import io
 import json
+import threading
 
 import pytest
 from pyspark.errors import PythonException
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeveil.errors import RequestRefusedError, ServiceError, SettingsError, TransientServiceError
 from lakeveil.operators.protect import protect_rows
+from lakeveil.service.client import ServiceClient
 from lakeveil.service.dictionary import AnswerMemory, DistinctValueProtector
 from lakeveil.service.http import HttpTransport
 from lakeveil.service.replay import replay_open_requests
@@ -264,3 +266,15 @@ def test_only_open_requests_are_resent_and_only_once(spark, tmp_path):
     assert bag(cells) == bag([(1, 1, 0, "pay", answer("pay", "1.50"))])
     assert bag(unusable) == bag([(3,), (4,), (5,)])
     assert len(recorder.requests()) == 1
+
+
+def test_several_requests_can_be_in_flight_and_keep_their_order():
+    together = threading.Barrier(3, timeout=20)
+
+    def waiting_service(body):
+        together.wait()
+        return digest_service(body)
+
+    client = ServiceClient(waiting_service, "7", "people", max_records=2, max_in_flight=3)
+    answers = client.protect(["name"], [{"0": str(number)} for number in range(12)])
+    assert answers == [{"0": answer("name", str(number))} for number in range(12)]
