@@ -1,6 +1,7 @@
 """Clustering accounts by shared tokens, and matching people despite typing errors."""
 
 import random
+from pathlib import Path
 import re
 from collections import Counter
 
@@ -39,6 +40,17 @@ def test_a_long_shuffled_chain_is_one_component(spark, as_on_a_cluster):
     edges = spark.createDataFrame(zip(nodes, nodes[1:]), "node long, parent long")
     expected = [(node, min(nodes)) for node in nodes if node != min(nodes)]
     assert bag(connected_components(edges)) == bag(expected)
+    assert bag(connected_components(edges, chunk_edges=250)) == bag(expected)
+
+
+def test_a_node_with_more_edges_than_a_chunk_and_finished_passes_are_freed(spark):
+    pairs = [*((50, other) for other in range(20)), (20, 19), (61, 60), (60, 60)]
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("lakeveil-scratch*"))
+    members = connected_components(spark.createDataFrame(pairs, "node long, parent long"), 4)
+    assert bag(members) == bag([*((node, 0) for node in [*range(1, 21), 50]), (61, 60)])
+    in_use = {Path(file.removeprefix("file://")).parent for file in members.inputFiles()}
+    assert set(shared.glob("lakeveil-scratch*")) - before == in_use
 
 
 def test_clusters_with_a_placeholder_nulls_and_equal_text_in_both_columns(spark, as_on_a_cluster):
