@@ -6,77 +6,12 @@ import sys
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeveil.errors import SettingsError
-from lakeveil.plans.settings import JobSettings, Site, run_job
-from lakeveil.service.client import Transport
-from lakeveil.service.http import HttpTransport
+from lakeveil.plans.properties import read_job, read_properties
+from lakeveil.plans.settings import run_job
 from lakeveil.service.standin import digest_service
-from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
-from lakeveil.sources import Source
-from lakeveil.sources.catalog import CatalogSource
-from lakeveil.sources.csv import CsvSource
-from lakeveil.sources.database import DatabaseSource
-
-# The keys of a settings file that describe the job itself.
-_JOB_KEYS = {
-    "storage_type": "storage.type",
-    "db_type": "db.type",
-    "application_id": "ApplicationID",
-    "table_label": "Migration.Tablename",
-    "target_database": "JDBC.target.databasename",
-    "target_table": "JDBC.target.tablename",
-    "encrypt_column_names": "EncryptColumnNames",
-}
-_FORMATS = {"quoted": QuotedCsv(), "plain": PlainDelimited(), "parquet": Parquet()}
-# Where the service listens when only its host is given.
-_SERVICE_URL = "http://{host}:45670/path7"
-
-
-def read_properties(text: str) -> dict[str, str]:
-    """The ``key=value`` lines of a settings file; a line that starts with # or ! is a comment."""
-    lines = (line.strip() for line in text.splitlines())
-    pairs = (line.partition("=") for line in lines if line and not line.startswith(("#", "!")))
-    return {key.strip(): value.strip() for key, _, value in pairs}
-
-
-def _required(properties: Mapping[str, str], key: str) -> str:
-    if not properties.get(key):
-        raise SettingsError(f"The setting {key} is empty.")
-    return properties[key]
-
-
-def _source(properties: Mapping[str, str], route: str) -> Source:
-    if route == "text":
-        return CsvSource(_required(properties, "text.filepath"))
-    database = _required(properties, "JDBC.source.databasename")
-    table = _required(properties, "JDBC.source.tablename")
-    if route == "hive":
-        return CatalogSource(database, table)
-    url = f"jdbc:mysql://{_required(properties, 'JDBC.url_Port')}/{database}?useCursorFetch=true"
-    login = {
-        "user": properties.get("JDBC.username", ""),
-        "password": properties.get("JDBC.password", ""),
-    }
-    return DatabaseSource(url, table, login, properties.get("JDBC.source.key") or None)
-
-
-def _transport(properties: Mapping[str, str]) -> Transport:
-    url = properties.get("service.url")
-    return HttpTransport(url or _SERVICE_URL.format(host=_required(properties, "APIJarIP")))
-
-
-def _site(properties: Mapping[str, str], route: str, stand_in: bool) -> Site:
-    format_name = properties.get("target.format") or "quoted"
-    if format_name not in _FORMATS:
-        raise SettingsError(f"The setting target.format must be one of {', '.join(_FORMATS)}.")
-    return Site(
-        {route: _source(properties, route)},
-        digest_service if stand_in else _transport(properties),
-        _required(properties, "hdfs.path"),
-        file_format=_FORMATS[format_name],
-    )
 
 
 def _session(properties: Mapping[str, str]) -> SparkSession:
@@ -87,26 +22,29 @@ def _session(properties: Mapping[str, str]) -> SparkSession:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Print the job's outcome as JSON, and return 0 if it is done or 2 if it was refused."""
+    """Show the first protected rows, copy, and print the outcome as JSON; 2 means refused."""
     parser = argparse.ArgumentParser(
         prog="lakeveil", description="Copy a table with columns protected."
     )
     parser.add_argument("settings", type=Path, help="a file of key=value lines")
+    parser.add_argument("--preview", action="store_true", help="show rows, but write nothing")
     parser.add_argument(
-        "--stand-in", action="store_true", help="try the job without the service; protects nothing"
+        "--stand-in", action="store_true", help="preview without the service; writes nothing"
     )
     options = parser.parse_args(arguments)
-    properties = read_properties(options.settings.read_text(encoding="utf-8"))
-    settings = JobSettings.from_typed(
-        {name: properties.get(key) for name, key in _JOB_KEYS.items()}
-    )
     try:
-        site = _site(properties, settings.route, options.stand_in)
+        properties = read_properties(options.settings.read_text(encoding="utf-8"))
+        settings, site = read_job(properties, digest_service if options.stand_in else None)
     except SettingsError as problem:
         parser.error(str(problem))
-    outcome = run_job(_session(properties), settings, site)
+
+    def show(rows: DataFrame) -> None:
+        rows.show()
+
+    writes = not (options.preview or options.stand_in)
+    outcome = run_job(_session(properties), settings, site, show, writes)
     print(json.dumps(outcome._asdict()))
-    return 0 if outcome.status == "done" else 2
+    return 2 if outcome.status == "refused" else 0
 
 
 if __name__ == "__main__":

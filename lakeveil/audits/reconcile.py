@@ -80,12 +80,14 @@ def column_checksums(sides: Mapping[str, DataFrame], columns: Sequence[str]) ->
 
 
 def misplaced_cells(copy: DataFrame, key: str, protected: Sequence[str], run: str) -> DataFrame:
-    """Per ``run`` and protected column, how often a key's cell agrees with its previous landing.
+    """Per ``run`` and protected column, whether its cells lie in the rows where they lay before.
 
-    A deterministic service gives a person the same ciphertext every time. A run in which few
-    ``compared_keys`` are ``agreeing_keys`` has therefore put its cells into other people's rows,
-    or used another key; this shows without decrypting anything. Where a run has several rows for
-    a key, their least cell counts.
+    A deterministic service gives a person the same ciphertext every time, so this shows without
+    decrypting anything. Of the ``compared_keys`` that had landed before, ``agreeing_keys`` have the
+    same cell again, and ``moved_keys`` one that only other keys had in earlier runs. The ``verdict``
+    is ``misplaced`` if over a quarter moved, else ``changed`` if over a quarter got cells never seen
+    before, as a new key or plaintext gives, else ``consistent``; or ``first`` with nothing to
+    compare. Where a run has several rows for a key, their least cell counts.
     """
     landings = (
         to_cells(copy.where(column(key).isNotNull()), protected, [key, run])
@@ -95,8 +97,36 @@ def misplaced_cells(copy: DataFrame, key: str, protected: Sequence[str], run: st
     )
     # A window holds one row per run, however often the key was landed.
     runs = Window.partitionBy(column(key), "column_name").orderBy(column(run))
-    compared = landings.withColumn("agrees", F.col("value") == F.lag("value").over(runs))
-    counts = compared.groupBy(column(run), "column_name").agg(
-        F.count("agrees").alias("compared_keys"), F.count_if("agrees").alias("agreeing_keys")
+    earlier = F.collect_set("value").over(runs.rowsBetween(Window.unboundedPreceding, -1))
+    per_value = (
+        landings.withColumns(
+            {
+                "agrees": F.col("value") == F.lag("value").over(runs),
+                "is_own": F.array_contains(earlier, F.col("value")),
+            }
+        )
+        .groupBy("column_name", "value", column(run))
+        .agg(
+            F.count("agrees").alias("compared"),
+            F.count_if("agrees").alias("agreeing"),
+            F.count_if(F.col("agrees").isNotNull() & ~F.col("is_own")).alias("foreign"),
+        )
+    )
+    was_seen = F.row_number().over(Window.partitionBy("column_name", "value").orderBy(column(run))) > 1
+    counts = (
+        per_value.withColumn("was_seen", was_seen)
+        .groupBy(column(run), "column_name")
+        .agg(
+            F.sum("compared").alias("compared_keys"),
+            F.sum("agreeing").alias("agreeing_keys"),
+            F.sum(F.when(F.col("was_seen"), F.col("foreign")).otherwise(0)).alias("moved_keys"),
+        )
+    )
+    compared, moved = F.col("compared_keys"), F.col("moved_keys")
+    verdict = (
+        F.when(compared == 0, "first")
+        .when(4 * moved > compared, "misplaced")
+        .when(4 * (compared - F.col("agreeing_keys") - moved) > compared, "changed")
+        .otherwise("consistent")
     )
-    return counts.withColumn("agreeing_share", F.try_divide("agreeing_keys", "compared_keys"))
+    return counts.withColumn("verdict", verdict)

@@ -1,25 +1,32 @@
 """Cleaning up a target folder that repeated runs have appended to."""
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeveil.functions.names import column, quote_name
+from lakeveil.functions.text import from_text
 from lakeveil.operators.skew import skew_join
 from lakeveil.plans.copy import require_apart
 from lakeveil.sinks.target import Target
-from lakeveil.storage import Storage
 
 _LANDING = "__landing"
 
 
-def newest_rows(rows: DataFrame, key: str, landed_at: str) -> DataFrame:
-    """The different rows that each non-null key got in its last landing."""
-    keyed = rows.where(column(key).isNotNull())
-    last = keyed.groupBy(column(key)).agg(F.max(column(landed_at)).alias(landed_at))
-    landing = F.struct(column(key), column(landed_at)).alias(_LANDING)
-    newest = skew_join(keyed.select("*", landing), last.select(landing), _LANDING, "left_semi")
+def newest_rows(rows: DataFrame, key: str, landed_at: str, landed_type: T.DataType) -> DataFrame:
+    """The different rows that each non-null key got in its last landing.
+
+    Where ``landed_at`` is stored as text, it is compared as the ``landed_type`` that it spells, so
+    run 10 comes after run 9. Text that spells none is an error, as its row can't be placed.
+    """
+    landed = column(landed_at)
+    if isinstance(rows.schema[landed_at].dataType, T.StringType):
+        failure = F.raise_error(F.lit(f"A cell of {landed_at} is no {landed_type.simpleString()}."))
+        landed = F.when(landed.isNotNull(), F.coalesce(from_text(landed, landed_type), failure))
+    landing = F.struct(column(key).alias("key"), landed.alias("at")).alias(_LANDING)
+    keyed = rows.where(column(key).isNotNull()).select("*", landing)
+    last = keyed.groupBy(f"{_LANDING}.key").agg(F.max(f"{_LANDING}.at").alias("at"))
+    newest = skew_join(keyed, last.select(F.struct("*").alias(_LANDING)), _LANDING, "left_semi")
     return newest.drop(_LANDING).distinct()
 
 
@@ -28,35 +35,27 @@ def compact_target(
     target: Target,
     key: str,
     landed_at: str,
+    landed_type: T.DataType,
     quarantine: Target,
     retired_path: str,
 ) -> None:
-    """Replace the folder's files by few files that hold only each key's newest rows.
+    """Replace the folder by one of few files that hold only each key's newest rows.
 
-    Rows without a key go to the quarantine. The new files are added before the old ones are moved
-    to ``retired_path``, on the same file system, and nothing is deleted. After a stop the folder
-    may hold some rows twice but lacks none, and compacting again sets it right.
+    Rows without a key go to the quarantine. Readers see the old rows or the new, and a stop loses
+    none; the old folder is kept under ``retired_path``, as :meth:`Target.rewrite` describes.
     """
     require_apart(spark, target.path, quarantine.path)
     require_apart(spark, target.path, retired_path)
-    storage = Storage(spark, target.path)
-    old_files = [file.path for file in storage.files(target.path)]
-    if not old_files:
-        return
-    rows = target.read(spark, old_files)
-
+    rows = target.read(spark)
     _set_aside(rows.where(column(key).isNull()), quarantine)
-    target.append(newest_rows(rows, key, landed_at))
-
-    for path in old_files:
-        storage.move(path, f"{retired_path}/{posixpath.basename(path)}")
-    target.refresh(spark)
+    target.rewrite(newest_rows(rows, key, landed_at, landed_type), retired_path)
 
 
 def _set_aside(rows: DataFrame, quarantine: Target) -> None:
     """Quarantine rows with their file's name, unless a stopped run has done so for that file."""
     spark = rows.sparkSession
-    named = rows.withColumn("source_file", F.col("_metadata.file_name"))
+    named = rows.withColumn("source_file", F.input_file_name())
+    named = named.withColumn("source_file", F.substring_index("source_file", "/", -1))
     if quarantine.exists(spark):
         handled = quarantine.read(spark).select("source_file").distinct()
         unhandled = skew_join(named, handled, "source_file", "left_anti")

@@ -6,8 +6,9 @@ aside the rows that can't make it, in a quarantine that never holds plaintext.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.errors import SettingsError
@@ -56,7 +57,7 @@ def copy_rows(
         F.count("*").alias("rows"),
         F.max(F.array_max(F.array(*map(column, names)))).alias("greatest"),
     )
-    target.append(protected)
+    target.append(protected, names)
     return CopyReport(written.get.get("rows", 0), written.get.get("greatest"))
 
 
@@ -83,9 +84,11 @@ def copy_export_files(
     require_apart(spark, target.path, quarantine.path)
     names = parse_column_list([*passthrough, *parse_column_list(sensitive)])
     records, unreadable = quoted_fields(files.headed_lines(spark), names)
-    report = copy_rows(records.select(*map(quote_name, names)), sensitive, protector, target)
-    quarantine.append(unreadable)
-    return report
+    rows = records.select(*map(quote_name, names))
+    target.check(protect_rows(rows, sensitive, protector))
+    quarantine.check(unreadable)
+    copy = partial(copy_rows, rows, sensitive, protector, target)
+    return run_together(spark, [copy, partial(quarantine.append, unreadable)])[0]
 
 
 def copy_joined_halves(
@@ -114,12 +117,7 @@ def copy_to_plain_delimited(
     other. Quarantined rows get a ``quarantine_reason`` such as ``notes: line_break``.
     """
     require_apart(rows.sparkSession, target.path, quarantine.path)
-    clear = select_passthrough(rows, sensitive).columns
-    defects = [
-        F.concat(F.lit(f"{name}: "), PlainDelimited.defect(text))
-        for name, text in zip(clear, text_cells(rows, clear))
-    ]
-    reason = F.coalesce(*defects, F.lit(None).cast("string"))
+    reason = plain_defect(rows, sensitive)
     unstorable = rows.where(reason.isNotNull()).select("*", reason.alias("quarantine_reason"))
     set_aside = protect_rows(unstorable, sensitive, protector)
     quarantine.check(set_aside)
@@ -128,6 +126,16 @@ def copy_to_plain_delimited(
     return report
 
 
+def plain_defect(rows: DataFrame, sensitive: ColumnList) -> Column:
+    """The first clear column that plain delimited text can't hold and why; null if there is none."""
+    clear = select_passthrough(rows, sensitive).columns
+    defects = [
+        F.concat(F.lit(f"{name}: "), PlainDelimited.defect(text))
+        for name, text in zip(clear, text_cells(rows, clear))
+    ]
+    return F.coalesce(*defects, F.lit(None).cast("string"))
+
+
 def copy_holding_refused(
     rows: DataFrame,
     key: str,
@@ -152,7 +160,8 @@ def copy_holding_refused(
     answered = ScratchTable(protector.protect_or_hold(rows, names, _HELD))
     accepted = answered.rows.where(~F.col(_HELD)).select(*map(quote_name, layout.columns))
     held = answered.rows.where(F.col(_HELD)).select(column(key), F.lit("refused").alias("reason"))
-    run_together(spark, [lambda: target.append(accepted), lambda: quarantine.append(held)])
+    writes = [partial(target.append, accepted, names), partial(quarantine.append, held)]
+    run_together(spark, writes)
     answered.discard()
 
 

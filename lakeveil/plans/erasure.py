@@ -7,7 +7,7 @@ from lakeveil.functions.names import quote_name
 from lakeveil.operators.checkpoints import materialize
 from lakeveil.operators.skew import skew_join
 from lakeveil.sinks.batches import BatchFolder
-from lakeveil.sinks.versioned import Version, VersionedTable
+from lakeveil.sinks.versioned import Cleanup, Version, VersionedTable
 
 _TOKEN = "email_token"
 # The ticket token that an activity row carries itself, and the one that its profile carries.
@@ -20,7 +20,7 @@ def erase_subjects(
     tickets: DataFrame,
     receipts: BatchFolder,
     erasure_no: int,
-) -> list[str]:
+) -> Cleanup:
     """Erase the profiles with a ticket's token, and the activity with such a token or profile.
 
     ``profiles`` has ``id`` and ``email_token``, ``activity`` has ``profile_id`` and
@@ -29,8 +29,9 @@ def erase_subjects(
     ticket matched.
 
     Receipts come first and profiles last, so a stopped erasure can be run again under the same
-    number and still finds everything. Returns the replaced files that earlier runs wrote: the
-    erasure is physically complete once their owner has removed them.
+    number and still finds everything. Replaced files that earlier runs wrote aren't deleted, and
+    still hold the erased rows: the result and :func:`read_receipts` say ``incomplete`` until their
+    owner has removed them.
     """
     tickets = materialize(tickets.select("ticket_id", _TOKEN))
     tokens = tickets.select(_TOKEN).dropna().distinct()
@@ -43,13 +44,23 @@ def erase_subjects(
     hits = materialize(marked.where(_is_erased()).groupBy("file_name", _OWN, _INHERITED).count())
     receipts.publish(erasure_no, _receipts(tickets, erased, hits))
 
-    if files := activity.files_of(activity_state, hits):
+    if files := activity.files_of(hits):
         kept = _mark(activity.read(files), tokens, erased).where(~_is_erased())
         _rewrite(activity, activity_state, files, kept)
-    if files := profiles.files_of(profile_state, erased):
+    if files := profiles.files_of(erased):
         kept = skew_join(profiles.read(files), tokens, _TOKEN, "left_anti")
         _rewrite(profiles, profile_state, files, kept)
-    return activity.vacuum() + profiles.vacuum()
+    return Cleanup(activity.vacuum().pending_files + profiles.vacuum().pending_files)
+
+
+def read_receipts(
+    profiles: VersionedTable, activity: VersionedTable, receipts: BatchFolder
+) -> DataFrame:
+    """All receipts, with the ``status`` that the stored files give them just now."""
+    left = Cleanup(activity.cleanup().pending_files + profiles.cleanup().pending_files)
+    matched_any = F.col("profile_rows") + F.col("activity_rows") > 0
+    status = F.when(matched_any, left.status).otherwise(Cleanup([]).status)
+    return receipts.read().withColumn("status", status)
 
 
 def _mark(activity: DataFrame, tokens: DataFrame, erased: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from lakeveil.functions.names import column, quote_name
 from lakeveil.operators.changes import latest_per_key, version_history
 from lakeveil.operators.protect import Protector, protect_rows
 from lakeveil.sinks.keyed import KeyedTable
+from lakeveil.sinks.versioned import Cleanup
 
 _ORDER = ["changed_at", "change_id"]
 
@@ -69,7 +70,7 @@ class ProtectedMirror:
         last_change = F.col("change_id").alias("last_change_id")
         return present.select(column(self._key), *map(quote_name, self._values), last_change)
 
-    def vacuum(self) -> list[str]:
+    def vacuum(self) -> Cleanup:
         """Free superseded files once no reader uses them; see :meth:`VersionedTable.vacuum`."""
         return self._table.versions.vacuum()
 

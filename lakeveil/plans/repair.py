@@ -1,27 +1,150 @@
-"""Bringing a copy back in line with its source without copying everything again."""
+"""Setting a stored copy right without copying everything again."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeveil.audits.reconcile import reconcile_rows
-from lakeveil.functions.names import column, quote_name
-from lakeveil.operators.columns import text_cells
+from lakeveil.errors import LayoutError
+from lakeveil.functions.names import column, fold_name, quote_name
+from lakeveil.functions.text import from_text
+from lakeveil.operators.checkpoints import ScratchTable, materialize
+from lakeveil.operators.columns import (
+    ColumnList,
+    parse_column_list,
+    replace_columns,
+    resolve_columns,
+    text_cells,
+    to_cells,
+)
+from lakeveil.operators.protect import Protector
+from lakeveil.operators.skew import skew_join
+from lakeveil.plans.copy import require_apart
+from lakeveil.sinks.target import Target
 
-_KEY = "__key"
+_KEY, _CELL, _STORED, _LEAKED = "__key", "__cell", "__stored", "__leaked"
 
 
 def rows_to_recopy(
     source: DataFrame, copy: DataFrame, key: str, clear: Sequence[str], landed_at: str
 ) -> DataFrame:
-    """The source rows that an all-text copy lacks, or has with other values in a ``clear`` column.
-
-    Appending them as a new landing and compacting the copy repairs it, and spares the service
-    every row that was already right.
-    """
+    """The source rows that an all-text copy lacks, or has with other values in a ``clear`` column."""
     outcomes = reconcile_rows(source, copy, key, clear, landed_at)
     wrong = outcomes.where(F.col("status").isin("missing", "differs"))
     keyed = source.withColumn(_KEY, *text_cells(source, [key]))
     chosen = keyed.join(wrong.select(column(key).alias(_KEY)), _KEY, "left_semi")
     return chosen.select(*map(quote_name, source.columns))
+
+
+def recopy_differences(
+    source: DataFrame,
+    key: str,
+    sensitive: ColumnList,
+    protector: Protector,
+    target: Target,
+    landed_at: str,
+    now: Column,
+) -> None:
+    """Append the rows that the target lacks or has stale, as a new landing at the time ``now``.
+
+    That must be later than every earlier landing. Reconciliation then finds nothing missing or
+    stale, compaction drops what was, and the service is spared every row that was already right.
+    """
+    names = resolve_columns(source.columns, sensitive)
+    copy = target.read(source.sparkSession)
+    clear = [name for name in copy.columns if name not in (key, landed_at, *names)]
+    timed = copy.withColumn(
+        landed_at, from_text(*text_cells(copy, [landed_at]), T.TimestampNTZType())
+    )
+    wrong = rows_to_recopy(source, timed, key, clear, landed_at)
+    landing = protector.protect(wrong, names).withColumn(landed_at, now)
+    target.append(landing.select(*map(quote_name, copy.columns)))
+
+
+def protect_leaked_cells(
+    source: DataFrame,
+    sensitive: ColumnList,
+    protector: Protector,
+    target: Target,
+    run: str,
+    retired_path: str,
+) -> DataFrame:
+    """Protect the target's cells that equal their column's value in any source row.
+
+    Only those cells go to the protector, inside their own rows, and all others stay as stored.
+    Returns the ``protected_cells`` per ``run`` and column. The old folder is kept under
+    ``retired_path`` and still holds the plaintext, until its owner removes it.
+    """
+    spark = source.sparkSession
+    require_apart(spark, target.path, retired_path)
+    stored = target.read(spark)
+    names = resolve_columns(stored.columns, sensitive)
+    # Digests stand for the values, so that scratch space holds no cell as it is.
+    digest = F.struct("column_name", F.sha2("value", 256).alias("digest")).alias(_CELL)
+    plain = to_cells(source, names).where(F.col("value") != "").select(digest).distinct()
+    landed = to_cells(stored, names, [run]).groupBy(column(run), digest).count()
+    leaks = ScratchTable(landed.join(plain, _CELL, "left_semi"))
+
+    marked = stored.select("*", F.struct(*map(column, names)).alias(_STORED))
+    for name in names:
+        known = leaks.rows.where(F.col(_CELL).column_name == name).select(F.col(_CELL).digest)
+        known = known.toDF(_KEY).distinct().withColumn(_LEAKED, F.lit(True))
+        found = skew_join(
+            marked.withColumn(_KEY, F.sha2(column(name), 256)),
+            known,
+            _KEY,
+            "left",
+            like=stored.select(F.sha2(column(name), 256).alias(_KEY)),
+        )
+        only_leaks = {name: F.when(F.col(_LEAKED), column(name))}
+        marked = replace_columns(found, only_leaks).drop(_KEY, _LEAKED)
+    mended = {name: F.coalesce(column(name), F.col(_STORED)[name]) for name in names}
+    cleaned = replace_columns(protector.protect(marked, names), mended)
+    target.rewrite(cleaned.select(*map(quote_name, stored.columns)), retired_path)
+
+    per_run = leaks.rows.groupBy(column(run), F.col(_CELL).column_name.alias("column_name"))
+    report = materialize(per_run.agg(F.sum("count").alias("protected_cells")))
+    leaks.discard()
+    return report
+
+
+def change_layout(
+    spark: SparkSession,
+    target: Target,
+    columns: Sequence[str],
+    sensitive: ColumnList,
+    protector: Protector,
+    retired_path: str,
+) -> bool:
+    """Bring an all-text target to the layout that a copy of these ``columns`` would write.
+
+    The target remembers which of its columns a copy protected. Columns that it lacks become null,
+    and only those that are newly ``sensitive`` go to the protector. Returns false, having written
+    nothing, if the layout is that already. The old folder is kept under ``retired_path``.
+    """
+    require_apart(spark, target.path, retired_path)
+    names = resolve_columns(columns, parse_column_list(sensitive))
+    layout = [*(name for name in columns if name not in names), *names]
+    stored, was_protected = target.read(spark), target.protected_columns(spark)
+    had, wanted = set(map(fold_name, stored.columns)), set(map(fold_name, names))
+    if lost := had - set(map(fold_name, layout)):
+        raise LayoutError(f"The new layout lacks the stored columns {sorted(lost)}.")
+    if was_protected is None:
+        raise LayoutError(f"{target.path} doesn't say which of its columns are protected.")
+    if bared := set(was_protected) - wanted:
+        raise LayoutError(f"The protected columns {sorted(bared)} can't become clear.")
+    if stored.columns == layout and set(was_protected) == wanted:
+        # A stop may have come between the exchange of the folders and the new table.
+        target.adopt(spark, layout, names)
+        return False
+
+    nothing = F.lit(None).cast("string")
+    rows = stored.select(
+        *((column(name) if fold_name(name) in had else nothing).alias(name) for name in layout)
+    )
+    if newly := [name for name in names if fold_name(name) in had - set(was_protected)]:
+        rows = protector.protect(rows, newly)
+    target.rewrite(rows.select(*map(quote_name, layout)), retired_path, names)
+    return True

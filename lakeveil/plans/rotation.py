@@ -12,7 +12,7 @@ from lakeveil.functions.names import column
 from lakeveil.functions.secret import Secret
 from lakeveil.operators.columns import replace_columns
 from lakeveil.operators.protect import Encryptor
-from lakeveil.sinks.versioned import VersionedTable
+from lakeveil.sinks.versioned import Cleanup, VersionedTable
 
 _VERSION, _KEYS = "key_version", "__row_keys"
 
@@ -57,7 +57,7 @@ def rotation_steps(
     if version not in keyring.secrets:
         raise SettingsError(f"The keyring has no version {version}.")
     state = table.current()
-    outdated = table.files_of(state, table.read_with_file(state).where(F.col(_VERSION) != version))
+    outdated = table.files_of(table.read_with_file(state).where(F.col(_VERSION) != version))
     while outdated:
         step, outdated = outdated[:files_per_step], outdated[files_per_step:]
         rotated = keyring.encrypt(keyring.decrypt(table.read(step), columns), columns, version)
@@ -71,11 +71,12 @@ def rotate_key(
     keyring: Keyring,
     version: int,
     files_per_step: int = 10_000,
-) -> list[str]:
+) -> Cleanup:
     """Rotate the whole table, or what a stopped run left of it, and vacuum the replaced files.
 
-    Returns the replaced files that earlier runs wrote. They hold old ciphertext until their owner
-    removes them, so keep the old key safe until then.
+    Replaced files that earlier runs wrote aren't deleted, and still hold old ciphertext. The result
+    and the table's ``cleanup`` say ``incomplete`` until their owner has removed them; keep the old
+    key safe until then.
     """
     for _ in rotation_steps(table, columns, keyring, version, files_per_step):
         pass

@@ -129,13 +129,18 @@ AUDIT_MISPLACED_CELLS_SQL = f"""
         SELECT id, landed_at, column_name, min(value) AS value
         FROM ({sql.cells("landed_profiles", PROFILE_SENSITIVE, "id, landed_at")})
         WHERE id IS NOT NULL AND value IS NOT NULL GROUP BY ALL)
-    SELECT now.landed_at, now.column_name, count(earlier.value) AS compared_keys,
-           count(*) FILTER (now.value = earlier.value) AS agreeing_keys,
-           agreeing_keys / nullif(compared_keys, 0) AS agreeing_share
-    FROM landings now ASOF LEFT JOIN landings earlier
-      ON now.id = earlier.id AND now.column_name = earlier.column_name
-     AND now.landed_at > earlier.landed_at
-    GROUP BY now.landed_at, now.column_name"""
+    SELECT landed_at, column_name, count(agrees) AS compared_keys,
+           count(*) FILTER (agrees) AS agreeing_keys,
+           count(*) FILTER (NOT agrees AND was_seen AND NOT is_own) AS moved_keys,
+           CASE WHEN compared_keys = 0 THEN 'first'
+                WHEN 4 * moved_keys > compared_keys THEN 'misplaced'
+                WHEN 4 * (compared_keys - agreeing_keys - moved_keys) > compared_keys THEN 'changed'
+                ELSE 'consistent' END AS verdict
+    FROM (SELECT *, value = lag(value) OVER (PARTITION BY id, column_name ORDER BY landed_at) AS agrees,
+                 landed_at > min(landed_at) OVER (PARTITION BY column_name, value) AS was_seen,
+                 landed_at > min(landed_at) OVER (PARTITION BY id, column_name, value) AS is_own
+          FROM landings)
+    GROUP BY landed_at, column_name"""
 
 
 def audit_leaks_in_notes(spark: SparkSession, data_dir: str) -> DataFrame:

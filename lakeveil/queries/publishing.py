@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.operators.protect import Tokenizer, protect_rows
+from lakeveil.plans import repair
 from lakeveil.plans.copy import copy_rows, copy_table, copy_to_plain_delimited
 from lakeveil.plans.mirror import ProtectedMirror, protected_history
 from lakeveil.plans.parallel import run_together
 from lakeveil.plans.related import Publication, publish_related
-from lakeveil.plans.repair import rows_to_recopy
 from lakeveil.plans.sampling import sample_related
 from lakeveil.queries import sql
-from lakeveil.queries.audits import RECONCILE_TARGET_ROWS_SQL
 from lakeveil.queries.dataset import (
     EXAMPLE_SECRET,
     LOGIN_SENSITIVE,
     PROFILE_SENSITIVE,
     Workspace,
     load,
+    load_wide,
     stand_in_protector,
 )
 from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
@@ -71,7 +71,7 @@ def migrate_to_delimited_table(spark: SparkSession, data_dir: str) -> DataFrame:
         target,
         workspace.folder("quarantine"),
     )
-    return target.read(spark)
+    return spark.table(str(target.table))
 
 
 MIGRATE_TO_DELIMITED_TABLE_SQL = rf"""
@@ -111,23 +111,27 @@ MIGRATE_RELATED_TABLES_SQL = " UNION ALL ".join(
 )
 
 
-def recopy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy again, through the service, only the profiles that the target lacks or has stale."""
-    clear = ["city", "postcode", "balance"]
-    profiles = load(spark, data_dir, "person_profiles").select("id", *clear, *PROFILE_SENSITIVE)
-    wrong = rows_to_recopy(
-        profiles, load(spark, data_dir, "landed_profiles"), "id", clear, "landed_at"
-    )
-    target = Workspace(spark).folder("repairs", QuotedCsv())
-    copy_rows(wrong, PROFILE_SENSITIVE, stand_in_protector("profiles"), target)
-    return target.read(spark)
+def change_target_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the profiles; add a column and protect phones in the target; then append the changes."""
+    workspace, protector = Workspace(spark), stand_in_protector("profiles")
+    target = workspace.table("profiles")
+    profiles = load_wide(spark, data_dir, "person_profiles")
+    first_rows = profiles.select("id", "phone", "city", *PROFILE_SENSITIVE)
+    copy_rows(first_rows, PROFILE_SENSITIVE, protector, target)
+
+    sensitive = [*PROFILE_SENSITIVE, "phone"]
+    changes = load_wide(spark, data_dir, "profile_changes").where("op != 'D'")
+    later_rows = changes.select(F.col("profile_id").alias("id"), "city", "postcode", *sensitive)
+    retired_path = workspace.path("retired")
+    repair.change_layout(spark, target, later_rows.columns, sensitive, protector, retired_path)
+    copy_rows(later_rows, sensitive, protector, target)
+    return spark.table(str(target.table))
 
 
-RECOPY_DIFFERENCES_SQL = f"""
-    SELECT {sql.texts(["id", "city", "postcode", "balance"])}, {sql.answers()}
-    FROM person_profiles
-    WHERE id::VARCHAR IN (
-        SELECT id FROM ({RECONCILE_TARGET_ROWS_SQL}) WHERE status IN ('missing', 'differs'))"""
+CHANGE_TARGET_LAYOUT_SQL = f"""
+    SELECT id::VARCHAR AS id, city, postcode, {sql.answers("profiles", [*PROFILE_SENSITIVE, "phone"])}
+    FROM (SELECT * REPLACE (NULL::VARCHAR AS postcode) FROM person_profiles
+          UNION ALL BY NAME SELECT profile_id AS id, * FROM profile_changes WHERE op <> 'D')"""
 
 
 def upsert_protected_changes(spark: SparkSession, data_dir: str) -> DataFrame:

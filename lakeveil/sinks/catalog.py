@@ -49,10 +49,20 @@ def using_clause(provider: str, options: Mapping[str, str] | None = None) -> str
 
 
 def check_table(
-    spark: SparkSession, name: TableName, path: str, schema: T.StructType, provider: str
+    spark: SparkSession,
+    name: TableName,
+    path: str,
+    schema: T.StructType,
+    provider: str,
+    views: Sequence[TableName] = (),
 ) -> None:
-    """Raise if the table exists with other columns, another format or another location."""
+    """Raise if the table exists with other columns, another format or another location.
+
+    The names of its ``views`` must be free as well, unless the table is there already.
+    """
     if not spark.catalog.tableExists(str(name)):
+        if taken := [str(view) for view in views if spark.catalog.tableExists(str(view))]:
+            raise LayoutError(f"{taken[0]} exists, and isn't a view of {name}.")
         return
     expected, found = column_types(schema), column_types(spark.table(str(name)).schema)
     if expected != found:
@@ -83,3 +93,13 @@ def create_external_table(
         f" LOCATION {sql_string(Storage(spark, path).qualified(path))}"
     )
     spark.catalog.refreshTable(str(name))
+
+
+def drop_external_table(spark: SparkSession, name: TableName) -> None:
+    """Take a view or an external table out of the catalog, which leaves all files as they are."""
+    if not spark.catalog.tableExists(str(name)):
+        return
+    kind = spark.catalog.getTable(str(name)).tableType
+    if kind not in ("VIEW", "EXTERNAL"):
+        raise LayoutError(f"{name} is a managed table, whose files would be deleted with it.")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ class FileFormat(ABC):
         """The rows with the types that will be stored."""
         return stringify(rows)
 
+    def catalog_entries(self, spark: SparkSession, name: TableName) -> list[TableName]:
+        """What :meth:`register` creates: any views, and last the external table."""
+        return [name]
+
     @abstractmethod
     def append(self, rows: DataFrame, path: str) -> None:
         """Add storable rows to a folder as new files."""
@@ -113,26 +117,31 @@ class PlainDelimited(FileFormat):
     def provider(self, spark: SparkSession) -> str:
         return "hive" if spark.conf.get("spark.sql.catalogImplementation") == "hive" else "csv"
 
+    def catalog_entries(self, spark: SparkSession, name: TableName) -> list[TableName]:
+        if self.provider(spark) == "hive":
+            return [name]
+        return [name, replace(name, table=f"{name.table}_raw")]
+
     def register(
         self, spark: SparkSession, name: TableName, path: str, schema: T.StructType
     ) -> None:
-        """With a Hive catalog, the native table. Without one, a CSV table and a view to query.
+        """With a Hive catalog, the native table. Without one, a view that reads the same.
 
-        Spark's CSV source reads an empty field as null and can't be told otherwise. The view
-        ``<table>_exact`` turns its raw fields back into the stored cells.
+        Spark's CSV source reads an empty field as null and can't be told otherwise. So the external
+        table is ``<table>_raw``, and the view turns its fields back into the stored cells.
         """
         if self.provider(spark) == "hive":
             clause = "ROW FORMAT DELIMITED FIELDS TERMINATED BY ',' STORED AS TEXTFILE"
             create_external_table(spark, name, path, schema, clause)
             return
         options = {"quote": "", "escape": "", "nullValue": _UNUSED_TEXT}
-        create_external_table(spark, name, path, schema, using_clause("csv", options))
+        view, raw = self.catalog_entries(spark, name)
+        create_external_table(spark, raw, path, schema, using_clause("csv", options))
         cells = ", ".join(
             f"nullif(coalesce({quoted}, ''), {sql_string(_PLAIN_NULL)}) AS {quoted}"
             for quoted in map(quote_name, schema.names)
         )
-        view = TableName(name.database, f"{name.table}_exact")
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {cells} FROM {name}")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {cells} FROM {raw}")
 
 
 @dataclass(frozen=True)

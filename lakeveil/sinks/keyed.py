@@ -16,7 +16,7 @@ class KeyedTable:
 
     A merge stores only its own rows, so it costs as much as the changes and not as much as the
     table; reading lays them over the base. Once they pass ``max_change_share`` of the base's size,
-    or ``max_change_files`` files, the next merge folds them in. Keys must not be null.
+    or ``max_merges`` merges, the next merge folds them in. Keys must not be null.
     """
 
     def __init__(
@@ -26,11 +26,11 @@ class KeyedTable:
         keys: Sequence[str],
         order_by: Sequence[str],
         max_change_share: float = 0.25,
-        max_change_files: int = 10_000,
+        max_merges: int = 500,
     ):
         self.versions = VersionedTable(spark, path)
         self._keys, self._order_by = list(keys), list(order_by)
-        self._max_change_share, self._max_change_files = max_change_share, max_change_files
+        self._max_change_share, self._max_merges = max_change_share, max_merges
 
     def load(self, rows: DataFrame) -> None:
         """Fill an empty table with rows that have a key each of their own, without a shuffle."""
@@ -51,18 +51,18 @@ class KeyedTable:
         if not version.number:
             self._write_base(version, changes, notes)
         elif self._is_due_for_folding(version):
-            everything = self.versions.read(version.files).unionByName(changes)
+            everything = self.versions.read(version.folders).unionByName(changes)
             self._write_base(version, self._latest(everything), notes)
         else:
             self.versions.replace(version, [], changes, notes)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base_files, change_files = self._split(self.versions.current())
-        base = self.versions.read(base_files)
-        if not change_files:
+        folders = list(self.versions.current().folders)
+        base = self.versions.read(folders[:1])
+        if len(folders) < 2:
             return base
-        changes = self.versions.read(change_files)
+        changes = self.versions.read(folders[1:])
         changed_keys = changes.select(*map(quote_name, self._keys)).distinct()
         if not will_be_broadcast(changed_keys):
             return self._latest(base.unionByName(changes))
@@ -75,19 +75,8 @@ class KeyedTable:
         return latest_per_key(rows, self._keys, self._order_by)
 
     def _write_base(self, version: Version, rows: DataFrame, notes: dict) -> None:
-        self.versions.replace(version, list(version.files), rows, notes)
-
-    @staticmethod
-    def _split(version: Version) -> tuple[list[str], list[str]]:
-        """The files of the base, which are those of the oldest write, and those of the changes."""
-        files = list(version.files)
-        base_folder = files[0].rpartition("/")[0] if files else ""
-        base = [file for file in files if file.startswith(f"{base_folder}/")]
-        return base, files[len(base) :]
+        self.versions.replace(version, list(version.folders), rows, notes)
 
     def _is_due_for_folding(self, version: Version) -> bool:
-        base, changes = (
-            [version.files[file] for file in files] for files in self._split(version)
-        )
-        too_many = len(changes) > self._max_change_files
-        return too_many or sum(changes) > self._max_change_share * sum(base)
+        base, *changes = (size["bytes"] for size in version.folders.values())
+        return len(changes) > self._max_merges or sum(changes) > self._max_change_share * base

@@ -1,10 +1,12 @@
 """The hidden file in which a folder remembers its columns, since its data files have no header."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
 from lakeveil.errors import LayoutError
+from lakeveil.functions.names import fold_name
 from lakeveil.sinks.catalog import column_types
 from lakeveil.storage import Storage
 
@@ -37,13 +39,21 @@ class FolderLayout:
         if found != offered:
             raise LayoutError(f"{self.folder} holds {found}, but the rows are {offered}.")
 
-    def declare(self, schema: T.StructType) -> None:
-        """Remember the columns, or raise if the folder is known to have others."""
-        if self.exists():
-            self.check(schema)
-        else:
+    def protected_columns(self) -> list[str] | None:
+        """The columns that were recorded as protected, or None if that wasn't said."""
+        return self.storage.read_json(self._path).get("protected") if self.exists() else None
+
+    def declare(self, schema: T.StructType, protected: Sequence[str] | None = None) -> None:
+        """Remember the columns and which are protected, or raise if the folder has others."""
+        names = None if protected is None else sorted(map(fold_name, protected))
+        if not self.exists():
             content = {"format": self.format_name, "schema": schema.toNullable().jsonValue()}
-            self.storage.write_json(self._path, content)
+            self.storage.write_json(self._path, content | {"protected": names})
+            return
+        self.check(schema)
+        recorded = self.protected_columns()
+        if None not in (names, recorded) and names != recorded:
+            raise LayoutError(f"{self.folder} protects {recorded}, but the rows protect {names}.")
 
     @property
     def _path(self) -> str:

@@ -1,12 +1,14 @@
 """A folder that copies append to, with an optional external table over it."""
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeveil.sinks.catalog import TableName, check_table
+from lakeveil.sinks.catalog import TableName, check_table, drop_external_table
 from lakeveil.sinks.formats import FileFormat, QuotedCsv
 from lakeveil.sinks.layout import FolderLayout
 from lakeveil.storage import Storage
@@ -24,50 +26,94 @@ class Target:
         """Raise if the rows don't fit the folder or the table as they exist. Nothing is written."""
         self._check(rows.sparkSession, self.file_format.storable(rows).schema)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, protected: Sequence[str] | None = None) -> None:
         """Add rows as new files, leaving earlier ones alone, and make them show in the table.
 
-        The layout is checked first. A write that fails adds no rows and creates no table.
+        The layout is checked first, and so are the ``protected`` columns if they are given: no
+        column can be protected in some rows and clear in others. A write that fails adds no rows
+        and creates no table.
         """
         spark, stored = rows.sparkSession, self.file_format.storable(rows)
-        self._declare(spark, stored.schema)
+        self._declare(spark, stored.schema, protected)
         self.file_format.append(stored, self.path)
         self._register(spark, stored.schema)
 
-    def adopt(self, spark: SparkSession, columns: Sequence[str]) -> None:
+    def rewrite(
+        self, rows: DataFrame, retired_path: str, protected: Sequence[str] | None = None
+    ) -> None:
+        """Replace all rows, which may be computed from the stored ones and have other columns.
+
+        The new folder is written beside the old. Two renames then exchange them, however many
+        files they hold, and readers never see a mix. A stop in between is finished by the next use
+        of the target. Nothing is deleted: the old folder goes under ``retired_path``, on the same
+        file system.
+        """
+        spark, stored = rows.sparkSession, self.file_format.storable(rows)
+        storage, layout = Storage(spark, self.path), self._layout(spark)
+        self._check(spark, layout.schema())
+        staged = storage.new_folder(posixpath.dirname(self._successor), "_staging")
+        self.file_format.append(stored, staged)
+        FolderLayout(storage, staged, layout.format_name).declare(
+            stored.schema, layout.protected_columns() if protected is None else protected
+        )
+        retired = f"{retired_path}/{uuid.uuid4().hex}"
+        if storage.exists(self._successor):
+            storage.move(self._successor, f"{retired}-abandoned")
+        storage.move(staged, self._successor)
+        if self.table is not None and layout.schema() != stored.schema.toNullable():
+            for name in self.file_format.catalog_entries(spark, self.table):
+                drop_external_table(spark, name)
+        storage.move(self.path, retired)
+        self._register(spark, self._layout(spark).schema())
+
+    def adopt(
+        self, spark: SparkSession, columns: Sequence[str], protected: Sequence[str] | None = None
+    ) -> None:
         """Take over a folder of headerless text files that another tool wrote in this format.
 
         It gets these text columns and its table, and can then be read, appended to and compacted.
         """
         schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
-        self._declare(spark, schema)
+        self._declare(spark, schema, protected)
         self._register(spark, schema)
 
-    def read(self, spark: SparkSession, files: Sequence[str] | None = None) -> DataFrame:
-        """The stored rows, of the whole folder or of some of its files."""
-        return self.file_format.read(spark, files or [self.path], self._layout(spark).schema())
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored rows."""
+        return self.file_format.read(spark, [self.path], self._layout(spark).schema())
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the folder has been given its columns, so that it can be read."""
         return self._layout(spark).exists()
 
-    def refresh(self, spark: SparkSession) -> None:
-        """Make the table show the folder as it is after its files were moved."""
-        if self.table is not None:
-            spark.catalog.refreshTable(str(self.table))
+    def protected_columns(self, spark: SparkSession) -> list[str] | None:
+        """The lower-case names of the protected columns; None if the first write didn't say."""
+        return self._layout(spark).protected_columns()
 
     def _check(self, spark: SparkSession, schema: T.StructType) -> None:
         self._layout(spark).check(schema)
         if self.table is not None:
-            check_table(spark, self.table, self.path, schema, self.file_format.provider(spark))
+            provider = self.file_format.provider(spark)
+            *views, table = self.file_format.catalog_entries(spark, self.table)
+            check_table(spark, table, self.path, schema, provider, views)
 
-    def _declare(self, spark: SparkSession, schema: T.StructType) -> None:
+    def _declare(
+        self, spark: SparkSession, schema: T.StructType, protected: Sequence[str] | None
+    ) -> None:
         self._check(spark, schema)
-        self._layout(spark).declare(schema)
+        self._layout(spark).declare(schema, protected)
 
     def _register(self, spark: SparkSession, schema: T.StructType) -> None:
         if self.table is not None:
             self.file_format.register(spark, self.table, self.path, schema)
 
     def _layout(self, spark: SparkSession) -> FolderLayout:
-        return FolderLayout(Storage(spark, self.path), self.path, type(self.file_format).__name__)
+        storage = Storage(spark, self.path)
+        if not storage.exists(self.path) and storage.exists(self._successor):
+            storage.move(self._successor, self.path)
+        return FolderLayout(storage, self.path, type(self.file_format).__name__)
+
+    @property
+    def _successor(self) -> str:
+        """Where a complete rewrite waits until the old folder has made room."""
+        parent, name = posixpath.split(self.path.rstrip("/"))
+        return posixpath.join(parent, f"_next-{name}")

@@ -1,9 +1,10 @@
 """Parquet tables whose rows can be replaced while readers see the old table or the new one."""
 
 import posixpath
+from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,15 +16,31 @@ from lakeveil.storage import Storage
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: its files by relative path, with their sizes, and the writer's notes."""
+    """A state of a table, and the writer's notes.
+
+    ``folders`` has the ``files`` and ``bytes`` of each write that still counts, oldest first, and
+    ``dropped`` has the single files in them that no longer do. Untouched files are never listed.
+    """
 
     number: int = 0
-    files: dict[str, int] = field(default_factory=dict)
+    folders: dict[str, dict[str, int]] = field(default_factory=dict)
+    dropped: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
 
+class Cleanup(NamedTuple):
+    """The replaced files that are still stored, and so still hold the rows that were replaced."""
+
+    pending_files: list[str]
+
+    @property
+    def status(self) -> str:
+        """``complete``, or ``incomplete`` until the files' owner has removed them."""
+        return "incomplete" if self.pending_files else "complete"
+
+
 class VersionedTable:
-    """Files under ``data/`` that never change, and numbered lists of them under ``_versions/``.
+    """One folder per write under ``data/``, and numbered lists of them under ``_versions/``.
 
     A change writes its new files first and the next list last, so a stop at any point leaves the
     table as it was. Of two writers that start from the same version, the second fails.
@@ -31,6 +48,7 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self._data = f"{self.path}/data"
         self._storage = Storage(spark, path)
         self._layout = FolderLayout(self._storage, self.path)
 
@@ -51,24 +69,28 @@ class VersionedTable:
         """The table's columns."""
         return self._layout.schema()
 
-    def read(self, files: Collection[str] | None = None) -> DataFrame:
-        """The rows of the current version, or of the given files."""
-        schema = self.schema()
-        files = self.current().files if files is None else files
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{file}" for file in files))
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the current version, or all those of the given folders or files."""
+        if parts is None:
+            return self.read_with_file(self.current()).drop("file_name")
+        if not parts:
+            return self.spark.createDataFrame([], self.schema())
+        paths = [f"{self._data}/{part}" for part in parts]
+        return self.spark.read.schema(self.schema()).parquet(*paths)
 
     def read_with_file(self, version: Version) -> DataFrame:
-        """The rows of a version, each with the ``file_name`` that :meth:`files_of` looks up."""
-        name = F.col("_metadata.file_name") if version.files else F.lit("")
-        return self.read(version.files).withColumn("file_name", name)
+        """The rows of a version, each with its ``file_name`` as :meth:`replace` takes it."""
+        if not version.folders:
+            return self.read([]).withColumn("file_name", F.lit(""))
+        name = F.substring_index("_metadata.file_path", "/", -2)
+        # Spark applies a condition on the path alone before it opens any file.
+        rows = self.read(version.folders).where(~name.isin(version.dropped))
+        return rows.withColumn("file_name", name)
 
     @staticmethod
-    def files_of(version: Version, rows: DataFrame) -> list[str]:
+    def files_of(rows: DataFrame) -> list[str]:
         """The files that hold any of these rows of :meth:`read_with_file`."""
-        names = {name for (name,) in rows.select("file_name").distinct().collect()}
-        return [file for file in version.files if posixpath.basename(file) in names]
+        return sorted(name for (name,) in rows.select("file_name").distinct().collect())
 
     def declare(self, rows: DataFrame) -> None:
         """Fix the table's columns to those of ``rows``, or raise if it has others."""
@@ -81,38 +103,51 @@ class VersionedTable:
     def replace(
         self,
         base: Version,
-        files: Sequence[str],
+        parts: Sequence[str],
         rows: DataFrame,
         notes: dict[str, Any] | None = None,
     ) -> Version:
-        """Publish the version after ``base``, with ``rows`` in the place of some of its files."""
+        """Publish the version after ``base``, with ``rows`` in the place of folders or files."""
         self.declare(rows)
-        folder = self._storage.new_folder(f"{self.path}/data", "files")
-        rows.write.parquet(folder)
-        dropped = set(files)
-        kept = {file: size for file, size in base.files.items() if file not in dropped}
-        added = {self._relative(path): size for path, size in self._storage.files(folder)}
-        version = Version(base.number + 1, kept | added, base.notes | (notes or {}))
+        path = self._storage.new_folder(self._data, "files")
+        rows.write.parquet(path)
+        gone = {*base.dropped, *parts}
+        losses = Counter(map(posixpath.dirname, gone))
+        folders = {
+            name: size
+            for name, size in base.folders.items()
+            if name not in gone and losses[name] < size["files"]
+        }
+        dropped = sorted(file for file in gone if posixpath.dirname(file) in folders)
+        folders[posixpath.basename(path)] = self._storage.measure(path)
+        version = Version(base.number + 1, folders, dropped, base.notes | (notes or {}))
         self._storage.write_json(self._version_path(version.number), vars(version))
         return version
 
-    def vacuum(self) -> list[str]:
-        """Delete this run's own files that the current version no longer lists.
+    def vacuum(self) -> Cleanup:
+        """Delete this run's own files that the current version no longer has.
 
-        Files that other runs left behind are never deleted. They are returned, for whoever owns
-        the storage to remove; until then they still hold the rows that were replaced.
+        Files that other runs left behind are never deleted. They are returned and listed under
+        ``_pending/``, for whoever owns the storage to remove.
         """
-        live = self.current().files
-        stored = [
-            file.path
-            for folder in self._storage.names(f"{self.path}/data")
-            for file in self._storage.files(f"{self.path}/data/{folder}")
-        ]
-        superseded = [path for path in stored if self._relative(path) not in live]
-        return [path for path in superseded if not self._storage.discard(path)]
+        version = self.current()
+        for path in self._superseded(version):
+            self._storage.discard(path)
+        left = self.cleanup()
+        record = f"{self.path}/_pending/{version.number:012}.json"
+        if left.pending_files and not self._storage.exists(record):
+            self._storage.write_json(record, left.pending_files)
+        return left
+
+    def cleanup(self) -> Cleanup:
+        """What is stored just now, although the current version doesn't have it."""
+        paths = self._superseded(self.current())
+        files = (file for path in paths for file in self._storage.files(path))
+        return Cleanup(sorted(files))
+
+    def _superseded(self, version: Version) -> list[str]:
+        folders = [name for name in self._storage.names(self._data) if name not in version.folders]
+        return [f"{self._data}/{part}" for part in [*folders, *version.dropped]]
 
     def _version_path(self, number: int) -> str:
         return f"{self.path}/_versions/{number:012}.json"
-
-    def _relative(self, path: str) -> str:
-        return path.removeprefix(f"{self.path}/")

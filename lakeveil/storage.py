@@ -8,7 +8,7 @@ import json
 import posixpath
 import tempfile
 import uuid
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +17,6 @@ from lakeveil.errors import ConcurrentWriteError, SettingsError
 _OWN_FOLDERS: set[str] = set()
 
 
-class StoredFile(NamedTuple):
-    """A data file and its size in bytes."""
-
-    path: str
-    size: int
-
-
 def scratch_root(spark: SparkSession) -> str:
     """The folder for intermediate tables, which every executor must be able to reach."""
     context = spark.sparkContext
@@ -57,13 +50,19 @@ class Storage:
         """The sorted names in a folder, without those that Spark treats as hidden."""
         return sorted(name for name, _ in self._visible(folder))
 
-    def files(self, folder: str) -> list[StoredFile]:
-        """The data files that lie directly in a folder."""
-        return sorted(
-            StoredFile(f"{folder}/{name}", status.getLen())
-            for name, status in self._visible(folder)
-            if status.isFile()
-        )
+    def files(self, path: str) -> list[str]:
+        """The data files that lie directly in a folder, or the path itself if it is a file."""
+        if self._fs.isFile(self._path(path)):
+            return [path]
+        return sorted(f"{path}/{name}" for name, status in self._visible(path) if status.isFile())
+
+    def measure(self, folder: str) -> dict[str, int]:
+        """The number of ``files`` that Spark wrote to a folder, and the ``bytes`` in it."""
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*")
+        return {
+            "files": len(self._fs.listStatus(self._path(folder), wanted)),
+            "bytes": self._fs.getContentSummary(self._path(folder)).getLength(),
+        }
 
     def read_json(self, path: str) -> Any:
         """The content of a small bookkeeping file."""

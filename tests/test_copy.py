@@ -3,6 +3,7 @@
 import json
 import uuid
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
@@ -10,7 +11,7 @@ from pyspark.errors import PythonException
 
 from lakeveil.__main__ import main
 from lakeveil.errors import ColumnListError, RequestRefusedError, SettingsError
-from lakeveil.plans import copy
+from lakeveil.plans import copy, properties
 from lakeveil.plans.applications import publish_per_application
 from lakeveil.plans.related import Publication, publish_related
 from lakeveil.plans.settings import JobSettings, Site, run_job, run_jobs
@@ -27,6 +28,7 @@ from tests.support import (
     answer,
     bag,
     data_files,
+    largest_task_share,
     service,
     session_settings,
     stored_bytes,
@@ -235,30 +237,70 @@ def test_a_target_name_cannot_leave_the_lake(spark, site, tmp_path):
     assert all((tmp_path / "lake") in path.parents for path in data_files(tmp_path))
 
 
-def test_the_command_line_runs_a_settings_file(spark, site, tmp_path, capsys):
-    lines = f"""
-        # A made-up job.
-        hdfs.path={tmp_path}/lake/
-        text.filepath = {tmp_path}/in.csv
-        storage.type=Text
-        ApplicationID=7
-        Migration.Tablename=people
-        JDBC.target.databasename=db
-        JDBC.target.tablename=t
-        EncryptColumnNames="""
-    settings = tmp_path / "job.properties"
-    settings.write_text(lines + "Name,")
-    assert main([str(settings), "--stand-in"]) == 0
-    assert json.loads(capsys.readouterr().out)["rows_written"] == 2
-    written = Target(f"{tmp_path}/lake/db/t").read(spark)
-    assert bag(written) == bag([("1", answer("name", "Ada")), ("2", answer("name", ""))])
-
-    settings.write_text(lines + "name\ntarget.format=plain")
-    assert main([str(settings), "--stand-in"]) == 2
-    assert "PlainDelimited" in json.loads(capsys.readouterr().out)["reason"]
-
-    settings.write_text(lines + "nmae")
-    assert main([str(settings), "--stand-in"]) == 2
-    with pytest.raises(SystemExit):
-        main([str(settings)])
-    assert "APIJarIP" in capsys.readouterr().err
+@pytest.fixture
+def settings_file(tmp_path):
+    """Writes the settings of a made-up job over a file of made-up lines, and gives their path."""
+    lines = ["id,Name,note", "1,Ada,", "2,,\\N", '3,"Bob",x,surplus', "4,short"]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+
+    def write(*own_lines):
+        shared = [
+            "# A comment.",
+            f"hdfs.path={tmp_path}/lake/",
+            f"text.filepath = {tmp_path}/export.csv",
+            "storage.type=Text",
+            "ApplicationID=7",
+            "Migration.Tablename=people",
+            "JDBC.target.databasename=db",
+            "JDBC.target.tablename=t",
+            "EncryptColumnNames=Name,",
+        ]
+        (tmp_path / "job.properties").write_text("\n".join([*shared, *own_lines]))
+        return str(tmp_path / "job.properties")
+
+    return write
+
+
+def last_outcome(capsys):
+    return json.loads(capsys.readouterr().out.splitlines()[-1])
+
+
+def test_the_command_line_copies_and_sets_aside(spark, settings_file, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(properties, "HttpTransport", lambda url: digest_service)
+    assert main([settings_file("APIJarIP=host", "text.format=plain", "target.format=plain")]) == 0
+    assert last_outcome(capsys)["rows_written"] == 2
+    written = Target(f"{tmp_path}/lake/db/t", None, PlainDelimited()).read(spark)
+    assert bag(written) == bag([("1", "", answer("name", "Ada")), ("3", "x", answer("name", '"Bob"'))])
+    lines, rows = (spark.read.parquet(f"{tmp_path}/lake/db/t.quarantine/{k}") for k in ("lines", "rows"))
+    assert bag(lines.drop("file_id")) == bag([(5, "too_short")])
+    assert bag(rows.select("id", "quarantine_reason")) == bag([("2", "note: null_marker")])
+
+    assert main([settings_file("APIJarIP=host")]) == 2
+    assert "PlainDelimited" in last_outcome(capsys)["reason"]
+
+
+def test_previews_and_faulty_settings_write_nothing(spark, settings_file, tmp_path, capsys):
+    assert main([settings_file(), "--stand-in"]) == 0
+    shown = capsys.readouterr().out
+    assert answer("name", "Ada")[:15] in shown and "Ada" not in shown and "previewed" in shown
+    assert main([settings_file("EncryptColumnNames=nmae"), "--stand-in"]) == 2
+    for line, complaint in [("", "APIJarIP"), ("APIJarIP: host", "Line 10"), ("a=b\\", "Line 10")]:
+        with pytest.raises(SystemExit):
+            main([settings_file(line)])
+        assert complaint in capsys.readouterr().err
+    assert not (tmp_path / "lake").exists()
+
+
+def test_one_large_text_file_is_read_by_many_tasks(spark, settings_file, tmp_path):
+    (tmp_path / "export.csv").write_text("id,name\n" + "1,Ada\n" * 5000)
+    typed = properties.read_properties(Path(settings_file()).read_text())
+    _, site = properties.read_job(typed, digest_service)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "3000"}):
+        rows = site.sources["text"].read(spark)
+        assert rows.count() == 5000 and largest_task_share(rows) < 0.2
+
+
+def test_every_page_of_settings_rows_gets_outcomes(spark, site, monkeypatch):
+    monkeypatch.setattr("lakeveil.plans.settings._JOBS_PER_PAGE", 4)
+    outcomes = run_jobs(spark.range(10).toDF("job_id"), lambda _: site)
+    assert bag(outcomes.select("job_id", "status")) == bag((n, "refused") for n in range(10))

@@ -1,6 +1,7 @@
 """Jobs that come back to a stored copy, stopped at every step at which they change it."""
 
 import itertools
+import json
 import random
 import uuid
 from contextlib import contextmanager, suppress
@@ -10,14 +11,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
+from lakeveil import storage
+from lakeveil.audits.reconcile import misplaced_cells, reconcile_rows
 from lakeveil.errors import LayoutError, SettingsError
 from lakeveil.functions.secret import Secret
 from lakeveil.operators.protect import Encryptor
+from lakeveil.plans import repair
 from lakeveil.plans.access import SubjectStore
 from lakeveil.plans.compaction import compact_target
+from lakeveil.plans.copy import copy_rows
 from lakeveil.plans.daily import DailyTable
-from lakeveil.plans.erasure import erase_subjects
+from lakeveil.plans.erasure import erase_subjects, read_receipts
 from lakeveil.plans.incremental import copy_new_rows
 from lakeveil.plans.mirror import ProtectedMirror
 from lakeveil.plans.restore import damaged_cells, restore_table
@@ -25,7 +31,7 @@ from lakeveil.plans.resumable import copy_resumably
 from lakeveil.plans.rotation import Keyring, rotate_key
 from lakeveil.sinks.batches import BatchFolder
 from lakeveil.sinks.catalog import TableName
-from lakeveil.sinks.formats import Parquet
+from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
 from lakeveil.sinks.target import Target
 from lakeveil.sinks.versioned import VersionedTable
 from lakeveil.storage import Storage
@@ -150,29 +156,30 @@ def test_a_repeated_load_adds_its_rows_once_and_leaves_other_days_alone(spark, t
     assert len(data_files(tmp_path / "day=2024-01-01")) == 1
 
 
-@pytest.mark.parametrize("stop", [0, 1, 3, 99])
+@pytest.mark.parametrize("stop", range(6))
 def test_a_stopped_compaction_loses_nothing_and_is_set_right_by_the_next(spark, tmp_path, stop):
     target = Target(str(tmp_path / "target"))
     quarantine = Target(str(tmp_path / "quarantine"), file_format=Parquet())
     runs = [
-        [("1", "old", 1), ("", "only", 1), (None, "lost", 1)],
-        [("1", "a", 2), ("1", None, 2)] * 2,
+        [("1", "old", 9), ("", "only", 9), (None, "lost", 9)],
+        [("1", "a", 10), ("1", None, 10)] * 2,
     ]
     for rows in runs:
         target.append(
             spark.createDataFrame(rows, "id string, value string, run int").repartition(2)
         )
-    kept = bag([("1", "a", "2"), ("1", None, "2"), ("", "only", "1")])
+    kept = bag([("1", "a", "10"), ("1", None, "10"), ("", "only", "9")])
 
     def compact():
-        compact_target(spark, target, "id", "run", quarantine, str(tmp_path / "retired"))
+        compact_target(spark, target, "id", "run", IntegerType(), quarantine, f"{tmp_path}/retired")
 
+    before = bag(target.read(spark))
     with stopping_at_move(stop):
         compact()
-    assert kept <= bag(target.read(spark))
+    assert bag(target.read(spark)) in (before, kept)
     compact()
     assert bag(target.read(spark)) == kept and len(data_files(target.path)) == 1
-    assert bag(quarantine.read(spark).drop("source_file")) == bag([(None, "lost", "1")])
+    assert bag(quarantine.read(spark).drop("source_file")) == bag([(None, "lost", "9")])
 
 
 def test_changes_give_the_same_table_in_any_pieces_and_order(spark, tmp_path):
@@ -219,13 +226,13 @@ def test_a_stopped_rotation_keeps_every_row_readable_and_is_finished(spark, tmp_
     assert table.read().where("key_version = 2").count() == 2 * stop
     assert bag(KEYRING.decrypt(table.read(), ["name"]).drop("key_version")) == bag(rows)
 
-    assert rotate_key(table, ["name"], KEYRING, 2) == []
+    assert rotate_key(table, ["name"], KEYRING, 2).status == "complete"
     assert bag(
         Encryptor(KEYRING.secrets[2]).reveal(table.read(), ["name"]).drop("key_version")
     ) == bag(rows)
     assert not any(text in stored_texts(tmp_path) for text in ["plain", *old_cells])
     version = table.current()
-    assert rotate_key(table, ["name"], KEYRING, 2) == [] and table.current() == version
+    assert rotate_key(table, ["name"], KEYRING, 2).status == "complete" and table.current() == version
 
 
 def test_rotation_never_replaces_a_cell_that_it_cannot_read(spark, tmp_path):
@@ -284,7 +291,7 @@ def test_a_stopped_erasure_loses_no_other_row_and_is_finished(spark, tmp_path, s
     logins = table(
         "logins", "profile_id long, email_token string", erased_logins + others, [(4, "alias")]
     )
-    untouched = Path(logins.path) / list(logins.current().files)[-1]
+    untouched = next(Path(logins.path, "data", [*logins.current().folders][-1]).glob("part-*"))
     asked = [(1, "gone"), (2, "gone"), (3, "guest"), (4, None), (5, "unknown")]
     tickets = spark.createDataFrame(asked, "ticket_id long, email_token string")
     receipts = BatchFolder(spark, str(tmp_path / "receipts"))
@@ -292,10 +299,109 @@ def test_a_stopped_erasure_loses_no_other_row_and_is_finished(spark, tmp_path, s
     with stopping_at_move(stop):
         erase_subjects(profiles, logins, tickets, receipts, 1)
     assert bag(others) <= bag(logins.read())
-    assert erase_subjects(profiles, logins, tickets, receipts, 1) == []
+    assert erase_subjects(profiles, logins, tickets, receipts, 1).status == "complete"
 
     assert bag(profiles.read()) == bag([(2, "kept"), (3, None)])
     assert bag(logins.read()) == bag([*others, (4, "alias")]) and untouched.exists()
     assert "gone" not in stored_texts(tmp_path) and "guest" not in stored_texts(tmp_path)
     matched = [(1, 1, 5), (2, 1, 5), (3, 0, 2), (4, 0, 0), (5, 0, 0)]
     assert bag(receipts.read().drop("batch_no")) == bag(matched)
+
+
+def test_files_of_an_earlier_run_keep_erasure_and_rotation_incomplete(spark, tmp_path, monkeypatch):
+    people = spark.createDataFrame([(1, "gone"), (2, "kept")], "id long, email_token string")
+    profiles, logins, sealed = (VersionedTable(spark, f"{tmp_path}/{name}") for name in "abc")
+    profiles.append(people.coalesce(1))
+    logins.append(people.withColumnRenamed("id", "profile_id").coalesce(1))
+    sealed.append(KEYRING.encrypt(people, ["email_token"], 1).coalesce(1))
+    earlier = sorted(map(str, data_files(tmp_path)))
+    monkeypatch.setattr(storage, "_OWN_FOLDERS", set())
+
+    tickets = spark.createDataFrame([(1, "gone"), (2, "none")], "ticket_id long, email_token string")
+    receipts = BatchFolder(spark, f"{tmp_path}/receipts")
+
+    def statuses():
+        listed = read_receipts(profiles, logins, receipts).orderBy("ticket_id").collect()
+        return [*(row.status for row in listed), sealed.cleanup().status]
+
+    erased = erase_subjects(profiles, logins, tickets, receipts, 1)
+    rotated = rotate_key(sealed, ["email_token"], KEYRING, 2)
+    assert sorted(erased.pending_files + rotated.pending_files) == earlier
+    stored_lists = [json.loads(path.read_text()) for path in sorted(tmp_path.glob("*/_pending/0*"))]
+    assert stored_lists == [[file] for file in earlier]
+    assert statuses() == ["incomplete", "complete", "incomplete"]
+    for file in earlier:
+        Path(file).unlink()
+    assert statuses() == ["complete"] * 3
+
+
+def test_a_shuffled_run_is_told_from_a_new_key_and_from_plaintext(spark):
+    runs = {
+        "first": lambda key: f"cipher{key}",
+        "consistent": lambda key: f"cipher{key if key else 'edited'}",
+        "misplaced": lambda key: f"cipher{(key + 1) % 20}",
+        "changed by a key": lambda key: f"other{key}",
+        "changed to plaintext": lambda key: f"name{key % 3}",
+    }
+    rows = [(key, cell(key), run) for run, cell in enumerate(runs.values()) for key in range(20)]
+    copy = spark.createDataFrame(rows, "id int, name string, run int")
+    report = misplaced_cells(copy, "id", ["name"], "run").orderBy("run").collect()
+    assert [row.verdict for row in report] == [name.split()[0] for name in runs]
+
+
+def test_after_a_repair_nothing_is_missing_or_stale(spark, tmp_path):
+    people = "id long, city string, name string"
+    source = spark.createDataFrame([(1, "a", "Ada"), (2, "b", "Bob"), (3, None, "Cyd")], people)
+    landed = spark.createDataFrame([(1, "a", "x"), (2, "old", "y")], people)
+    target, recorder = Target(f"{tmp_path}/target"), RecordingService(tmp_path / "requests")
+    target.append(landed.withColumn("at", F.lit("2024-01-01 00:00:00")))
+    for now in ("2024-02-01 00:00:00", "2024-03-01 00:00:00"):
+        repair.recopy_differences(source, "id", "name", service(recorder), target, "at", F.lit(now))
+    copy = target.read(spark).withColumn("at", F.col("at").cast("timestamp_ntz"))
+    assert bag(reconcile_rows(source, copy, "id", ["city"], "at").select("status")) == {("equal",): 3}
+    assert recorder.cells() == {"Bob": 1, "Cyd": 1}
+
+
+@pytest.mark.parametrize("stop", [2, 3, 99])
+def test_only_leaked_cells_are_protected_even_after_a_stop(spark, tmp_path, stop):
+    source = spark.createDataFrame([("Ada", "x"), ("Ada", ""), (None, "y")], "name string, tag string")
+    rows = [("1", "Ada", "cipher"), ("1", "Ada", "cipher"), ("1", "ada", "Ada"), ("2", None, "y")]
+    target, recorder = Target(f"{tmp_path}/target"), RecordingService(tmp_path / "requests")
+    target.append(spark.createDataFrame([*rows, ("2", "", "")], "run string, name string, tag string"))
+
+    def clean():
+        protector, retired_path = service(recorder), f"{tmp_path}/retired"
+        return repair.protect_leaked_cells(source, "name,tag", protector, target, "run", retired_path)
+
+    with stopping_at_move(stop):
+        assert bag(clean()) == bag([("1", "name", 2), ("2", "tag", 1)])
+    assert target.read(spark).count() == 5
+    clean()
+    mended = [("1", answer("name", "Ada"), "cipher")] * 2 + [("2", None, answer("tag", "y"))]
+    assert bag(target.read(spark)) == bag([*mended, rows[2], ("2", "", "")])
+    assert set(recorder.cells()) == {"Ada", "y"}
+
+
+@pytest.mark.parametrize("file_format, stop", [(QuotedCsv(), 2), (QuotedCsv(), 3), (PlainDelimited(), 9)])
+def test_a_layout_change_protects_each_cell_once(spark, tmp_path, file_format, stop):
+    name = TableName(f"lake_{uuid.uuid4().hex}", "people")
+    target, recorder = Target(f"{tmp_path}/t", name, file_format), RecordingService(tmp_path / "r")
+    copy_rows(spark.sql("SELECT 1 AS id, '555' AS phone, 'Ada' AS name"), "name", service(), target)
+    later = spark.sql("SELECT 2 AS id, 'Bob' AS name, '' AS phone, 'z' AS zip")
+
+    def change(columns=later.columns, sensitive="name,phone"):
+        retired_path = f"{tmp_path}/retired"
+        return repair.change_layout(spark, target, columns, sensitive, service(recorder), retired_path)
+
+    with stopping_at_move(stop):
+        change()
+    change()
+    assert not change() and set(recorder.cells()) == {"555"}
+    first = ("1", None, answer("name", "Ada"), answer("phone", "555"))
+    assert bag(spark.table(str(name))) == bag([first])
+    copy_rows(later, "name,phone", service(), target)
+    second = ("2", "z", answer("name", "Bob"), answer("phone", ""))
+    assert bag(spark.table(str(name))) == bag([first, second])
+    for columns, sensitive in ((later.columns, "name"), (later.columns[1:], "name,phone")):
+        with pytest.raises(LayoutError):
+            change(columns, sensitive)

@@ -60,7 +60,7 @@ def test_plain_delimited_cells_come_back_unchanged(spark, tmp_path, name):
     target = Target(str(tmp_path), name, PlainDelimited())
     target.append(spark.createDataFrame(rows, "n string, text string"))
     assert bag(target.read(spark)) == bag(rows)
-    assert bag(spark.table(f"{name.database}.people_exact")) == bag(rows)
+    assert bag(spark.table(str(name))) == bag(rows)
 
 
 @pytest.mark.parametrize("text", ["a,b", "a\nb", "a\r", "\\N"])
@@ -108,8 +108,9 @@ def test_appending_shows_at_once_and_dropping_leaves_the_files(spark, tmp_path,
     target.append(spark.range(3))
     assert spark.table(str(name)).count() == 6
     assert first_files.items() < data_files(tmp_path).items()
-    assert spark.catalog.getTable(str(name)).tableType == "EXTERNAL"
-    spark.sql(f"DROP TABLE {name}")
+    external = file_format.catalog_entries(spark, name)[-1]
+    assert spark.catalog.getTable(str(external)).tableType == "EXTERNAL"
+    spark.sql(f"DROP TABLE {external}")
     assert target.read(spark).count() == 6
 
 
@@ -176,7 +177,7 @@ def test_readers_keep_their_version_and_a_second_writer_fails(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     first = table.append(spark.range(2))
     old_reader = table.read()
-    table.replace(first, list(first.files), spark.range(5, 6))
+    table.replace(first, list(first.folders), spark.range(5, 6))
     with pytest.raises(ConcurrentWriteError):
         table.replace(first, [], spark.range(7, 8))
     assert bag(old_reader) == bag([(0,), (1,)]) and bag(table.read()) == bag([(5,)])
@@ -185,14 +186,36 @@ def test_readers_keep_their_version_and_a_second_writer_fails(spark, tmp_path):
 def test_vacuum_deletes_only_what_this_run_wrote(spark, tmp_path, monkeypatch):
     table = VersionedTable(spark, str(tmp_path))
     first = table.append(spark.range(1).coalesce(1))
+    (old_file,) = data_files(tmp_path)
     monkeypatch.setattr(storage, "_OWN_FOLDERS", set())
-    second = table.replace(first, list(first.files), spark.range(1, 2).coalesce(1))
-    third = table.replace(second, list(second.files), spark.range(2, 3).coalesce(1))
-    assert table.vacuum() == [f"{tmp_path}/{file}" for file in first.files]
-    assert set(data_files(tmp_path)) == {tmp_path / file for file in first.files | third.files}
+    second = table.replace(first, list(first.folders), spark.range(1, 2).coalesce(1))
+    third = table.replace(second, list(second.folders), spark.range(2, 3).coalesce(1))
+    assert table.vacuum().pending_files == [str(old_file)]
+    assert {file.parent.name for file in data_files(tmp_path)} == {*first.folders, *third.folders}
     assert not storage.Storage(spark, str(tmp_path)).discard(str(tmp_path))
 
 
+def test_a_commit_does_not_list_untouched_files(spark, tmp_path):
+    def version_sizes(files):
+        table = VersionedTable(spark, str(tmp_path / str(files)))
+        version = table.append(spark.range(0, 40, numPartitions=files))
+        (hit,) = table.files_of(table.read_with_file(version).where("id = 0"))
+        table.replace(version, [hit], table.read([hit]).where("id > 0"))
+        assert bag(table.read()) == bag(spark.range(1, 40))
+        assert table.vacuum().status == "complete" and table.read().count() == 39
+        return [path.stat().st_size for path in sorted(Path(table.path).glob("_versions/0*"))]
+
+    assert version_sizes(40) == pytest.approx(version_sizes(2), abs=4)
+
+
+def test_a_column_cannot_be_protected_in_only_some_rows(spark, tmp_path):
+    target, rows = Target(str(tmp_path)), spark.sql("SELECT 'a' AS one, 'b' AS two")
+    target.append(rows, ["TWO"])
+    with pytest.raises(LayoutError):
+        target.append(rows, ["one", "two"])
+    assert target.protected_columns(spark) == ["two"] and target.read(spark).count() == 1
+
+
 @pytest.mark.parametrize("max_change_share", [0, 100])
 def test_the_last_row_of_a_key_wins_whether_or_not_changes_are_folded(
     spark, tmp_path, max_change_share
@@ -206,7 +229,7 @@ def test_the_last_row_of_a_key_wins_whether_or_not_changes_are_folded(
     table.merge(rows(("late", 1, 5), ("late", 2, 5)), batch_no=1)
     table.merge(rows(("replayed", 1, 99)), batch_no=1)
     assert bag(table.read()) == bag([("new", 1, 9), ("new", 2, 9), ("only", 3, 1), ("added", 4, 1)])
-    assert len(table.versions.current().files) == (3 if max_change_share else 1)
+    assert len(table.versions.current().folders) == (3 if max_change_share else 1)
     with pytest.raises(LayoutError):
         table.load(rows())
 

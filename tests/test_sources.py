@@ -45,6 +45,15 @@ def test_connections_get_equal_shares_despite_gaps(spark, people):
     assert largest_task_share(in_database(people, key="id", connections=5).read(spark)) < 0.22
 
 
+def test_the_primary_key_divides_a_table_when_no_key_is_set(spark, people):
+    source = in_database(people.dropna(subset="id"), connections=5)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(source.url)
+    for change in ('ALTER COLUMN "id" NOT NULL', 'ADD PRIMARY KEY ("id")'):
+        connection.createStatement().execute(f"ALTER TABLE people {change}")
+    connection.close()
+    assert largest_task_share(source.read(spark)) < 0.22
+
+
 def test_only_listed_columns_are_fetched(spark, people):
     source = in_database(people, key="id")
     rows = read_source(spark, source, "BORN,name,")
