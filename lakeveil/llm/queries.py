@@ -6,7 +6,6 @@ environment variable ``TOKENIZER_DIR`` names. The SQL beside a query states its
 
 import hashlib
 import os
-import zlib
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -18,7 +17,12 @@ from lakeveil.llm.decontamination import flag_contaminated
 from lakeveil.llm.lines import LineIndex
 from lakeveil.llm.near_duplicates import near_duplicate_classes
 from lakeveil.llm.substrings import remove_repeated_passages
-from lakeveil.llm.token_files import library_encoder, read_token_files, write_token_files
+from lakeveil.llm.token_files import (
+    library_encoder,
+    read_token_files,
+    split_folded_words,
+    write_token_files,
+)
 from lakeveil.llm.words import list_offsets
 from lakeveil.operators.sizing import widen
 from lakeveil.storage import Storage, scratch_root
@@ -164,13 +168,13 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files, and read each document back from them."""
     folder = scratch_folder(spark, "tokens")
-    encoder = library_encoder(spark, tokenizer_file("word_bpe_49k.json"), drops_spaces=True)
+    encoder = library_encoder(spark, tokenizer_file("word_bpe_49k.json"), split_folded_words)
     write_token_files(load(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT)
-    return read_token_files(spark, folder).select(
+    return read_token_files(spark, folder, packed=True).select(
         "doc_id",
         "start",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest(zlib.crc32, "long").alias("ids_crc32"),
+        F.expr("length(token_ids) div 4").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
     )
 
 

@@ -21,6 +21,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +31,16 @@ from tokenizers import Tokenizer
 from lakeveil.errors import LayoutError
 from lakeveil.llm.documents import freeing_shuffles, keyed_texts
 from lakeveil.llm.frames import BLOCK, pack_blocks, unpack_blocks
-from lakeveil.llm.words import as_lists, list_offsets, offsets_of, ranges, split_words
+from lakeveil.llm.words import (
+    Words,
+    as_lists,
+    as_packed,
+    list_offsets,
+    offsets_of,
+    ranges,
+    split_words,
+    text_hashes,
+)
 from lakeveil.operators.sizing import shuffle_partitions
 from lakeveil.storage import Storage
 
@@ -42,27 +52,43 @@ _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
 _MANIFEST = "task int, number int, file string, n_docs long, n_tokens long"
 _TOKENS_PER_READ = 1 << 20
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED_WORD = 64
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 
 
-def library_encoder(spark: SparkSession, path: str, drops_spaces: bool = False) -> Encoder:
+def split_folded_words(texts: pa.Array) -> Words:
+    """Words, of which the plain ones are in lower case and apart from a full stop or comma.
+
+    This suits a tokenizer that drops white space, lower-cases and parts letters from punctuation.
+    """
+    words = split_words(texts)
+    is_plain = pc.match_substring_regex(words.vocabulary, r"^\pL*[a-z][.,]?$")
+    folded = pc.ascii_lower(words.vocabulary)
+    for mark in ".,":
+        folded = pc.replace_substring(folded, mark, f" {mark}")
+    return words.respelt(pc.if_else(is_plain, folded, words.vocabulary))
+
+
+def library_encoder(
+    spark: SparkSession, path: str, split: Callable[[pa.Array], Words] | None = None
+) -> Encoder:
     """Encoding by a file of the tokenizers library, without added special tokens.
 
-    If the tokenizer ``drops_spaces``, so that a text's ids are those of its words, each different
-    word is encoded once per worker. That is several times as fast.
+    If a text's ids are those of the words that ``split`` gives, as with ``split_words`` for a
+    tokenizer that drops white space, each different word is encoded once per worker. That is
+    several times as fast.
     """
     shared = spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
     def encode(texts: pa.Array) -> pa.ListArray:
         held = shared.value
         if "tokenizer" not in held:
-            held["tokenizer"], held["words"] = Tokenizer.from_str(held["definition"]), {}
+            held["tokenizer"] = Tokenizer.from_str(held["definition"])
             held["tokenizer"].no_truncation()
             held["tokenizer"].no_padding()
-        if drops_spaces:
-            return _encode_by_words(held["tokenizer"], held["words"], texts)
+            held["by_words"] = _WordEncoder(held["tokenizer"])
+        if split:
+            return held["by_words"].encode(split(texts))
         encoded = held["tokenizer"].encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
 
@@ -90,16 +116,20 @@ def write_token_files(
         manifest.write.parquet(f"{folder}/manifest")
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each document's ``doc_id``, the ``start`` of its ids in the stream, and its ``token_ids``."""
+def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> DataFrame:
+    """Each document's ``doc_id``, the ``start`` of its ids in the stream, and its ``token_ids``.
+
+    These are a list or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
+    """
     folder = Storage(spark, path).qualified(path)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     # The manifest has one short row per file, so one task can add it up.
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum("n_tokens").over(earlier), F.lit(0)).alias("start")
     files = manifest.select("file", start).repartition(shuffle_partitions(spark))
+    shape, kind = (as_packed, "binary") if packed else (as_lists, "array<int>")
     return files.mapInArrow(
-        partial(_read_files, folder), "doc_id long, start long, token_ids array<int>"
+        partial(_read_files, folder, shape), f"doc_id long, start long, token_ids {kind}"
     )
 
 
@@ -187,7 +217,9 @@ def _write_files(
         yield pa.record_batch(place | {"n_docs": [writer.n_docs], "n_tokens": [writer.n_tokens]})
 
 
-def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    folder: str, shape: Callable[..., pa.Array], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     file_system, inner_path = _file_system(folder)
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with file_system.open_input_file(f"{inner_path}/{entry['file']}") as source:
@@ -202,31 +234,56 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                     {
                         "doc_id": ids,
                         "start": entry["start"] + bounds[:-1],
-                        "token_ids": as_lists(tokens, bounds - bounds[0]),
+                        "token_ids": shape(tokens, bounds - bounds[0]),
                     }
                 )
 
 
-def _encode_by_words(tokenizer: Tokenizer, known: dict, texts: pa.Array) -> pa.ListArray:
-    """Encode the words that aren't ``known`` yet, and put each text together from its words."""
-    words = split_words(texts)
-    spellings = words.vocabulary.to_pylist()
-    packed = list(map(known.get, spellings))
-    new = [place for place, ids in enumerate(packed) if ids is None]
-    if len(known) + len(new) > _REMEMBERED_WORDS:
-        known.clear()
-    for first in range(0, len(new), _WORDS_PER_CALL):
-        places = new[first : first + _WORDS_PER_CALL]
-        unknown = [spellings[place] for place in places]
-        encoding = tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, np.int32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(places) + 1))).tolist()
-        for place, spelling, low, high in zip(places, unknown, bounds, bounds[1:]):
-            packed[place] = content[low:high]
-            if len(spelling) <= _LONGEST_REMEMBERED_WORD:
-                known[spelling] = packed[place]
-
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-    counts = lengths[words.codes]
-    ids = np.frombuffer(b"".join(packed), np.int32)[ranges(offsets_of(lengths)[words.codes], counts)]
-    return as_lists(ids, offsets_of(counts)[words.offsets])
+class _WordEncoder:
+    """Puts each text's ids together from those of its words, which it remembers in flat arrays.
+
+    A word is looked up by its hash and then compared, so a collision only costs a new encoding.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def encode(self, words: Words) -> pa.ListArray:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        entries = self._entries_of(words.vocabulary)[words.codes]
+        offsets = offsets_of(self._lengths)
+        counts = self._lengths[entries]
+        ids = self._ids[ranges(offsets[entries], counts)]
+        return as_lists(ids, offsets_of(counts)[words.offsets])
+
+    def _entries_of(self, words: pa.Array) -> np.ndarray:
+        hashes = text_hashes(words)
+        order = np.argsort(hashes)
+        places = self._hashes.searchsorted(hashes[order])
+        entries = np.empty(len(words), np.int32)
+        entries[order] = self._entries[places]
+        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
+        new = order[is_new]
+        entries[new] = len(self._words) + np.arange(len(new))
+        self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+        self._entries = np.insert(self._entries, places[is_new], entries[new])
+        self._learn(words.take(new))
+        return entries
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, lengths = [self._ids], [self._lengths]
+        spellings = words.to_numpy(zero_copy_only=False).tolist()
+        for first in range(0, len(spellings), _WORDS_PER_CALL):
+            some = spellings[first : first + _WORDS_PER_CALL]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            lengths.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(some)))
+        self._words = pa.concat_arrays([self._words, words])
+        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths, dtype=np.int32)
+
+    def _forget(self) -> None:
+        """Start with the empty word alone, under a hash that no search can pass."""
+        self._hashes, self._entries = np.uint64([np.iinfo(np.uint64).max]), np.int32([0])
+        self._words, self._lengths, self._ids = pa.array([""]), np.int32([0]), np.int32([])

@@ -36,9 +36,14 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, which is the same in every batch."""
-        spellings = self.vocabulary.cast(pa.binary()).to_pylist()
-        hashed = map(xxhash.xxh3_64_intdigest, spellings)
-        return np.fromiter(hashed, np.uint64, len(spellings))[self.codes]
+        return text_hashes(self.vocabulary)[self.codes]
+
+    def respelt(self, spellings: pa.Array) -> "Words":
+        """Each word replaced by the words of its new spelling, given in the vocabulary's order."""
+        parts = split_words(spellings)
+        counts = np.diff(parts.offsets)[self.codes]
+        codes = parts.codes[ranges(parts.offsets[self.codes], counts)]
+        return Words(codes, parts.vocabulary, offsets_of(counts)[self.offsets])
 
     def joined(self, positions: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """Lists of the words at ``positions``, each joined by single spaces."""
@@ -50,6 +55,12 @@ def split_words(texts: pa.Array) -> Words:
     return Words.from_lists(pc.ascii_split_whitespace(texts))
 
 
+def text_hashes(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text."""
+    spellings = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of lists with these lengths."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -67,6 +78,12 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def as_packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list of ids as the bytes of little-endian unsigned 32-bit integers."""
+    buffers = [None, pa.py_buffer((4 * offsets).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def owners(offsets: np.ndarray) -> np.ndarray:
     """For each value, the number of its list."""
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
