@@ -1,8 +1,8 @@
 """Turn chat records of many layouts into one template with a loss mask, in Spark SQL alone.
 
 A record's *fingerprint* is a hash of its nested field paths. It selects a declarative
-:class:`Layout`, which says where the roles and texts are. Paths that no layout names are left out of
-the fingerprint, so records may carry any metadata.
+:class:`Layout`, which says where the roles and texts are. Paths that no layout names are left out
+of the fingerprint, so records may carry any metadata.
 """
 
 import hashlib
@@ -194,20 +194,23 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     return fingerprinted.withColumns({"layout": name, "turns": turns})
 
 
-def format_conversations(
+def format_turns(
     records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
-    """One row per ``conv_id``: ``formatted``, its ``loss_spans`` and ``n_unknown`` records.
+    """One row per turn, with no shuffle, so that a conversation may be of any length.
 
     ``records`` has ``conv_id``, ``position`` and a JSON ``record`` of one or more turns; other
-    columns are ignored. Records go by position, nulls last, and ties by their turns. Repeated ones
-    all count. Those without an id are one conversation. Spans cover the trained role's texts, from
-    0, in code points and in bytes. A conversation is one cell, so it must fit in memory.
+    columns are ignored. A turn is its ``head``, its ``body`` and the template's end, and the body
+    is under the loss mask if it ``is_trained``. Turns go by ``order`` and ``place``: by position
+    with nulls last, and ties by their content. A record that ``is_unknown`` has one row of nulls.
     """
     mapped = canonical_turns(records.select("conv_id", "position", "record"), layouts)
-    turns = mapped.select(
+    order = F.struct(F.isnull("position"), "position", F.get("turns", 0), F.hash("turns"))
+    role, text = F.col("turn.role"), F.col("turn.text")
+    head = F.concat(F.lit(template.start), template.escape(role), F.lit(template.separator))
+    return mapped.select(
         "conv_id",
-        F.struct(F.isnull("position"), "position", F.get("turns", 0), F.hash("turns")).alias("order"),
+        order.alias("order"),
         F.isnull("layout").alias("is_unknown"),
         F.posexplode_outer("turns").alias("place", "turn"),
     ).select(
@@ -215,13 +218,22 @@ def format_conversations(
         "order",
         "place",
         "is_unknown",
-        (F.col("turn.role") == template.trained_role).alias("is_trained"),
-        F.concat(
-            F.lit(template.start), template.escape(F.col("turn.role")), F.lit(template.separator)
-        ).alias("head"),
-        template.escape(F.col("turn.text")).alias("body"),
+        (role == template.trained_role).alias("is_trained"),
+        head.alias("head"),
+        template.escape(text).alias("body"),
     )
-    return _joined(turns, template)
+
+
+def format_conversations(
+    records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """One row per ``conv_id``: its turns ``formatted``, ``loss_spans`` and ``n_unknown`` records.
+
+    Repeated records all count, and those without an id are one conversation. Spans count from 0,
+    in code points and in bytes. An empty table gives no rows. A conversation is one cell here, so
+    it must fit in memory; :func:`format_turns` has no such limit.
+    """
+    return _joined(format_turns(records, template, layouts), template)
 
 
 def _joined(turns: DataFrame, template: Template) -> DataFrame:

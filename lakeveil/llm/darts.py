@@ -3,7 +3,7 @@
 An element of weight ``w`` owns a region that is ``w`` wide and endlessly deep in rank. Darts lie
 in it at hashed places, as a Poisson process, and each belongs to one coordinate of the signature.
 A coordinate keeps its earliest dart. Two sets agree on it with the probability of their weighted
-Jaccard similarity, and ``k`` coordinates cost about ``k log k`` darts, not ``k`` hashes per element.
+Jaccard similarity, and ``k`` coordinates cost about ``k log k`` darts, not ``k`` per element.
 
 A shingle's weight is the number of times it occurs, so regions are cut into cells of width one.
 """
@@ -91,7 +91,11 @@ def band_hashes(signature_rows: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _throw(
-    earliest: np.ndarray, sets: np.ndarray, cells: np.ndarray, depths: np.ndarray, layers: np.ndarray
+    earliest: np.ndarray,
+    sets: np.ndarray,
+    cells: np.ndarray,
+    depths: np.ndarray,
+    layers: np.ndarray,
 ) -> None:
     """Throw the darts of each cell's areas from its depth on, and keep those that are earlier."""
     size = earliest.shape[1]

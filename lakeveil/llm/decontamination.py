@@ -19,14 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeveil.llm.documents import ROW_KEY, attach, keyed_texts, store, whole_text
 from lakeveil.llm.tiling import Tile, greedy_tiles
-from lakeveil.llm.words import (
-    offsets_of,
-    owners,
-    ranges,
-    split_words,
-    window_hashes,
-    window_starts,
-)
+from lakeveil.llm.words import owners, ranges, split_words, window_hashes, window_starts
 
 _MATCHES = """
     doc_id long, checksum int, item_id long, coverage double,
@@ -93,7 +86,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows into which no item has leaked, with their own columns."""
     rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    return flag_contaminated(rows, benchmark, overlap).where("NOT contaminated").select("document.*")
+    flagged = flag_contaminated(rows, benchmark, overlap)
+    return flagged.where("NOT contaminated").select("document.*")
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,10 +97,8 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     spaced = pc.replace_substring_regex(
         words.vocabulary.filter(pc.invert(is_plain)), r"[^\pL\pN\pM]+", " "
     )
-    parts = split_words(pc.replace_with_mask(words.vocabulary, pc.invert(is_plain), spaced))
-    counts = np.diff(parts.offsets)[words.codes]
-    hashes = parts.hashes()[ranges(parts.offsets[words.codes], counts)]
-    return hashes, offsets_of(counts)[words.offsets]
+    tokens = words.respelt(pc.replace_with_mask(words.vocabulary, pc.invert(is_plain), spaced))
+    return tokens.hashes(), tokens.offsets
 
 
 class _Seeds:

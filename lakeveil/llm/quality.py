@@ -204,5 +204,5 @@ def _count_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     trimmed_lengths = pc.binary_length(pc.ascii_trim_whitespace(lines.vocabulary)).to_numpy()
     has_word = (trimmed_lengths > 0)[lines.codes]
     rows = owners(lines.offsets)[has_word]
-    distinct = np.unique(rows << 32 | lines.codes[has_word])
-    return np.bincount(rows, minlength=len(texts)), np.bincount(distinct >> 32, minlength=len(texts))
+    distinct = np.unique(rows << 32 | lines.codes[has_word]) >> 32
+    return np.bincount(rows, minlength=len(texts)), np.bincount(distinct, minlength=len(texts))

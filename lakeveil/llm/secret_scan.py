@@ -103,7 +103,9 @@ def train_secret_model(
         sample.unpersist()
 
 
-def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float = 0.5) -> DataFrame:
+def judge_candidates(
+    candidates: DataFrame, model: SecretModel, threshold: float = 0.5
+) -> DataFrame:
     """Add ``secret_probability`` and ``is_secret``, and drop the plaintext."""
     scored = model.scorer.score(candidates, _features(model.dictionary), "secret_probability")
     is_secret = F.col("secret_probability") >= threshold
@@ -111,7 +113,7 @@ def judge_candidates(candidates: DataFrame, model: SecretModel, threshold: float
 
 
 def redact_secrets(docs: DataFrame, judged: DataFrame, mask: str = "[SECRET]") -> DataFrame:
-    """Add ``n_secrets`` and ``redacted_text``, in which each judged secret is replaced by a mask."""
+    """Add ``n_secrets`` and ``redacted_text``, with a mask in the place of each secret."""
     spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("n_secrets")
     found = store(judged.where("is_secret").groupBy(*ROW_KEY).agg(spans))
 
@@ -194,6 +196,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
     value, path, before, after = map(whole_text, ("value", "path", "before", "after"))
     steps = F.greatest(F.length(value) - 1, F.lit(1))
     class_runs = F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^a-zA-Z0-9]+"))
+    letter_digit_changes = F.regexp_count(value, F.lit(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])"))
     last_words = F.regexp_extract(before, r"(?:\S+\s+){0,2}\S*$", 0)
 
     def mentions(text: Column, words: str) -> Column:
@@ -203,7 +206,7 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "length": F.length(value),
         "entropy": character_entropy(value),
         "class_changes": (class_runs - 1) / steps,
-        "letter_digit_changes": F.regexp_count(value, F.lit(r"[A-Za-z](?=\d)|\d(?=[A-Za-z])")) / steps,
+        "letter_digit_changes": letter_digit_changes / steps,
         "repeats": F.regexp_count(value, F.lit(r"(.)(?=\1)")) / steps,
         "digits": share_matching(value, "[0-9]"),
         "separators": share_matching(value, "[-_/.]"),

@@ -115,11 +115,13 @@ def _plan_buckets(texts: DataFrame, window: int, bucket_words: int) -> tuple[int
             yield pa.record_batch({"key": runs.keys.view(np.int64), "length": runs.lengths})
 
     runs = texts.sample(_SAMPLE_FRACTION, seed=1).mapInArrow(list_runs, "key long, length long")
-    loads = store(runs.groupBy("key").agg(F.sum("length").alias("load"), F.count("*").alias("runs")))
+    totals = [F.sum("length").alias("load"), F.count("*").alias("runs")]
+    loads = store(runs.groupBy("key").agg(*totals))
     total = loads.rows.agg(F.sum("load")).first()[0] or 0
     needed = math.ceil(total / _SAMPLE_FRACTION / bucket_words)
     buckets = max(needed, shuffle_partitions(texts.sparkSession))
-    is_hot = (F.col("load") > total / buckets / _SHARES_PER_BUCKET) & (F.col("runs") >= _MIN_HOT_RUNS)
+    share = total / buckets / _SHARES_PER_BUCKET
+    is_hot = (F.col("load") > share) & (F.col("runs") >= _MIN_HOT_RUNS)
     hot = loads.rows.where(is_hot).select("key").toArrow()["key"].to_numpy()
     loads.discard()
     return buckets, hot.view(np.uint64)
@@ -148,8 +150,8 @@ def _pack(
 ) -> Iterator[pa.RecordBatch]:
     """Turn each batch into one compressed parcel of super-k-mers per bucket.
 
-    A super-k-mer that a smaller id of the same batch also has is settled already. It is sent without
-    words and to any bucket, so a passage that many documents share doesn't pile up in one.
+    A super-k-mer that a smaller id of the same batch also has is settled already. It is sent
+    without words and to any bucket, so a passage of many documents doesn't pile up in one.
     """
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in batches:

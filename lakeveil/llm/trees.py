@@ -70,6 +70,8 @@ def share_matching(text: Column, character_class: str) -> Column:
 
 
 def _vectors(rows: DataFrame, features: Mapping[str, Column], carried: Column) -> DataFrame:
-    numbers = [F.coalesce(value.cast("double"), F.lit(0.0)).alias(n) for n, value in features.items()]
+    numbers = [
+        F.coalesce(value.cast("double"), F.lit(0.0)).alias(name) for name, value in features.items()
+    ]
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return assembler.transform(rows.select(carried, *numbers))

@@ -23,7 +23,7 @@ _PRIOR_URLS = 20
 
 
 class UrlRule(NamedTuple):
-    """``allow`` or ``block`` for the paths that begin with ``path`` on a host and its subdomains."""
+    """``allow`` or ``block`` for paths that begin with ``path`` on a host and its subdomains."""
 
     verdict: str
     host: str
@@ -66,12 +66,12 @@ def train_url_model(labelled: DataFrame, max_training_rows: int = 20_000) -> Url
     all are allowed.
     """
     rows = labelled.select("url", "label").where(F.col("label").isNotNull())
-    counted = rows.groupBy(_suffix().alias("suffix"))
+    counted = _with_parts(rows).groupBy("suffix")
     counts = materialize(counted.agg(F.count("*").alias("urls"), F.count_if("label").alias("bad")))
     overall = counts.agg(F.sum("bad") / F.sum("urls")).first()[0] or 0.0
     rate = (F.col("bad") + _PRIOR_URLS * overall) / (F.col("urls") + _PRIOR_URLS)
     suffixes = counts.select("suffix", "urls", rate.alias("rate"))
-    sample = balanced_sample(rows, "url", max_training_rows).withColumn("suffix", _suffix())
+    sample = _with_parts(balanced_sample(rows, "url", max_training_rows))
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, minInstancesPerNode=2, seed=1)
     scorer = fit(trees, sample.join(suffixes, "suffix", "left"), _features(overall))
     return UrlModel(scorer, suffixes, overall)
@@ -89,11 +89,10 @@ def judge_urls(
     """
     if unknown := {rule.verdict for rule in rules} - {"allow", "block"}:
         raise ValueError(f"A rule's verdict must be allow or block, not {sorted(unknown)}.")
-    rows = pages.select("url", F.struct("*").alias("page"), _suffix().alias("suffix"))
+    rows = _with_parts(pages.select("url", F.struct("*").alias("page")))
     known = skew_join(rows, model.suffixes, "suffix", "left")
     scored = model.scorer.score(known, _features(model.overall_rate), "block_probability")
-    parted = scored.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
-    ruled = parted.withColumn("fitting", _fitting_rule(rules))
+    ruled = scored.withColumn("fitting", _fitting_rule(rules))
     guess = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     added = {
         "host": F.col("host"),
@@ -126,13 +125,14 @@ def _part(url: Column, number: int) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _PARTS, number)
 
 
-def _suffix() -> Column:
-    return F.substring_index(url_host(F.col("url")), ".", -1)
+def _with_parts(rows: DataFrame) -> DataFrame:
+    url = F.coalesce("url", F.lit(""))
+    parts = {"url": url, "host": url_host(url), "path": url_path(url), "query": _part(url, 3)}
+    return rows.withColumns(parts).withColumn("suffix", F.substring_index("host", ".", -1))
 
 
 def _features(overall_rate: float) -> dict[str, Column]:
-    url = F.coalesce("url", F.lit(""))
-    host, path, query = url_host(url), url_path(url), _part(url, 3)
+    url, host, path, query = map(F.col, ("url", "host", "path", "query"))
     return {
         "url_length": F.length(url),
         "host_length": F.length(host),

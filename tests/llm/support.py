@@ -24,8 +24,8 @@ ODD_TEXTS = [
 def prose(seed, words):
     """A made-up text in which no run of words is likely to recur, here or under another seed."""
     choose = random.Random(seed)
-    spelt = ("".join(choose.choices("abcdefghijklmnop", k=choose.randint(3, 8))) for _ in range(words))
-    return " ".join(spelt)
+    spelt = (choose.choices("abcdefghijklmnop", k=choose.randint(3, 8)) for _ in range(words))
+    return " ".join(map("".join, spelt))
 
 
 def edited(text, seed, changes):
@@ -67,7 +67,8 @@ def weighted_jaccard(left, right, width=5):
 
     def shingles(text):
         words = words_of(text.lower())
-        return Counter(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)))
+        starts = range(max(len(words) - width + 1, 1))
+        return Counter(tuple(words[at : at + width]) for at in starts)
 
     left, right = shingles(left), shingles(right)
     return (left & right).total() / (left | right).total()

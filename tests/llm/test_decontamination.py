@@ -9,11 +9,11 @@ from lakeveil.llm import queries
 from lakeveil.llm.decontamination import Overlap, drop_contaminated, find_leaks, flag_contaminated
 from lakeveil.llm.tiling import greedy_tiles
 from lakeveil.llm.words import mix
-from tests.llm.support import assert_carried, documents, edited, odd_rows, prose
+from tests.llm.support import assert_carried, documents, odd_rows, prose
 
 ITEM = prose("item", 40)
 PARTS = [" ".join(ITEM.split()[at : at + 8]) for at in range(0, 40, 8)]
-ITEMS = [(1, ITEM), (1, ITEM), (2, prose("other", 20)), (3, "one"), (4, None), (None, prose("n", 7))]
+ITEMS = [*[(1, ITEM)] * 2, (2, prose("other", 20)), (3, "one"), (4, None), (None, prose("n", 7))]
 
 
 def benchmark(spark, items=ITEMS):
@@ -50,7 +50,7 @@ def test_whole_reordered_and_edited_items_among_odd_rows(spark, block_chars):
         (1, f" {prose(2, 7)} ".join(reversed(PARTS))): ([1], 1.0),
         (2, ITEM.upper().replace(" ", "—“\n")): ([1], 1.0),
         (3, " ".join(ITEM.split()[:20])): ([1], 0.5),
-        (4, edited(f"{PARTS[4]} zzz", 1, 0) + f" {PARTS[0]} {PARTS[2]}"): ([1], 0.6),
+        (4, f"{PARTS[4]} zzz {PARTS[0]} {PARTS[2]}"): ([1], 0.6),
         (5, f"{ITEM} {prose('other', 20)} {ITEM}"): ([1, 2], 1.0),
         (6, prose("n", 7)): ([], 1.0),
         (None, ITEM): ([1], 1.0),

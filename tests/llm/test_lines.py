@@ -76,7 +76,8 @@ def test_odd_rows_and_the_limits_with_all_some_or_no_filters(spark, as_on_a_clus
 
 def test_insertions_and_deletions_equal_a_new_index(spark, tmp_path):
     def text(doc_id):
-        return "\n".join(prose(line, 12) for line in range(40) if (doc_id + 1) % (line % 4 + 1) == 0)
+        held = [line for line in range(40) if (doc_id + 1) % (line % 4 + 1) == 0]
+        return "\n".join(prose(line, 12) for line in held)
 
     path, rows = str(tmp_path / "index"), [(doc_id, text(doc_id)) for doc_id in range(16)]
     LineIndex(spark, path, shards=2).insert(documents(spark, rows[:6]))

@@ -20,7 +20,8 @@ def made_up_findings(spark, seed, count):
         return "".join(choose.choices(letters, k=choose.randint(20, 44)))
 
     def line():
-        key, digest = random_text(string.ascii_letters + string.digits), random_text("0123456789abcdef")
+        key = random_text(string.ascii_letters + string.digits)
+        digest = random_text("0123456789abcdef")
         name = "".join(word.title() for word in choose.choices(DICTIONARY, k=5))
         return choose.choice(
             [
@@ -36,7 +37,10 @@ def made_up_findings(spark, seed, count):
         )
 
     lines = [line() for _ in range(count)]
-    rows = [(int(label), f"{prose(n, 4)} {text} ok", path) for n, (text, path, label) in enumerate(lines)]
+    rows = [
+        (int(label), f"{prose(n, 4)} {text} ok", path)
+        for n, (text, path, label) in enumerate(lines)
+    ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, path string")
     return secret_scan.find_candidates(docs, "path").withColumn("label", F.col("doc_id") == 1)
 

@@ -22,7 +22,8 @@ def made_up_urls(seed, count):
 
     def good():
         path = "/".join(word() for _ in range(choose.randint(0, 4)))
-        return f"https://{choose.choice(['www.', ''])}{word()}.{choose.choice(['org', 'com'])}/{path}"
+        host = f"{choose.choice(['www.', ''])}{word()}.{choose.choice(['org', 'com'])}"
+        return f"https://{host}/{path}"
 
     return [(bad(), True) if choose.random() < 0.2 else (good(), False) for _ in range(count)]
 
@@ -45,7 +46,7 @@ def test_held_out_accuracy(spark, model):
 
 def test_rules_on_odd_urls(spark, model):
     expected = {
-        "https://WWW.Example.ORG/es/1?x=/": ("www.example.org", "/es/1", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/1?x=/": ("m.example.org", "/es/1", "example.org/es/", "block"),
         "http://example.org/en/123#a": ("example.org", "/en/123", "example.org/en/1", "block"),
         "http://example.org/en/2": ("example.org", "/en/2", "org/", "allow"),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", "allow"),
