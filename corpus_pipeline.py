@@ -1,6 +1,6 @@
 """Prepare a table of documents for training: filter, deduplicate, decontaminate and tokenize.
 
-Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables.
+Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` holds the input tables.
 All but the last return the columns that they are given. An empty table stays empty, a null text
 counts as an empty one, and no text is cut short.
 """
@@ -53,7 +53,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id and ``token_ids``, with digests of them and of the bytes that they decode to."""
+    """Each row's id and ``token_ids``, with digests of them and of the bytes they decode to."""
     ranks_path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return bpe_round_trip(widen(docs.select("doc_id", "text")), ranks_path).drop("text")
 
@@ -68,7 +68,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading the Parquet files that the one before wrote."""
+    """Apply the stages to ``documents``, each reading the Parquet files of the one before."""
     docs, previous = load(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         written = ScratchTable(stage(spark, docs, sf_dir))
