@@ -10,6 +10,7 @@ import sys
 from pyspark import cloudpickle
 
 from lakeveil.functions.secret import Secret
+from lakeveil.operators.checkpoints import temporary_scratch
 from lakeveil.operators.protect import DigitEncryptor, Encryptor, Tokenizer, preview, protect_rows
 from lakeveil.plans.copy import copy_rows, copy_table
 from lakeveil.service.client import RetryPolicy, ServiceClient
@@ -46,6 +47,7 @@ __all__ = [
     "copy_table",
     "preview",
     "protect_rows",
+    "temporary_scratch",
 ]
 
 # The few helpers that run in Python workers travel inside the tasks that use them, so the package

@@ -84,9 +84,10 @@ def misplaced_cells(copy: DataFrame, key: str, protected: Sequence[str], run: st
 
     A deterministic service gives a person the same ciphertext every time, so this shows without
     decrypting anything. Of the ``compared_keys`` that had landed before, ``agreeing_keys`` have the
-    same cell again, and ``moved_keys`` one that only other keys had in earlier runs. The ``verdict``
-    is ``misplaced`` if over a quarter moved, else ``changed`` if over a quarter got cells never seen
-    before, as a new key or plaintext gives, else ``consistent``; or ``first`` with nothing to
+    same cell again, and ``moved_keys`` one that only other keys had in earlier runs.
+
+    The ``verdict`` is ``misplaced`` if over a quarter moved, else ``changed`` if over a quarter got
+    other cells, as a new key or plaintext gives, else ``consistent``; or ``first`` with nothing to
     compare. Where a run has several rows for a key, their least cell counts.
     """
     landings = (
@@ -112,9 +113,9 @@ def misplaced_cells(copy: DataFrame, key: str, protected: Sequence[str], run: st
             F.count_if(F.col("agrees").isNotNull() & ~F.col("is_own")).alias("foreign"),
         )
     )
-    was_seen = F.row_number().over(Window.partitionBy("column_name", "value").orderBy(column(run))) > 1
+    sightings = Window.partitionBy("column_name", "value").orderBy(column(run))
     counts = (
-        per_value.withColumn("was_seen", was_seen)
+        per_value.withColumn("was_seen", F.row_number().over(sightings) > 1)
         .groupBy(column(run), "column_name")
         .agg(
             F.sum("compared").alias("compared_keys"),

@@ -26,7 +26,7 @@ _STRICT_JSON = {
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _FLAT = rf"{_STRING}|[\s:,]++|-?[1-9]\d*+|0|true|false|null"
-# One object and nothing after it, whose cells are all of kinds that Spark reads as they are written.
+# One object and nothing after it, with only such cells as Spark reads the way they are written.
 _PLAIN_BODY = rf"\A\s*+\{{(?:{_FLAT}|\[(?:\{{(?:{_FLAT})*+\}}|[\s,]++)*+\])*+\}}\s*+\z"
 _TOKEN = rf'{_STRING}|[\[\]{{}}]|[^\s"\[\]{{}},:]+'
 # A cell lies in a record, in a list, in the body.
@@ -59,8 +59,8 @@ def quote_cells(body: str) -> str:
 def parse_body(body: Column) -> Column:
     """Parse a request or reply; pass the result to :func:`usable_document`.
 
-    Spark would respell ``1.50`` or ``{"k": 1}``, and ignores what follows a complete object. The few
-    bodies of which that could be true are checked and have their cells quoted in Python first.
+    Spark would respell ``1.50`` or ``{"k": 1}``, and ignores what follows a complete object. The
+    few bodies of which that could be true are checked and have their cells quoted in Python first.
     """
 
     @F.arrow_udf("string")

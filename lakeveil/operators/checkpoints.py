@@ -1,10 +1,16 @@
 """Intermediate tables in the cluster's shared scratch folder, which outlive any executor."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from lakeveil.operators.sizing import will_be_broadcast
 from lakeveil.storage import Storage, scratch_root
 
+_MADE_IN_BLOCK: ContextVar[list | None] = ContextVar("scratch_tables", default=None)
+
 
 class ScratchTable:
     """Rows computed once and stored until :meth:`discard` is called or the run ends."""
@@ -15,6 +21,8 @@ class ScratchTable:
         self._storage = Storage(spark, root)
         self._folder = self._storage.new_folder(root, "lakeveil-scratch")
         self._storage.discard_on_exit(self._folder)
+        if (made := _MADE_IN_BLOCK.get()) is not None:
+            made.append(self)
         rows.write.mode("append").parquet(self._folder)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder)
 
@@ -23,6 +31,23 @@ class ScratchTable:
         self._storage.discard(self._folder)
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Discard, as the block ends, every scratch table that this thread made in it.
+
+    Some results, such as numbered rows or request bodies, are read from scratch tables that hold
+    their input in the clear. Write them inside the block, and those tables don't outlive it.
+    """
+    made = []
+    token = _MADE_IN_BLOCK.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for table in made:
+            table.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Cut a lineage, or pin down rows that could differ or cost again if they were recomputed."""
     return ScratchTable(rows).rows

@@ -127,7 +127,7 @@ def copy_to_plain_delimited(
 
 
 def plain_defect(rows: DataFrame, sensitive: ColumnList) -> Column:
-    """The first clear column that plain delimited text can't hold and why; null if there is none."""
+    """The first clear column that plain delimited text can't hold, and why; else null."""
     clear = select_passthrough(rows, sensitive).columns
     defects = [
         F.concat(F.lit(f"{name}: "), PlainDelimited.defect(text))

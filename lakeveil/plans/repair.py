@@ -30,7 +30,7 @@ _KEY, _CELL, _STORED, _LEAKED = "__key", "__cell", "__stored", "__leaked"
 def rows_to_recopy(
     source: DataFrame, copy: DataFrame, key: str, clear: Sequence[str], landed_at: str
 ) -> DataFrame:
-    """The source rows that an all-text copy lacks, or has with other values in a ``clear`` column."""
+    """The source rows that an all-text copy lacks, or has with another ``clear`` value."""
     outcomes = reconcile_rows(source, copy, key, clear, landed_at)
     wrong = outcomes.where(F.col("status").isin("missing", "differs"))
     keyed = source.withColumn(_KEY, *text_cells(source, [key]))

@@ -129,7 +129,8 @@ def change_target_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CHANGE_TARGET_LAYOUT_SQL = f"""
-    SELECT id::VARCHAR AS id, city, postcode, {sql.answers("profiles", [*PROFILE_SENSITIVE, "phone"])}
+    SELECT id::VARCHAR AS id, city, postcode,
+           {sql.answers("profiles", [*PROFILE_SENSITIVE, "phone"])}
     FROM (SELECT * REPLACE (NULL::VARCHAR AS postcode) FROM person_profiles
           UNION ALL BY NAME SELECT profile_id AS id, * FROM profile_changes WHERE op <> 'D')"""
 

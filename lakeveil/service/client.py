@@ -113,7 +113,7 @@ def request_document(
 
 
 def parse_document(body: str) -> Any:
-    """Parse a request or reply, keeping numbers, arrays and objects in cells as they are written."""
+    """Parse a request or reply, keeping cells that are numbers, arrays or objects as written."""
     document = json.loads(body, parse_int=str, parse_float=str)
     containers = 3 + len(document["COLUMNS"]) + len(document["RECORDS"])
     may_nest = body.count("[") + body.count("{") > containers

@@ -1,7 +1,5 @@
 """Protecting rows as they arrive and appending each different row exactly once."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -36,15 +34,17 @@ def protect_stream(
     """
     row_text = as_text(F.struct(*map(column, rows.columns)), rows.schema)
     marked = with_fingerprint(rows, row_text, secret, _FINGERPRINT)
-    thinned = marked.mapInArrow(_drop_copies_within_batches, marked.schema)
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()
+    thinned = marked.where(is_first(_FINGERPRINT))
     first_deliveries = thinned.dropDuplicates([_FINGERPRINT]).drop(_FINGERPRINT)
     protected = protect_rows(first_deliveries, sensitive, protector)
     writer = protected.writeStream.format("parquet").option("path", path)
     return run.start(rows.sparkSession, writer, large_state=True)
 
 
-def _drop_copies_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _is_first_in_batch(fingerprints: pa.Array) -> pa.Array:
     """Streaming deduplication has no map-side step, so a flood of one row would hit one task."""
-    for batch in batches:
-        codes = pc.dictionary_encode(batch[_FINGERPRINT]).indices.to_numpy()
-        yield batch.take(np.unique(codes, return_index=True)[1])
+    codes = pc.dictionary_encode(fingerprints).indices.to_numpy()
+    is_first = np.zeros(len(codes), bool)
+    is_first[np.unique(codes, return_index=True)[1]] = True
+    return pa.array(is_first)

@@ -46,7 +46,7 @@ class ReplyMatcher:
         return run.start(self.spark, writer)
 
     def settle(self, complete_through: datetime) -> None:
-        """Write the outcomes that are certain, now that both logs are stored up to this UTC time."""
+        """Write the outcomes that are certain, as both logs are stored up to this UTC time."""
         latest = F.lit((complete_through - self.max_wait).isoformat()).cast("timestamp_ntz")
         self._settle(F.col("sent_at") <= latest, is_final=False)
 

@@ -265,13 +265,17 @@ def last_outcome(capsys):
     return json.loads(capsys.readouterr().out.splitlines()[-1])
 
 
-def test_the_command_line_copies_and_sets_aside(spark, settings_file, tmp_path, capsys, monkeypatch):
+def test_the_command_line_copies_and_sets_aside(
+    spark, settings_file, tmp_path, capsys, monkeypatch
+):
     monkeypatch.setattr(properties, "HttpTransport", lambda url: digest_service)
     assert main([settings_file("APIJarIP=host", "text.format=plain", "target.format=plain")]) == 0
     assert last_outcome(capsys)["rows_written"] == 2
     written = Target(f"{tmp_path}/lake/db/t", None, PlainDelimited()).read(spark)
-    assert bag(written) == bag([("1", "", answer("name", "Ada")), ("3", "x", answer("name", '"Bob"'))])
-    lines, rows = (spark.read.parquet(f"{tmp_path}/lake/db/t.quarantine/{k}") for k in ("lines", "rows"))
+    expected = [("1", "", answer("name", "Ada")), ("3", "x", answer("name", '"Bob"'))]
+    assert bag(written) == bag(expected)
+    quarantine = f"{tmp_path}/lake/db/t.quarantine"
+    lines, rows = (spark.read.parquet(f"{quarantine}/{kind}") for kind in ("lines", "rows"))
     assert bag(lines.drop("file_id")) == bag([(5, "too_short")])
     assert bag(rows.select("id", "quarantine_reason")) == bag([("2", "note: null_marker")])
 

@@ -232,7 +232,8 @@ def test_a_stopped_rotation_keeps_every_row_readable_and_is_finished(spark, tmp_
     ) == bag(rows)
     assert not any(text in stored_texts(tmp_path) for text in ["plain", *old_cells])
     version = table.current()
-    assert rotate_key(table, ["name"], KEYRING, 2).status == "complete" and table.current() == version
+    assert rotate_key(table, ["name"], KEYRING, 2).status == "complete"
+    assert table.current() == version
 
 
 def test_rotation_never_replaces_a_cell_that_it_cannot_read(spark, tmp_path):
@@ -317,7 +318,8 @@ def test_files_of_an_earlier_run_keep_erasure_and_rotation_incomplete(spark, tmp
     earlier = sorted(map(str, data_files(tmp_path)))
     monkeypatch.setattr(storage, "_OWN_FOLDERS", set())
 
-    tickets = spark.createDataFrame([(1, "gone"), (2, "none")], "ticket_id long, email_token string")
+    asked = [(1, "gone"), (2, "unknown")]
+    tickets = spark.createDataFrame(asked, "ticket_id long, email_token string")
     receipts = BatchFolder(spark, f"{tmp_path}/receipts")
 
     def statuses():
@@ -358,20 +360,21 @@ def test_after_a_repair_nothing_is_missing_or_stale(spark, tmp_path):
     for now in ("2024-02-01 00:00:00", "2024-03-01 00:00:00"):
         repair.recopy_differences(source, "id", "name", service(recorder), target, "at", F.lit(now))
     copy = target.read(spark).withColumn("at", F.col("at").cast("timestamp_ntz"))
-    assert bag(reconcile_rows(source, copy, "id", ["city"], "at").select("status")) == {("equal",): 3}
+    outcomes = reconcile_rows(source, copy, "id", ["city"], "at")
+    assert bag(outcomes.select("status")) == {("equal",): 3}
     assert recorder.cells() == {"Bob": 1, "Cyd": 1}
 
 
 @pytest.mark.parametrize("stop", [2, 3, 99])
 def test_only_leaked_cells_are_protected_even_after_a_stop(spark, tmp_path, stop):
-    source = spark.createDataFrame([("Ada", "x"), ("Ada", ""), (None, "y")], "name string, tag string")
+    source = spark.createDataFrame([("Ada", "x"), ("Ada", ""), (None, "y")], ["name", "tag"])
     rows = [("1", "Ada", "cipher"), ("1", "Ada", "cipher"), ("1", "ada", "Ada"), ("2", None, "y")]
     target, recorder = Target(f"{tmp_path}/target"), RecordingService(tmp_path / "requests")
-    target.append(spark.createDataFrame([*rows, ("2", "", "")], "run string, name string, tag string"))
+    target.append(spark.createDataFrame([*rows, ("2", "", "")], ["run", "name", "tag"]))
 
     def clean():
-        protector, retired_path = service(recorder), f"{tmp_path}/retired"
-        return repair.protect_leaked_cells(source, "name,tag", protector, target, "run", retired_path)
+        protector, retired = service(recorder), f"{tmp_path}/retired"
+        return repair.protect_leaked_cells(source, "name,tag", protector, target, "run", retired)
 
     with stopping_at_move(stop):
         assert bag(clean()) == bag([("1", "name", 2), ("2", "tag", 1)])
@@ -382,7 +385,9 @@ def test_only_leaked_cells_are_protected_even_after_a_stop(spark, tmp_path, stop
     assert set(recorder.cells()) == {"Ada", "y"}
 
 
-@pytest.mark.parametrize("file_format, stop", [(QuotedCsv(), 2), (QuotedCsv(), 3), (PlainDelimited(), 9)])
+@pytest.mark.parametrize(
+    "file_format, stop", [(QuotedCsv(), 2), (QuotedCsv(), 3), (PlainDelimited(), 9)]
+)
 def test_a_layout_change_protects_each_cell_once(spark, tmp_path, file_format, stop):
     name = TableName(f"lake_{uuid.uuid4().hex}", "people")
     target, recorder = Target(f"{tmp_path}/t", name, file_format), RecordingService(tmp_path / "r")
@@ -390,8 +395,8 @@ def test_a_layout_change_protects_each_cell_once(spark, tmp_path, file_format, s
     later = spark.sql("SELECT 2 AS id, 'Bob' AS name, '' AS phone, 'z' AS zip")
 
     def change(columns=later.columns, sensitive="name,phone"):
-        retired_path = f"{tmp_path}/retired"
-        return repair.change_layout(spark, target, columns, sensitive, service(recorder), retired_path)
+        protector, retired = service(recorder), f"{tmp_path}/retired"
+        return repair.change_layout(spark, target, columns, sensitive, protector, retired)
 
     with stopping_at_move(stop):
         change()

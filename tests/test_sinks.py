@@ -12,7 +12,8 @@ from pyspark.errors import SparkRuntimeException
 
 from lakeveil import storage
 from lakeveil.errors import ConcurrentWriteError, LayoutError, SettingsError
-from lakeveil.operators.checkpoints import ScratchTable
+from lakeveil.operators.checkpoints import ScratchTable, temporary_scratch
+from lakeveil.operators.ranking import add_row_number
 from lakeveil.sinks.batches import BatchFolder
 from lakeveil.sinks.catalog import TableName
 from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
@@ -241,3 +242,12 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert str(folder.parent) == shared and scratch.rows.count() == 3
     scratch.discard()
     assert not folder.exists()
+
+
+def test_plaintext_in_scratch_does_not_outlive_a_block(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("lakeveil-scratch*"))
+    with temporary_scratch():
+        assert add_row_number(spark.sql("SELECT 'Ada' AS name"), ["name"]).first() == (1, "Ada")
+        assert set(shared.glob("lakeveil-scratch*")) > before
+    assert set(shared.glob("lakeveil-scratch*")) == before

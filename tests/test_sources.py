@@ -64,6 +64,15 @@ def test_only_listed_columns_are_fetched(spark, people):
         read_source(spark, source, "nmae")
 
 
+def test_a_large_split_index_is_not_broadcast(spark, as_on_a_cluster, tmp_path, monkeypatch):
+    (tmp_path / "export.csv").write_text("id\n" + "".join(f"{n}\n" for n in range(2, 3000)))
+    monkeypatch.setattr("lakeveil.sources.lines._MAX_BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = ExportFiles(str(tmp_path)).headed_lines(spark).select("line_no", "line_text")
+        assert "Broadcast" not in physical_plan(lines)
+        assert bag(lines) == bag((n, str(n)) for n in range(2, 3000))
+
+
 def test_an_empty_database_table(spark, people):
     assert in_database(people.limit(0), key="id").read(spark).isEmpty()
 
