@@ -18,16 +18,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.llm.documents import limit_batches, whole_text
-from lakeveil.llm.words import as_lists, list_offsets, offsets_of
+from lakeveil.llm.words import as_lists, as_packed, list_offsets, offsets_of
 
 # The pattern by which GPT-2 style vocabularies split text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 400_000
+_REMEMBERED_PIECES = 1_300_000
 _REMEMBERED_PAIRS = 300_000
 _LONGEST_REMEMBERED_PIECE = 64
 
@@ -39,26 +39,31 @@ def read_ranks(path: str) -> list[bytes]:
     return [by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)]
 
 
-def encode(
-    docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN
-) -> DataFrame:
-    """Add ``token_ids``, as the tiktoken library gives them without special tokens.
-
-    Each row is encoded whole and on its own, with no shuffle, so ids may be null or repeated. A
-    null or empty text has no tokens.
-    """
+def encoder(
+    spark: SparkSession, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN
+) -> Callable[[pa.Array], pa.ListArray]:
+    """A function for tasks, from texts to the ids that tiktoken gives without special tokens."""
     if not {bytes([byte]) for byte in range(256)} <= set(tokens):
         raise ValueError("A byte-level vocabulary needs a token for every single byte.")
-    limit_batches(docs.sparkSession)
+    limit_batches(spark)
     # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
-    shared = docs.sparkSession.sparkContext.broadcast({"tokens": list(tokens)})
+    shared = spark.sparkContext.broadcast({"tokens": list(tokens)})
 
-    @F.arrow_udf("array<int>")
     def token_ids(texts: pa.Array) -> pa.Array:
         if "encoder" not in shared.value:
             shared.value["encoder"] = BacktrackingEncoder(shared.value["tokens"], pattern)
         return shared.value["encoder"].encode_batch(texts)
 
+    return token_ids
+
+
+def encode(docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Add ``token_ids``.
+
+    Each row is encoded whole and on its own, with no shuffle, so ids may be null or repeated. A
+    null or empty text has no tokens.
+    """
+    token_ids = F.arrow_udf(encoder(docs.sparkSession, tokens, pattern), "array<int>")
     return docs.withColumn("token_ids", token_ids(whole_text()))
 
 
@@ -71,12 +76,34 @@ def decoder(tokens: Sequence[bytes]) -> Callable[[Column], Column]:
 
     @F.arrow_udf("binary")
     def decoded(ids: pa.Array) -> pa.Array:
-        pieces = spellings.take(ids.flatten()).fill_null(b"")
-        return pc.binary_join(as_lists(pieces, list_offsets(ids)), pa.scalar(b""))
+        return _decode(spellings, ids)
 
     return decoded
 
 
+def round_trip(docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """Like :func:`encode`, adding the ``packed_ids`` as little-endian bytes and ``decoded`` too.
+
+    One call does it all, as workers that took turns at decoding would lose the encoder's memory.
+    """
+    token_ids, spellings = encoder(docs.sparkSession, tokens, pattern), pa.array(tokens, pa.binary())
+
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded binary")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = token_ids(texts)
+        packed = as_packed(ids.flatten().to_numpy(), list_offsets(ids))
+        names = ["token_ids", "packed_ids", "decoded"]
+        return pa.StructArray.from_arrays([ids, packed, _decode(spellings, ids)], names)
+
+    result = there_and_back(whole_text())
+    return docs.withColumns({name: result[name] for name in there_and_back.returnType.names})
+
+
+def _decode(spellings: pa.Array, ids: pa.ListArray) -> pa.Array:
+    pieces = spellings.take(ids.flatten()).fill_null(b"")
+    return pc.binary_join(as_lists(pieces, list_offsets(ids)), pa.scalar(b""))
+
+
 class BacktrackingEncoder(dict):
     """Maps a piece of text to its ids as packed 32-bit integers, remembering recent pieces.
 

@@ -4,11 +4,8 @@ Long results are reported by their digests. Tokenizer files come from the folder
 environment variable ``TOKENIZER_DIR`` names. The SQL beside a query states its result for DuckDB.
 """
 
-import hashlib
 import os
-from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +20,6 @@ from lakeveil.llm.token_files import (
     split_folded_words,
     write_token_files,
 )
-from lakeveil.llm.words import list_offsets
 from lakeveil.operators.sizing import widen
 from lakeveil.storage import Storage, scratch_root
 
@@ -60,14 +56,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def bpe_round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and digests of the ids and of the bytes they decode to."""
-    tokens = bpe.read_ranks(ranks_path)
-    return bpe.encode(docs, tokens).withColumns(
+    digested = bpe.round_trip(docs, bpe.read_ranks(ranks_path)).withColumns(
         {
             "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": _ids_digest(lambda ids: hashlib.sha256(ids).hexdigest(), "string"),
-            "decoded_sha256": F.sha2(bpe.decoder(tokens)(F.col("token_ids")), 256),
+            "ids_sha256": F.sha2("packed_ids", 256),
+            "decoded_sha256": F.sha2("decoded", 256),
         }
     )
+    return digested.drop("packed_ids", "decoded")
 
 
 def encode_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,14 +180,3 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _kept_digest() -> Column:
     return F.sha2("kept_text", 256).alias("kept_sha256")
-
-
-def _ids_digest(digest: Callable[[memoryview], str | int], result_type: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(result_type)
-    def digests(lists: pa.Array) -> pa.Array:
-        ids, offsets = lists.flatten().to_numpy().astype("<u4"), list_offsets(lists)
-        return pa.array([digest(ids[low:high].data) for low, high in zip(offsets, offsets[1:])])
-
-    return digests("token_ids")
