@@ -7,8 +7,8 @@ reaches the threshold. A class is a connected component of those links. No pairs
    those ties are the *groups* in which links can lie.
 2. A group's texts meet in one task, which checks the pairs that share a band and aren't connected
    yet. A group too large for a task is cut into blocks, and each block meets the first.
-3. In such a group, most texts are now in its main class, or have too many shingles of their own to
-   be linked at all. Only the blocks of the remaining texts have to meet all other blocks.
+3. A text of such a group is done if too few of its shingles occur outside its class for any further
+   link. Of the rest, only the blocks outside the main class have to meet all other blocks.
 """
 
 from collections.abc import Iterator
@@ -23,6 +23,7 @@ from lakeveil.functions.names import fold_name, quote_name
 from lakeveil.llm.darts import band_hashes, shingle_cells, signatures
 from lakeveil.llm.documents import ROW_KEY, keyed_texts, store
 from lakeveil.llm.words import as_lists, offsets_of, owners, ranges, sums
+from lakeveil.operators.checkpoints import ScratchTable
 from lakeveil.operators.components import connected_components
 from lakeveil.operators.skew import skew_join
 
@@ -146,7 +147,7 @@ def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
 
 def _remaining_links(classed: DataFrame, similarity: Similarity) -> DataFrame:
     """The links between blocks of large groups that could still join two classes."""
-    members = store(classed.join(_loners(classed, similarity), ROW_KEY, "left_anti"))
+    members = _linkable(classed, similarity)
     costs = members.rows.groupBy("group", "class_id").agg(F.sum("cost").alias("cost"))
     plans = store(
         costs.groupBy("group").agg(
@@ -168,8 +169,8 @@ def _remaining_links(classed: DataFrame, similarity: Similarity) -> DataFrame:
     return links
 
 
-def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that would miss the threshold even if one partner had all their shared shingles."""
+def _linkable(members: DataFrame, similarity: Similarity) -> ScratchTable:
+    """The rows that share enough shingles with their group's other classes to be linked to one."""
 
     def list_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,14 +178,17 @@ def _loners(members: DataFrame, similarity: Similarity) -> DataFrame:
             per_text = batch.drop_columns("text").append_column("size", pa.array(np.diff(offsets)))
             yield per_text.take(owners(offsets)).append_column("cell", pa.array(cells.view("i8")))
 
-    cells = members.select("group", *ROW_KEY, "text").mapInArrow(
-        list_cells, "group long, doc_id long, checksum int, size long, cell long"
+    listed = members.select("group", "class_id", *ROW_KEY, "text").mapInArrow(
+        list_cells, "group long, class_id long, doc_id long, checksum int, size long, cell long"
     )
-    holders = cells.groupBy("group", "cell").agg(
-        F.count("*").alias("holders"), *(F.max(name).alias(name) for name in [*ROW_KEY, "size"])
-    )
-    own = holders.where("holders = 1").groupBy(*ROW_KEY, "size").count()
-    return own.where(1 - F.col("count") / F.col("size") < similarity.threshold - _ROUNDING)
+    cells = listed.withColumn("cell", F.xxhash64("group", "cell"))
+    is_shared = (F.min("class_id") < F.max("class_id")).alias("is_shared")
+    shared = store(cells.groupBy("cell").agg(is_shared).where("is_shared").drop("is_shared"))
+    counts = skew_join(cells, shared.rows, "cell", "left_semi").groupBy(*ROW_KEY, "size").count()
+    enough = counts.where(F.col("count") / F.col("size") >= similarity.threshold - _ROUNDING)
+    linkable = store(members.join(enough.select(*ROW_KEY), ROW_KEY, "left_semi"))
+    shared.discard()
+    return linkable
 
 
 def _blocks(cost: Column, similarity: Similarity, name: str) -> Column:

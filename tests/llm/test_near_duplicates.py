@@ -5,7 +5,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from lakeveil.llm import near_duplicates
 from lakeveil.llm.darts import shingle_cells, signatures
 from lakeveil.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import (
@@ -84,6 +86,16 @@ def test_large_groups_lose_no_link_between_blocks(spark, as_on_a_cluster):
     assert 20 < len(set(expected.values())) < 80
 
 
+def test_families_with_one_template_need_not_meet_again(spark):
+    template = prose("template", 140)
+    families = [f"{template} {prose(family, 60)}" for family in range(3)]
+    rows = [(n, f"{families[n % 3]} {n}", n % 3) for n in range(30)]
+    members = spark.createDataFrame([*rows, (30, families[0], 30)], ["doc_id", "text", "class_id"])
+    classed = members.withColumns({"group": F.lit(0).cast("long"), "checksum": F.lit(0)})
+    linkable = near_duplicates._linkable(classed, Similarity()).rows.collect()
+    assert {row.doc_id for row in linkable} == set(range(0, 31, 3))
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose("kept", 100)
     rows = [(7, text), (7, text), (9, edited(text, 1, 1)), (3, None), (4, ""), (None, text)]
