@@ -47,14 +47,15 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Add the other columns of ``found``, which has at most one row per ``ROW_KEY``, to the docs.
 
-    Store ``found`` first: Spark can then choose the join by its size, and split a skewed one.
+    ``found`` grows with the corpus, so it is never broadcast and a trial runs the same plan as the
+    whole corpus. Store it first, so that Spark can split a skewed join.
     """
     added = [name for name in found.columns if name not in ROW_KEY]
     carried = [name for name in docs.columns if fold_name(name) not in added]
     whole_row = F.struct(*map(column, carried)).alias("document")
     rows = docs.select(F.struct(*_row_key()).alias("row_key"), whole_row)
     results = found.select(F.struct(*ROW_KEY).alias("row_key"), *added)
-    return rows.join(results, "row_key", "left").select("document.*", *added)
+    return rows.join(results.hint("merge"), "row_key", "left").select("document.*", *added)
 
 
 def store(rows: DataFrame) -> ScratchTable:
