@@ -36,7 +36,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> Data
     remaining = ScratchTable(edges.select("node", "parent"))
     while (count := remaining.rows.count()) > chunk_edges:
         dealt = remaining.rows.repartition(math.ceil(2 * count / chunk_edges), "node")
-        nodes = ScratchTable(_nodes(dealt.sortWithinPartitions("node").mapInArrow(merge, _EDGES)))
+        # Sorted in full, so that a task that is run again cuts the same chunks.
+        merged = dealt.sortWithinPartitions("node", "parent").mapInArrow(merge, _EDGES)
+        nodes = ScratchTable(_nodes(merged))
         remaining.discard()
         layers.append(ScratchTable(nodes.rows.where(is_leaf).select(*to_least_parent)))
         inner = nodes.rows.where(~is_leaf)
