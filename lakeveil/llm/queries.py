@@ -100,7 +100,8 @@ marked AS (
     SELECT *, bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place
         ROWS BETWEEN 12 PRECEDING AND CURRENT ROW) AS is_removed FROM judged)
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_removed,
-    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), ''))
+        AS kept_sha256
 FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 

@@ -62,7 +62,8 @@ def repeated_spans(docs: DataFrame, window: int = 13, bucket_words: int = 2_000_
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     buckets, hot = _plan_buckets(texts, window, bucket_words)
-    parcels = texts.mapInArrow(
+    # Parcels depend on which rows share a batch, and a task that is run again must send the same.
+    parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
         partial(_pack, window, buckets, hot), "bucket int, size int, parcel binary"
     )
     spans = (

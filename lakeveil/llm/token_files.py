@@ -264,7 +264,8 @@ class _WordEncoder:
         places = self._hashes.searchsorted(hashes[order])
         entries = np.empty(len(words), np.int32)
         entries[order] = self._entries[places]
-        is_new = pc.not_equal(self._words.take(entries), words).to_numpy(zero_copy_only=False)[order]
+        differs = pc.not_equal(self._words.take(entries), words)
+        is_new = differs.to_numpy(zero_copy_only=False)[order]
         new = order[is_new]
         entries[new] = len(self._words) + np.arange(len(new))
         self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
