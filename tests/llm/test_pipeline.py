@@ -22,8 +22,8 @@ TEXTS = [
 
 
 def documents(spark, texts):
-    rows = [(doc_id, text, None, text and len(text), "mine", "mine") for doc_id, text in texts]
-    return spark.createDataFrame([(*row[:3], row[3] or None, *row[4:]) for row in rows], SCHEMA)
+    rows = [(doc_id, text, None, len(text or "") or None, "mine", "mine") for doc_id, text in texts]
+    return spark.createDataFrame(rows, SCHEMA)
 
 
 @pytest.fixture(scope="module")

@@ -10,6 +10,7 @@ from lakeveil.llm import secret_scan
 from tests.llm.support import assert_carried, documents, odd_rows, prose
 
 DICTIONARY = ["user", "account", "manager", "factory", "service", "request", "handler", "your"]
+# A key that is made up for the test.
 MADE_UP_KEY = "q7Zp0LmX4vB9sT2kR8wYc1Nd"
 
 
