@@ -27,7 +27,7 @@ from lakeveil.llm.words import as_lists, as_packed, list_offsets, offsets_of
 # The pattern by which GPT-2 style vocabularies split text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1_300_000
+_REMEMBERED_PIECES = 650_000
 _REMEMBERED_PAIRS = 300_000
 _LONGEST_REMEMBERED_PIECE = 64
 
@@ -86,7 +86,8 @@ def round_trip(docs: DataFrame, tokens: Sequence[bytes], pattern: str = SPLIT_PA
 
     One call does it all, as workers that took turns at decoding would lose the encoder's memory.
     """
-    token_ids, spellings = encoder(docs.sparkSession, tokens, pattern), pa.array(tokens, pa.binary())
+    token_ids = encoder(docs.sparkSession, tokens, pattern)
+    spellings = pa.array(tokens, pa.binary())
 
     @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded binary")
     def there_and_back(texts: pa.Array) -> pa.Array:
