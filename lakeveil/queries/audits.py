@@ -137,7 +137,8 @@ AUDIT_MISPLACED_CELLS_SQL = f"""
                 WHEN 4 * (compared_keys - agreeing_keys - moved_keys) > compared_keys THEN 'changed'
                 ELSE 'consistent' END AS verdict
     FROM (SELECT *,
-                 value = lag(value) OVER (PARTITION BY id, column_name ORDER BY landed_at) AS agrees,
+                 value = lag(value) OVER (PARTITION BY id, column_name ORDER BY landed_at)
+                     AS agrees,
                  landed_at > min(landed_at) OVER (PARTITION BY column_name, value) AS was_seen,
                  landed_at > min(landed_at) OVER (PARTITION BY id, column_name, value) AS is_own
           FROM landings)
