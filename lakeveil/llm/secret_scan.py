@@ -93,7 +93,7 @@ def train_secret_model(
     ignored. With only one kind of label all candidates get it, and with none all count as secrets.
     """
     reviewed = findings.select("path", "value", "before", "after", "label")
-    sample = balanced_sample(reviewed, "value", max_training_rows).cache()
+    sample = balanced_sample(reviewed, max_training_rows).cache()
     try:
         if sample.isEmpty():
             return SecretModel(Scorer(None, 1.0), tuple(dictionary))

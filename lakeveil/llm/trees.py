@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DECIMALS = 6
+_PLACES = 1 << 52
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,20 @@ class Scorer:
         return scored.select(*carried, probability.alias(name))
 
 
-def balanced_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+def balanced_sample(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows``, half with a true ``label`` and half with a false, chosen by hash.
 
-    Rows with a null label are left out. The same rows give the same sample in any order.
+    Rows with a null label are left out. The same rows give the same sample in any order. Only about
+    twice the sample reaches the task that picks it, however many tasks read the rows.
     """
-    order = [F.xxhash64(key), F.xxhash64(*rows.columns)]
-    true, false = (
-        rows.where(F.col("label") == value).orderBy(*order).limit(max_rows // 2)
-        for value in (True, False)
-    )
-    return true.unionByName(false)
+    counts = dict(rows.groupBy("label").count().collect())
+    place = F.pmod(F.xxhash64(*rows.columns), F.lit(_PLACES)) / _PLACES
+
+    def half(label: bool) -> DataFrame:
+        is_early = place < max_rows / counts.get(label, 1)
+        return rows.where((F.col("label") == label) & is_early).orderBy(place).limit(max_rows // 2)
+
+    return half(True).unionByName(half(False))
 
 
 def fit(classifier: Estimator, sample: DataFrame, features: Mapping[str, Column]) -> Scorer:

@@ -71,7 +71,7 @@ def train_url_model(labelled: DataFrame, max_training_rows: int = 20_000) -> Url
     overall = counts.agg(F.sum("bad") / F.sum("urls")).first()[0] or 0.0
     rate = (F.col("bad") + _PRIOR_URLS * overall) / (F.col("urls") + _PRIOR_URLS)
     suffixes = counts.select("suffix", "urls", rate.alias("rate"))
-    sample = _with_parts(balanced_sample(rows, "url", max_training_rows))
+    sample = _with_parts(balanced_sample(rows, max_training_rows))
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, minInstancesPerNode=2, seed=1)
     scorer = fit(trees, sample.join(suffixes, "suffix", "left"), _features(overall))
     return UrlModel(scorer, suffixes, overall)
