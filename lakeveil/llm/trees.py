@@ -55,9 +55,14 @@ def fit(classifier: Estimator, sample: DataFrame, features: Mapping[str, Column]
         labels = [row.label for row in examples.select("label").distinct().collect()]
         if len(labels) < 2:
             return Scorer(None, max(labels, default=0.0))
-        return Scorer(classifier.fit(examples).setPredictionCol(""))
+        model = classifier.fit(examples).setPredictionCol("")
     finally:
         examples.unpersist()
+    # A training summary refers to the session, which Spark 4.1 can't send to a task once any query
+    # has used an Observation.
+    if getattr(model, "hasSummary", False):
+        model._java_obj.setSummary(sample.sparkSession._jvm.scala.Option.empty())
+    return Scorer(model)
 
 
 def character_entropy(text: Column) -> Column:

@@ -4,6 +4,7 @@ import random
 import string
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lakeveil.llm import secret_scan
@@ -57,6 +58,11 @@ def test_held_out_accuracy_without_plaintext_in_the_result(spark, model):
     assert judged.count() == 600 and judged.where("is_secret = label").count() >= 585
 
 
+def test_scoring_works_in_a_session_that_has_observed_a_query(spark, model):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    assert len(secret_scan.judge_candidates(made_up_findings(spark, 3, 5), model).collect()) == 5
+
+
 def test_odd_rows_are_searched_whole_and_redacted(spark, model):
     leak = f'日本語😀 api_key = "{MADE_UP_KEY}" and commit {"3f9a1c7e" * 4}'
     rows = [(1, f"{prose(1, 30_000)} {leak}"), (None, leak), (None, leak), (2, "pwd=s3cr3t!x")]
