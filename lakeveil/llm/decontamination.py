@@ -3,6 +3,10 @@
 Tokens are lower-cased runs of letters and digits. A *seed* is a run of ``min_match`` tokens. The
 benchmark's seeds are joined to each document's where the document lies, so the corpus isn't
 shuffled. The pairs whose seeds could cover enough of an item are then tiled greedily.
+
+Wording that many items share, such as a question template, would pair each of them with every
+document that has it. So an item is joined only by its rarer seeds, without which no leak is
+possible; the common ones still count towards its coverage.
 """
 
 import math
@@ -101,56 +105,74 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens.hashes(), tokens.offsets
 
 
-class _Seeds:
+class Seeds:
     """The seeds of a block of items, sorted by hash for joining."""
 
     def __init__(self, items: pa.Table, overlap: Overlap):
-        self._overlap = overlap
-        self.ids = items["item_id"].to_pylist()
+        self._width = overlap.min_match
+        self._ids = items["item_id"].to_pylist()
         self._tokens, self._offsets = token_hashes(items["text"].combine_chunks())
-        self._item_of = owners(self._offsets)
-        sizes = np.diff(self._offsets)
-        share = np.ceil(sizes * overlap.min_coverage - 1e-9)
-        self._needed = np.maximum(share, np.minimum(sizes, overlap.min_tokens))
-        starts, _ = window_starts(self._offsets, overlap.min_match)
-        hashes = window_hashes(self._tokens, overlap.min_match)[starts]
-        order = np.argsort(hashes)
-        self._hashes, self._starts = hashes[order], starts[order]
+        self._item_of, self._sizes = owners(self._offsets), np.diff(self._offsets)
+        share = np.ceil(self._sizes * overlap.min_coverage - 1e-9).astype(np.int64)
+        self._needed = np.maximum(share, np.minimum(self._sizes, max(overlap.min_tokens, 1)))
+        self._windows = window_hashes(self._tokens, self._width)
+
+        starts, _ = window_starts(self._offsets, self._width)
+        starts = starts[np.argsort(self._windows[starts])]
+        self._distinct, uses = np.unique(self._windows[starts], return_counts=True)
+        rare = starts[self._are_rare(starts, np.repeat(uses, uses))]
+        self._rare_hashes, self._rare_items = self._windows[rare], self._item_of[rare]
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[self._slots(hashes)] = True
+        self._sieve[self._slots(self._distinct)] = True
 
     def known(self, hashes: np.ndarray) -> np.ndarray:
         """The places of the hashes that are seeds."""
         places = np.flatnonzero(self._sieve[self._slots(hashes)])
-        left, right = self._bounds(hashes[places])
+        left, right = _bounds(self._distinct, hashes[places])
         return places[right > left]
 
+    def joined_items(self, seeds: np.ndarray) -> np.ndarray:
+        """The numbers of the items that have one of a document's seeds among their rarer ones."""
+        left, right = _bounds(self._rare_hashes, np.unique(seeds))
+        return np.unique(self._rare_items[ranges(left, right - left)])
+
     def leaks(self, tokens: np.ndarray, seeds: np.ndarray) -> Iterator[dict]:
         """The items that have leaked into a document, given its tokens and its known seeds."""
-        left, right = self._bounds(np.unique(seeds))
-        starts = self._starts[ranges(left, right - left)]
-        reached = np.unique(starts[:, None] + np.arange(self._overlap.min_match))
+        joined = self.joined_items(seeds)
+        starts = ranges(self._offsets[joined], self._sizes[joined] - self._width + 1)
+        shared = starts[np.isin(self._windows[starts], seeds)]
+        reached = np.unique(shared[:, None] + np.arange(self._width))
         items, at_most = np.unique(self._item_of[reached], return_counts=True)
         for item in items[at_most >= self._needed[items]]:
             pattern = self._tokens[self._offsets[item] : self._offsets[item + 1]]
-            tiles = greedy_tiles(pattern, tokens, self._overlap.min_match)
+            tiles = greedy_tiles(pattern, tokens, self._width)
             tiled = sum(tile.length for tile in tiles)
             if tiled >= self._needed[item]:
                 coverage = tiled / len(pattern)
-                yield {"item_id": self.ids[item], "coverage": coverage, "tiles": sorted(tiles)}
+                yield {"item_id": self._ids[item], "coverage": coverage, "tiles": sorted(tiles)}
 
-    def _bounds(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._hashes.searchsorted(hashes), self._hashes.searchsorted(hashes, side="right")
+    def _are_rare(self, starts: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """False for each item's most used seeds, as long as they cover too little for a leak."""
+        most_uses = np.zeros(len(self._tokens), np.int64)
+        for shift in range(self._width):
+            most_uses[starts + shift] = np.maximum(most_uses[starts + shift], uses)
+        descending = most_uses[np.lexsort((-most_uses, self._item_of))]
+        last_needed = self._offsets[:-1] + np.minimum(self._needed, self._sizes) - 1
+        return uses <= descending[last_needed[self._item_of[starts]]]
 
     @staticmethod
     def _slots(hashes: np.ndarray) -> np.ndarray:
         return (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
 
+def _bounds(ordered: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return ordered.searchsorted(hashes), ordered.searchsorted(hashes, side="right")
+
+
 def _match(
     items: Broadcast, overlap: Overlap, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    seeds = _Seeds(items.value, overlap)
+    seeds = Seeds(items.value, overlap)
     for batch in batches:
         tokens, offsets = token_hashes(batch["text"])
         starts, rows = window_starts(offsets, overlap.min_match)

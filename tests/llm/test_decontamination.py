@@ -1,14 +1,22 @@
 """Greedy string tiling against its definition, and finding leaked benchmark items."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeveil.llm import queries
-from lakeveil.llm.decontamination import Overlap, drop_contaminated, find_leaks, flag_contaminated
+from lakeveil.llm.decontamination import (
+    Overlap,
+    Seeds,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+    token_hashes,
+)
 from lakeveil.llm.tiling import greedy_tiles
-from lakeveil.llm.words import mix
+from lakeveil.llm.words import mix, window_hashes
 from tests.llm.support import assert_carried, documents, odd_rows, prose
 
 ITEM = prose("item", 40)
@@ -43,6 +51,38 @@ def test_tiles_are_those_of_the_definition(pattern, text, min_match):
     assert tiles == tiles_by_definition(pattern, text, min_match)
 
 
+def seeds_of(items, text, overlap):
+    """The seeds of the items, the tokens of the text, and those seeds that it has."""
+    seeds = Seeds(pa.table({"item_id": range(len(items)), "text": items}), overlap)
+    tokens, _ = token_hashes(pa.array([text]))
+    windows = window_hashes(tokens, overlap.min_match)
+    return seeds, tokens, windows[seeds.known(windows)]
+
+
+LETTERS = st.text("abc", max_size=16)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(LETTERS, min_size=1, max_size=8), LETTERS, st.integers(1, 4), st.integers(1, 4))
+def test_joining_by_rarer_seeds_loses_no_leak(items, text, min_match, quarters):
+    overlap = Overlap(quarters / 4, min_match, min_tokens=1)
+    seeds, tokens, known = seeds_of([" ".join(item) for item in items], " ".join(text), overlap)
+    tiled = [sum(tile[2] for tile in tiles_by_definition(item, text, min_match)) for item in items]
+    leaked = [n for n, item in enumerate(items) if item and 4 * tiled[n] >= quarters * len(item)]
+    assert [leak["item_id"] for leak in seeds.leaks(tokens, known)] == leaked
+
+
+def test_a_template_joins_no_item_but_counts_towards_coverage():
+    template = prose("template", 14)
+    items = [f"{template} {prose(number, 16)}" for number in range(500)]
+    seeds, _, known = seeds_of(items, f"{template} and nothing else", Overlap())
+    assert len(known) and not len(seeds.joined_items(known))
+
+    seeds, tokens, known = seeds_of(items, " ".join(items[7].split()[:21]), Overlap())
+    assert (7, 0.7) in [(leak["item_id"], leak["coverage"]) for leak in seeds.leaks(tokens, known)]
+    assert len(seeds.joined_items(known)) < 10
+
+
 @pytest.mark.parametrize("block_chars", [1_000_000, 200])
 def test_whole_reordered_and_edited_items_among_odd_rows(spark, block_chars):
     leaked = {
