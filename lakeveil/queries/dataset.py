@@ -29,6 +29,7 @@ SCHEMAS = {
         device struct<model: string, serial_no: string>, relay_ips array<string>,
         logged_in_at timestamp_ntz, loaded_at timestamp_ntz""",
     "profile_lines": "file_id long, line_no long, line_text string",
+    "retyped_lines": "file_id long, line_no long, line_text string",
     "landed_profiles": """
         id string, city string, postcode string, balance string, first_name string,
         last_name string, gender string, birthday string, email_address string,

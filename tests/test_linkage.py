@@ -1,18 +1,22 @@
 """Clustering accounts by shared tokens, and matching people despite typing errors."""
 
 import random
-from pathlib import Path
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeveil.operators.components import connected_components
 from lakeveil.operators.linkage import cluster_by_tokens
-from lakeveil.operators.people import PERSON_FIELDS, match_keys, match_people
+from lakeveil.operators.people import PERSON_FIELDS, RETYPING_RULES, match_keys, match_people
 from lakeveil.queries.dataset import load
-from lakeveil.queries.linkage import link_people_approximately, link_profiles_by_tokens
+from lakeveil.queries.linkage import (
+    link_people_approximately,
+    link_profiles_by_tokens,
+    link_retyped_people,
+)
 from lakeveil.sources.lines import attach_headers, lenient_fields
 from tests.support import SECRET, bag
 
@@ -114,3 +118,66 @@ def test_matches_agree_with_the_ids_that_matching_never_sees(spark, data_dir):
     assert sum(str(row.profile_id) == row.id for row in matched) > 0.99 * len(matched)
     strangers = lines.where("length(id) > 0").join(profiles, "id", "left_anti").collect()
     assert sum(row.status == "unmatched" for row in strangers) > 0.97 * len(strangers)
+
+
+def match_retyped(spark, sought, known):
+    schema = "id long, " + ", ".join(f"{name} string" for name in PERSON_FIELDS)
+    sought_rows = spark.createDataFrame(sought, schema).withColumnRenamed("id", "n")
+    sought_keys = match_keys(sought_rows, ["n"], SECRET, RETYPING_RULES)
+    known_keys = match_keys(spark.createDataFrame(known, schema), ["id"], SECRET, RETYPING_RULES)
+    return match_people(sought_keys, ["n"], known_keys, "id", RETYPING_RULES)
+
+
+def test_retyped_people_are_matched_but_their_relatives_are_not(spark):
+    # The people and their typing errors are made up for the test.
+    long_name = "Bartholomew" * 40
+    known = [
+        (1, "Zoë", "Stone", "1990-01-12", "z.stone7@x.org"),
+        (2, "Bo", "Reed", "1984-02-29", "unknown@example.com"),
+        (3, long_name, long_name, "1970-07-07", None),
+    ]
+    cases = [
+        (("Zxx", "Stxxe", "1990-12-01", "zstone7@y.org"), 1, "mailbox_and_birthday"),
+        (("Zeo", None, None, "Z.Stone7"), 1, "mailbox_and_first_name"),
+        ((None, None, "12/01/1990", "z.stnoe7@x.org"), 1, "misspelt_mailbox_and_birthday"),
+        (("Zoey", "Stne", "1990-01-12", None), 1, "both_names_misspelt"),
+        (("Z.", None, "1990", "z.stone7@x.org"), 1, "mailbox_initial_and_year"),
+        (("Zoe", None, "1990", "z.ston7@x.org"), 1, "misspelt_mailbox_and_first_name"),
+        (("Z.", "Stone", "1990-01-12", None), 1, "initial_and_birthday"),
+        (("Zoe", "Stone", "1990-01-42", None), 1, "mistyped_birthday"),
+        ((long_name[1:], f"x{long_name}", "1970-07-07", None), 3, "both_names_misspelt"),
+        (("Max", "Stone", "1961-05-06", "z.stone7@x.org"), None, None),
+        (("Bo", "Other", "2001-03-04", "unknown@example.com"), None, None),
+    ]
+    matched = match_retyped(spark, [(n, *case[0]) for n, case in enumerate(cases)], known)
+    assert bag(matched.drop("status")) == bag([(n, *case[1:]) for n, case in enumerate(cases)])
+
+
+def test_people_with_slips_in_three_fields_are_found_and_held_out_ones_are_not(spark, data_dir):
+    chance = random.Random(5)
+
+    def slip(text):
+        at = chance.randrange(len(text))
+        return text[:at] + chance.choice(["", "q", f"q{text[at]}"]) + text[at + 1 :]
+
+    fields = [F.col(name).cast("string") for name in PERSON_FIELDS]
+    profiles = load(spark, data_dir, "person_profiles").select("id", *fields).collect()
+    uses = Counter(value for row in profiles for value in (row.birthday, row.email_address))
+    people = [
+        row for row in profiles if all(row) and uses[row.birthday] == uses[row.email_address] == 1
+    ]
+    # The typing errors are made up for the test.
+    retyped = [(n, slip(first), slip(last), born, slip(at)) for n, first, last, born, at in people]
+    held_out = {row.id for row in people[::4]}
+    known = [row for row in profiles if row.id not in held_out]
+    result = match_retyped(spark, retyped, known).collect()
+    findable = [row for row in result if row.n not in held_out]
+    assert sum(row.id == row.n for row in findable) > 0.97 * len(findable) > 0
+    assert sum(row.id is not None for row in result if row.n in held_out) < 0.02 * len(held_out)
+
+
+def test_every_retyped_line_gets_one_outcome_and_most_are_found(spark, data_dir):
+    lines = attach_headers(load(spark, data_dir, "retyped_lines")).select("file_id", "line_no")
+    linked = link_retyped_people(spark, data_dir).collect()
+    assert bag([row[:2] for row in linked]) == bag(lines)
+    assert 0.55 < sum(row.status != "unmatched" for row in linked) / len(linked) < 0.8
