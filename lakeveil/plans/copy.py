@@ -1,12 +1,12 @@
 """Copying a table to the lake with its sensitive columns protected.
 
 The plain copy is one pass: scan, protect in place, write, register. The other copies set
-aside the rows that can't make it, in a quarantine that never holds plaintext.
+aside the rows that can't make it, in a quarantine that never holds plaintext. They write it first,
+so wherever a copy stops, a row that is missing from published files is accounted for.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,6 @@ from lakeveil.operators.columns import (
 from lakeveil.operators.halves import outer_join_on_id
 from lakeveil.operators.protect import Protector, protect_rows
 from lakeveil.operators.sizing import widen
-from lakeveil.plans.parallel import run_together
 from lakeveil.service.protector import ServiceProtector
 from lakeveil.sinks.formats import PlainDelimited
 from lakeveil.sinks.target import Target
@@ -43,6 +42,14 @@ class CopyReport:
     max_value: str | None
 
 
+def check_copy(
+    rows: DataFrame, sensitive: ColumnList, protector: Protector, target: Target
+) -> None:
+    """Raise if :func:`copy_rows` would refuse the column list or the target. Nothing is written."""
+    names = resolve_columns(rows.columns, sensitive)
+    target.check(protect_rows(rows, names, protector), names)
+
+
 def copy_rows(
     rows: DataFrame, sensitive: ColumnList, protector: Protector, target: Target
 ) -> CopyReport:
@@ -85,10 +92,9 @@ def copy_export_files(
     names = parse_column_list([*passthrough, *parse_column_list(sensitive)])
     records, unreadable = quoted_fields(files.headed_lines(spark), names)
     rows = records.select(*map(quote_name, names))
-    target.check(protect_rows(rows, sensitive, protector))
-    quarantine.check(unreadable)
-    copy = partial(copy_rows, rows, sensitive, protector, target)
-    return run_together(spark, [copy, partial(quarantine.append, unreadable)])[0]
+    check_copy(rows, sensitive, protector, target)
+    quarantine.append(unreadable)
+    return copy_rows(rows, sensitive, protector, target)
 
 
 def copy_joined_halves(
@@ -119,11 +125,9 @@ def copy_to_plain_delimited(
     require_apart(rows.sparkSession, target.path, quarantine.path)
     reason = plain_defect(rows, sensitive)
     unstorable = rows.where(reason.isNotNull()).select("*", reason.alias("quarantine_reason"))
-    set_aside = protect_rows(unstorable, sensitive, protector)
-    quarantine.check(set_aside)
-    report = copy_rows(rows.where(reason.isNull()), sensitive, protector, target)
-    quarantine.append(set_aside)
-    return report
+    check_copy(rows, sensitive, protector, target)
+    quarantine.append(protect_rows(unstorable, sensitive, protector))
+    return copy_rows(rows.where(reason.isNull()), sensitive, protector, target)
 
 
 def plain_defect(rows: DataFrame, sensitive: ColumnList) -> Column:
@@ -155,13 +159,13 @@ def copy_holding_refused(
     if key in names:
         raise SettingsError("The key that identifies held rows can't be a sensitive column.")
     layout = protect_rows(rows, names, protector)
-    target.check(layout)
+    target.check(layout, names)
 
     answered = ScratchTable(protector.protect_or_hold(rows, names, _HELD))
     accepted = answered.rows.where(~F.col(_HELD)).select(*map(quote_name, layout.columns))
     held = answered.rows.where(F.col(_HELD)).select(column(key), F.lit("refused").alias("reason"))
-    writes = [partial(target.append, accepted, names), partial(quarantine.append, held)]
-    run_together(spark, writes)
+    quarantine.append(held)
+    target.append(accepted, names)
     answered.discard()
 
 

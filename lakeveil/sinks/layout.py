@@ -29,8 +29,8 @@ class FolderLayout:
             raise LayoutError(f"Nothing has been written to {self.folder}.")
         return T.StructType.fromJson(self.storage.read_json(self._path)["schema"])
 
-    def check(self, schema: T.StructType) -> None:
-        """Raise if rows with this schema don't fit what the folder already holds."""
+    def check(self, schema: T.StructType, protected: Sequence[str] | None = None) -> None:
+        """Raise if rows with this schema and protection don't fit what the folder already holds."""
         if not self.exists():
             return
         recorded = self.storage.read_json(self._path)
@@ -38,6 +38,9 @@ class FolderLayout:
         offered = self.format_name, column_types(schema)
         if found != offered:
             raise LayoutError(f"{self.folder} holds {found}, but the rows are {offered}.")
+        stored, names = recorded.get("protected"), _folded(protected)
+        if None not in (stored, names) and stored != names:
+            raise LayoutError(f"{self.folder} protects {stored}, but the rows protect {names}.")
 
     def protected_columns(self) -> list[str] | None:
         """The columns that were recorded as protected, or None if that wasn't said."""
@@ -45,16 +48,16 @@ class FolderLayout:
 
     def declare(self, schema: T.StructType, protected: Sequence[str] | None = None) -> None:
         """Remember the columns and which are protected, or raise if the folder has others."""
-        names = None if protected is None else sorted(map(fold_name, protected))
-        if not self.exists():
-            content = {"format": self.format_name, "schema": schema.toNullable().jsonValue()}
-            self.storage.write_json(self._path, content | {"protected": names})
+        if self.exists():
+            self.check(schema, protected)
             return
-        self.check(schema)
-        recorded = self.protected_columns()
-        if None not in (names, recorded) and names != recorded:
-            raise LayoutError(f"{self.folder} protects {recorded}, but the rows protect {names}.")
+        content = {"format": self.format_name, "schema": schema.toNullable().jsonValue()}
+        self.storage.write_json(self._path, content | {"protected": _folded(protected)})
 
     @property
     def _path(self) -> str:
         return f"{self.folder}/_layout.json"
+
+
+def _folded(names: Sequence[str] | None) -> list[str] | None:
+    return None if names is None else sorted(map(fold_name, names))

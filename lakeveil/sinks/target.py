@@ -22,9 +22,9 @@ class Target:
     table: TableName | None = None
     file_format: FileFormat = QuotedCsv()
 
-    def check(self, rows: DataFrame) -> None:
+    def check(self, rows: DataFrame, protected: Sequence[str] | None = None) -> None:
         """Raise if the rows don't fit the folder or the table as they exist. Nothing is written."""
-        self._check(rows.sparkSession, self.file_format.storable(rows).schema)
+        self._check(rows.sparkSession, self.file_format.storable(rows).schema, protected)
 
     def append(self, rows: DataFrame, protected: Sequence[str] | None = None) -> None:
         """Add rows as new files, leaving earlier ones alone, and make them show in the table.
@@ -89,8 +89,10 @@ class Target:
         """The lower-case names of the protected columns; None if the first write didn't say."""
         return self._layout(spark).protected_columns()
 
-    def _check(self, spark: SparkSession, schema: T.StructType) -> None:
-        self._layout(spark).check(schema)
+    def _check(
+        self, spark: SparkSession, schema: T.StructType, protected: Sequence[str] | None = None
+    ) -> None:
+        self._layout(spark).check(schema, protected)
         if self.table is not None:
             provider = self.file_format.provider(spark)
             *views, table = self.file_format.catalog_entries(spark, self.table)

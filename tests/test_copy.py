@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 
 from lakeveil.__main__ import main
-from lakeveil.errors import ColumnListError, RequestRefusedError, SettingsError
+from lakeveil.errors import ColumnListError, LayoutError, RequestRefusedError, SettingsError
 from lakeveil.plans import copy, properties
 from lakeveil.plans.applications import publish_per_application
 from lakeveil.plans.related import Publication, publish_related
@@ -21,7 +21,7 @@ from lakeveil.sinks.formats import Parquet, PlainDelimited
 from lakeveil.sinks.target import Target
 from lakeveil.sources.catalog import CatalogSource
 from lakeveil.sources.csv import CsvSource
-from lakeveil.sources.lines import ExportFiles
+from lakeveil.sources.lines import ExportFiles, ExportSource
 from tests.support import (
     SECRET,
     TOKENIZER,
@@ -209,6 +209,63 @@ def job(**changes):
     } | changes
 
 
+@pytest.fixture(params=["export_files", "plain_delimited", "holding_refused", "settings"])
+def quarantining_copy(request, spark, tmp_path):
+    """A copy as a function of the sensitive list, and the folder of its target."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text('id,city,name\n1,"a,b",Ada\n2,Oslo,Bo\n3\n')
+    files, path = ExportFiles(str(tmp_path / "in")), tmp_path / "lake" / "db" / "t"
+    target = Target(str(path), file_format=PlainDelimited())
+    quoted, aside = Target(str(path)), Target(f"{path}.quarantine", file_format=Parquet())
+    source = ExportSource(files)
+
+    def by_settings(names):
+        settings = JobSettings.from_typed(job(encrypt_column_names=",".join(names)))
+        outcome = run_job(
+            spark, settings, Site({"text": source}, digest_service, str(tmp_path / "lake"))
+        )
+        if outcome.status == "refused":
+            raise LayoutError(outcome.reason)
+
+    copies = {
+        "export_files": lambda names: copy.copy_export_files(
+            spark, files, ["id", "city"][: 3 - len(names)], names, service(), quoted, aside
+        ),
+        "plain_delimited": lambda names: copy.copy_to_plain_delimited(
+            source.read(spark), names, service(), target, aside
+        ),
+        "holding_refused": lambda names: copy.copy_holding_refused(
+            source.read(spark), "id", names, service(), quoted, aside
+        ),
+        "settings": by_settings,
+    }
+    return copies[request.param], path
+
+
+def test_no_rows_are_published_before_their_quarantine(quarantining_copy, monkeypatch):
+    run, path = quarantining_copy
+    append = Target.append
+
+    def failing_for_the_quarantine(self, *arguments):
+        if ".quarantine" in self.path:
+            raise OSError("stopped")
+        append(self, *arguments)
+
+    monkeypatch.setattr(Target, "append", failing_for_the_quarantine)
+    with pytest.raises(OSError, match="stopped"):
+        run(["name"])
+    assert not path.exists()
+
+
+def test_a_copy_that_protects_other_columns_adds_nothing_to_the_quarantine(quarantining_copy):
+    run, path = quarantining_copy
+    run(["name"])
+    before = sorted(path.parent.rglob("*"))
+    with pytest.raises(LayoutError, match="protects"):
+        run(["city", "name"])
+    assert sorted(path.parent.rglob("*")) == before
+
+
 def test_a_refused_job_writes_nothing_and_stops_no_other(spark, site, tmp_path, database):
     jobs = [
         job(target_table="typo", encrypt_column_names="nmae"),
