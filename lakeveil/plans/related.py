@@ -40,10 +40,11 @@ def publish_related(
     spark = tables[anchor].rows.sparkSession
     writes = []
     for rows, sensitive, target in tables.values():
-        resolve_columns(resolve_columns(rows.columns, sensitive), [link])
-        protected = protect_rows(rows, sensitive, protector)
-        target.check(protected)
-        writes.append(partial(target.append, protected))
+        names = resolve_columns(rows.columns, sensitive)
+        resolve_columns(names, [link])
+        protected = protect_rows(rows, names, protector)
+        target.check(protected, names)
+        writes.append(partial(target.append, protected, names))
     run_together(spark, writes)
     written = {name: publication.target.read(spark) for name, publication in tables.items()}
     manifest.append(link_manifest(written, link, anchor))

@@ -167,6 +167,17 @@ def test_related_tables_are_all_checked_before_the_first_write(people, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_a_related_table_is_never_protected_in_some_runs_only(people, tmp_path, quarantine):
+    def publish(sensitive):
+        rows, target = people.select("id", "city", "name"), Target(str(tmp_path / "first"))
+        tables = {"first": Publication(rows, sensitive, target)}
+        publish_related(tables, TOKENIZER, "name", "first", quarantine)
+
+    publish("city,name")
+    with pytest.raises(LayoutError, match="protects"):
+        publish("name")
+
+
 def test_each_application_gets_a_folder_and_tokens_of_its_own(people, tmp_path):
     rows = people.where("id = 1").select("id", "name")
     copies = publish_per_application(
