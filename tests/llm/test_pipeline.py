@@ -45,7 +45,8 @@ def test_every_stage_takes_effect(spark, folder):
 
 
 @pytest.mark.parametrize(
-    "place, rows_left", enumerate([13, len(TEXTS), len(TEXTS) - 4, len(TEXTS) - 1, len(TEXTS)])
+    "place, rows_left",
+    list(enumerate([13, len(TEXTS), len(TEXTS) - 4, len(TEXTS) - 1, len(TEXTS)])),
 )
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, place, rows_left):
     stage, docs = corpus_pipeline.STAGES[place][1], documents(spark, TEXTS)
