@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from lakeveil.llm import bpe, quality, urls
 from lakeveil.llm.decontamination import flag_contaminated
+from lakeveil.llm.documents import store
 from lakeveil.llm.lines import LineIndex
 from lakeveil.llm.near_duplicates import near_duplicate_classes
+from lakeveil.llm.preferences import classify_quality
+from lakeveil.llm.search import SearchIndex
 from lakeveil.llm.substrings import remove_repeated_passages
 from lakeveil.llm.token_files import (
     library_encoder,
@@ -20,6 +23,7 @@ from lakeveil.llm.token_files import (
     split_folded_words,
     write_token_files,
 )
+from lakeveil.llm.whitening import fit_whitening, identity_error, is_usable
 from lakeveil.operators.sizing import widen
 from lakeveil.storage import Storage, scratch_root
 
@@ -33,6 +37,9 @@ URL_RULES = (
 # Words in the host names of gambling, adult, pharmacy, advertising and spam sites.
 UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 END_OF_DOCUMENT = 2
+QUALITY_CUTOFF = 0.3
+HITS_PER_ITEM = 20
+COMPONENTS = 32
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -175,6 +182,92 @@ def pack_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document by preferences that four fifths of the quality labels imply."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = load(spark, data_dir, "labels").where(~held_out)
+    grades = labels.select("doc_id", F.col("quality").alias("grade"))
+    return classify_quality(_documents(spark, data_dir), grades, QUALITY_CUTOFF).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        F.col("kept").cast("int").alias("predicted"),
+        "strength",
+    )
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents, and rank the best twenty for each benchmark item by BM25."""
+    items = load(spark, data_dir, "benchmark")
+    index = SearchIndex(spark, scratch_folder(spark, "index"))
+    index.build(_documents(spark, data_dir))
+    index.add_pairs(items)
+    return index.search(items, HITS_PER_ITEM)
+
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"""
+
+SEARCH_DOCUMENTS_SQL = f"""
+WITH counted AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM counted GROUP BY ALL),
+norms AS (SELECT doc_id, 75 + 25 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))
+        ::BIGINT AS w
+    FROM counted GROUP BY term),
+scored AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 12 * m)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN counted USING (term) JOIN norms USING (doc_id) GROUP BY ALL)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= {HITS_PER_ITEM}"""
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, quantised to 64ths around a million, in one row per coordinate.
+
+    ``deviation`` is a vector's squared distance from the mean times ``n`` squared, exactly; it is
+    null if that exceeds 64 bits, and a vector with an entry that does is left out.
+    """
+    embeddings = load(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    quantised = F.transform("embedding", _quantised).alias("x")
+    vectors = store(embeddings.select("vec_id", quantised)).rows
+    model = fit_whitening(vectors, COMPONENTS, "x")
+    whitened = model.whiten(vectors, "x")
+
+    n = F.lit(model.count).cast("long")
+    sums = [model.count * int(at) + int(more) for at, more in zip(model.origin, model.offsets)]
+    gaps = F.zip_with(
+        "x",
+        F.lit(list(map(str, sums))).try_cast("array<long>"),
+        lambda x, total: F.try_subtract(F.try_multiply(n, x), total),
+    )
+    deviation = F.aggregate(
+        gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap))
+    )
+    coordinates = whitened.select("vec_id", deviation.alias("deviation"), "whitened").select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    )
+    return coordinates.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(identity_error(whitened)).alias("identity_error"),
+    )
+
+
+def _quantised(entry: Column) -> Column:
+    return F.try_add(F.floor(64 * entry.cast("double")), F.lit(1_000_000))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return widen(load(spark, data_dir, "documents").select("doc_id", "text"))
 
