@@ -13,6 +13,10 @@ class ColumnListError(SettingsError):
     """A column list is empty, repeats a name or names a column that the table lacks."""
 
 
+class SourceError(LakeveilError):
+    """The source's files can't be cut into records and columns."""
+
+
 class LayoutError(LakeveilError):
     """The rows don't fit the columns, format or location of an existing target."""
 
@@ -29,5 +33,9 @@ class TransientServiceError(ServiceError):
     """The request failed, but may succeed when it is sent again."""
 
 
+class ReorderedReplyError(ServiceError):
+    """The service returned records in another order, so none of its answers can be placed."""
+
+
 class RequestRefusedError(ServiceError):
     """The service rejects something in the request, and would reject it again."""

@@ -12,6 +12,10 @@ from lakeveil.functions.text import ascii_lower
 # possessive so that matching needs neither backtracking nor stack, however long the line.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# What most CSV readers accept: a quoted part, then a bare one in which quotes are data.
+_QUOTED_PART = r'(?:"((?:[^"]++|"")*+)")?+'
+_LENIENT_FIELD = rf"{_QUOTED_PART}([^,]*+),"
+_UP_TO_RETURN = rf"({_QUOTED_PART}[^,\r]*+(?:,{_QUOTED_PART}[^,\r]*+)*+)\r"
 
 
 def split_plain(line: Column) -> Column:
@@ -26,6 +30,23 @@ def split_quoted(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(split_plain(line))
 
 
+def split_record(record: Column) -> Column:
+    """The fields of a record without their quoting; a quote that doesn't open a field is data."""
+    ended = F.concat(record, F.lit(","))
+    quoted, bare = (F.regexp_extract_all(ended, F.lit(_LENIENT_FIELD), group) for group in (1, 2))
+    unquoted = F.zip_with(
+        quoted, bare, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    )
+    return F.when(record.contains('"'), unquoted).otherwise(split_plain(record))
+
+
+def split_at_returns(text: Column) -> Column:
+    """The records in a text that ends outside quotes, where each CR outside quotes ends one."""
+    trimmed = F.rtrim(text, F.lit("\r"))
+    several = F.regexp_extract_all(F.concat(trimmed, F.lit("\r")), F.lit(_UP_TO_RETURN), 1)
+    return F.when(trimmed.contains("\r"), several).otherwise(F.array(trimmed))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inside).otherwise(field)

@@ -1,13 +1,18 @@
 """Well-formed CSV files that all have the same header."""
 
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeveil.functions.names import column
+from lakeveil.errors import SourceError
+from lakeveil.functions.fields import split_record
+from lakeveil.functions.names import column, fold_name
+from lakeveil.functions.text import ascii_lower
 from lakeveil.operators.columns import fill_empty
+from lakeveil.sources.records import read_records
 
 # RFC 4180 quoting, in which a backslash or NUL is ordinary data.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -17,22 +22,57 @@ _RAGGED = "__ragged"
 
 @dataclass(frozen=True)
 class CsvSource:
-    """Headed CSV files, read as text with empty text for an empty field.
+    """Headed CSV files, read as text with empty text for an empty field, by many tasks a file.
 
     A file with another header, or a record of another width, fails the job, since its cells could
-    land in a column that stays in the clear. Use :mod:`lakeveil.sources.lines` for files like that.
+    land in a column that stays in the clear. Use :mod:`lakeveil.sources.exports` for such files.
 
-    A file is read by one task if ``multiline`` allows line breaks inside quotes; turn it off for
-    very large files. ``line_end`` is detected for each file unless it is given.
+    With ``multiline``, quoted fields may hold line breaks, and the rows are those that Python's
+    ``csv`` module reads. That takes a first pass over the files, which raises if a quote never
+    closes; a record of over ``max_record_bytes`` fails the job too. Turn it off to save that pass.
+    Lines end at LF, CRLF or CR unless ``line_end`` is given, which files of only CR need in order
+    to be split.
     """
 
     path: str
     multiline: bool = True
     line_end: str | None = None
+    max_record_bytes: int = 16 << 20
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records of all files."""
-        options = {**QUOTING, "header": True, "multiLine": self.multiline, "enforceSchema": False}
+        return self._read_records(spark) if self.multiline else self._read_lines(spark)
+
+    def _read_records(self, spark: SparkSession) -> DataFrame:
+        headers, records = read_records(spark, self.path, self.line_end, self.max_record_bytes)
+        names = self._names(headers)
+        # As a generator's output the fields are computed once, not once more for the check.
+        cells = F.explode(F.array(split_record(F.col("record")))).alias("cells")
+        message = F.format_string(
+            "A record with %d fields doesn't fit the header of %s", F.size("cells"), "file"
+        )
+        fits = F.assert_true(F.size("cells") == len(names), message).isNull()
+        checked = records.select("file", cells).where(fits)
+        return checked.select(*(F.get("cells", at).alias(name) for at, name in enumerate(names)))
+
+    def _names(self, headers: DataFrame) -> list[str]:
+        """The names in the common header; an empty or repeated one is numbered by its place."""
+        names = split_record(F.col("record"))
+        example = F.min(F.struct("file", names.alias("names"))).alias("example")
+        kinds = headers.groupBy(F.transform(names, ascii_lower).alias("folded")).agg(example)
+        found = kinds.select("example.*").orderBy("file").take(2)
+        if not found:
+            raise SourceError(f"No file under {self.path} has a header.")
+        if len(found) > 1:
+            raise SourceError(f"A header does not conform: {found[1].file} to {found[0].file}.")
+        uses = Counter(map(fold_name, found[0].names))
+        return [
+            name if name and uses[fold_name(name)] == 1 else f"{name or '_c'}{place}"
+            for place, name in enumerate(found[0].names)
+        ]
+
+    def _read_lines(self, spark: SparkSession) -> DataFrame:
+        options = {**QUOTING, "header": True, "enforceSchema": False}
         if self.line_end:
             options["lineSep"] = self.line_end
         names = spark.read.options(**options).csv(self.path).columns
