@@ -34,10 +34,15 @@ class Protector(Protocol):
 
 
 def protect_rows(rows: DataFrame, sensitive: ColumnList, protector: Protector) -> DataFrame:
-    """Check the list and protect its columns, which move behind the others, in list order."""
+    """Check the list and protect its columns, which move behind the others, in list order.
+
+    Any columns that the protector adds come last.
+    """
     resolved = resolve_columns(rows.columns, sensitive)
     passthrough = [name for name in rows.columns if name not in resolved]
-    return protector.protect(rows, resolved).select(*map(quote_name, passthrough + resolved))
+    protected = protector.protect(rows, resolved)
+    added = [name for name in protected.columns if name not in rows.columns]
+    return protected.select(*map(quote_name, passthrough + resolved + added))
 
 
 def preview(

@@ -1,25 +1,32 @@
 """Bounded, checked and retried requests to the encryption service. This code runs inside tasks.
 
-Records carry no row key, so the service is trusted to keep their order. All else about a reply is
-checked, and no failure ever lets a cell through in the clear.
+Records carry no row key, so without an order check the service is trusted to keep their order. All
+else about a reply is checked, and no failure ever lets a cell through in the clear.
 """
 
 import json
 import random
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from dataclasses import dataclass
+from decimal import Decimal, InvalidOperation
 from typing import Any
 
 from lakeveil.errors import RequestRefusedError, ServiceError, SettingsError, TransientServiceError
 from lakeveil.functions.envelopes import quote_cells
+from lakeveil.service.budget import Throttle
+from lakeveil.service.order import CheckedOrder, KnownAnswers, OrderCheck, check_known_answers
 
 # Sends a request body and returns the reply body.
 Transport = Callable[[str], str]
 # The non-null cells of one row, keyed by column position.
 Record = dict[str, str]
 
+# The floating-point values that JSON has no number for, which are sent as text.
+_NOT_JSON_NUMBERS = {"NaN", "Infinity", "-Infinity"}
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -53,6 +60,9 @@ class ServiceClient:
     ``max_bytes`` bytes. An answer equal to its cell counts as a bad reply; set ``allow_echo`` for a
     format-preserving service, which gives one now and then by chance. Each task keeps up to
     ``max_in_flight`` requests open, for which the transport must be safe to call from threads.
+
+    With an ``order_check``, a reply in another order fails the job; its markers count towards both
+    bounds of a request. ``requests_per_second`` is for the whole job, retries and checks included.
     """
 
     transport: Transport
@@ -63,45 +73,106 @@ class ServiceClient:
     retries: RetryPolicy = RetryPolicy()
     allow_echo: bool = False
     max_in_flight: int = 1
+    order_check: OrderCheck | None = None
+    requests_per_second: int | None = None
+
+    def __post_init__(self):
+        if self.max_records <= (self.order_check.markers if self.order_check else 0):
+            raise SettingsError("A request must have room for a record beside any markers.")
+        if self.requests_per_second is not None and self.requests_per_second < 1:
+            raise SettingsError("The limit must allow at least one request per second.")
 
     def protect(
         self, names: Sequence[str], records: list[Record], hold_refused: bool = False
     ) -> list[Record | None]:
+        """The answers of :meth:`Sender.protect`, for a caller that is the job's only sender."""
+        return Sender(self, names, permits=self.requests_per_second).protect(records, hold_refused)
+
+
+class Sender:
+    """One task's requests about the same columns, under its ``permits`` if there is a limit.
+
+    The cells under ``bare_keys`` spell JSON numbers or booleans, and are sent without quotes. Each
+    answer also gets the ``receipts`` of its reply, under the keys that follow the columns'.
+    """
+
+    def __init__(
+        self,
+        client: ServiceClient,
+        names: Sequence[str],
+        bare_keys: Collection[str] = (),
+        receipts: Sequence[str] = (),
+        permits: int | None = None,
+    ):
+        self._client, self._names, self._bare_keys = client, names, bare_keys
+        self._transport = Throttle(client.transport, permits) if permits else client.transport
+        self.keys = [str(position) for position in range(len(names))]
+        self.receipts = {str(key): name for key, name in enumerate(receipts, len(names))}
+        markers = client.order_check.marker_records(self.keys) if client.order_check else []
+        self._max_records = client.max_records - len(markers)
+        self._max_bytes = client.max_bytes - (len(self._spelt(markers)) if markers else 0)
+        self._in_order = None
+
+    def protect(self, records: list[Record], hold_refused: bool = False) -> list[Record | None]:
         """The service's answer to each record, in order.
 
         With ``hold_refused``, a refused request is halved until the records to blame stand alone;
         their answer is None. Otherwise a refusal raises.
         """
+        if records and self._client.order_check and not self._in_order:
+            self._in_order = CheckedOrder(self._client.order_check, self.keys, self._send)
 
         def ask(start: int) -> list[Record | None]:
-            return self._ask(names, records[start : start + self.max_records], hold_refused)
+            return self._ask(records[start : start + self._max_records], hold_refused)
 
-        starts = range(0, len(records), self.max_records)
-        if self.max_in_flight == 1:
+        starts = range(0, len(records), self._max_records)
+        if self._client.max_in_flight == 1:
             return [answer for start in starts for answer in ask(start)]
-        with ThreadPoolExecutor(self.max_in_flight) as threads:
+        with ThreadPoolExecutor(self._client.max_in_flight) as threads:
             return [answer for answers in threads.map(ask, starts) for answer in answers]
 
-    def _ask(
-        self, names: Sequence[str], records: list[Record], hold_refused: bool
-    ) -> list[Record | None]:
-        body = json.dumps(
-            request_document(names, records, self.application_id, self.table_label),
-            separators=(",", ":"),
-        )
-        if len(body) <= self.max_bytes or len(records) == 1:
+    def _ask(self, records: list[Record], hold_refused: bool) -> list[Record | None]:
+        body = self._body(records)
+        if len(body) <= self._max_bytes or len(records) == 1:
             try:
-                return self.retries.run(
-                    lambda: exchange(self.transport, body, names, records, self.allow_echo)
-                )
+                return self._in_order(records) if self._in_order else self._send(records, {}, body)
             except RequestRefusedError:
                 if not hold_refused:
                     raise
                 if len(records) == 1:
                     return [None]
         middle = len(records) // 2
-        first_half = self._ask(names, records[:middle], hold_refused)
-        return first_half + self._ask(names, records[middle:], hold_refused)
+        return self._ask(records[:middle], hold_refused) + self._ask(records[middle:], hold_refused)
+
+    def _send(self, records: list[Record], known: KnownAnswers, body: str = "") -> list[Record]:
+        body, allow_echo = body or self._body(records), self._client.allow_echo
+
+        def attempt() -> list[Record]:
+            found = exchange(
+                self._transport, body, self._names, records, allow_echo, self.receipts, known
+            )
+            for key in () if allow_echo else self._bare_keys:
+                _check_numbers(key, records, found)
+            return found
+
+        return self._client.retries.run(attempt)
+
+    def _body(self, records: list[Record]) -> str:
+        client = self._client
+        envelope = request_document(self._names, [], client.application_id, client.table_label)
+        return json.dumps(envelope, separators=(",", ":")).replace("[]", self._spelt(records), 1)
+
+    def _spelt(self, records: list[Record]) -> str:
+        """Records as JSON. A bare cell is copied, as a float would drop some of its digits."""
+        if not self._bare_keys:
+            return json.dumps(records, separators=(",", ":"))
+
+        def member(key: str, value: str) -> str:
+            is_bare = key in self._bare_keys and value not in _NOT_JSON_NUMBERS
+            return f'"{key}":{value if is_bare else json.dumps(value)}'
+
+        objects = ("{" + ",".join(map(member, record, record.values())) + "}" for record in records)
+        return f"[{','.join(objects)}]"
 
 
 def request_document(
@@ -133,8 +204,13 @@ def exchange(
     names: Sequence[str | None],
     records: list[Record],
     allow_echo: bool = False,
+    receipts: Mapping[str, str] | None = None,
+    known: KnownAnswers | None = None,
 ) -> list[Record]:
-    """Send ``body``, which asks about ``records``, once, and return the checked answers."""
+    """Send ``body``, which asks about ``records``, once, and return the checked answers.
+
+    ``receipts`` gives the key under which each answer gets a member of the reply.
+    """
     try:
         reply = transport(body)
     except ServiceError:
@@ -152,8 +228,14 @@ def exchange(
         raise TransientServiceError("the reply names other columns than the request")
     if not isinstance(answers, list) or len(answers) != len(records):
         raise TransientServiceError("the reply doesn't have one record for each record sent")
+    check_known_answers(answers, known or {})
     for record, answer in zip(records, answers):
         _check_cells(record, answer, allow_echo)
+    for key, name in (receipts or {}).items():
+        if document.get(name) is None:
+            raise TransientServiceError(f"the reply lacks its {name}")
+        for answer in answers:
+            answer[key] = as_written(document[name])
     return answers
 
 
@@ -166,3 +248,11 @@ def _check_cells(record: Record, answer: Any, allow_echo: bool) -> None:
             raise TransientServiceError(f"the reply lacks a cell of column {key}")
         if protected == value and value and not allow_echo:
             raise TransientServiceError(f"the reply echoes a cell of column {key} in the clear")
+
+
+def _check_numbers(key: str, records: list[Record], answers: list[Record]) -> None:
+    """Raise if a number comes back in the clear, even in another spelling."""
+    for record, answer in zip(records, answers):
+        with suppress(InvalidOperation):
+            if key in record and Decimal(answer[key]) == Decimal(record[key]):
+                raise TransientServiceError(f"the reply echoes a cell of column {key} in the clear")

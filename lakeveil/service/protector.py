@@ -1,6 +1,6 @@
 """Protecting columns by calling the service from the executors."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeveil.errors import ColumnListError
 from lakeveil.functions.names import fold_name, quote_name
 from lakeveil.operators.columns import text_cells
-from lakeveil.service.client import ServiceClient
+from lakeveil.service.budget import Shares
+from lakeveil.service.client import Sender, ServiceClient
 
 _ANSWERS, _REFUSED = "__answers", "refused"
 
@@ -21,9 +23,18 @@ class ServiceProtector:
 
     The other columns never leave the JVM. Columns are described by their lower-case names, so a
     value is answered alike whatever the source calls it. A retried task sends its cells again.
+
+    Cells go as text, but if they are ``typed``, numbers and booleans go as those of JSON, with
+    every digit. ``receipts`` names further members of a reply, such as its reference number, that
+    become text columns of the rows it answers; even a row of nulls is then sent.
+
+    A client's limit on requests covers one result of :meth:`protect` while it is computed once, and
+    makes that as many tasks as there are cores at most.
     """
 
     client: ServiceClient
+    typed: bool = False
+    receipts: Sequence[str] = ()
 
     def protect(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Replace the cells of ``columns`` by the service's answers; any failure fails the job."""
@@ -34,41 +45,53 @@ class ServiceProtector:
         return self._protect(rows, columns, held)
 
     def _protect(self, rows: DataFrame, columns: Sequence[str], held: str | None) -> DataFrame:
-        keys = {name: str(position) for position, name in enumerate(columns)}
-        client, names = self.client, [fold_name(name) for name in columns]
+        if set(map(fold_name, self.receipts)) & set(map(fold_name, rows.columns)):
+            raise ColumnListError("A receipt is named like a column of the rows.")
+        client, receipts, names = self.client, self.receipts, [fold_name(name) for name in columns]
+        keys = {name: str(position) for position, name in enumerate([*columns, *receipts])}
         fields = [T.StructField(key, T.StringType()) for key in keys.values()]
+        kinds = (T.NumericType, T.BooleanType) if self.typed else ()
+        bare = {keys[name] for name in columns if isinstance(rows.schema[name].dataType, kinds)}
+        shares = None
+        if client.requests_per_second:
+            rows, shares = Shares.divide(rows, client.requests_per_second)
 
         @F.arrow_udf(T.StructType([*fields, T.StructField(_REFUSED, T.BooleanType())]))
-        def ask_service(*cells: pa.Array) -> pa.Array:
-            return _answer_batch(client, names, cells, hold_refused=held is not None)
+        def ask_service(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            sender = Sender(client, names, bare, receipts, shares and shares.own_permits())
+            for cells in batches:
+                yield _answer_batch(sender, cells.flatten(), hold_refused=held is not None)
 
+        texts = [text.alias(keys[name]) for name, text in zip(columns, text_cells(rows, columns))]
         # Marked so that the optimizer never copies the call into a filter and makes it twice.
-        call = ask_service.asNondeterministic()(*text_cells(rows, columns))
+        call = ask_service.asNondeterministic()(F.struct(*texts))
         result = [
             F.col(f"{_ANSWERS}.{keys[name]}").alias(name) if name in keys else quote_name(name)
-            for name in rows.columns
+            for name in [*rows.columns, *receipts]
         ]
         if held is not None:
             result.append(F.col(f"{_ANSWERS}.{_REFUSED}").alias(held))
         return rows.withColumn(_ANSWERS, call).select(*result)
 
 
-def _answer_batch(
-    client: ServiceClient, names: list[str], cells: Sequence[pa.Array], hold_refused: bool
-) -> pa.StructArray:
-    """The answers to one batch of cells, by position. Rows with only nulls are not sent."""
-    keys = [str(position) for position in range(len(names))]
+def _answer_batch(sender: Sender, cells: Sequence[pa.Array], hold_refused: bool) -> pa.StructArray:
+    """The answers to one batch of cells, by position. Rows with only nulls needn't be sent."""
     records = [
-        {key: value for key, value in zip(keys, row) if value is not None}
+        {key: value for key, value in zip(sender.keys, row) if value is not None}
         for row in zip(*(array.to_numpy(zero_copy_only=False).tolist() for array in cells))
     ]
-    replies = iter(client.protect(names, [record for record in records if record], hold_refused))
-    answers = [next(replies) if record else record for record in records]
+    if sender.receipts:
+        answers = sender.protect(records, hold_refused)
+    else:
+        replies = iter(sender.protect([record for record in records if record], hold_refused))
+        answers = [next(replies) if record else record for record in records]
 
     def protected(key: str) -> pa.Array:
-        pairs = zip(records, answers)
+        asked = [sender.receipts] * len(records) if key in sender.receipts else records
+        pairs = zip(asked, answers)
         values = [answer[key] if answer and key in record else None for record, answer in pairs]
         return pa.array(values, pa.string())
 
+    keys = [*sender.keys, *sender.receipts]
     refused = pa.array([answer is None for answer in answers], pa.bool_())
     return pa.StructArray.from_arrays([*map(protected, keys), refused], [*keys, _REFUSED])

@@ -1,25 +1,71 @@
-"""An in-process stand-in for the service, for trying jobs out. It uses no key and hides nothing."""
+"""In-process stand-ins for the service, for trying jobs out. They use no key and hide nothing."""
 
 import json
+import random
+import time
+import uuid
+from collections.abc import Callable
+from decimal import Decimal
 from hashlib import sha256
+from typing import Any
 
-from lakeveil.service.client import as_written, parse_document
+from lakeveil.service.client import Transport, as_written, parse_document
+
+# Ways in which a service may order the records of its reply.
+REPLY_ORDERS = {
+    "faithful": lambda records: records,
+    "reversed": lambda records: records[::-1],
+    "rotated": lambda records: records[1:] + records[:1],
+    "shuffled": lambda records: random.SystemRandom().sample(records, len(records)),
+}
 
 
 def digest_service(body: str) -> str:
     """A transport that answers a cell with the SHA-256 of ``<aid>:<tablename>:<name>:<value>``."""
-    request = parse_document(body)
+    return json.dumps(_reply(parse_document(body), as_written))
+
+
+def typed_digest_service(body: str) -> str:
+    """Like :func:`digest_service` for ``<JSON type>:<value>``, with numbers in plain decimal."""
+    return json.dumps(_reply(json.loads(body, parse_int=Decimal, parse_float=Decimal), _with_type))
+
+
+def receipting_service(body: str) -> str:
+    """Like :func:`digest_service`, with a ``request_ref`` and the time it ``arrived_micros``."""
+    receipt = {"arrived_micros": time.time_ns() // 1000, "request_ref": uuid.uuid4().hex}
+    return json.dumps(_reply(parse_document(body), as_written) | receipt)
+
+
+def reordering_service(order: str) -> Transport:
+    """Like :func:`digest_service`, with the records of each reply in one of ``REPLY_ORDERS``."""
+    arrange = REPLY_ORDERS[order]
+
+    def transport(body: str) -> str:
+        reply = _reply(parse_document(body), as_written)
+        return json.dumps(reply | {"RECORDS": arrange(reply["RECORDS"])})
+
+    return transport
+
+
+def _reply(request: dict[str, Any], spell: Callable[[Any], str]) -> dict[str, Any]:
     prefixes = {}
     for position, entry in enumerate(request["COLUMNS"]):
         scope = request.get("aid"), entry.get("tablename"), entry.get("name")
         prefixes[str(position)] = "".join(f"{as_written(part)}:" for part in scope)
     records = [
         {
-            key: sha256((prefixes[key] + as_written(value)).encode(errors="replace")).hexdigest()
+            key: sha256((prefixes[key] + spell(value)).encode(errors="replace")).hexdigest()
             for key, value in record.items()
             if value is not None and key in prefixes
         }
         for record in request["RECORDS"]
     ]
     columns = [{"name": entry.get("name")} for entry in request["COLUMNS"]]
-    return json.dumps({"COLUMNS": columns, "RECORDS": records})
+    return {"COLUMNS": columns, "RECORDS": records}
+
+
+def _with_type(value: str | bool | Decimal) -> str:
+    if isinstance(value, Decimal):
+        digits = f"{value:f}" if value else "0"
+        return f"number:{digits.rstrip('0').rstrip('.') if '.' in digits else digits}"
+    return f"boolean:{as_written(value)}" if isinstance(value, bool) else f"string:{value}"
