@@ -16,7 +16,7 @@ from lakeveil.service.standin import digest_service
 
 def _session(properties: Mapping[str, str]) -> SparkSession:
     builder = SparkSession.builder.appName("lakeveil")
-    if metastore := properties.get("hive.metastore.uris"):
+    if metastore := properties.get("hive.metastore.uris", "").strip():
         builder = builder.config("spark.hadoop.hive.metastore.uris", metastore).enableHiveSupport()
     return builder.getOrCreate()
 
@@ -26,14 +26,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser = argparse.ArgumentParser(
         prog="lakeveil", description="Copy a table with columns protected."
     )
-    parser.add_argument("settings", type=Path, help="a file of key=value lines")
+    parser.add_argument("settings", type=Path, help="a properties file")
+    parser.add_argument("--run-id", help="names the run, so that its retry stores no row twice")
     parser.add_argument("--preview", action="store_true", help="show rows, but write nothing")
     parser.add_argument(
         "--stand-in", action="store_true", help="preview without the service; writes nothing"
     )
     options = parser.parse_args(arguments)
     try:
-        properties = read_properties(options.settings.read_text(encoding="utf-8"))
+        properties = read_properties(options.settings.read_bytes())
         settings, site = read_job(properties, digest_service if options.stand_in else None)
     except SettingsError as problem:
         parser.error(str(problem))
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         rows.show()
 
     writes = not (options.preview or options.stand_in)
-    outcome = run_job(_session(properties), settings, site, show, writes)
+    outcome = run_job(_session(properties), settings, site, show, writes, options.run_id)
     print(json.dumps(outcome._asdict()))
     return 2 if outcome.status == "refused" else 0
 

@@ -42,10 +42,11 @@ def compact_target(
     """Replace the folder by one of few files that hold only each key's newest rows.
 
     Rows without a key go to the quarantine. Readers see the old rows or the new, and a stop loses
-    none; the old folder is kept under ``retired_path``, as :meth:`Target.rewrite` describes.
+    none. See :meth:`Target.rewrite` for what becomes of the old folder and of ``retired_path``.
     """
     require_apart(spark, target.path, quarantine.path)
     require_apart(spark, target.path, retired_path)
+    target.settle(spark)
     rows = target.read(spark)
     _set_aside(rows.where(column(key).isNull()), quarantine)
     target.rewrite(newest_rows(rows, key, landed_at, landed_type), retired_path)

@@ -1,34 +1,34 @@
 """Copying a table to the lake with its sensitive columns protected.
 
-The plain copy is one pass: scan, protect in place, write, register. The other copies set
-aside the rows that can't make it, in a quarantine that never holds plaintext. They write it first,
-so wherever a copy stops, a row that is missing from published files is accounted for.
+Every copy is one pass: scan, protect in place, write, register. Some set aside the rows that can't
+make it, in a quarantine that never holds plaintext, and commit both outputs together.
+
+Give a copy a ``run_id``, such as its scheduler's, and retry it under the same: each row is then
+stored once, wherever the copy stopped. Another id, or none, appends the rows again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeveil.errors import SettingsError
 from lakeveil.functions.names import column, quote_name
-from lakeveil.operators.checkpoints import ScratchTable
-from lakeveil.operators.columns import (
-    ColumnList,
-    parse_column_list,
-    resolve_columns,
-    select_passthrough,
-    text_cells,
-)
+from lakeveil.operators.columns import ColumnList, parse_column_list, resolve_columns, text_cells
+from lakeveil.operators.divided import DividedRows
 from lakeveil.operators.halves import outer_join_on_id
 from lakeveil.operators.protect import Protector, protect_rows
 from lakeveil.operators.sizing import widen
+from lakeveil.service.order import reporting_reordered_replies
 from lakeveil.service.protector import ServiceProtector
+from lakeveil.sinks.commit import append_together
 from lakeveil.sinks.formats import PlainDelimited
 from lakeveil.sinks.target import Target
 from lakeveil.sources import Source
-from lakeveil.sources.lines import ExportFiles, plain_fields, quoted_fields
+from lakeveil.sources.exports import ExportSource
+from lakeveil.sources.lines import ExportFiles, plain_fields
 from lakeveil.storage import Storage
 
 _HELD = "__held"
@@ -51,28 +51,48 @@ def check_copy(
 
 
 def copy_rows(
-    rows: DataFrame, sensitive: ColumnList, protector: Protector, target: Target
+    rows: DataFrame,
+    sensitive: ColumnList,
+    protector: Protector,
+    target: Target,
+    run_id: str | None = None,
 ) -> CopyReport:
     """Append rows to the target: the other columns in their order, then the protected ones.
 
     The column list and the target's layout are checked before anything is read or written.
     """
-    names = resolve_columns(rows.columns, sensitive)
-    written = Observation()
-    protected = protect_rows(rows, names, protector).observe(
-        written,
-        F.count("*").alias("rows"),
-        F.max(F.array_max(F.array(*map(column, names)))).alias("greatest"),
-    )
-    target.append(protected, names)
+    return copy_divided(DividedRows.whole(rows).protect(sensitive, protector), target, {}, run_id)
+
+
+def copy_divided(
+    divided: DividedRows,
+    target: Target,
+    quarantines: Mapping[str, Target],
+    run_id: str | None = None,
+) -> CopyReport:
+    """Append protected rows to the target, and what they set aside to the named quarantines."""
+    for quarantine in quarantines.values():
+        require_apart(divided.rows.sparkSession, target.path, quarantine.path)
+    with reporting_reordered_replies():
+        if divided.asides or run_id:
+            return CopyReport(**append_together(divided, target, quarantines, run_id))
+        written = Observation()
+        greatest = F.max(F.array_max(F.array(*map(column, divided.protected)))).alias("greatest")
+        counted = divided.kept().observe(written, F.count("*").alias("rows"), greatest)
+        target.append(counted, divided.protected)
     return CopyReport(written.get.get("rows", 0), written.get.get("greatest"))
 
 
 def copy_table(
-    spark: SparkSession, source: Source, sensitive: ColumnList, protector: Protector, target: Target
+    spark: SparkSession,
+    source: Source,
+    sensitive: ColumnList,
+    protector: Protector,
+    target: Target,
+    run_id: str | None = None,
 ) -> CopyReport:
     """Copy a whole database table, catalog table or set of CSV files."""
-    return copy_rows(widen(source.read(spark)), sensitive, protector, target)
+    return copy_rows(widen(source.read(spark)), sensitive, protector, target, run_id)
 
 
 def copy_export_files(
@@ -83,18 +103,15 @@ def copy_export_files(
     protector: Protector,
     target: Target,
     quarantine: Target,
+    run_id: str | None = None,
 ) -> CopyReport:
     """Copy the named fields of export files, each read by its own header; others are dropped.
 
     The quarantine gets the file, line number and reason of every line that can't be read.
     """
-    require_apart(spark, target.path, quarantine.path)
     names = parse_column_list([*passthrough, *parse_column_list(sensitive)])
-    records, unreadable = quoted_fields(files.headed_lines(spark), names)
-    rows = records.select(*map(quote_name, names))
-    check_copy(rows, sensitive, protector, target)
-    quarantine.append(unreadable)
-    return copy_rows(rows, sensitive, protector, target)
+    lines = ExportSource(files, tuple(names)).divide(spark)
+    return copy_divided(lines.protect(sensitive, protector), target, {"lines": quarantine}, run_id)
 
 
 def copy_joined_halves(
@@ -115,29 +132,46 @@ def copy_joined_halves(
 
 
 def copy_to_plain_delimited(
-    rows: DataFrame, sensitive: ColumnList, protector: Protector, target: Target, quarantine: Target
+    rows: DataFrame,
+    sensitive: ColumnList,
+    protector: Protector,
+    target: Target,
+    quarantine: Target,
+    run_id: str | None = None,
 ) -> CopyReport:
     """Copy to a format without quoting, setting aside the rows that it would corrupt.
 
-    Only the clear columns decide, so each row is protected once, on its way to one side or the
-    other. Quarantined rows get a ``quarantine_reason`` such as ``notes: line_break``.
+    Quarantined rows are protected too, and get a ``quarantine_reason`` like ``notes: line_break``.
     """
-    require_apart(rows.sparkSession, target.path, quarantine.path)
-    reason = plain_defect(rows, sensitive)
-    unstorable = rows.where(reason.isNotNull()).select("*", reason.alias("quarantine_reason"))
-    check_copy(rows, sensitive, protector, target)
-    quarantine.append(protect_rows(unstorable, sensitive, protector))
-    return copy_rows(rows.where(reason.isNull()), sensitive, protector, target)
-
-
-def plain_defect(rows: DataFrame, sensitive: ColumnList) -> Column:
-    """The first clear column that plain delimited text can't hold, and why; else null."""
-    clear = select_passthrough(rows, sensitive).columns
-    defects = [
-        F.concat(F.lit(f"{name}: "), PlainDelimited.defect(text))
-        for name, text in zip(clear, text_cells(rows, clear))
+    divided = _without_unstorable(DividedRows.whole(rows).protect(sensitive, protector))
+    return copy_divided(divided, target, {"rows": quarantine}, run_id)
+
+
+def divide_for(
+    target: Target, rows: DataFrame | DividedRows, sensitive: ColumnList, protector: Protector
+) -> DividedRows:
+    """Protect rows, and set aside as ``rows`` those that the target's format can't hold."""
+    divided = rows if isinstance(rows, DividedRows) else DividedRows.whole(rows)
+    return storable_in(target, divided.protect(sensitive, protector))
+
+
+def storable_in(target: Target, divided: DividedRows) -> DividedRows:
+    """Set aside as ``rows`` those with a clear cell that the target's format can't hold."""
+    is_plain = isinstance(target.file_format, PlainDelimited)
+    return _without_unstorable(divided) if is_plain else divided
+
+
+def _without_unstorable(divided: DividedRows) -> DividedRows:
+    clear = [name for name in divided.columns if name not in divided.protected]
+    texts, schema = dict(zip(clear, text_cells(divided.rows, clear))), divided.rows.schema
+    defects = [F.concat(F.lit(f"{name}: "), PlainDelimited.defect(texts[name])) for name in clear]
+    reason = F.coalesce(*defects, F.lit(None).cast("string"))
+    cells = [
+        column(name) if isinstance(schema[name].dataType, T.AtomicType) else text.alias(name)
+        for name, text in texts.items()
     ]
-    return F.coalesce(*defects, F.lit(None).cast("string"))
+    note = [*cells, reason.alias("quarantine_reason"), *map(column, divided.protected)]
+    return divided.set_aside("rows", reason.isNotNull(), *note)
 
 
 def copy_holding_refused(
@@ -147,26 +181,22 @@ def copy_holding_refused(
     protector: ServiceProtector,
     target: Target,
     quarantine: Target,
-) -> None:
+    run_id: str | None = None,
+) -> CopyReport:
     """Copy every row that the service accepts, and quarantine the keys of those it refuses.
 
-    A row is held only if it is refused in a request of its own. The answers are stored before
-    they are divided, so each row ends up on exactly one side whatever is retried.
+    A row is held only if it is refused in a request of its own. One task writes it to either side,
+    so it ends up on exactly one whatever is retried.
     """
-    spark = rows.sparkSession
-    require_apart(spark, target.path, quarantine.path)
     names = resolve_columns(rows.columns, sensitive)
     if key in names:
         raise SettingsError("The key that identifies held rows can't be a sensitive column.")
-    layout = protect_rows(rows, names, protector)
-    target.check(layout, names)
-
-    answered = ScratchTable(protector.protect_or_hold(rows, names, _HELD))
-    accepted = answered.rows.where(~F.col(_HELD)).select(*map(quote_name, layout.columns))
-    held = answered.rows.where(F.col(_HELD)).select(column(key), F.lit("refused").alias("reason"))
-    quarantine.append(held)
-    target.append(accepted, names)
-    answered.discard()
+    columns = protect_rows(rows, names, protector).columns
+    answered = protector.protect_or_hold(rows, names, _HELD)
+    divided = DividedRows(answered, columns, F.lit(True), protected=names).set_aside(
+        "refused", F.col(_HELD), column(key), F.lit("refused").alias("reason")
+    )
+    return copy_divided(divided, target, {"refused": quarantine}, run_id)
 
 
 def written_and_held(

@@ -53,6 +53,7 @@ def recopy_differences(
     stale, compaction drops what was, and the service is spared every row that was already right.
     """
     names = resolve_columns(source.columns, sensitive)
+    target.settle(source.sparkSession)
     copy = target.read(source.sparkSession)
     clear = [name for name in copy.columns if name not in (key, landed_at, *names)]
     timed = copy.withColumn(
@@ -74,11 +75,13 @@ def protect_leaked_cells(
     """Protect the target's cells that equal their column's value in any source row.
 
     Only those cells go to the protector, inside their own rows, and all others stay as stored.
-    Returns the ``protected_cells`` per ``run`` and column. The old folder is kept under
-    ``retired_path`` and still holds the plaintext, until its owner removes it.
+    Returns the ``protected_cells`` per ``run`` and column. The old folder goes under
+    ``retired_path`` at once, even if it is being read, and holds the plaintext until its owner
+    removes it.
     """
     spark = source.sparkSession
     require_apart(spark, target.path, retired_path)
+    target.settle(spark)
     stored = target.read(spark)
     names = resolve_columns(stored.columns, sensitive)
     # Digests stand for the values, so that scratch space holds no cell as it is.
@@ -103,6 +106,7 @@ def protect_leaked_cells(
     mended = {name: F.coalesce(column(name), F.col(_STORED)[name]) for name in names}
     cleaned = replace_columns(protector.protect(marked, names), mended)
     target.rewrite(cleaned.select(*map(quote_name, stored.columns)), retired_path)
+    target.retire(spark, retired_path)
 
     per_run = leaks.rows.groupBy(column(run), F.col(_CELL).column_name.alias("column_name"))
     report = materialize(per_run.agg(F.sum("count").alias("protected_cells")))
@@ -122,11 +126,12 @@ def change_layout(
 
     The target remembers which of its columns a copy protected. Columns that it lacks become null,
     and only those that are newly ``sensitive`` go to the protector. Returns false, having written
-    nothing, if the layout is that already. The old folder is kept under ``retired_path``.
+    nothing, if the layout is that already. See :meth:`Target.rewrite` for ``retired_path``.
     """
     require_apart(spark, target.path, retired_path)
     names = resolve_columns(columns, parse_column_list(sensitive))
     layout = [*(name for name in columns if name not in names), *names]
+    target.settle(spark)
     stored, was_protected = target.read(spark), target.protected_columns(spark)
     had, wanted = set(map(fold_name, stored.columns)), set(map(fold_name, names))
     if lost := had - set(map(fold_name, layout)):
@@ -136,8 +141,6 @@ def change_layout(
     if bared := set(was_protected) - wanted:
         raise LayoutError(f"The protected columns {sorted(bared)} can't become clear.")
     if stored.columns == layout and set(was_protected) == wanted:
-        # A stop may have come between the exchange of the folders and the new table.
-        target.adopt(spark, layout, names)
         return False
 
     nothing = F.lit(None).cast("string")

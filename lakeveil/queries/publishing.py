@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeveil.operators.columns import stringify
 from lakeveil.operators.protect import Tokenizer, protect_rows
 from lakeveil.plans import repair
 from lakeveil.plans.copy import copy_rows, copy_table, copy_to_plain_delimited
 from lakeveil.plans.mirror import ProtectedMirror, protected_history
 from lakeveil.plans.parallel import run_together
+from lakeveil.plans.refresh import prepare_refresh, refresh_table
 from lakeveil.plans.related import Publication, publish_related
 from lakeveil.plans.sampling import sample_related
 from lakeveil.queries import sql
@@ -135,6 +137,45 @@ CHANGE_TARGET_LAYOUT_SQL = f"""
           UNION ALL BY NAME SELECT profile_id AS id, * FROM profile_changes WHERE op <> 'D')"""
 
 
+def refresh_published_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the profiles and replace them by a later extract; list what readers see meanwhile.
+
+    In the phase ``stopped`` the second run is written but not in effect. It is then run twice more,
+    after which its rows are those of the phase ``retried``.
+    """
+    target = Workspace(spark).table("profiles", PlainDelimited())
+    protector, sensitive = stand_in_protector("profiles"), ["last_name", "email_address"]
+    columns = ["id", "city", *sensitive]
+    profiles = load_wide(spark, data_dir, "person_profiles").select(*columns)
+    changes = load_wide(spark, data_dir, "profile_changes").where("op != 'D'")
+    extract = changes.withColumnRenamed("profile_id", "id").select(*columns)
+
+    def seen(phase: str) -> DataFrame:
+        _, quarantines = target.read_with_quarantines(spark)
+        places = {"table": spark.table(str(target.table)), "quarantine": quarantines["rows"]}
+        table, quarantine = (
+            rows.select(F.lit(phase).alias("phase"), F.lit(place).alias("place"), *columns)
+            for place, rows in places.items()
+        )
+        return table.unionByName(stringify(quarantine))
+
+    refresh_table(profiles, sensitive, protector, target, "1")
+    prepare_refresh(extract, sensitive, protector, target, "2")
+    stopped = seen("stopped")
+    for _ in range(2):
+        refresh_table(extract, sensitive, protector, target, "2")
+    return stopped.unionByName(seen("retried"))
+
+
+REFRESH_PUBLISHED_TABLE_SQL = rf"""
+    SELECT phase, CASE WHEN regexp_matches(city, '[,\r\n]') OR city = '\N' THEN 'quarantine'
+                       ELSE 'table' END AS place,
+           id::VARCHAR AS id, city, {sql.answers("profiles", ["last_name", "email_address"])}
+    FROM (SELECT 'stopped' AS phase, id, city, last_name, email_address FROM person_profiles
+          UNION ALL SELECT 'retried', profile_id, city, last_name, email_address
+          FROM profile_changes WHERE op <> 'D')"""
+
+
 def upsert_protected_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a tokenized copy of the profiles, then merge the change log into it."""
     path = Workspace(spark).path("profiles")

@@ -4,6 +4,7 @@ import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import SparkSession
 from pyspark.sql import types as T
@@ -48,6 +49,18 @@ def using_clause(provider: str, options: Mapping[str, str] | None = None) -> str
     return f"USING {provider} OPTIONS ({listed})" if listed else f"USING {provider}"
 
 
+def uses_hive(spark: SparkSession) -> bool:
+    """Whether the session's catalog is a Hive metastore."""
+    return spark.conf.get("spark.sql.catalogImplementation") == "hive"
+
+
+def describe_table(spark: SparkSession, name: TableName) -> dict[str, Any]:
+    """What the catalog says about a table or view just now; nothing if it is absent."""
+    if not spark.catalog.tableExists(str(name)):
+        return {}
+    return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()[0][0])
+
+
 def check_table(
     spark: SparkSession,
     name: TableName,
@@ -67,7 +80,7 @@ def check_table(
     expected, found = column_types(schema), column_types(spark.table(str(name)).schema)
     if expected != found:
         raise LayoutError(f"Table {name} has the columns {found}, but the rows have {expected}.")
-    details = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
+    details = describe_table(spark, name)
     if fold_name(details.get("provider", "")) != provider:
         raise LayoutError(f"Table {name} isn't stored as {provider}.")
     if details.get("location") != Storage(spark, path).qualified(path):
@@ -95,6 +108,22 @@ def create_external_table(
     spark.catalog.refreshTable(str(name))
 
 
+def take_definition(spark: SparkSession, name: TableName, model: TableName) -> None:
+    """Give a table or view the columns, location and properties of another, in one step.
+
+    SQL can only drop it and create it again, which shows readers a gap. The catalogs themselves
+    have one call for it.
+    """
+    catalog = spark._jsparkSession.sharedState().externalCatalog().unwrapped()
+    catalog = catalog.client() if uses_hive(spark) else catalog
+    old, new = (
+        catalog.getTable(fold_name(entry.database), fold_name(entry.table))
+        for entry in (name, model)
+    )
+    all_but_the_name = map(new.productElement, range(1, new.productArity()))
+    catalog.alterTable(new.copy(old.identifier(), *all_but_the_name))
+
+
 def drop_external_table(spark: SparkSession, name: TableName) -> None:
     """Take a view or an external table out of the catalog, which leaves all files as they are."""
     if not spark.catalog.tableExists(str(name)):

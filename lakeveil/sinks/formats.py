@@ -1,17 +1,28 @@
 """The file formats of a target, each with the table definition that reads it back."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeveil.functions.fields import join_plain, join_quoted, split_plain
 from lakeveil.functions.names import column, quote_name
 from lakeveil.operators.columns import stringify
-from lakeveil.sinks.catalog import TableName, create_external_table, sql_string, using_clause
+from lakeveil.sinks.catalog import (
+    TableName,
+    column_types,
+    create_external_table,
+    describe_table,
+    drop_external_table,
+    sql_string,
+    take_definition,
+    uses_hive,
+    using_clause,
+)
 from lakeveil.sources.csv import QUOTING
 
 # Spark's CSV reader takes quoted empty text for null unless it is given another null marker. No
@@ -19,6 +30,8 @@ from lakeveil.sources.csv import QUOTING
 _UNUSED_TEXT = "null-3f9c1b7e52d84a06a1e8c4d07b6f295a"
 # How Hive's delimited text tables spell null.
 _PLAIN_NULL = "\\N"
+# The property in which a view names the external table behind it.
+_FILES_TABLE = "lakeveil.files"
 
 
 class FileFormat(ABC):
@@ -32,9 +45,38 @@ class FileFormat(ABC):
         """What :meth:`register` creates: any views, and last the external table."""
         return [name]
 
+    def append(self, rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+        """Add storable rows to a folder as new files, in a subfolder per value of those ``by``."""
+        cells = [column(name) for name in rows.columns if name not in by]
+        encoded = rows.select(*self._encode(cells), *by)
+        self._save(encoded.write.mode("append").partitionBy(*by), path)
+
+    def switch(self, spark: SparkSession, name: TableName, path: str, schema: T.StructType) -> None:
+        """Make a table read another folder, maybe with other columns, in one step for readers."""
+        external = self.catalog_entries(spark, name)[-1]
+        if not spark.catalog.tableExists(str(name)):
+            drop_external_table(spark, external)
+            self.register(spark, name, path, schema)
+            return
+        spark.catalog.refreshTable(str(external))
+        if column_types(spark.table(str(name)).schema) == column_types(schema):
+            spark.sql(f"ALTER TABLE {external} SET LOCATION {sql_string(path)}")
+            spark.catalog.refreshTable(str(external))
+            return
+        draft = replace(name, table=f"{name.table}_{uuid.uuid4().hex[:12]}")
+        self.register(spark, draft, path, schema)
+        take_definition(spark, name, draft)
+        spark.catalog.refreshTable(str(name))
+        for unused in {draft, external} - {name}:
+            drop_external_table(spark, unused)
+
+    @abstractmethod
+    def _encode(self, cells: list[Column]) -> list[Column]:
+        """What is written for a row with these cells."""
+
     @abstractmethod
-    def append(self, rows: DataFrame, path: str) -> None:
-        """Add storable rows to a folder as new files."""
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        """Write encoded rows."""
 
     @abstractmethod
     def read(self, spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
@@ -61,12 +103,13 @@ class QuotedCsv(FileFormat):
 
     rows_per_file: int = 500_000
 
-    def append(self, rows: DataFrame, path: str) -> None:
+    def _encode(self, cells: list[Column]) -> list[Column]:
         # Spark's CSV writer can't quote every value yet leave nulls bare, and its reader drops a
         # byte-order mark from an unquoted first cell.
-        null_text = "" if len(rows.columns) > 1 else _UNUSED_TEXT
-        lines = rows.select(join_quoted([column(name) for name in rows.columns], null_text))
-        lines.write.mode("append").option("maxRecordsPerFile", self.rows_per_file).text(path)
+        return [join_quoted(cells, "" if len(cells) > 1 else _UNUSED_TEXT)]
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.option("maxRecordsPerFile", self.rows_per_file).text(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).options(**self._options()).csv(list(paths))
@@ -100,12 +143,13 @@ class PlainDelimited(FileFormat):
             .when(cell == _PLAIN_NULL, "null_marker")
         )
 
-    def append(self, rows: DataFrame, path: str) -> None:
-        cells = F.array(*map(column, rows.columns))
-        is_sound = ~F.exists(cells, lambda cell: self.defect(cell).isNotNull())
+    def _encode(self, cells: list[Column]) -> list[Column]:
+        is_sound = ~F.exists(F.array(*cells), lambda cell: self.defect(cell).isNotNull())
         failure = F.raise_error(F.lit("A cell can't be stored as plain delimited text."))
-        line = join_plain([column(name) for name in rows.columns], _PLAIN_NULL)
-        rows.select(F.when(is_sound, line).otherwise(failure)).write.mode("append").text(path)
+        return [F.when(is_sound, join_plain(cells, _PLAIN_NULL)).otherwise(failure)]
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.text(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
         split = spark.read.text(list(paths)).select(split_plain(F.col("value")).alias("fields"))
@@ -115,12 +159,13 @@ class PlainDelimited(FileFormat):
         return split.select(*cells).toDF(*schema.names)
 
     def provider(self, spark: SparkSession) -> str:
-        return "hive" if spark.conf.get("spark.sql.catalogImplementation") == "hive" else "csv"
+        return "hive" if uses_hive(spark) else "csv"
 
     def catalog_entries(self, spark: SparkSession, name: TableName) -> list[TableName]:
         if self.provider(spark) == "hive":
             return [name]
-        return [name, replace(name, table=f"{name.table}_raw")]
+        named = describe_table(spark, name).get("table_properties", {}).get(_FILES_TABLE)
+        return [name, replace(name, table=named or f"{name.table}_raw")]
 
     def register(
         self, spark: SparkSession, name: TableName, path: str, schema: T.StructType
@@ -141,7 +186,10 @@ class PlainDelimited(FileFormat):
             f"nullif(coalesce({quoted}, ''), {sql_string(_PLAIN_NULL)}) AS {quoted}"
             for quoted in map(quote_name, schema.names)
         )
-        spark.sql(f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {cells} FROM {raw}")
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {view} TBLPROPERTIES ('{_FILES_TABLE}' = '{raw.table}')"
+            f" AS SELECT {cells} FROM {raw}"
+        )
 
 
 @dataclass(frozen=True)
@@ -151,8 +199,11 @@ class Parquet(FileFormat):
     def storable(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def append(self, rows: DataFrame, path: str) -> None:
-        rows.write.mode("append").parquet(path)
+    def _encode(self, cells: list[Column]) -> list[Column]:
+        return cells
+
+    def _save(self, writer: DataFrameWriter, path: str) -> None:
+        writer.parquet(path)
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> DataFrame:
         return spark.read.schema(schema).parquet(*paths)

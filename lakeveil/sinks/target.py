@@ -3,20 +3,26 @@
 import posixpath
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from lakeveil.sinks.catalog import TableName, check_table, drop_external_table
-from lakeveil.sinks.formats import FileFormat, QuotedCsv
+from lakeveil.errors import ConcurrentWriteError, LayoutError, SettingsError
+from lakeveil.sinks.catalog import TableName, check_table, describe_table
+from lakeveil.sinks.formats import FileFormat, Parquet, QuotedCsv
 from lakeveil.sinks.layout import FolderLayout
+from lakeveil.sinks.runs import Generation, RunLog
 from lakeveil.storage import Storage
 
 
 @dataclass(frozen=True)
 class Target:
-    """The folder at ``path``, its file format, and the table to keep over it, if any."""
+    """The folder at ``path``, its file format, and the table to keep over it, if any.
+
+    Once a table's rows have been replaced, they lie in a *generation* folder beside ``path``, to
+    which the table and all methods here lead.
+    """
 
     path: str
     table: TableName | None = None
@@ -24,7 +30,8 @@ class Target:
 
     def check(self, rows: DataFrame, protected: Sequence[str] | None = None) -> None:
         """Raise if the rows don't fit the folder or the table as they exist. Nothing is written."""
-        self._check(rows.sparkSession, self.file_format.storable(rows).schema, protected)
+        spark = rows.sparkSession
+        self._check(spark, self._layout(spark), self.file_format.storable(rows).schema, protected)
 
     def append(self, rows: DataFrame, protected: Sequence[str] | None = None) -> None:
         """Add rows as new files, leaving earlier ones alone, and make them show in the table.
@@ -34,37 +41,16 @@ class Target:
         and creates no table.
         """
         spark, stored = rows.sparkSession, self.file_format.storable(rows)
-        self._declare(spark, stored.schema, protected)
-        self.file_format.append(stored, self.path)
-        self._register(spark, stored.schema)
+        folder = self._declare(spark, stored.schema, protected)
+        self.file_format.append(stored, folder)
+        self._register(spark, folder, stored.schema)
 
-    def rewrite(
-        self, rows: DataFrame, retired_path: str, protected: Sequence[str] | None = None
-    ) -> None:
-        """Replace all rows, which may be computed from the stored ones and have other columns.
-
-        The new folder is written beside the old. Two renames then exchange them, however many
-        files they hold, and readers never see a mix. A stop in between is finished by the next use
-        of the target. Nothing is deleted: the old folder goes under ``retired_path``, on the same
-        file system.
-        """
-        spark, stored = rows.sparkSession, self.file_format.storable(rows)
-        storage, layout = Storage(spark, self.path), self._layout(spark)
-        self._check(spark, layout.schema())
-        staged = storage.new_folder(posixpath.dirname(self._successor), "_staging")
-        self.file_format.append(stored, staged)
-        FolderLayout(storage, staged, layout.format_name).declare(
-            stored.schema, layout.protected_columns() if protected is None else protected
-        )
-        retired = f"{retired_path}/{uuid.uuid4().hex}"
-        if storage.exists(self._successor):
-            storage.move(self._successor, f"{retired}-abandoned")
-        storage.move(staged, self._successor)
-        if self.table is not None and layout.schema() != stored.schema.toNullable():
-            for name in self.file_format.catalog_entries(spark, self.table):
-                drop_external_table(spark, name)
-        storage.move(self.path, retired)
-        self._register(spark, self._layout(spark).schema())
+    def declare(self, rows: DataFrame, protected: Sequence[str] | None = None) -> str:
+        """Give the target the columns of ``rows`` and its table, but no rows; return its folder."""
+        spark, schema = rows.sparkSession, self.file_format.storable(rows).schema
+        folder = self._declare(spark, schema, protected)
+        self._register(spark, folder, schema)
+        return folder
 
     def adopt(
         self, spark: SparkSession, columns: Sequence[str], protected: Sequence[str] | None = None
@@ -74,12 +60,110 @@ class Target:
         It gets these text columns and its table, and can then be read, appended to and compacted.
         """
         schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
-        self._declare(spark, schema, protected)
-        self._register(spark, schema)
+        self._register(spark, self._declare(spark, schema, protected), schema)
+
+    def rewrite(
+        self, rows: DataFrame, retired_path: str, protected: Sequence[str] | None = None
+    ) -> None:
+        """Replace all rows, maybe by other columns or by what was read after :meth:`settle`.
+
+        A table gets a new generation, to which one step of the catalog switches it: wherever the
+        job stops, readers of the table see all old rows or all new ones. The replaced generation
+        stays for those who are still reading it, until the next rewrite or :meth:`retire`.
+
+        A folder without a table is exchanged by two renames, between which its readers find none;
+        after a stop there, the next use of the target finishes them. Nothing is ever deleted: old
+        folders go under ``retired_path``, on the same file system.
+        """
+        spark = rows.sparkSession
+        log = RunLog(spark, self.path)
+        if unfinished := log.open_runs():
+            raise LayoutError(f"The rows may lack those of run {unfinished[0]}; settle it first.")
+        current = self.settle(spark)
+        if not self.exists(spark):
+            raise LayoutError(f"Nothing has been written to {self.path}.")
+        table = self.check_replaceable(spark) if self.table or current.number else None
+        number, staged = log.next_number(), Target(log.new_folder("files"), None, self.file_format)
+        staged.append(rows, self.protected_columns(spark) if protected is None else protected)
+        if table is None:
+            self._exchange(log.storage, staged.path, f"{retired_path}/{uuid.uuid4().hex}")
+            return
+        generation = Generation(staged.path, number, uuid.uuid4().hex, table, current.quarantines)
+        self.retire(spark, retired_path)
+        log.add(generation)
+        self.switch_to(spark, generation)
+
+    def check_replaceable(self, spark: SparkSession) -> list[str]:
+        """Raise unless the table is free or this target's own; return its database and name."""
+        if self.table is None:
+            raise SettingsError(f"Replacing the rows of {self.path} needs its table.")
+        name, layout = [self.table.database, self.table.table], self._layout(spark)
+        if self.current(spark).table not in ([], name):
+            raise LayoutError(f"{self.path} is published under another name than {self.table}.")
+        if layout.exists():
+            self._check(spark, layout, layout.schema())
+            return name
+        # A first run that was stopped may have left the table behind a view, but not the view.
+        location = self._location(spark, self.table)
+        is_foreign = location and not location.startswith(f"{RunLog(spark, self.path).root}/")
+        if is_foreign or spark.catalog.tableExists(str(self.table)):
+            raise LayoutError(f"{self.table} exists, and isn't the table of {self.path}.")
+        return name
+
+    def switch_to(self, spark: SparkSession, generation: Generation) -> None:
+        """Let a generation's rows and quarantines take effect, by one step of the catalog."""
+        if self.settle(spark).number > generation.number:
+            raise ConcurrentWriteError(f"A later run has replaced {self.table} in the meantime.")
+        schema = self._layout(spark, generation.folder).schema()
+        self.file_format.switch(spark, self.table, generation.folder, schema)
+        RunLog(spark, self.path).confirm(generation)
+
+    def settle(self, spark: SparkSession) -> Generation:
+        """Finish what stopped runs had committed, and return the current generation."""
+        log, current = RunLog(spark, self.path), self.current(spark)
+        log.confirm(current)
+        for run_id in log.open_runs():
+            log.finish(run_id)
+        return current
+
+    def retire(self, spark: SparkSession, retired_path: str) -> None:
+        """Move the rows of all generations before the current one under ``retired_path``."""
+        log, current = RunLog(spark, self.path), self.settle(spark)
+        for old in [*log.generations(), Generation(self.path)]:
+            if old.number < current.number and log.storage.exists(old.folder):
+                log.storage.move(old.folder, f"{retired_path}/{old.number}-{uuid.uuid4().hex}")
+
+    def current(self, spark: SparkSession) -> Generation:
+        """The generation that readers see. Nothing is written."""
+        log = RunLog(spark, self.path)
+        for generation in log.generations():
+            if log.report(generation.run_id) is not None:
+                return generation
+            name = TableName(*generation.table)
+            is_shown = self._location(spark, name) == generation.folder
+            if is_shown and spark.catalog.tableExists(str(name)):
+                return generation
+        return Generation(log.storage.qualified(self.path))
+
+    def folder(self, spark: SparkSession) -> str:
+        """Where the rows lie now."""
+        return self._layout(spark).folder
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows."""
-        return self.file_format.read(spark, [self.path], self._layout(spark).schema())
+        layout = self._layout(spark)
+        return self.file_format.read(spark, [layout.folder], layout.schema())
+
+    def read_with_quarantines(
+        self, spark: SparkSession, generation: Generation | None = None
+    ) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The rows of a generation, by default the current, and by name what its run set aside."""
+        generation = generation or self.current(spark)
+        quarantined = {
+            name: Target(folder, None, Parquet()).read(spark)
+            for name, folder in generation.quarantines.items()
+        }
+        return replace(self, path=generation.folder, table=None).read(spark), quarantined
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether the folder has been given its columns, so that it can be read."""
@@ -90,29 +174,48 @@ class Target:
         return self._layout(spark).protected_columns()
 
     def _check(
-        self, spark: SparkSession, schema: T.StructType, protected: Sequence[str] | None = None
+        self,
+        spark: SparkSession,
+        layout: FolderLayout,
+        schema: T.StructType,
+        protected: Sequence[str] | None = None,
     ) -> None:
-        self._layout(spark).check(schema, protected)
+        layout.check(schema, protected)
         if self.table is not None:
             provider = self.file_format.provider(spark)
             *views, table = self.file_format.catalog_entries(spark, self.table)
-            check_table(spark, table, self.path, schema, provider, views)
+            check_table(spark, table, layout.folder, schema, provider, views)
 
     def _declare(
         self, spark: SparkSession, schema: T.StructType, protected: Sequence[str] | None
-    ) -> None:
-        self._check(spark, schema)
-        self._layout(spark).declare(schema, protected)
-
-    def _register(self, spark: SparkSession, schema: T.StructType) -> None:
+    ) -> str:
+        layout = self._layout(spark)
+        self._check(spark, layout, schema, protected)
+        self.settle(spark)
+        layout.declare(schema, protected)
+        return layout.folder
+
+    def _register(self, spark: SparkSession, folder: str, schema: T.StructType) -> None:
         if self.table is not None:
-            self.file_format.register(spark, self.table, self.path, schema)
+            self.file_format.register(spark, self.table, folder, schema)
 
-    def _layout(self, spark: SparkSession) -> FolderLayout:
+    def _location(self, spark: SparkSession, name: TableName) -> str | None:
+        external = self.file_format.catalog_entries(spark, name)[-1]
+        return describe_table(spark, external).get("location")
+
+    def _layout(self, spark: SparkSession, folder: str | None = None) -> FolderLayout:
         storage = Storage(spark, self.path)
         if not storage.exists(self.path) and storage.exists(self._successor):
             storage.move(self._successor, self.path)
-        return FolderLayout(storage, self.path, type(self.file_format).__name__)
+        folder = folder or self.current(spark).folder
+        return FolderLayout(storage, folder, type(self.file_format).__name__)
+
+    def _exchange(self, storage: Storage, staged: str, retired: str) -> None:
+        if storage.exists(self._successor):
+            storage.move(self._successor, f"{retired}-abandoned")
+        storage.move(staged, self._successor)
+        storage.move(self.path, retired)
+        storage.move(self._successor, self.path)
 
     @property
     def _successor(self) -> str:

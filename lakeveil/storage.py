@@ -4,17 +4,22 @@ This is the only module that deletes anything, and it deletes only what lies in
 :meth:`Storage.new_folder` named in the same run.
 """
 
+import codecs
 import json
 import posixpath
+import re
 import tempfile
 import uuid
+from contextlib import closing
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lakeveil.errors import ConcurrentWriteError, SettingsError
+from lakeveil.errors import ConcurrentWriteError, SettingsError, SourceError
 
 _OWN_FOLDERS: set[str] = set()
+_DECOMPRESSING_STREAMS = "org.apache.spark.sql.execution.datasources.CodecStreams"
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -35,8 +40,8 @@ class Storage:
     def __init__(self, spark: SparkSession, root: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(root).getFileSystem(settings)
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(self._settings)
 
     def qualified(self, path: str) -> str:
         """The absolute spelling of a path, with its scheme."""
@@ -64,23 +69,38 @@ class Storage:
             "bytes": self._fs.getContentSummary(self._path(folder)).getLength(),
         }
 
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def first_line(self, url: str, line_end: str | None, max_bytes: int) -> bytes | None:
+        """The first line that Spark would read from a file, if it has one; little more is read."""
+        ending = re.compile(re.escape(line_end.encode()) if line_end else rb"[\r\n]")
+        to_uri, open_stream = self._line_readers
+        head = b""
+        with closing(open_stream(self._settings, self._path(to_uri(url)))) as stream:
+            while not ending.search(head) and (more := stream.readNBytes(len(head) + 512)):
+                if len(head) > max_bytes:
+                    raise SourceError(f"The first line of {url} has over {max_bytes} bytes.")
+                head += more
+        head = head.removeprefix(codecs.BOM_UTF8)
+        return ending.split(head, maxsplit=1)[0] if head else None
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file, which readers see whole or not at all."""
+        draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._path(draft), False)) as stream:
+            stream.write(content)
+        self.move(draft, path)
+
     def read_json(self, path: str) -> Any:
         """The content of a small bookkeeping file."""
-        stream = self._fs.open(self._path(path))
-        try:
-            return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
+        return json.loads(self.read_bytes(path))
 
     def write_json(self, path: str, content: Any) -> None:
         """Create a small bookkeeping file, which readers see whole or not at all."""
-        draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        self.move(draft, path)
+        self.write_bytes(path, json.dumps(content).encode())
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder to a name that is still free."""
@@ -110,6 +130,11 @@ class Storage:
             self._fs.mkdirs(self._path(folder))
             self._fs.deleteOnExit(self._path(folder))
 
+    @cached_property
+    def _line_readers(self) -> tuple[Any, Any]:
+        streams = getattr(self._jvm, _DECOMPRESSING_STREAMS)
+        return getattr(self._jvm, "java.net.URI"), streams.createInputStream
+
     def _visible(self, folder: str) -> list[tuple[str, Any]]:
         if not self.exists(folder):
             return []

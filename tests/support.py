@@ -2,15 +2,18 @@
 
 import hashlib
 import hmac
+import itertools
 import json
 import tempfile
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.functions.secret import Secret
@@ -18,6 +21,8 @@ from lakeveil.operators.protect import Tokenizer
 from lakeveil.service.client import RetryPolicy, ServiceClient
 from lakeveil.service.protector import ServiceProtector
 from lakeveil.service.standin import digest_service
+from lakeveil.sinks import formats
+from lakeveil.storage import Storage
 
 KEY = "made-up-key"
 SECRET = Secret(KEY)
@@ -172,4 +177,48 @@ def session_settings(spark, settings):
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            spark.conf.unset(name)
+            if value is not None:
+                spark.conf.set(name, value)
+
+
+class Killed(BaseException):
+    """Stands for the death of the job's process, after which not even a handler runs."""
+
+
+@contextmanager
+def after_each_step(action):
+    """Call ``action`` after every write, rename and change to the catalog that a block makes."""
+
+    def followed(step, changes=lambda *arguments: True):
+        def run(*arguments, **options):
+            result = step(*arguments, **options)
+            if changes(*arguments):
+                action()
+            return result
+
+        return run
+
+    def is_change(_, statement):
+        return statement.startswith(("CREATE", "ALTER", "DROP"))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Storage, "move", followed(Storage.move))
+        patch.setattr(formats.FileFormat, "append", followed(formats.FileFormat.append))
+        patch.setattr(formats, "take_definition", followed(formats.take_definition))
+        patch.setattr(SparkSession, "sql", followed(SparkSession.sql, is_change))
+        yield
+
+
+def is_killed_after(steps, job):
+    """Run a job until it has taken so many steps, and say whether that was before its end."""
+    taken = itertools.count(1)
+
+    def kill():
+        if next(taken) >= steps:
+            raise Killed
+
+    with suppress(Killed), after_each_step(kill):
+        job()
+        return False
+    return True

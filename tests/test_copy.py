@@ -21,7 +21,8 @@ from lakeveil.sinks.formats import Parquet, PlainDelimited
 from lakeveil.sinks.target import Target
 from lakeveil.sources.catalog import CatalogSource
 from lakeveil.sources.csv import CsvSource
-from lakeveil.sources.lines import ExportFiles, ExportSource
+from lakeveil.sources.exports import ExportSource
+from lakeveil.sources.lines import ExportFiles
 from tests.support import (
     SECRET,
     TOKENIZER,
@@ -356,7 +357,8 @@ def test_previews_and_faulty_settings_write_nothing(spark, settings_file, tmp_pa
     shown = capsys.readouterr().out
     assert answer("name", "Ada")[:15] in shown and "Ada" not in shown and "previewed" in shown
     assert main([settings_file("EncryptColumnNames=nmae"), "--stand-in"]) == 2
-    for line, complaint in [("", "APIJarIP"), ("APIJarIP: host", "Line 10"), ("a=b\\", "Line 10")]:
+    faults = {"": "APIJarIP", "a=\\u12": "Line 10", "service.max_records: 0": "above 0"}
+    for line, complaint in faults.items():
         with pytest.raises(SystemExit):
             main([settings_file(line)])
         assert complaint in capsys.readouterr().err

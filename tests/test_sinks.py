@@ -87,7 +87,17 @@ for table, file_format in [("plain", PlainDelimited()), ("quoted", QuotedCsv())]
         Target(table, TableName("lake", table), file_format).append(spark.createDataFrame(rows))
     assert sorted(map(tuple, spark.table(f"lake.{table}").collect())) == sorted(rows * 2)
     assert spark.catalog.getTable(f"lake.{table}").tableType == "EXTERNAL"
+    target = Target(table, TableName("lake", table), file_format)
+    for replacement in ("'4' AS _1, '' AS _2", "'5' AS other", "'6' AS other"):
+        new_rows = spark.sql(f"SELECT {replacement}")
+        target.rewrite(new_rows, "retired")
+        target.append(new_rows)
+        for session in (spark, spark.newSession()):
+            stored = session.table(f"lake.{table}")
+            assert (stored.columns, stored.collect()) == (new_rows.columns, new_rows.collect() * 2)
+    assert spark.catalog.getTable(f"lake.{table}").tableType == "EXTERNAL"
 assert "LazySimpleSerDe" in spark.sql("SHOW CREATE TABLE lake.plain AS SERDE").first()[0]
+assert len(spark.catalog.listTables("lake")) == 2
 """
 
 
