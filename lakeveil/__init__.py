@@ -13,13 +13,18 @@ from lakeveil.functions.secret import Secret
 from lakeveil.operators.checkpoints import temporary_scratch
 from lakeveil.operators.protect import DigitEncryptor, Encryptor, Tokenizer, preview, protect_rows
 from lakeveil.plans.copy import copy_rows, copy_table
+from lakeveil.plans.data_keys import DataKeys, copy_under_data_keys
+from lakeveil.plans.refresh import prepare_refresh, refresh_table
+from lakeveil.plans.rotation import Keyring
 from lakeveil.service.client import RetryPolicy, ServiceClient
 from lakeveil.service.dictionary import AnswerMemory, DistinctValueProtector
 from lakeveil.service.http import HttpTransport
+from lakeveil.service.order import OrderCheck
 from lakeveil.service.protector import ServiceProtector
 from lakeveil.sinks.catalog import TableName
 from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
 from lakeveil.sinks.target import Target
+from lakeveil.sinks.versioned import VersionedTable
 from lakeveil.sources.catalog import CatalogSource
 from lakeveil.sources.csv import CsvSource
 from lakeveil.sources.database import DatabaseSource
@@ -28,11 +33,14 @@ __all__ = [
     "AnswerMemory",
     "CatalogSource",
     "CsvSource",
+    "DataKeys",
     "DatabaseSource",
     "DigitEncryptor",
     "DistinctValueProtector",
     "Encryptor",
     "HttpTransport",
+    "Keyring",
+    "OrderCheck",
     "Parquet",
     "PlainDelimited",
     "QuotedCsv",
@@ -43,10 +51,14 @@ __all__ = [
     "TableName",
     "Target",
     "Tokenizer",
+    "VersionedTable",
     "copy_rows",
     "copy_table",
+    "copy_under_data_keys",
+    "prepare_refresh",
     "preview",
     "protect_rows",
+    "refresh_table",
     "temporary_scratch",
 ]
 
