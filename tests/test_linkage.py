@@ -135,6 +135,7 @@ def test_retyped_people_are_matched_but_their_relatives_are_not(spark):
         (1, "Zoë", "Stone", "1990-01-12", "z.stone7@x.org"),
         (2, "Bo", "Reed", "1984-02-29", "unknown@example.com"),
         (3, long_name, long_name, "1970-07-07", None),
+        (4, "Mario", "Fernandez de la Torre Quintanilla", "1975-03-04", "mario@x.org"),
     ]
     cases = [
         (("Zxx", "Stxxe", "1990-12-01", "zstone7@y.org"), 1, "mailbox_and_birthday"),
@@ -146,6 +147,12 @@ def test_retyped_people_are_matched_but_their_relatives_are_not(spark):
         (("Z.", "Stone", "1990-01-12", None), 1, "initial_and_birthday"),
         (("Zoe", "Stone", "1990-01-42", None), 1, "mistyped_birthday"),
         ((long_name[1:], f"x{long_name}", "1970-07-07", None), 3, "both_names_misspelt"),
+        (("Zeo", None, None, "z.ston7@x.org"), 1, "mailbox_and_first_name_misspelt"),
+        (("Z.", None, "1990", "z.ston7@x.org"), 1, "misspelt_mailbox_initial_and_year"),
+        (("Z.", "Stnoe", "01/12/1990", None), 1, "initial_and_misspelt_last_name"),
+        (("Zeo", "Stnoe", "1990-01-17", None), 1, "slips_in_names_and_birthday"),
+        (("Zeo", "Stnoe", "1991-01-17", None), None, None),
+        (("Maria", "Fernandez de la Torre Garcia", "1975-03-04", "mfg@y.org"), None, None),
         (("Max", "Stone", "1961-05-06", "z.stone7@x.org"), None, None),
         (("Bo", "Other", "2001-03-04", "unknown@example.com"), None, None),
     ]
@@ -180,4 +187,5 @@ def test_every_retyped_line_gets_one_outcome_and_most_are_found(spark, data_dir)
     lines = attach_headers(load(spark, data_dir, "retyped_lines")).select("file_id", "line_no")
     linked = link_retyped_people(spark, data_dir).collect()
     assert bag([row[:2] for row in linked]) == bag(lines)
-    assert 0.55 < sum(row.status != "unmatched" for row in linked) / len(linked) < 0.8
+    # About three quarters of the lines are of people with a profile.
+    assert 0.9 * 0.75 < sum(row.status != "unmatched" for row in linked) / len(linked) < 0.8
