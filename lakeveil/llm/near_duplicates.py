@@ -7,7 +7,9 @@ reaches the threshold. A class is a connected component of those links. No pairs
    those ties are the *groups* in which links can lie.
 2. A group's texts meet in one task, which checks the pairs that share a band and aren't connected
    yet. A group too large for a task is cut into blocks, and each block meets the first.
-3. A text of such a group is done if too few of its shingles occur outside its class for any further
+3. A text of such a group also meets the one to which its smallest buckets tie it. That finds its
+   near copy among many texts that share no more than a template.
+4. A text of such a group is done if too few of its shingles occur outside its class for any further
    link. Of the rest, only the blocks outside the main class have to meet all other blocks.
 """
 
@@ -106,21 +108,28 @@ def _labels(components: DataFrame, name: str) -> DataFrame:
     return components.select(F.col("node").alias("doc_id"), F.col("parent").alias(name))
 
 
-def _candidate_groups(sketches: DataFrame) -> DataFrame:
-    """The ``group`` of each ``doc_id`` that shares a band with another."""
+def _ties(sketches: DataFrame) -> ScratchTable:
+    """Each ``node`` and least id of one of its buckets; small buckets add the most ``strength``."""
     entries = sketches.select(F.explode("bands").alias("band"), F.col("doc_id").alias("node"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("parent"), F.count("*").alias("size"))
-    shared = store(buckets.where("size > 1").drop("size"))
-    ties = skew_join(entries, shared.rows, "band").where("node != parent").drop("band").distinct()
-    followers = _labels(connected_components(ties), "group")
+    shared = store(buckets.where("size > 1"))
+    tied = skew_join(entries, shared.rows, "band").where("node != parent")
+    ties = store(tied.groupBy("node", "parent").agg(F.sum(1 / F.col("size")).alias("strength")))
     shared.discard()
+    return ties
+
+
+def _candidate_groups(ties: DataFrame) -> DataFrame:
+    """The ``group`` of each ``doc_id`` that shares a band with another."""
+    followers = _labels(connected_components(ties), "group")
     leaders = followers.select(F.col("group").alias("doc_id"), "group").distinct()
     return followers.unionByName(leaders)
 
 
 def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect just the ids that the links between different texts connect."""
-    grouped = store(sketches.drop("digest").join(_candidate_groups(sketches), "doc_id"))
+    ties = _ties(sketches)
+    grouped = store(sketches.drop("digest").join(_candidate_groups(ties.rows), "doc_id"))
     cost = (F.length("text") + _CHARS_PER_TEXT).alias("cost")
     with_texts = texts.join(grouped.rows, ROW_KEY).dropDuplicates(ROW_KEY)
     members = store(with_texts.select("*", cost, F.col("doc_id").alias("class_id")))
@@ -134,14 +143,39 @@ def _links(texts: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
 
     large_groups = sizes.rows.where("blocks > 1")
     if not large_groups.isEmpty():
-        large = skew_join(members.rows, large_groups, "group", "left_semi").drop("class_id")
-        classes = _labels(connected_components(links), "class_id")
-        classed = large.join(classes, "doc_id", "left").withColumn(
-            "class_id", F.coalesce("class_id", "doc_id")
-        )
-        links = links.unionByName(_remaining_links(classed, similarity))
-    members.discard()
-    sizes.discard()
+        large = skew_join(members.rows, large_groups, "group", "left_semi")
+        links = links.unionByName(_tied_links(_classed(large, links), ties.rows, similarity))
+        links = links.unionByName(_remaining_links(_classed(large, links), similarity))
+    for table in (ties, members, sizes):
+        table.discard()
+    return links
+
+
+def _classed(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with the ``class_id`` that the links so far give them."""
+    classes = _labels(connected_components(links), "class_id")
+    classed = members.drop("class_id").join(classes, "doc_id", "left")
+    return classed.withColumn("class_id", F.coalesce("class_id", "doc_id"))
+
+
+def _tied_links(classed: DataFrame, ties: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links that show when each text meets its strongest tie, if that is of another class.
+
+    The texts of one such parent are cut into blocks, and only the parent is copied to each.
+    """
+    strongest = ties.groupBy("node").agg(F.max(F.struct("strength", "parent")).parent)
+    places = classed.select("doc_id", "class_id", "cost")
+    parents = places.selectExpr("doc_id AS parent", "class_id AS parent_class").distinct()
+    asking = store(places.join(strongest.toDF("doc_id", "parent"), "doc_id"))
+    apart = store(skew_join(asking.rows, parents, "parent").where("class_id != parent_class"))
+    sizes = store(apart.rows.groupBy("parent").agg(_blocks(F.sum("cost"), similarity, "blocks")))
+    block = F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
+    guests = skew_join(apart.rows, sizes.rows, "parent").select("doc_id", "parent", block)
+    hosts = sizes.rows.selectExpr("parent AS doc_id", "parent", "explode(sequence(0, blocks - 1))")
+    seats = guests.union(hosts).select("doc_id", F.struct("parent", "block").alias("tile"))
+    links = _linked_in_tiles(classed.join(seats.distinct(), "doc_id"), similarity)
+    for table in (asking, apart, sizes):
+        table.discard()
     return links
 
 

@@ -34,8 +34,6 @@ URL_RULES = (
     urls.UrlRule("allow", "com", "/fr/"),
     urls.UrlRule("block", "com", "/de/"),
 )
-# Words in the host names of gambling, adult, pharmacy, advertising and spam sites.
-UNWANTED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "poker", "porn", "spam", "xxx")
 END_OF_DOCUMENT = 2
 QUALITY_CUTOFF = 0.3
 HITS_PER_ITEM = 20
@@ -85,6 +83,19 @@ def classify_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_documents(spark, data_dir)).select("doc_id", "class_id")
 
 
+SIMILAR_PAIRS_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(lower(text), '[^\x20\x09-\x0D]+') AS words FROM documents),
+shingles AS (
+    SELECT doc_id, shingle, count(*) AS uses, sum(count(*)) OVER (PARTITION BY doc_id) AS total
+    FROM (SELECT doc_id, unnest([hash(words[n:n + 4]) FOR n IN range(1, greatest(len(words) - 3, 2))
+        ]) AS shingle FROM split) GROUP BY doc_id, shingle)
+SELECT a.doc_id AS one, b.doc_id AS other
+FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id < b.doc_id
+GROUP BY one, other, a.total, b.total
+HAVING 9 * sum(least(a.uses, b.uses)) >= 4 * (a.total + b.total)"""
+
+
 def dedup_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the 13-word passages that an earlier one has."""
     cut = remove_repeated_passages(_documents(spark, data_dir))
@@ -112,13 +123,6 @@ SELECT doc_id, count(word) AS n_words, count(word) FILTER (is_removed) AS n_remo
 FROM split LEFT JOIN marked USING (doc_id) GROUP BY doc_id"""
 
 
-def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every page's URL by the rules, or by trees that learnt from unwanted host names."""
-    pages = load(spark, data_dir, "pages").select("page_id", "url")
-    model = urls.train_url_model(urls.label_by_host_words(pages, UNWANTED_HOST_WORDS))
-    return urls.judge_urls(pages, URL_RULES, model).drop("url")
-
-
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every document's measurements and failure bits, and apply the standard policy."""
     ledger = quality.write_ledger(_documents(spark, data_dir), scratch_folder(spark, "ledger"))

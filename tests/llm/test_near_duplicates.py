@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeveil.llm import near_duplicates
 from lakeveil.llm.darts import shingle_cells, signatures
 from lakeveil.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
+from lakeveil.llm.queries import SIMILAR_PAIRS_SQL, classify_near_duplicates
 from tests.llm.support import (
     assert_carried,
     documents,
@@ -19,6 +20,7 @@ from tests.llm.support import (
     weighted_jaccard,
     words_of,
 )
+from tests.support import run_sql
 
 
 def signed(texts, size):
@@ -96,6 +98,31 @@ def test_families_with_one_template_need_not_meet_again(spark):
     assert {row.doc_id for row in linkable} == set(range(0, 31, 3))
 
 
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
+    template, shuffled, compare = prose("template", 140), [], near_duplicates._linked_in_tiles
+
+    def counting(members, similarity):
+        shuffled[-1] += members.count()
+        return compare(members, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_linked_in_tiles", counting)
+    for count in (1000, 4000):
+        pages = [f"{template} {prose(n, 60)}" for n in range(count)]
+        rows = enumerate([*pages, *(edited(page, n, 2) for n, page in enumerate(pages))])
+        shuffled.append(0)
+        classes = near_duplicate_classes(documents(spark, rows), Similarity(block_chars=500_000))
+        assert classes.where(f"class_id = doc_id % {count}").count() == 2 * count
+    assert shuffled[1] < 4.8 * shuffled[0]
+
+
+def test_every_pair_of_the_documents_at_the_threshold_is_in_one_class(spark, data_dir):
+    classes = dict(classify_near_duplicates(spark, data_dir).collect())
+    pairs = run_sql(SIMILAR_PAIRS_SQL, data_dir).to_pylist()
+    assert len(pairs) > 50 and all(classes[pair["one"]] == classes[pair["other"]] for pair in pairs)
+    linked = {doc_id for pair in pairs for doc_id in pair.values()}
+    assert all(doc_id in linked for doc_id, class_id in classes.items() if doc_id != class_id)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose("kept", 100)
     rows = [(7, text), (7, text), (9, edited(text, 1, 1)), (3, None), (4, ""), (None, text)]
