@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,8 @@ _SAMPLE_FRACTION = 0.02
 _MIN_HOT_RUNS = 20
 # A minimiser is hot when it would fill more than this part of a bucket.
 _SHARES_PER_BUCKET = 4
+# Hot minimisers are marked in a bitmap of this many 64-bit words, whatever the size of the corpus.
+_HOT_WORDS = 1 << 20
 # Where a super-k-mer comes from: its row, and its first word and length there.
 _ORIGIN = {"doc_id": np.int64, "checksum": np.int32, "start": np.int32, "length": np.int32}
 
@@ -54,6 +57,22 @@ class _Runs(NamedTuple):
     keys: np.ndarray
 
 
+class _HotSet(NamedTuple):
+    """The words of the bitmap that aren't zero.
+
+    A minimiser that shares a hot one's bit counts as hot, which moves more text but loses nothing.
+    """
+
+    places: np.ndarray
+    words: np.ndarray
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key's bit is set."""
+        bitmap = np.zeros(_HOT_WORDS, np.uint64)
+        bitmap[self.places] = self.words.view(np.uint64)
+        return (bitmap[(keys >> 6) % _HOT_WORDS] >> (keys & 63) & 1).astype(bool)
+
+
 def repeated_spans(docs: DataFrame, window: int = 13, bucket_words: int = 2_000_000) -> DataFrame:
     """The ``spans`` of each row whose windows also start in a document with a smaller id.
 
@@ -62,9 +81,10 @@ def repeated_spans(docs: DataFrame, window: int = 13, bucket_words: int = 2_000_
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     buckets, hot = _plan_buckets(texts, window, bucket_words)
+    shared = docs.sparkSession.sparkContext.broadcast(hot)
     # Parcels depend on which rows share a batch, and a task that is run again must send the same.
     parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
-        partial(_pack, window, buckets, hot), "bucket int, size int, parcel binary"
+        partial(_pack, window, buckets, shared), "bucket int, size int, parcel binary"
     )
     spans = (
         parcels.repartitionById(min(buckets, shuffle_partitions(docs.sparkSession)), "bucket")
@@ -104,15 +124,15 @@ def remove_repeated_passages(
     return marked.withColumns({name: result[name] for name in cut.returnType.names})
 
 
-def _plan_buckets(texts: DataFrame, window: int, bucket_words: int) -> tuple[int, np.ndarray]:
-    """The number of buckets and the hot minimisers, of which there are at most four per bucket.
+def _plan_buckets(texts: DataFrame, window: int, bucket_words: int) -> tuple[int, _HotSet]:
+    """The number of buckets and the hot minimisers.
 
     They come from a sample, which affects only the balance of the buckets.
     """
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = _super_kmers(split_words(batch["text"]), window, np.empty(0, np.uint64))
+            runs = _super_kmers(split_words(batch["text"]), window)
             yield pa.record_batch({"key": runs.keys.view(np.int64), "length": runs.lengths})
 
     runs = texts.sample(_SAMPLE_FRACTION, seed=1).mapInArrow(list_runs, "key long, length long")
@@ -123,12 +143,13 @@ def _plan_buckets(texts: DataFrame, window: int, bucket_words: int) -> tuple[int
     buckets = max(needed, shuffle_partitions(texts.sparkSession))
     share = total / buckets / _SHARES_PER_BUCKET
     is_hot = (F.col("load") > share) & (F.col("runs") >= _MIN_HOT_RUNS)
-    hot = loads.rows.where(is_hot).select("key").toArrow()["key"].to_numpy()
+    by_place = loads.rows.where(is_hot).groupBy(F.shiftrightunsigned("key", 6) % _HOT_WORDS)
+    marked = by_place.agg(F.expr("bit_or(shiftleft(1L, int(key & 63)))")).toArrow()
     loads.discard()
-    return buckets, hot.view(np.uint64)
+    return buckets, _HotSet(*(column.to_numpy() for column in marked.columns))
 
 
-def _super_kmers(words: Words, window: int, hot: np.ndarray) -> _Runs:
+def _super_kmers(words: Words, window: int, hot: _HotSet | None = None) -> _Runs:
     """Runs of windows with one key: their minimiser or, where that is hot, their own hash."""
     starts, rows = window_starts(words.offsets, window)
     hashes = words.hashes()
@@ -137,7 +158,7 @@ def _super_kmers(words: Words, window: int, hot: np.ndarray) -> _Runs:
     for _ in range(window - run_words):
         least = np.minimum(least[:-1], least[1:])
     keys = least[starts]
-    if (is_hot := np.isin(keys, hot)).any():
+    if hot and len(hot.places) and (is_hot := hot.holds(keys)).any():
         keys[is_hot] = window_hashes(hashes, window)[starts[is_hot]]
     begins = np.ones(len(keys), bool)
     begins[1:] = (keys[1:] != keys[:-1]) | (rows[1:] != rows[:-1])
@@ -147,7 +168,7 @@ def _super_kmers(words: Words, window: int, hot: np.ndarray) -> _Runs:
 
 
 def _pack(
-    window: int, buckets: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
+    window: int, buckets: int, hot: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Turn each batch into one compressed parcel of super-k-mers per bucket.
 
@@ -157,7 +178,7 @@ def _pack(
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         words = split_words(batch["text"])
-        runs = _super_kmers(words, window, hot)
+        runs = _super_kmers(words, window, hot.value)
         if not len(runs.keys):
             continue
         packed = words.joined(ranges(runs.starts, runs.lengths), offsets_of(runs.lengths))

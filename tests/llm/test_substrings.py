@@ -1,6 +1,7 @@
 """Substring deduplication against a dictionary of all windows."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -67,11 +68,24 @@ def test_few_different_words_and_hot_minimisers(spark, monkeypatch, width):
     check(spark, rows, width, bucket_words=500)
 
 
+@pytest.mark.parametrize("bitmap_words", [2, 1 << 20])
+def test_hot_minimisers_take_a_fixed_space_and_are_all_known(spark, monkeypatch, bitmap_words):
+    settings = {"_HOT_WORDS": bitmap_words, "_SAMPLE_FRACTION": 1.0}
+    for name, value in settings.items():
+        monkeypatch.setattr(substrings, name, value)
+    text = prose("hot", 300)
+    texts = documents(spark, [(n, text) for n in range(30)]).select("text")
+    _, hot = substrings._plan_buckets(texts, 13, bucket_words=100)
+    keys = substrings._super_kmers(words.split_words(pa.array([text])), 13).keys
+    assert 0 < len(hot.places) <= bitmap_words and hot.holds(keys).all()
+    assert not hot.holds(keys + np.uint64(1)).all()
+
+
 def test_a_passage_of_many_documents_reaches_its_buckets_once_per_batch():
     batch = pa.record_batch(
         {"doc_id": np.arange(500), "checksum": np.zeros(500, "i4"), "text": [prose(1, 50)] * 500}
     )
-    parcels = pa.Table.from_batches(substrings._pack(13, 8, np.empty(0, np.uint64), [batch]))
+    parcels = pa.Table.from_batches(substrings._pack(13, 8, SimpleNamespace(value=None), [batch]))
     origin, sent = substrings._unpack(parcels)
     assert set(origin["doc_id"][np.diff(sent.offsets) > 0]) == {0}
     assert max(parcels["size"].to_pylist()) < 0.25 * len(origin["doc_id"])
