@@ -27,6 +27,17 @@ from lakeveil.llm.words import as_lists, as_packed, list_offsets, offsets_of
 # The pattern by which GPT-2 style vocabularies split text into pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and digits that Unicode has gained since version 16.0, by which tiktoken splits text.
+_LATER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+# A code point that no version of Unicode assigns.
+_UNASSIGNED = "\uffff"
+
 _REMEMBERED_PIECES = 650_000
 _REMEMBERED_PAIRS = 300_000
 _LONGEST_REMEMBERED_PIECE = 64
@@ -113,7 +124,9 @@ class BacktrackingEncoder(dict):
 
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         super().__init__()
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
+        spelt = regex.sub(r"\s*(\w+)", lambda code: chr(int(code[1], 16)), _LATER_CODE_POINTS)
+        self._later = regex.compile(f"[{spelt}]")
         self._spellings = [token.decode("latin-1") for token in tokens]
         self._ranks = {spelling: rank for rank, spelling in enumerate(self._spellings) if spelling}
         self._fit = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
@@ -126,10 +139,19 @@ class BacktrackingEncoder(dict):
 
     def encode_batch(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        packed = [b"".join(map(self.__getitem__, self._split(text))) for text in texts.to_pylist()]
+        has_later = pc.match_substring_regex(texts, self._later.pattern).to_pylist()
+        piece_lists = map(self._split, texts.to_pylist(), has_later)
+        packed = [b"".join(map(self.__getitem__, pieces)) for pieces in piece_lists]
         lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         return as_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of(lengths))
 
+    def _split(self, text: str, has_later: bool) -> list[str]:
+        """A text's pieces, with later additions to Unicode taken as unassigned."""
+        if not has_later:
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(self._later.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def __missing__(self, piece: str) -> bytes:
         spelling = piece.encode().decode("latin-1")
         whole = self._ranks.get(spelling)
