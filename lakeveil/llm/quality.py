@@ -101,7 +101,8 @@ def evaluate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Add the ``MEASUREMENTS`` of each whole text, and ``failed_bits`` with one bit per rule.
 
     Rows are judged on their own, so ids may be null or repeated. A null or empty text measures
-    zero throughout and fails only ``few_words``.
+    zero throughout and fails only ``few_words``. The column's metadata, which Parquet keeps, says
+    what each bit stands for.
     """
     if len(rules) > 63:
         raise ValueError("A ledger holds at most 63 rules.")
@@ -114,7 +115,8 @@ def evaluate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         bits = bits.bitwiseOR(F.when(F.expr(rule.fails), 1 << position).otherwise(0))
     rows = docs.withColumn("failed_bits", measured)
     rows = rows.withColumns({name: F.col("failed_bits")[name] for name in MEASUREMENTS})
-    return rows.withColumn("failed_bits", bits)
+    recorded = {"rules": [f"{name}: {fails}" for name, fails in rules]}
+    return rows.withColumn("failed_bits", bits).withMetadata("failed_bits", recorded)
 
 
 def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -127,7 +129,11 @@ def write_ledger(docs: DataFrame, path: str, rules: Sequence[Rule] = RULES) -> D
 def apply_policy(
     ledger: DataFrame, policy: Policy = STANDARD, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """Add whether each row is ``kept``, and the ``policy`` version that says so."""
+    """Add whether each row is ``kept``, and the ``policy`` version that says so.
+
+    A ledger is refused if one of the policy's rules wasn't evaluated for it as ``rules`` has it.
+    """
+    _require_evaluated(ledger, rules, policy.mask(rules))
     return ledger.withColumns({"kept": policy.keeps(rules), "policy": F.lit(policy.version)})
 
 
@@ -146,6 +152,7 @@ def ablations(
     other rule of the policy: they come back if it is dropped, or go if it is added. ``failed_with``
     has the bits of all rules that they ever fail together with it.
     """
+    _require_evaluated(ledger, rules, ~0)
     patterns = ledger.groupBy("failed_bits").agg(
         F.count("*").alias("rows"), F.sum("n_words").alias("words")
     )
@@ -175,6 +182,13 @@ def ablations(
     )
 
 
+def _require_evaluated(ledger: DataFrame, rules: Sequence[Rule], mask: int) -> None:
+    recorded = dict(enumerate(ledger.schema["failed_bits"].metadata.get("rules", [])))
+    for position, (name, fails) in enumerate(rules):
+        if mask >> position & 1 and recorded.get(position) != f"{name}: {fails}":
+            raise ValueError(f"The ledger is stale: it has no bit for rule {name} as it is now.")
+
+
 def _measure(texts: pa.Array) -> pa.Array:
     words = split_words(texts)
 

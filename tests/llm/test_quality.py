@@ -65,6 +65,20 @@ def test_policies_and_ablations_need_only_the_stored_bits(spark, tmp_path):
         quality.Policy("typo-1", ("no_such_rule",)).mask()
 
 
+def test_a_ledger_that_lacks_a_policys_rules_is_refused(spark, tmp_path):
+    quality.write_ledger(documents(spark, [(1, "text")]), f"{tmp_path}/ledger", quality.RULES[:2])
+    ledger = spark.read.parquet(f"{tmp_path}/ledger")
+    assert not quality.apply_policy(ledger, quality.BASE).first().kept
+    reworded = (quality.Rule("few_words", "n_words < 1"), *quality.RULES[1:])
+    for use in (
+        lambda: quality.apply_policy(ledger, quality.STANDARD),
+        lambda: quality.apply_policy(ledger, quality.BASE, reworded),
+        lambda: quality.ablations(ledger, [quality.BASE]),
+    ):
+        with pytest.raises(ValueError, match="stale"):
+            use()
+
+
 def test_filtering_is_one_pass_and_keeps_the_columns(spark):
     docs = documents(spark, [*enumerate(JUNK), (None, prose(2, 50)), (50, None)], ["n_words"])
     kept = quality.keep_passing(docs)
