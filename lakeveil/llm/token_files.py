@@ -50,6 +50,9 @@ _MAGIC = b"LVPFOR01"
 _FOOTER = "<qqq8s"
 _FOOTER_BYTES = struct.calcsize(_FOOTER)
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("is_null", "?"), ("n_tokens", "<i8")])
+# Hadoop's schemes for the file systems that Arrow opens, with Arrow's names for them.
+_ARROW_SCHEMES = {name: name for name in ("file", "hdfs", "viewfs", "gs", "abfs", "abfss", "s3")}
+_ARROW_SCHEMES |= {"s3a": "s3", "s3n": "s3"}
 _MANIFEST = "task int, number int, file string, n_docs long, n_tokens long"
 _TOKENS_PER_READ = 1 << 20
 _REMEMBERED_BYTES = 64 << 20
@@ -104,7 +107,7 @@ def write_token_files(
     texts decide. A null or empty text is just the end id. An empty table gives no files.
     """
     spark = docs.sparkSession
-    folder = Storage(spark, path).qualified(path)
+    folder = _reachable(spark, path)
     # Even identical rows can be cut between tasks, by the partition that they come from.
     texts = keyed_texts(docs).withColumn("origin", F.spark_partition_id())
     in_order = texts.repartitionByRange("doc_id", "checksum", "origin").sortWithinPartitions(
@@ -121,7 +124,7 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     These are a list or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
     """
-    folder = Storage(spark, path).qualified(path)
+    folder = _reachable(spark, path)
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     # The manifest has one short row per file, so one task can add it up.
     earlier = Window.orderBy("task", "number").rowsBetween(Window.unboundedPreceding, -1)
@@ -190,6 +193,15 @@ class _FileWriter:
         self._sizes.append(sizes)
 
 
+def _reachable(spark: SparkSession, path: str) -> str:
+    """A folder's address as Arrow knows it. One that tasks couldn't open is refused at once."""
+    absolute = path if "://" in path else Storage(spark, path).qualified(path)
+    scheme, _, rest = absolute.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"Token files need one of the file systems {', '.join(_ARROW_SCHEMES)}.")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
+
 def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
     """Hadoop spells a local path with its scheme but, unlike a URI, without escapes."""
     return fs.FileSystem.from_uri(folder.removeprefix("file:"))
