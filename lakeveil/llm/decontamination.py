@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeveil.llm.documents import ROW_KEY, attach, keyed_texts, store, whole_text
+from lakeveil.llm.documents import ROW_KEY, attach, keyed_texts, store, whole_text, without
 from lakeveil.llm.tiling import Tile, greedy_tiles
 from lakeveil.llm.words import owners, ranges, split_words, window_hashes, window_starts
 
@@ -89,9 +89,8 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
     """The rows into which no item has leaked, with their own columns."""
-    rows = docs.select("doc_id", "text", F.struct("*").alias("document"))
-    flagged = flag_contaminated(rows, benchmark, overlap)
-    return flagged.where("NOT contaminated").select("document.*")
+    leaked = store(find_leaks(docs, benchmark, overlap).select(*ROW_KEY).distinct())
+    return without(docs, leaked.rows)
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

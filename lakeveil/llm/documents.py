@@ -4,7 +4,8 @@ These rules hold wherever an operator doesn't say otherwise:
 
 - A null text is an empty one. Bytes that aren't UTF-8 become U+FFFD. No text is ever cut short.
 - Rows that share a ``doc_id`` are one document. Each of its texts gets its own result, and
-  repeated rows get the same.
+  repeated rows get the same. The texts of one id, or of none, are told apart by a 32-bit hash, so
+  two of them share a result once in four billion pairs: give texts ids of their own if you can.
 - Other columns are carried along unread. One that is named like a result column is replaced.
 - An empty table gives an empty result with the usual columns.
 """
@@ -58,6 +59,16 @@ def attach(docs: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(results.hint("merge"), "row_key", "left").select("document.*", *added)
 
 
+def without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The docs whose ``ROW_KEY`` isn't in the stored table ``found``.
+
+    No text is shuffled while that table passes Spark's size check for a broadcast.
+    """
+    rows = docs.select(F.struct(*_row_key()).alias("row_key"), F.struct("*").alias("document"))
+    keys = found.select(F.struct(*ROW_KEY).alias("row_key"))
+    return rows.join(keys, "row_key", "left_anti").select("document.*")
+
+
 def store(rows: DataFrame) -> ScratchTable:
     """Write rows to the shared scratch folder, and free the shuffle files that made them."""
     with freeing_shuffles(rows.sparkSession):

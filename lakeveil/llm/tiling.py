@@ -26,50 +26,62 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
     pattern_marks, text_marks = np.zeros(len(pattern), bool), np.zeros(len(text), bool)
     tiles, search = [], max(_FIRST_SEARCH_LENGTH, min_match)
     while True:
-        matches = _maximal_matches(pattern, pattern_marks, text, text_marks, search)
+        longest, matches = _longest_matches(pattern, pattern_marks, text, text_marks, search)
         if not matches:
             if search == min_match:
                 return tiles
             search = max(search // 2, min_match)
-            continue
-        longest = max(match.length for match in matches)
-        for match in sorted(match for match in matches if match.length == longest):
-            in_pattern = pattern_marks[match.item_start : match.item_start + longest]
-            in_text = text_marks[match.doc_start : match.doc_start + longest]
-            if not in_pattern.any() and not in_text.any():
-                in_pattern[:] = in_text[:] = True
-                tiles.append(match)
+        for start, hits in matches.items():
+            # A new tile is as long as these runs, so it covers an end of any that it touches.
+            free = hits[~(text_marks[hits] | text_marks[hits + longest - 1])]
+            if len(free) and not pattern_marks[start : start + longest].any():
+                tiles.append(tile := Tile(start, int(free[0]), longest))
+                pattern_marks[start : start + longest] = True
+                text_marks[tile.doc_start : tile.doc_start + longest] = True
 
 
-def _maximal_matches(
+def _longest_matches(
     pattern: np.ndarray,
     pattern_marks: np.ndarray,
     text: np.ndarray,
     text_marks: np.ndarray,
     search: int,
-) -> list[Tile]:
-    """The unmarked common runs of at least ``search`` tokens that can't be extended either way."""
+) -> tuple[int, dict[int, np.ndarray]]:
+    """The length of the longest unmarked common runs, if that is ``search`` or more, and where.
+
+    For each start in the pattern they have ascending starts in the text.
+    """
     pattern_starts, pattern_hashes = _unmarked_windows(pattern, pattern_marks, search)
     if not len(pattern_starts):
-        return []
+        return search, {}
     text_starts, text_hashes = _unmarked_windows(text, text_marks, search)
     is_shared = np.isin(text_hashes, pattern_hashes)
     text_starts, text_hashes = text_starts[is_shared], text_hashes[is_shared]
 
-    matches = []
+    longest, matches = search, {}
     for start, window in zip(pattern_starts.tolist(), pattern_hashes):
         hits = text_starts[text_hashes == window]
         if start and not pattern_marks[start - 1]:
             continues = (hits > 0) & (text[hits - 1] == pattern[start - 1]) & ~text_marks[hits - 1]
             hits = hits[~continues]
-        for hit in hits.tolist():
-            room = min(len(pattern) - start, len(text) - hit)
-            ours, theirs = slice(start, start + room), slice(hit, hit + room)
-            stops = (pattern[ours] != text[theirs]) | pattern_marks[ours] | text_marks[theirs]
-            length = int(stops.argmax()) if stops.any() else room
-            if length >= search:
-                matches.append(Tile(start, hit, length))
-    return matches
+        length = 0
+        while len(hits) and start + length < len(pattern) and not pattern_marks[start + length]:
+            ends = hits[: np.searchsorted(hits, len(text) - length)] + length
+            going_on = ends[(text[ends] == pattern[start + length]) & ~text_marks[ends]] - length
+            if not len(going_on):
+                break
+            hits, length = going_on, length + 1
+            if len(hits) == 1:
+                room = min(len(pattern) - start, len(text) - hits[0])
+                ours, theirs = slice(start, start + room), slice(hits[0], hits[0] + room)
+                stops = (pattern[ours] != text[theirs]) | pattern_marks[ours] | text_marks[theirs]
+                length = int(np.append(stops, True).argmax())
+                break
+        if length > longest:
+            longest, matches = length, {}
+        if length == longest:
+            matches[start] = hits
+    return longest, matches
 
 
 def _unmarked_windows(
