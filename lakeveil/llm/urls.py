@@ -20,6 +20,8 @@ from lakeveil.operators.skew import skew_join
 _PARTS = r"(?s)://([^/?#]*)([^?#]*)([^#]*)"
 # A suffix's block rate is drawn towards the overall rate as if by this many more URLs.
 _PRIOR_URLS = 20
+# A word is alarming if it is in the URLs of this many hosts, and nearly all of those are blocked.
+_MIN_ALARM_HOSTS, _MIN_ALARM_RATE = 5, 0.9
 
 
 class UrlRule(NamedTuple):
@@ -32,11 +34,12 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The trees, and the ``suffixes`` with their number of labelled URLs and block rate."""
+    """The trees, the ``suffixes`` with their labelled URLs and block rate, and alarming words."""
 
     scorer: Scorer
     suffixes: DataFrame
     overall_rate: float
+    alarm_words: tuple[str, ...]
 
 
 def url_host(url: Column) -> Column:
@@ -49,21 +52,15 @@ def url_path(url: Column) -> Column:
     return _part(url, 2)
 
 
-def label_by_host_words(pages: DataFrame, words: Sequence[str]) -> DataFrame:
-    """``url`` and a ``label`` that is true if one of ``words`` is a whole word of its host.
-
-    This starts a model where no reviewed labels exist. It then blocks hosts that look like those.
-    """
-    host_words = F.split(url_host(F.col("url")), "[^a-z]+")
-    return pages.select("url", F.arrays_overlap(host_words, F.lit(list(words))).alias("label"))
-
-
-def train_url_model(labelled: DataFrame, max_training_rows: int = 20_000) -> UrlModel:
+def train_url_model(
+    labelled: DataFrame, max_training_rows: int = 20_000, max_alarm_words: int = 2_000
+) -> UrlModel:
     """Learn from ``url`` and ``label``, which is true for URLs to block.
 
-    Suffix statistics cover all rows; the trees are fitted to at most ``max_training_rows``, half of
-    each label. Null labels are ignored. With only one kind of label all URLs get it, and with none
-    all are allowed.
+    The statistics of suffixes and words cover all rows, and the most widespread alarming words
+    become a feature. The trees are fitted to at most ``max_training_rows``, half of each label.
+    Null labels are ignored. With only one kind of label all URLs get it, and with none all are
+    allowed.
     """
     rows = labelled.select("url", "label").where(F.col("label").isNotNull())
     counted = _with_parts(rows).groupBy("suffix")
@@ -73,8 +70,9 @@ def train_url_model(labelled: DataFrame, max_training_rows: int = 20_000) -> Url
     suffixes = counts.select("suffix", "urls", rate.alias("rate"))
     sample = _with_parts(balanced_sample(rows, max_training_rows))
     trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, minInstancesPerNode=2, seed=1)
-    scorer = fit(trees, sample.join(suffixes, "suffix", "left"), _features(overall))
-    return UrlModel(scorer, suffixes, overall)
+    alarming = _alarm_words(_with_parts(rows), max_alarm_words)
+    scorer = fit(trees, sample.join(suffixes, "suffix", "left"), _features(overall, alarming))
+    return UrlModel(scorer, suffixes, overall, alarming)
 
 
 def judge_urls(
@@ -91,7 +89,8 @@ def judge_urls(
         raise ValueError(f"A rule's verdict must be allow or block, not {sorted(unknown)}.")
     rows = _with_parts(pages.select("url", F.struct("*").alias("page")))
     known = skew_join(rows, model.suffixes, "suffix", "left")
-    scored = model.scorer.score(known, _features(model.overall_rate), "block_probability")
+    features = _features(model.overall_rate, model.alarm_words)
+    scored = model.scorer.score(known, features, "block_probability")
     ruled = scored.withColumn("fitting", _fitting_rule(rules))
     guess = F.when(F.col("block_probability") > threshold, "block").otherwise("allow")
     added = {
@@ -131,9 +130,29 @@ def _with_parts(rows: DataFrame) -> DataFrame:
     return rows.withColumns(parts).withColumn("suffix", F.substring_index("host", ".", -1))
 
 
-def _features(overall_rate: float) -> dict[str, Column]:
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit("[a-z]{3,20}"), 0)
+
+
+def _alarm_words(rows: DataFrame, count: int) -> tuple[str, ...]:
+    """Words are counted by host, so that one large site can't make its own name alarming."""
+    word = F.explode(_words(F.concat_ws("/", "host", "path"))).alias("word")
+    blocked = F.avg(F.col("label").cast("int")).alias("blocked")
+    uses = rows.select(word, "host", "label").groupBy("word", "host").agg(blocked)
+    words = uses.groupBy("word").agg(F.count("*").alias("hosts"), F.avg("blocked").alias("rate"))
+    alarming = words.where(f"hosts >= {_MIN_ALARM_HOSTS} AND rate >= {_MIN_ALARM_RATE}")
+    return tuple(row.word for row in alarming.orderBy(F.desc("hosts"), "word").take(count))
+
+
+def _features(overall_rate: float, alarm_words: Sequence[str]) -> dict[str, Column]:
     url, host, path, query = map(F.col, ("url", "host", "path", "query"))
+
+    def alarms(text: Column) -> Column:
+        return F.size(F.filter(_words(text), lambda word: word.isin(*alarm_words)))
+
     return {
+        "host_alarm_words": alarms(host),
+        "path_alarm_words": alarms(path),
         "url_length": F.length(url),
         "host_length": F.length(host),
         "path_length": F.length(path),

@@ -79,8 +79,16 @@ def test_ties_empty_tables_and_one_sided_labels(spark, model):
         assert urls.judge_urls(page, [], constant).first().verdict == verdict
 
 
-def test_the_query_blocks_unwanted_hosts_that_no_rule_fits(spark, data_dir):
-    judged = queries.filter_urls(spark, data_dir).collect()
-    assert len(judged) == queries.load(spark, data_dir, "pages").count()
-    unruled = [row for row in judged if row.rule is None]
-    assert all((row.verdict == "block") == ("-" in row.host) for row in unruled) and unruled
+def test_a_word_is_learnt_from_many_hosts_and_not_from_one_large_site(spark):
+    names = [f"{letter}ville" for letter in "abcdefghijklmnop"]
+    rows = [
+        (f"http://{name}{joint}{word}.example/", word == "casino")
+        for name in names
+        for joint in "-."
+        for word in ("casino", "casita")
+    ]
+    model = urls.train_url_model(labelled(spark, rows + [("http://busy.example/1", True)] * 30))
+    assert model.alarm_words == ("casino",)
+    unseen = [("http://casino.example/", True), ("http://red-cross.example/", False)]
+    judged = urls.judge_urls(labelled(spark, unseen), [], model).collect()
+    assert all((row.verdict == "block") == row.label for row in judged)
