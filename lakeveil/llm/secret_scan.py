@@ -1,8 +1,9 @@
 """Find keys, tokens and passwords in text, with a random forest to remove false positives.
 
-Patterns find every *candidate*: a long run of the characters that keys are made of, or a value that
-is assigned to a name such as ``password``. Most are checksums, identifiers, placeholders or long
-words. The forest tells them apart by the candidate's spelling, the path and the words around it.
+Patterns find every *candidate*: a long run of the characters that keys are made of, a value that is
+assigned to a name such as ``password``, or the password in a URL. Most are checksums, identifiers,
+placeholders or long words. The forest tells them apart by the candidate's spelling, the path and
+the words around it.
 """
 
 import re
@@ -24,7 +25,9 @@ from lakeveil.llm.words import split_words
 
 # Words that name a credential, that name a public identifier, and that mark an example.
 _SECRET_WORDS = "passw(?:or)?d|pwd|secret|token|key|credential|auth|bearer"
-_IDENTIFIER_WORDS = "commit|sha|md5|checksum|digest|hash|uuid|version|order|(?<![a-z])id(?![a-z])"
+_IDENTIFIER_WORDS = "commit|sha|md5|checksum|digest|hash|etag|uuid|version|(?<![a-z])id(?![a-z])"
+# Kinds of key and token that are no secret.
+_PUBLIC_KEYS = "(?:sort|primary|foreign|partition|cache|public|object|idempotency|page)[_ -]?[kt]"
 _EXAMPLE_WORDS = "example|sample|dummy|fake|placeholder|your|changeme|xxxx|test"
 # Parts of a path that suggest live settings, and that suggest documentation or fixtures.
 _SETTINGS_PATHS = r"\.env|config|settings|deploy|prod|credentials|\.ya?ml|\.properties"
@@ -32,7 +35,8 @@ _EXAMPLE_PATHS = r"test|example|sample|fixture|docs?/|readme|\.md|\.lock"
 
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 _ASSIGNED = rf"""(?i)(?:{_SECRET_WORDS})["']?[ \t]{{0,3}}[:=][ \t]{{0,3}}["']?([^\s"']{{6,}})"""
-_CONTEXT_CHARS = 40
+_IN_URL = r"://[^\s/:@]*:([^\s/@]+)@"
+_CONTEXT_CHARS = 80
 _CANDIDATE = pa.schema(
     {"start": pa.int64(), "end": pa.int64()}
     | {name: pa.string() for name in ("value", "before", "after")}
@@ -97,7 +101,7 @@ def train_secret_model(
     try:
         if sample.isEmpty():
             return SecretModel(Scorer(None, 1.0), tuple(dictionary))
-        forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=1)
+        forest = RandomForestClassifier(numTrees=30, maxDepth=12, seed=1)
         return SecretModel(fit(forest, sample, _features(dictionary)), tuple(dictionary))
     finally:
         sample.unpersist()
@@ -134,17 +138,17 @@ def redact_secrets(docs: DataFrame, judged: DataFrame, mask: str = "[SECRET]") -
 
 
 def _list_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    assigned = re.compile(_ASSIGNED)
+    named = re.compile(f"{_ASSIGNED}|{_IN_URL}")
     for batch in batches:
         # Arrow's matcher is far faster, but only says whether a text has a match.
         has_run = pc.match_substring_regex(batch["text"], _LONG_RUN.pattern).to_pylist()
-        has_name = pc.match_substring_regex(batch["text"], _ASSIGNED).to_pylist()
+        has_name = pc.match_substring_regex(batch["text"], named.pattern).to_pylist()
         rows, found = [], []
         for row in np.flatnonzero(np.logical_or(has_run, has_name)):
             text = batch["text"][row].as_py()
             spans = [match.span() for match in _LONG_RUN.finditer(text)]
             if has_name[row]:
-                spans += [match.span(1) for match in assigned.finditer(text)]
+                spans += [match.span(match.lastindex) for match in named.finditer(text)]
             for start, end in _merged(spans):
                 before = text[max(start - _CONTEXT_CHARS, 0) : start]
                 after = text[end : end + _CONTEXT_CHARS]
@@ -210,12 +214,21 @@ def _features(dictionary: Sequence[str]) -> dict[str, Column]:
         "repeats": F.regexp_count(value, F.lit(r"(.)(?=\1)")) / steps,
         "digits": share_matching(value, "[0-9]"),
         "separators": share_matching(value, "[-_/.]"),
+        "capitals": share_matching(value, "[A-Z]"),
+        "symbols": share_matching(value, "[!#$%&*?@^~]"),
+        "is_words": value.rlike(r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+|[-_./:,])++$"),
+        "is_reference": value.rlike(r"^[$<{%]\W?[A-Za-z_ -]++\W*$|[a-z][(\[]"),
+        "has_key_prefix": value.rlike(r"^(?:[a-z]{2,6}[-_](?:[a-z]+[-_])?|[A-Z]{4})[^\W_]{12}"),
+        "in_url_login": before.rlike(r"://[^\s/:@]*:$") & after.startswith("@"),
+        "in_link": before.rlike(r"://\S*$") | value.startswith("/"),
+        "in_data": before.rlike(r"base64,$"),
         "dictionary_coverage": _dictionary_coverage(value, dictionary),
         "says_example": mentions(value, _EXAMPLE_WORDS),
         "settings_path": mentions(path, _SETTINGS_PATHS),
         "example_path": mentions(path, _EXAMPLE_PATHS),
         "after_secret_word": mentions(last_words, _SECRET_WORDS),
         "after_identifier_word": mentions(last_words, _IDENTIFIER_WORDS),
+        "after_public_key": mentions(last_words, _PUBLIC_KEYS),
         "near_example_word": mentions(F.concat_ws(" ", before, after), _EXAMPLE_WORDS),
         "is_assigned": before.rlike(r"""[:=]\S{0,3}\s*["']?$"""),
         "is_quoted": before.rlike("""["']$""") & after.rlike("""^["']"""),

@@ -80,6 +80,13 @@ def test_odd_rows_are_searched_whole_and_redacted(spark, model):
         assert row.n_secrets == (row.text or "").count(MADE_UP_KEY)
 
 
+def test_passwords_in_urls_are_candidates(spark):
+    # Both passwords are made up for the test.
+    text = "postgres://app:t1ger!@db.invalid:5432/x redis://:pw@c.invalid http://d.invalid:80/a@b"
+    found = secret_scan.find_candidates(documents(spark, [(1, text)])).collect()
+    assert [row.value for row in found] == ["t1ger!", "pw"]
+
+
 def test_the_dictionary_counts_all_documents(spark):
     rows = [(1, "Beta beta gamma a 123 overlongword"), (None, "alpha BETA gamma"), (2, None)]
     assert secret_scan.frequent_words(documents(spark, rows), 3) == ["beta", "gamma", "alpha"]
