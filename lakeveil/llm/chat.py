@@ -224,6 +224,25 @@ def format_turns(
     )
 
 
+def with_turn_output(turns: DataFrame, template: Template = Template()) -> DataFrame:
+    """Add to :func:`format_turns` each turn's own ``formatted`` text and ``loss_spans`` within it.
+
+    A conversation's text is that of its turns, one after the other.
+    """
+    span = F.struct(
+        F.length("head").alias("start"),
+        F.length("body").alias("length"),
+        F.octet_length("head").alias("byte_start"),
+        F.octet_length("body").alias("bytes"),
+    )
+    return turns.withColumns(
+        {
+            "formatted": F.concat("head", "body", F.lit(template.end)),
+            "loss_spans": F.array_compact(F.array(F.when(F.col("is_trained"), span))),
+        }
+    )
+
+
 def format_conversations(
     records: DataFrame, template: Template = Template(), layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
