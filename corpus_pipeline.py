@@ -2,7 +2,8 @@
 
 Each stage is a function of (spark, docs, sf_dir), where ``sf_dir`` holds the input tables.
 All but the last return the columns that they are given. An empty table stays empty, a null text
-counts as an empty one, and no text is cut short.
+counts as an empty one, and no text is cut short. Further columns are carried along unchanged, even
+if they are named like an operator's results; the last stage drops them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id and ``token_ids``, with digests of them and of the bytes they decode to."""
+    """Each row's id and ``token_ids``, with digests of them and of the bytes they decode to.
+
+    Every row gets its own, whether or not it is repeated or its id is null.
+    """
     ranks_path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     return bpe_round_trip(widen(docs.select("doc_id", "text")), ranks_path).drop("text")
 
