@@ -269,7 +269,8 @@ def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _quantised(entry: Column) -> Column:
-    return F.try_add(F.floor(64 * entry.cast("double")), F.lit(1_000_000))
+    scaled = 64 * entry.cast("double")
+    return F.when(F.abs(scaled) < 2.0**63, F.try_add(F.floor(scaled), F.lit(1_000_000)))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
