@@ -42,9 +42,8 @@ def split_record(record: Column) -> Column:
 
 def split_at_returns(text: Column) -> Column:
     """The records in a text that ends outside quotes, where each CR outside quotes ends one."""
-    trimmed = F.rtrim(text, F.lit("\r"))
-    several = F.regexp_extract_all(F.concat(trimmed, F.lit("\r")), F.lit(_UP_TO_RETURN), 1)
-    return F.when(trimmed.contains("\r"), several).otherwise(F.array(trimmed))
+    several = F.regexp_extract_all(F.concat(text, F.lit("\r")), F.lit(_UP_TO_RETURN), 1)
+    return F.when(text.contains("\r"), several).otherwise(F.array(text))
 
 
 def _unquote(field: Column) -> Column:

@@ -1,8 +1,9 @@
 """Envelope encryption: cells under data keys, and those under a master key that is cheap to change.
 
 Each value of a *scope* column, such as a day or a customer, has one random AES-256 key. The keys
-are stored only wrapped, in a table of their own, which may be of any size. No data key ever
-reaches the driver, and none is written or shuffled unwrapped.
+are stored only wrapped, in a table of their own, which may be of any size. A small table is
+unwrapped once and broadcast, as the master key is; a large one is joined first and unwrapped row by
+row, so that no shuffle file holds a usable key.
 """
 
 import secrets

@@ -36,7 +36,7 @@ class Shares:
         if context.getConf().get("spark.speculation", "false").lower() == "true":
             raise SettingsError("Turn spark.speculation off: a second attempt would share permits.")
         senders = min(per_second, context.defaultParallelism)
-        is_large = estimated_bytes(rows) >= senders * _BYTES_PER_SPLIT
+        is_large = not rows.isStreaming and estimated_bytes(rows) >= senders * _BYTES_PER_SPLIT
         spread = rows.coalesce(senders) if is_large else rows.repartition(senders)
         return spread, cls(per_second, senders)
 

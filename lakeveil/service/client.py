@@ -112,6 +112,8 @@ class Sender:
         self._max_records = client.max_records - len(markers)
         self._max_bytes = client.max_bytes - (len(self._spelt(markers)) if markers else 0)
         self._in_order = None
+        # Even a row of nulls needs its receipt, and a request by which the service is checked.
+        self.needs_every_row = bool(receipts or markers)
 
     def protect(self, records: list[Record], hold_refused: bool = False) -> list[Record | None]:
         """The service's answer to each record, in order.

@@ -26,10 +26,11 @@ class ServiceProtector:
 
     Cells go as text, but if they are ``typed``, numbers and booleans go as those of JSON, with
     every digit. ``receipts`` names further members of a reply, such as its reference number, that
-    become text columns of the rows it answers; even a row of nulls is then sent.
+    become text columns of the rows it answers.
 
     A client's limit on requests covers one result of :meth:`protect` while it is computed once, and
-    makes that as many tasks as there are cores at most.
+    makes that as many tasks as there are cores at most. Those are long for a large table, so copy
+    it in chunks with :func:`lakeveil.plans.resumable.copy_resumably`.
     """
 
     client: ServiceClient
@@ -75,12 +76,12 @@ class ServiceProtector:
 
 
 def _answer_batch(sender: Sender, cells: Sequence[pa.Array], hold_refused: bool) -> pa.StructArray:
-    """The answers to one batch of cells, by position. Rows with only nulls needn't be sent."""
+    """The answers to one batch of cells, by position. Rows of nulls are sent only if needed."""
     records = [
         {key: value for key, value in zip(sender.keys, row) if value is not None}
         for row in zip(*(array.to_numpy(zero_copy_only=False).tolist() for array in cells))
     ]
-    if sender.receipts:
+    if sender.needs_every_row:
         answers = sender.protect(records, hold_refused)
     else:
         replies = iter(sender.protect([record for record in records if record], hold_refused))

@@ -89,8 +89,9 @@ def stage_generation(divided: DividedRows, target: Target, run_id: str) -> Gener
     with _discarded_on_failure(spark, [log.new_folder("files")]) as (folder,):
         staged = _stage(divided, target.file_format, folder)
         quarantines = {name: f"{folder}/quarantine/{name}" for name in staged.quarantined}
-        for name, rows in staged.quarantined.items():
+        for side, (name, rows) in enumerate(staged.quarantined.items(), start=1):
             Target(quarantines[name], None, Parquet()).append(rows)
+            log.storage.discard(f"{folder}/{_SIDE}={side}")
     generation = Generation(staged.folder, number, run_id, table, quarantines, staged.report)
     log.add(generation)
     return generation

@@ -204,3 +204,8 @@ def test_every_row_has_the_receipt_of_a_request_within_the_budget(spark, request
     assert max(requests.values(), default=0) <= 500
     arrivals = [0, *(arrival for _, arrival in requests)]
     assert busiest_second(arrivals) <= 10 + requests.total() // 2000
+
+
+def test_a_stream_can_keep_to_a_limit(spark):
+    stream = spark.readStream.format("rate").load()
+    assert service(requests_per_second=5).protect(stream, ["value"]).isStreaming
