@@ -82,6 +82,33 @@ MIGRATE_TO_DELIMITED_TABLE_SQL = rf"""
                IF regexp_matches(cell, '[,\r\n]') OR cell = '\N']) = 0"""
 
 
+def retry_appending_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the changes to a table and its quarantine in two runs, of which the first is retried.
+
+    The retry adds nothing and the second run everything again, so each row is stored twice.
+    """
+    workspace, protector = Workspace(spark), stand_in_protector("profiles")
+    target, quarantine = workspace.table("changes", PlainDelimited()), workspace.folder("aside")
+    columns = ["change_id", "city", "notes", *PROFILE_SENSITIVE]
+    changes = load_wide(spark, data_dir, "profile_changes").select(*columns)
+    for run_id in ("first", "first", "second"):
+        copy_to_plain_delimited(changes, PROFILE_SENSITIVE, protector, target, quarantine, run_id)
+    stored, set_aside = spark.table(str(target.table)), stringify(quarantine.read(spark))
+    return stored.unionByName(set_aside, allowMissingColumns=True)
+
+
+def _plain_defect(name: str) -> str:
+    return rf"""'{name}: ' || CASE WHEN contains({name}, ',') THEN 'comma'
+        WHEN regexp_matches({name}, '[\r\n]') THEN 'line_break'
+        WHEN {name} = '\N' THEN 'null_marker' END"""
+
+
+RETRY_APPENDING_RUNS_SQL = f"""
+    SELECT change_id::VARCHAR AS change_id, city, notes, {sql.answers()},
+           coalesce({_plain_defect("city")}, {_plain_defect("notes")}) AS quarantine_reason
+    FROM (FROM profile_changes UNION ALL FROM profile_changes)"""
+
+
 def migrate_related_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish four tables with addresses tokenized alike; return the manifest of their links."""
     workspace = Workspace(spark)
