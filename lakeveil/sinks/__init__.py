@@ -1,6 +1,7 @@
 """Where protected rows go.
 
-``Target`` is a plain folder with an optional external table, for any engine to read.
+``Target`` is a plain folder with an optional external table, for any engine to read; ``commit``
+writes one together with its quarantines, and ``runs`` keeps the record of that.
 ``BatchFolder`` takes each numbered batch exactly once. ``VersionedTable`` and ``KeyedTable`` let
 stored rows be replaced while readers see either the old table or the new one.
 """
