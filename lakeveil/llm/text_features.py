@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeveil.llm.documents import limit_batches, whole_text
-from lakeveil.llm.words import Words, as_lists, mix, owners, split_words, sums, window_starts
+from lakeveil.llm.words import Words, as_lists, mix, split_words, sums, window_starts
 
 # Kinds of word, each by a pattern that such a word contains.
 _WORD_KINDS = (
