@@ -81,7 +81,8 @@ def repeated_spans(docs: DataFrame, window: int = 13, bucket_words: int = 2_000_
     """
     texts = keyed_texts(docs).where(F.col("doc_id").isNotNull())
     buckets, hot = _plan_buckets(texts, window, bucket_words)
-    shared = docs.sparkSession.sparkContext.broadcast(hot)
+    # A broadcast names its classes, which workers couldn't import without the package.
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(hot))
     # Parcels depend on which rows share a batch, and a task that is run again must send the same.
     parcels = texts.sortWithinPartitions(*ROW_KEY).mapInArrow(
         partial(_pack, window, buckets, shared), "bucket int, size int, parcel binary"
@@ -178,7 +179,7 @@ def _pack(
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         words = split_words(batch["text"])
-        runs = _super_kmers(words, window, hot.value)
+        runs = _super_kmers(words, window, _HotSet(*hot.value))
         if not len(runs.keys):
             continue
         packed = words.joined(ranges(runs.starts, runs.lengths), offsets_of(runs.lengths))

@@ -1,5 +1,6 @@
 """Substring deduplication against a dictionary of all windows."""
 
+import pickle
 import random
 from types import SimpleNamespace
 
@@ -81,11 +82,19 @@ def test_hot_minimisers_take_a_fixed_space_and_are_all_known(spark, monkeypatch,
     assert not hot.holds(keys + np.uint64(1)).all()
 
 
+def test_workers_need_no_package_to_read_the_hot_minimisers(spark, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda v: sent.append(v) or broadcast(v))
+    substrings.repeated_spans(documents(spark, [(1, prose(1, 20))]))
+    assert sent and b"lakeveil" not in pickle.dumps(sent)
+
+
 def test_a_passage_of_many_documents_reaches_its_buckets_once_per_batch():
     batch = pa.record_batch(
         {"doc_id": np.arange(500), "checksum": np.zeros(500, "i4"), "text": [prose(1, 50)] * 500}
     )
-    parcels = pa.Table.from_batches(substrings._pack(13, 8, SimpleNamespace(value=None), [batch]))
+    none_hot = SimpleNamespace(value=([], []))
+    parcels = pa.Table.from_batches(substrings._pack(13, 8, none_hot, [batch]))
     origin, sent = substrings._unpack(parcels)
     assert set(origin["doc_id"][np.diff(sent.offsets) > 0]) == {0}
     assert max(parcels["size"].to_pylist()) < 0.25 * len(origin["doc_id"])
