@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from lakeveil.service.logs import successful
 from lakeveil.sinks.batches import BatchFolder
 from lakeveil.streaming.runs import StreamRun
 
-_ENTRIES = "request_id long, sent_at timestamp_ntz, reply_id long, received_at timestamp_ntz"
+_ENTRIES = (
+    "request_id long, sent_at timestamp_ntz, reply_id long, received_at timestamp_ntz, day date"
+)
 _OUTCOMES = (
     "request_id long, sent_at timestamp_ntz, reply_id long, wait_micros long, timed_out boolean"
 )
@@ -26,8 +29,9 @@ class ReplyMatcher:
     """One outcome per request under ``path``: its earliest successful reply within ``max_wait``.
 
     The logs may arrive in any order, so no entry is ever too late and there is no watermark. The
-    stream stores each request and successful reply once, without its body. Only the caller can know
-    that no more entries will come before some time; :meth:`settle` then writes those outcomes.
+    stream stores each request and successful reply once, without its body, in a folder per day.
+    Only the caller can know that no more entries will come before some time; :meth:`settle` then
+    writes those outcomes.
     """
 
     spark: SparkSession
@@ -42,17 +46,25 @@ class ReplyMatcher:
         answers = successful(replies).select("request_id", "reply_id", "received_at")
         sent = requests.select("request_id", "sent_at")
         entries = sent.unionByName(answers, allowMissingColumns=True)
-        writer = entries.writeStream.format("parquet").option("path", self._entries_path)
-        return run.start(self.spark, writer)
+        dated = entries.withColumn("day", F.coalesce("sent_at", "received_at").cast("date"))
+        writer = dated.writeStream.format("parquet").partitionBy("day")
+        return run.start(self.spark, writer.option("path", self._entries_path))
+
+    def settle(self, complete_through: datetime, look_back: timedelta = timedelta(0)) -> None:
+        """Write the outcomes that are certain, as both logs are stored up to this UTC time.
 
-    def settle(self, complete_through: datetime) -> None:
-        """Write the outcomes that are certain, as both logs are stored up to this UTC time."""
-        latest = F.lit((complete_through - self.max_wait).isoformat()).cast("timestamp_ntz")
-        self._settle(F.col("sent_at") <= latest, is_final=False)
+        It reads only the days since the last call. A request that came although its time had been
+        declared complete gets its outcome from a ``look_back`` that far, or from :meth:`finish`.
+        """
+        settlements, latest = self._outcomes.numbers(), complete_through - self.max_wait
+        if not settlements:
+            self._settle(None, latest)
+        elif settled := self._settled_through(settlements[-1]):
+            self._settle(settled - look_back, max(settled, latest))
 
     def finish(self) -> None:
         """Write all remaining outcomes, once both logs have ended and are stored."""
-        self._settle(F.col("sent_at").isNotNull(), is_final=True)
+        self._settle(None, None)
 
     def read(self) -> DataFrame:
         """The outcomes so far."""
@@ -60,14 +72,20 @@ class ReplyMatcher:
             return self.spark.createDataFrame([], _OUTCOMES)
         return self._outcomes.read().drop(self._outcomes.label)
 
-    def _settle(self, is_due: Column, is_final: bool) -> None:
+    def _settle(self, after: datetime | None, through: datetime | None) -> None:
+        """Write the missing outcomes of the requests of a period, which may have open ends."""
+
+        def overlaps(settlement: int) -> bool:
+            return after is None or self._settled_through(settlement) > after
+
         settlements = self._outcomes.numbers()
-        entries = self.spark.read.schema(_ENTRIES).parquet(self._entries_path)
-        due = entries.where(is_due).select("request_id", "sent_at").distinct()
-        if settlements:
-            due = due.join(self.read().select("request_id"), "request_id", "left_anti")
+        due = self._entries("sent_at", after, through).select("request_id", "sent_at").distinct()
+        if recent := list(takewhile(overlaps, reversed(settlements))):
+            known = self._outcomes.read().where(F.col(self._outcomes.label) >= recent[-1])
+            due = due.join(known.select("request_id"), "request_id", "left_anti")
         waiting = ScratchTable(due)
-        answers = entries.where(F.col("received_at").isNotNull()).drop("sent_at")
+        last_reply = through and through + self.max_wait
+        answers = self._entries("received_at", after, last_reply).drop("sent_at")
         wait = duration_micros(F.col("received_at") - F.col("sent_at"))
         in_time = skew_join(answers, waiting.rows, "request_id").where(
             wait.between(0, self.max_wait // timedelta(microseconds=1))
@@ -84,9 +102,23 @@ class ReplyMatcher:
             "request_id", "sent_at", "reply.reply_id", "reply.wait_micros", timed_out
         )
         staged = self._outcomes.stage(outcomes)
-        self._outcomes.commit(len(settlements), staged, {"is_final": is_final})
+        note = {"is_final": through is None, "through": through and through.isoformat()}
+        self._outcomes.commit(len(settlements), staged, note)
         waiting.discard()
 
+    def _settled_through(self, settlement: int) -> datetime | None:
+        through = self._outcomes.note(settlement)["through"]
+        return through and datetime.fromisoformat(through)
+
+    def _entries(self, time: str, after: datetime | None, through: datetime | None) -> DataFrame:
+        at, day = F.col(time), F.col("day")
+        rows = self.spark.read.schema(_ENTRIES).parquet(self._entries_path).where(at.isNotNull())
+        if after:
+            rows = rows.where((day >= after.date()) & (at > _instant(after)))
+        if through:
+            rows = rows.where((day <= through.date()) & (at <= _instant(through)))
+        return rows.drop("day")
+
     @property
     def _entries_path(self) -> str:
         return f"{self.path}/entries"
@@ -94,3 +126,7 @@ class ReplyMatcher:
     @property
     def _outcomes(self) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.path}/outcomes", "settlement")
+
+
+def _instant(time: datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")

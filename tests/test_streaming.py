@@ -213,3 +213,30 @@ def test_every_request_gets_one_outcome_whichever_log_is_ahead(spark, tmp_path,
     assert bag(matcher.read()) == bag([*settled, *rest, (99, START, 7, 0, False)])
     with pytest.raises(LayoutError):
         matcher.start(requests.stream(), replies.stream(), run)
+
+
+def test_settling_opens_no_file_of_the_days_before(spark, tmp_path, run):
+    requests = Feed(spark, tmp_path / "requests", "request_id long, sent_at timestamp_ntz")
+    replies = Feed(
+        spark,
+        tmp_path / "replies",
+        "reply_id long, request_id long, received_at timestamp_ntz, http_status int",
+    )
+    matcher, day, second = ReplyMatcher(spark, str(tmp_path / "out")), timedelta(1), timedelta(0, 1)
+    midnight = datetime(2024, 3, 15)
+    requests.add((1, START), (2, midnight - second))
+    replies.add((1, 1, START, 200), (2, 2, midnight + second, 200))
+    matcher.start(requests.stream(), replies.stream(), run).awaitTermination()
+    matcher.settle(START + 3 * day)
+
+    # The first day's files are deliberately corrupted, so that reading them would fail.
+    first_day = list(tmp_path.glob(f"out/entries/day={START.date()}/part-*"))
+    for file in first_day:
+        file.write_bytes(b"unreadable")
+    requests.add((3, START + 2 * day))
+    matcher.start(requests.stream(), replies.stream(), run).awaitTermination()
+    matcher.settle(midnight - second + matcher.max_wait)
+    waits = [(1, 0), (2, 2_000_000)]
+    assert first_day and bag(matcher.read().select("request_id", "wait_micros")) == bag(waits)
+    matcher.settle(START, look_back=3 * day)
+    assert bag(matcher.read().select("request_id", "wait_micros")) == bag([*waits, (3, None)])
