@@ -16,6 +16,7 @@ from lakeveil.plans.copy import copy_rows, copy_table
 from lakeveil.plans.data_keys import DataKeys, copy_under_data_keys
 from lakeveil.plans.refresh import prepare_refresh, refresh_table
 from lakeveil.plans.rotation import Keyring
+from lakeveil.plans.undo import undo_refresh, withdraw_run
 from lakeveil.service.client import RetryPolicy, ServiceClient
 from lakeveil.service.dictionary import AnswerMemory, DistinctValueProtector
 from lakeveil.service.http import HttpTransport
@@ -23,6 +24,7 @@ from lakeveil.service.order import OrderCheck
 from lakeveil.service.protector import ServiceProtector
 from lakeveil.sinks.catalog import TableName
 from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
+from lakeveil.sinks.snapshots import read_run, read_whole_runs
 from lakeveil.sinks.target import Target
 from lakeveil.sinks.versioned import VersionedTable
 from lakeveil.sources.catalog import CatalogSource
@@ -58,8 +60,12 @@ __all__ = [
     "prepare_refresh",
     "preview",
     "protect_rows",
+    "read_run",
+    "read_whole_runs",
     "refresh_table",
     "temporary_scratch",
+    "undo_refresh",
+    "withdraw_run",
 ]
 
 # The few helpers that run in Python workers travel inside the tasks that use them, so the package

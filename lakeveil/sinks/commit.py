@@ -13,7 +13,7 @@ from lakeveil.functions.names import column, quote_name
 from lakeveil.functions.text import as_text, from_text
 from lakeveil.operators.divided import DividedRows
 from lakeveil.sinks.formats import FileFormat, Parquet
-from lakeveil.sinks.runs import Generation, RunLog
+from lakeveil.sinks.runs import Generation, RunLog, RunState
 from lakeveil.sinks.target import Target
 from lakeveil.storage import Storage
 
@@ -37,7 +37,7 @@ def append_together(
     All outputs are staged, and one record commits them. Before it, a stop leaves no row anywhere.
     After it, a retry under the same ``run_id`` only moves the remaining files, quarantines first,
     and one of a finished run writes nothing. Another id appends again. A run without an id is new,
-    and is refused while one is unfinished, as it might be that one's retry.
+    and is refused while one is unfinished, as it might be that one's retry. So is a withdrawn id.
     """
     spark = divided.rows.sparkSession
     log = RunLog(spark, target.path)
@@ -48,10 +48,12 @@ def append_together(
     outputs.append((target, divided.kept(), divided.protected))
     for output, rows, protected in outputs:
         output.check(rows, protected)
-    if run_id is None and (unfinished := log.open_runs()):
+    if run_id is None and (unfinished := log.runs(RunState.OPEN)):
         raise SettingsError(f"Run {unfinished[0]} is unfinished. Give its id, or a new one.")
     run_id = run_id or uuid.uuid4().hex
     target.settle(spark)
+    if log.state(run_id) is RunState.WITHDRAWN:
+        raise SettingsError(f"Run {run_id} was withdrawn. Give a new id to copy its rows again.")
 
     def declare() -> list[str]:
         return [output.declare(rows, protected) for output, rows, protected in outputs]
@@ -92,7 +94,8 @@ def stage_generation(divided: DividedRows, target: Target, run_id: str) -> Gener
         for side, (name, rows) in enumerate(staged.quarantined.items(), start=1):
             Target(quarantines[name], None, Parquet()).append(rows)
             log.storage.discard(f"{folder}/{_SIDE}={side}")
-    generation = Generation(staged.folder, number, run_id, table, quarantines, staged.report)
+    files = log.storage.count_files(staged.folder)
+    generation = Generation(staged.folder, number, run_id, table, quarantines, staged.report, files)
     log.add(generation)
     return generation
 

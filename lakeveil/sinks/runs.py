@@ -4,27 +4,45 @@ An appending run takes effect when its record appears under ``open/``. The recor
 files of all its outputs, so anyone can finish the run, which moves it to ``done/``. A replacing run
 is listed under ``generations/`` once its files are complete, takes effect when the catalog's table
 points at them, and is then noted under ``done/`` too.
+
+Appended files carry their run's tag in their names. So a record lists no files, and yet a run can
+be read alone or withdrawn, for which its record moves on to ``closing/`` and ``withdrawn/``.
 """
 
+import hashlib
 import posixpath
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from enum import Enum
 from typing import Any
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
+from lakeveil.errors import LayoutError, SettingsError
 from lakeveil.storage import Storage
 
 _MOVES_AT_ONCE = 16
+_TAG_DIGITS = 24
+PREFIX_LENGTH = len("part-") + _TAG_DIGITS
+
+
+class RunState(Enum):
+    """The folders through which a run's record moves, in this order and never back."""
+
+    OPEN = "open"
+    DONE = "done"
+    CLOSING = "closing"
+    WITHDRAWN = "withdrawn"
 
 
 @dataclass(frozen=True)
 class Generation:
     """A complete set of a table's files, and the Parquet folders of its ``quarantines`` by name.
 
-    Number 0 is the target's own folder, before any run has replaced it.
+    Number 0 is the target's own folder, before any run has replaced it. A refresh notes how many
+    ``files`` it wrote, by which later appends show.
     """
 
     folder: str
@@ -33,6 +51,7 @@ class Generation:
     table: list[str] = field(default_factory=list)
     quarantines: dict[str, str] = field(default_factory=dict)
     report: dict[str, Any] = field(default_factory=dict)
+    files: int | None = None
 
 
 class RunLog:
@@ -48,33 +67,73 @@ class RunLog:
 
     def report(self, run_id: str) -> dict[str, Any] | None:
         """What a finished run reported; None if it isn't finished."""
-        path = self._record("done", run_id)
+        path = self._record(RunState.DONE, run_id)
         return self.storage.read_json(path)["report"] if self.storage.exists(path) else None
 
-    def open_runs(self) -> list[str]:
-        """The ids of the appending runs that are committed, but not finished."""
-        names = self.storage.names(f"{self.root}/open")
+    def runs(self, *states: RunState) -> list[str]:
+        """The ids of the runs in these states."""
+        names = (name for one in states for name in self.storage.names(f"{self.root}/{one.value}"))
         return [unquote(name.removeprefix("run-").removesuffix(".json")) for name in names]
 
+    def state(self, run_id: str) -> RunState | None:
+        """How far a run has come; None if it was never committed."""
+        reached = (one for one in RunState if self.storage.exists(self._record(one, run_id)))
+        return next(reached, None)
+
+    def tag(self, run_id: str) -> str:
+        """Hex digits that tell a run from all others, also from those of other targets."""
+        return hashlib.sha256(f"{self.root}\0{run_id}".encode()).hexdigest()[:_TAG_DIGITS]
+
+    def file_prefix(self, run_id: str) -> str:
+        """How the names of the files that a run appended begin."""
+        return f"part-{self.tag(run_id)}"
+
     def commit(
         self, run_id: str, moves: dict[str, str], tables: list[str], report: dict[str, Any]
     ) -> None:
         """Decide, in one step, that the files of each staged folder belong in its destination."""
-        record = {"moves": moves, "tables": tables, "report": report}
-        self.storage.write_json(self._record("open", run_id), record)
+        files = dict.fromkeys(moves.values(), 0)
+        for staged, folder in moves.items():
+            files[folder] += Storage(self._spark, staged).count_files(staged)
+        record = {"moves": moves, "files": files, "tables": tables, "report": report}
+        self.storage.write_json(self._record(RunState.OPEN, run_id), record)
 
     def finish(self, run_id: str) -> None:
         """Move a committed run's files that are still staged, in the order of its record."""
-        record = self.storage.read_json(self._record("open", run_id))
+        record, prefix = self._read(RunState.OPEN, run_id), self.file_prefix(run_id)
         for staged, folder in record["moves"].items():
             storage = Storage(self._spark, staged)
             files = storage.files(staged)
-            places = [f"{folder}/{posixpath.basename(file)}" for file in files]
-            with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
-                list(threads.map(storage.move, files, places))
-        for table in filter(self._spark.catalog.tableExists, record["tables"]):
-            self._spark.catalog.refreshTable(table)
-        self.storage.move(self._record("open", run_id), self._record("done", run_id))
+            names = (prefix + posixpath.basename(file).removeprefix("part") for file in files)
+            _move_all(storage, {file: f"{folder}/{name}" for file, name in zip(files, names)})
+        self._refresh_tables(record)
+        self._advance(run_id, RunState.OPEN, RunState.DONE)
+
+    def require_files(self, run_id: str, current_folder: str) -> None:
+        """Raise unless all files that a finished run appended are still where readers look."""
+        files, prefix = self._read(RunState.DONE, run_id).get("files"), self.file_prefix(run_id)
+        if files is None:
+            raise SettingsError(f"Run {run_id} didn't append files that carry its tag.")
+        found = {path: Storage(self._spark, path).count_files(path, prefix) for path in files}
+        if current_folder not in files or found != files:
+            raise LayoutError(f"The rows of run {run_id} have been rewritten or replaced.")
+
+    def withdraw(self, run_id: str) -> None:
+        """Decide, in one step, that a finished run's files must go, and move them out of sight."""
+        self._advance(run_id, RunState.DONE, RunState.CLOSING)
+        self._close(run_id)
+
+    def withdrawn_folders(self, run_id: str) -> list[str]:
+        """Where the files of a withdrawn run were put."""
+        files = self._read(RunState.WITHDRAWN, run_id)["files"]
+        return [self._out_of_sight(folder, run_id) for folder, count in files.items() if count]
+
+    def settle(self) -> None:
+        """Finish the appends and withdrawals that were decided before a stop."""
+        for run_id in self.runs(RunState.OPEN):
+            self.finish(run_id)
+        for run_id in self.runs(RunState.CLOSING):
+            self._close(run_id)
 
     def generations(self) -> Iterator[Generation]:
         """The listed generations, newest first. Some may never have taken effect."""
@@ -94,7 +153,34 @@ class RunLog:
         """Note that a generation has taken effect, so that it is known without the catalog."""
         if generation.number and self.report(generation.run_id) is None:
             record = {"report": generation.report}
-            self.storage.write_json(self._record("done", generation.run_id), record)
+            self.storage.write_json(self._record(RunState.DONE, generation.run_id), record)
+
+    def _close(self, run_id: str) -> None:
+        record = self._read(RunState.CLOSING, run_id)
+        for folder in reversed(record["files"]):
+            storage, hidden = Storage(self._spark, folder), self._out_of_sight(folder, run_id)
+            names = storage.names_starting(folder, self.file_prefix(run_id))
+            _move_all(storage, {f"{folder}/{name}": f"{hidden}/{name}" for name in names})
+        self._refresh_tables(record)
+        self._advance(run_id, RunState.CLOSING, RunState.WITHDRAWN)
+
+    def _out_of_sight(self, folder: str, run_id: str) -> str:
+        return f"{folder}/_withdrawn-{self.tag(run_id)}"
+
+    def _refresh_tables(self, record: dict[str, Any]) -> None:
+        for table in filter(self._spark.catalog.tableExists, record["tables"]):
+            self._spark.catalog.refreshTable(table)
+
+    def _advance(self, run_id: str, state: RunState, next_state: RunState) -> None:
+        self.storage.move(self._record(state, run_id), self._record(next_state, run_id))
+
+    def _read(self, state: RunState, run_id: str) -> dict[str, Any]:
+        return self.storage.read_json(self._record(state, run_id))
+
+    def _record(self, state: RunState, run_id: str) -> str:
+        return f"{self.root}/{state.value}/run-{quote(run_id, safe='')}.json"
+
 
-    def _record(self, state: str, run_id: str) -> str:
-        return f"{self.root}/{state}/run-{quote(run_id, safe='')}.json"
+def _move_all(storage: Storage, places: dict[str, str]) -> None:
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as threads:
+        list(threads.map(storage.move, places, places.values()))

@@ -12,7 +12,7 @@ from lakeveil.errors import ConcurrentWriteError, LayoutError, SettingsError
 from lakeveil.sinks.catalog import TableName, check_table, describe_table
 from lakeveil.sinks.formats import FileFormat, Parquet, QuotedCsv
 from lakeveil.sinks.layout import FolderLayout
-from lakeveil.sinks.runs import Generation, RunLog
+from lakeveil.sinks.runs import Generation, RunLog, RunState
 from lakeveil.storage import Storage
 
 
@@ -77,8 +77,8 @@ class Target:
         """
         spark = rows.sparkSession
         log = RunLog(spark, self.path)
-        if unfinished := log.open_runs():
-            raise LayoutError(f"The rows may lack those of run {unfinished[0]}; settle it first.")
+        if unfinished := log.runs(RunState.OPEN, RunState.CLOSING):
+            raise LayoutError(f"The rows may hold a part of run {unfinished[0]}; settle it first.")
         current = self.settle(spark)
         if not self.exists(spark):
             raise LayoutError(f"Nothing has been written to {self.path}.")
@@ -122,15 +122,16 @@ class Target:
         """Finish what stopped runs had committed, and return the current generation."""
         log, current = RunLog(spark, self.path), self.current(spark)
         log.confirm(current)
-        for run_id in log.open_runs():
-            log.finish(run_id)
+        log.settle()
         return current
 
     def retire(self, spark: SparkSession, retired_path: str) -> None:
         """Move the rows of all generations before the current one under ``retired_path``."""
         log, current = RunLog(spark, self.path), self.settle(spark)
-        for old in [*log.generations(), Generation(self.path)]:
-            if old.number < current.number and log.storage.exists(old.folder):
+        for old in [*log.generations(), Generation(log.storage.qualified(self.path))]:
+            # Undoing a refresh lists an earlier folder again, under a new number.
+            is_replaced = old.number < current.number and old.folder != current.folder
+            if is_replaced and log.storage.exists(old.folder):
                 log.storage.move(old.folder, f"{retired_path}/{old.number}-{uuid.uuid4().hex}")
 
     def current(self, spark: SparkSession) -> Generation:

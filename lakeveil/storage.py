@@ -10,6 +10,7 @@ import posixpath
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from functools import cached_property
 from typing import Any
@@ -61,13 +62,18 @@ class Storage:
             return [path]
         return sorted(f"{path}/{name}" for name, status in self._visible(path) if status.isFile())
 
+    def names_starting(self, folder: str, prefix: str) -> list[str]:
+        """The names in a folder with a prefix that has no wildcard. Others stay in the JVM."""
+        return sorted(item.getPath().getName() for item in self._starting(folder, prefix))
+
+    def count_files(self, folder: str, prefix: str = "part-") -> int:
+        """How many names in a folder have a prefix, by default that of Spark's data files."""
+        return len(self._starting(folder, prefix))
+
     def measure(self, folder: str) -> dict[str, int]:
         """The number of ``files`` that Spark wrote to a folder, and the ``bytes`` in it."""
-        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")("part-*")
-        return {
-            "files": len(self._fs.listStatus(self._path(folder), wanted)),
-            "bytes": self._fs.getContentSummary(self._path(folder)).getLength(),
-        }
+        size = self._fs.getContentSummary(self._path(folder)).getLength()
+        return {"files": self.count_files(folder), "bytes": size}
 
     def read_bytes(self, path: str) -> bytes:
         """The content of a small file."""
@@ -135,6 +141,10 @@ class Storage:
         streams = getattr(self._jvm, _DECOMPRESSING_STREAMS)
         return getattr(self._jvm, "java.net.URI"), streams.createInputStream
 
+    def _starting(self, folder: str, prefix: str) -> Sequence[Any]:
+        wanted = getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
+        return self._fs.listStatus(self._path(folder), wanted) if self.exists(folder) else []
+
     def _visible(self, folder: str) -> list[tuple[str, Any]]:
         if not self.exists(folder):
             return []
