@@ -6,16 +6,19 @@ mark, so that is set afterwards, as a quantile of the whole corpus's strengths.
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeveil.errors import SettingsError
 from lakeveil.llm.documents import store
 from lakeveil.llm.matrices import RowMatrix
-from lakeveil.llm.text_features import with_features
+from lakeveil.llm.text_features import FEATURES_VERSION, with_features
 from lakeveil.operators.skew import skew_join
+from lakeveil.storage import Storage
 
 # Documents are paired within pools of about this size.
 _POOL_SIZE = 1_000
@@ -39,6 +42,50 @@ class Ranker:
         return F.round(bounded, _DECIMALS)
 
 
+@dataclass(frozen=True)
+class QualityModel:
+    """A ranker, and the strength at its ``pass_mark``, where a score reaches the ``cutoff``."""
+
+    ranker: Ranker
+    pass_mark: float
+    cutoff: float
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """Add ``strength``, ``score`` and ``kept`` to a table or stream of texts, with no shuffle.
+
+        The pass mark stays that of the training corpus, so a text fares alike in any company. Each
+        row is scored on its own, and a null text is an empty one. Other columns are carried along;
+        one that is named like a result is replaced.
+        """
+        strength = self.ranker.strength(F.col("strength"))
+        return self.judge(with_features(docs, "strength").withColumn("strength", strength))
+
+    def judge(self, ranked: DataFrame) -> DataFrame:
+        """Add ``score`` and ``kept`` to rows that have their ``strength``."""
+        margin = F.col("strength") - self.pass_mark
+        score = 1 / (1 + F.exp(math.log(1 / self.cutoff - 1) - margin))
+        return ranked.withColumns({"score": score, "kept": margin > 0})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file."""
+        Storage(spark, path).write_json(path, asdict(self) | {"features": FEATURES_VERSION})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        """A saved model; one that was learnt on other features is refused."""
+        saved = Storage(spark, path).read_json(path)
+        if saved["features"] != FEATURES_VERSION:
+            raise SettingsError(f"{path} was learnt on features of version {saved['features']}.")
+        return cls(Ranker(tuple(saved["ranker"]["weights"])), saved["pass_mark"], saved["cutoff"])
+
+
+class Training(NamedTuple):
+    """A model, and the ``scores`` of the corpus that it was learnt on, which cost no more scan."""
+
+    model: QualityModel
+    scores: DataFrame
+
+
 def preference_pairs(grades: DataFrame, opponents: int = 8) -> DataFrame:
     """``winner`` and ``loser`` ids from a table of ``doc_id`` and a numeric ``grade``.
 
@@ -130,20 +177,53 @@ def classify_quality(
     text is an empty one. Without two different grades, all rows get one score. Other columns are
     ignored, and an empty table gives no rows.
     """
-    if not 0 < cutoff < 1:
-        raise ValueError("The cutoff lies strictly between 0 and 1.")
-    featured = store(with_features(docs).select("doc_id", "features"))
+    return learn_from_grades(docs, grades, cutoff, reject_share).scores
+
+
+def learn_from_grades(
+    docs: DataFrame, grades: DataFrame, cutoff: float = 0.5, reject_share: float | None = None
+) -> Training:
+    """The scores of :func:`classify_quality`, and the model that gives later texts theirs."""
+    _check_limits(cutoff, reject_share)
     pairs = store(preference_pairs(grades))
-    strength = fit_ranker(featured.rows, pairs.rows).strength(F.col("features"))
-    ranked = store(featured.rows.select("doc_id", strength.alias("strength"))).rows
-    featured.discard()
+    ranker, ranked = _rank(docs, pairs.rows)
     pairs.discard()
-
     strengths = Strengths(ranked, grades)
     share = strengths.best_share(cutoff) if reject_share is None else reject_share
-    margin = F.col("strength") - strengths.quantile(share)
-    score = 1 / (1 + F.exp(math.log(1 / cutoff - 1) - margin))
-    return ranked.withColumns({"score": score, "kept": margin > 0})
+    model = QualityModel(ranker, strengths.quantile(share), cutoff)
+    return Training(model, model.judge(ranked))
+
+
+def learn_from_pairs(
+    docs: DataFrame, pairs: DataFrame, reject_share: float, cutoff: float = 0.5
+) -> Training:
+    """Learn from a stored table of raters' choices, each of a ``winner`` and a ``loser`` id.
+
+    At most the weakest ``reject_share`` of all rows fall below the pass mark. Odd pairs are treated
+    as by :func:`fit_ranker`, and odd rows as by :func:`classify_quality`.
+    """
+    _check_limits(cutoff, reject_share)
+    ranker, ranked = _rank(docs, pairs)
+    ungraded = ranked.select("doc_id", F.lit(0.0).alias("grade")).limit(0)
+    model = QualityModel(ranker, Strengths(ranked, ungraded).quantile(reject_share), cutoff)
+    return Training(model, model.judge(ranked))
+
+
+def _check_limits(cutoff: float, reject_share: float | None) -> None:
+    if not 0 < cutoff < 1:
+        raise ValueError("The cutoff lies strictly between 0 and 1.")
+    if not 0 <= (reject_share or 0) <= 1:
+        raise ValueError("A share lies between 0 and 1.")
+
+
+def _rank(docs: DataFrame, pairs: DataFrame) -> tuple[Ranker, DataFrame]:
+    """The fitted ranker and each row's stored ``strength``, from one scan of the texts."""
+    featured = store(with_features(docs).select("doc_id", "features"))
+    ranker = fit_ranker(featured.rows, pairs)
+    strength = ranker.strength(F.col("features")).alias("strength")
+    ranked = store(featured.rows.select("doc_id", strength)).rows
+    featured.discard()
+    return ranker, ranked
 
 
 def _mean_grades(grades: DataFrame) -> DataFrame:

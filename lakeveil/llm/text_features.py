@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from lakeveil.llm.documents import limit_batches, whole_text
 from lakeveil.llm.words import Words, as_lists, mix, split_words, sums, window_starts
 
+# Raised whenever a feature changes, so that weights learnt for the old ones are refused.
+FEATURES_VERSION = 1
 # Kinds of word, each by a pattern that such a word contains.
 _WORD_KINDS = (
     r"\pL",
@@ -24,15 +26,15 @@ _WORD_KINDS = (
 )
 
 
-def with_features(docs: DataFrame) -> DataFrame:
-    """Add ``features``, a vector of one length for every text; all zero for a null or empty one.
+def with_features(docs: DataFrame, name: str = "features") -> DataFrame:
+    """Add a vector of one length for every text; all zero for a null or empty one.
 
     It has the sizes of the text, its lines and its words, the shares of several kinds of word, and
     how much of it repeats. Each share also enters squared, so that a little of something may be
     harmless and much of it not.
     """
     limit_batches(docs.sparkSession)
-    return docs.withColumn("features", F.arrow_udf(_features, "array<double>")(whole_text()))
+    return docs.withColumn(name, F.arrow_udf(_features, "array<double>")(whole_text()))
 
 
 def _features(texts: pa.Array) -> pa.Array:

@@ -6,7 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lakeveil.llm.preferences import Strengths, classify_quality, fit_ranker, preference_pairs
+from lakeveil.errors import SettingsError
+from lakeveil.llm.preferences import (
+    QualityModel,
+    Strengths,
+    classify_quality,
+    fit_ranker,
+    learn_from_pairs,
+    preference_pairs,
+)
 from lakeveil.llm.queries import load, score_quality
 from tests.llm.support import DOCUMENTS, documents, odd_rows, prose
 from tests.support import bag
@@ -86,3 +94,29 @@ def test_held_out_labels_are_predicted_and_never_learnt_from(spark, data_dir, tm
     misleading.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{data_dir}/documents.parquet")
     assert bag(score_quality(spark, str(tmp_path))) == bag(scored)
+
+
+def test_a_model_from_raters_choices_is_saved_and_scores_a_stream(spark, tmp_path, monkeypatch):
+    # Made-up prose, and every fourth text deliberately corrupted with symbols.
+    rows = [(n, prose(n, 30 + n % 90).replace(" ", " " if n % 4 else "### ")) for n in range(240)]
+    choices = [(n + step, n) for n in range(0, 120, 4) for step in (1, 2, 3)]
+    pairs = spark.createDataFrame([*choices, (0, 1), (None, 1), (999, 1)], "winner long, loser long")
+    corpus = spark.createDataFrame(rows[:160], DOCUMENTS)
+    model, scores = learn_from_pairs(corpus, pairs, reject_share=0.25)
+    model.save(spark, f"{tmp_path}/model.json")
+    loaded = QualityModel.load(spark, f"{tmp_path}/model.json")
+    assert loaded == model and bag(loaded.score(corpus).drop("text")) == bag(scores)
+
+    later = documents(spark, [*rows[160:], *odd_rows()], ["features", "strength"])
+    later.write.parquet(f"{tmp_path}/in")
+    scored = loaded.score(spark.readStream.schema(later.schema).parquet(f"{tmp_path}/in"))
+    writer = scored.writeStream.option("checkpointLocation", f"{tmp_path}/progress")
+    writer.trigger(availableNow=True).start(f"{tmp_path}/out").awaitTermination()
+    result = spark.read.parquet(f"{tmp_path}/out")
+    assert bag(result.select("doc_id", "features")) == bag(later.select("doc_id", "features"))
+    verdicts = result.where("doc_id BETWEEN 160 AND 239").select("doc_id", "kept")
+    assert bag(verdicts) == bag((n, n % 4 > 0) for n in range(160, 240))
+
+    monkeypatch.setattr("lakeveil.llm.preferences.FEATURES_VERSION", 0)
+    with pytest.raises(SettingsError, match="features of version"):
+        QualityModel.load(spark, f"{tmp_path}/model.json")
