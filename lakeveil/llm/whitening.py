@@ -4,17 +4,19 @@ The eigensolver needs only products ``X'(XB)/n`` of the centred vectors ``X`` wi
 ``B``. Each is one scan without a shuffle of rows, and no task holds more than a batch and a block.
 """
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeveil.functions.names import column
 from lakeveil.llm.davidson import leading_eigenpairs
 from lakeveil.llm.matrices import RowMatrix, as_matrix
 from lakeveil.llm.words import as_lists
+from lakeveil.storage import Storage
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,18 @@ class Whitening:
         whitened = project.asNondeterministic()(entries.cast("array<double>"))
         return usable.withColumn("whitened", whitened)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with every digit, to a new file in NumPy's ``npz`` format."""
+        content = io.BytesIO()
+        np.savez(content, **vars(self))
+        Storage(spark, path).write_bytes(path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """A saved model, which puts later vectors, such as queries, into the same space."""
+        with np.load(io.BytesIO(Storage(spark, path).read_bytes(path))) as saved:
+            return cls(**{name: one if one.ndim else one.item() for name, one in saved.items()})
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has entries, none of which is null, infinite or not a number."""
@@ -81,15 +95,13 @@ def fit_whitening(rows: DataFrame, components: int, vector: str = "embedding") -
     vectors = rows.where(is_usable(column(vector))).select(
         column(vector).cast("array<double>").alias("vector")
     )
-    lengths = vectors.groupBy(F.size("vector").alias("size")).agg(
-        F.count("*").alias("vectors"), F.min("vector").alias("origin")
-    )
+    lengths = vectors.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("vectors"))
     usual = lengths.orderBy(F.desc("vectors"), F.desc("size")).first()
     if usual is None:
         return Whitening(0, np.empty(0), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
 
-    count, origin = usual.vectors, np.array(usual.origin)
-    matrix = RowMatrix(vectors.where(F.size("vector") == usual.size))
+    fitted = vectors.where(F.size("vector") == usual.size)
+    count, origin, matrix = usual.vectors, np.array(fitted.first().vector), RowMatrix(fitted)
     offsets = matrix.sum(lambda block, origin: (block - origin).sum(axis=0), origin)
     centre = np.stack([origin, offsets / count])
     squares = matrix.sum(lambda block, centre: (_centred(block, centre) ** 2).sum(axis=0), centre)

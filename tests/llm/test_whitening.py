@@ -9,7 +9,7 @@ import pytest
 from lakeveil.llm import matrices
 from lakeveil.llm.davidson import leading_eigenpairs, minres
 from lakeveil.llm.queries import whiten_embeddings
-from lakeveil.llm.whitening import fit_whitening, identity_error
+from lakeveil.llm.whitening import Whitening, fit_whitening, identity_error
 
 SIZE = 200
 SPECTRA = {
@@ -113,3 +113,16 @@ def test_the_query_equals_a_dense_decomposition(spark, data_dir):
     assert found["explained"][0] == pytest.approx(values[:-33:-1] / values.sum(), rel=1e-12)
     assert (found["deviation"].T == (gaps**2).sum(1)).all() and (found["n"] == len(x)).all()
     assert (found["component"] == np.arange(1, 33)).all() and found["identity_error"].max() < 1e-12
+
+
+def test_a_saved_model_whitens_later_vectors_alike(spark, tmp_path):
+    spread = np.random.default_rng(5).standard_normal((4000, 4)) * [4, 3, 2, 1] + 100
+    fitted, later = (
+        spark.createDataFrame(zip(half.tolist()), "embedding array<double>")
+        for half in np.split(spread, 2)
+    )
+    model = fit_whitening(fitted, 2)
+    model.save(spark, f"{tmp_path}/model.npz")
+    loaded = Whitening.load(spark, f"{tmp_path}/model.npz")
+    assert loaded.whiten(later).collect() == model.whiten(later).collect()
+    assert loaded.count == 2000 and identity_error(loaded.whiten(later)) < 0.15
