@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeveil.errors import SettingsError
 from lakeveil.plans.properties import read_job, read_properties
-from lakeveil.plans.settings import run_job
+from lakeveil.plans.settings import run_job, undo_job
 from lakeveil.service.standin import digest_service
 
 
@@ -32,7 +32,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     parser.add_argument(
         "--stand-in", action="store_true", help="preview without the service; writes nothing"
     )
+    parser.add_argument("--undo", action="store_true", help="take back the run that --run-id names")
     options = parser.parse_args(arguments)
+    writes = not (options.preview or options.stand_in)
+    if options.undo and not (options.run_id and writes):
+        parser.error("--undo needs a --run-id, and can't be previewed.")
     try:
         properties = read_properties(options.settings.read_bytes())
         settings, site = read_job(properties, digest_service if options.stand_in else None)
@@ -42,8 +46,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     def show(rows: DataFrame) -> None:
         rows.show()
 
-    writes = not (options.preview or options.stand_in)
-    outcome = run_job(_session(properties), settings, site, show, writes, options.run_id)
+    if options.undo:
+        outcome = undo_job(_session(properties), settings, site, options.run_id)
+    else:
+        outcome = run_job(_session(properties), settings, site, show, writes, options.run_id)
     print(json.dumps(outcome._asdict()))
     return 2 if outcome.status == "refused" else 0
 

@@ -12,6 +12,7 @@ from lakeveil.functions.fields import split_record
 from lakeveil.functions.names import column, fold_name
 from lakeveil.functions.text import ascii_lower
 from lakeveil.operators.columns import fill_empty
+from lakeveil.operators.divided import Aside, DividedRows
 from lakeveil.sources.records import read_records
 
 # RFC 4180 quoting, in which a backslash or NUL is ordinary data.
@@ -32,27 +33,50 @@ class CsvSource:
     closes; a record of over ``max_record_bytes`` fails the job too. Turn it off to save that pass.
     Lines end at LF, CRLF or CR unless ``line_end`` is given, which files of only CR need in order
     to be split.
+
+    If the files may be ``ragged``, :meth:`divide` sets records of another width aside.
     """
 
     path: str
     multiline: bool = True
     line_end: str | None = None
     max_record_bytes: int = 16 << 20
+    ragged: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records of all files."""
         return self._read_records(spark) if self.multiline else self._read_lines(spark)
 
-    def _read_records(self, spark: SparkSession) -> DataFrame:
+    def divide(self, spark: SparkSession) -> DividedRows:
+        """The records, of which ``ragged`` files set those of another width aside as ``lines``.
+
+        Those have their ``file_id``, the ``line_no`` at which they begin and a ``reason``, but not
+        their text. Such files always get the first pass, which counts the lines of their splits.
+        """
+        if not self.ragged:
+            return DividedRows.whole(self.read(spark))
+        names, records = self._cells(spark)
+        fits = F.size("cells") == len(names)
+        note = F.expr("struct(file AS file_id, line_no, 'wrong_width' AS reason)")
+        rows = records.select(
+            *(F.when(fits, F.get("cells", at)).alias(name) for at, name in enumerate(names)),
+            F.when(~fits, note).alias(_RAGGED),
+        )
+        return DividedRows(rows, names, F.isnull(_RAGGED), {"lines": Aside(F.col(_RAGGED))})
+
+    def _cells(self, spark: SparkSession) -> tuple[list[str], DataFrame]:
         headers, records = read_records(spark, self.path, self.line_end, self.max_record_bytes)
-        names = self._names(headers)
         # As a generator's output the fields are computed once, not once more for the check.
         cells = F.explode(F.array(split_record(F.col("record")))).alias("cells")
+        return self._names(headers), records.select("file", "line_no", cells)
+
+    def _read_records(self, spark: SparkSession) -> DataFrame:
+        names, records = self._cells(spark)
         message = F.format_string(
             "A record with %d fields doesn't fit the header of %s", F.size("cells"), "file"
         )
         fits = F.assert_true(F.size("cells") == len(names), message).isNull()
-        checked = records.select("file", cells).where(fits)
+        checked = records.where(fits)
         return checked.select(*(F.get("cells", at).alias(name) for at, name in enumerate(names)))
 
     def _names(self, headers: DataFrame) -> list[str]:

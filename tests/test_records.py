@@ -117,3 +117,26 @@ def test_headers_alone_unnamed_columns_and_no_header(spark, tmp_path):
     (tmp_path / "a.csv").write_text("cells,,name,NAME")
     found = CsvSource(str(tmp_path)).read(spark)
     assert found.columns == ["cells", "_c1", "name2", "NAME3"] and found.isEmpty()
+
+
+@pytest.mark.parametrize("split_bytes", [11, 300])
+def test_ragged_records_are_set_aside_with_their_first_line(
+    spark, tmp_path, monkeypatch, split_bytes
+):
+    monkeypatch.setattr(records, "materialize", lambda rows: spark.createDataFrame(rows.toArrow()))
+    # Made-up records, some deliberately given no field, too few or too many.
+    rows = [[n, '"Ada"\n' * (n % 4), "x\n" * 30 * (n % 13 == 0), ""][: n % 5] for n in range(90)]
+    text = as_csv([("id", "file", "line_no"), *rows], "\n")
+    (tmp_path / "export.csv").write_text(text)
+    reader, first_line, kept, ragged = csv.reader(io.StringIO(text)), 1, [], []
+    for row in reader:
+        if len(row) == 3:
+            kept.append(row)
+        elif row:
+            ragged.append((first_line, "wrong_width"))
+        first_line = reader.line_num + 1
+
+    with split_every(spark, split_bytes):
+        divided = CsvSource(str(tmp_path), ragged=True).divide(spark)
+        assert bag(divided.kept()) == bag(kept[1:])
+        assert bag(divided.notes("lines").drop("file_id")) == bag(ragged)

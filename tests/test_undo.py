@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from lakeveil.__main__ import main
 from lakeveil.errors import LayoutError, SettingsError
 from lakeveil.plans.copy import copy_rows, copy_to_plain_delimited
 from lakeveil.plans.refresh import prepare_refresh, refresh_table
@@ -14,7 +15,7 @@ from lakeveil.sinks.catalog import TableName
 from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
 from lakeveil.sinks.snapshots import read_run, read_whole_runs
 from lakeveil.sinks.target import Target
-from tests.support import TOKENIZER, after_each_step, bag, data_files, is_killed_after
+from tests.support import TOKENIZER, after_each_step, bag, data_files, is_killed_after, stored_bytes
 
 
 def outputs(folder, file_format=PlainDelimited()):
@@ -170,3 +171,31 @@ def test_an_undo_neither_loses_rows_unasked_nor_shows_plaintext(spark, tmp_path)
     with pytest.raises(LayoutError, match="retired"):
         undo_refresh(spark, target, "4")
     assert bag(spark.table(str(target.table)).select("run")) == {("4",): 4}
+
+
+def test_the_command_line_takes_back_a_copy_of_a_ragged_export(spark, tmp_path):
+    # A made-up export, whose second record deliberately has a field too many.
+    (tmp_path / "export.csv").write_text('name,note\nAda,"two\nlines"\nHidden,x,y\n')
+    settings = tmp_path / "job.properties"
+    settings.write_text(
+        f"""text.filepath={tmp_path}/export.csv
+        text.format=multiline
+        text.ragged=quarantine
+        EncryptColumnNames=name
+        service.url=stand-in:digest
+        ApplicationID=5
+        hdfs.path={tmp_path}/lake
+        JDBC.target.databasename=crm
+        JDBC.target.tablename=people"""
+    )
+    target = Target(f"{tmp_path}/lake/crm/people")
+    quarantine = Target(f"{target.path}.quarantine/lines", None, Parquet())
+    assert main([str(settings), "--run-id", "1"]) == 0
+    assert bag(target.read(spark).select("note")) == bag([("two\nlines",)])
+    assert bag(quarantine.read(spark).select("line_no")) == bag([(4,)])
+    assert b"Hidden" not in stored_bytes(tmp_path / "lake")
+
+    assert [main([str(settings), "--undo", "--run-id", run]) for run in "211"] == [2, 0, 0]
+    assert target.read(spark).isEmpty() and quarantine.read(spark).isEmpty()
+    with pytest.raises(SystemExit):
+        main([str(settings), "--undo", "--run-id", "1", "--preview"])
