@@ -100,7 +100,8 @@ def test_a_model_from_raters_choices_is_saved_and_scores_a_stream(spark, tmp_pat
     # Made-up prose, and every fourth text deliberately corrupted with symbols.
     rows = [(n, prose(n, 30 + n % 90).replace(" ", " " if n % 4 else "### ")) for n in range(240)]
     choices = [(n + step, n) for n in range(0, 120, 4) for step in (1, 2, 3)]
-    pairs = spark.createDataFrame([*choices, (0, 1), (None, 1), (999, 1)], "winner long, loser long")
+    choices += [(0, 1), (None, 1), (999, 1)]
+    pairs = spark.createDataFrame(choices, "winner long, loser long")
     corpus = spark.createDataFrame(rows[:160], DOCUMENTS)
     model, scores = learn_from_pairs(corpus, pairs, reject_share=0.25)
     model.save(spark, f"{tmp_path}/model.json")
