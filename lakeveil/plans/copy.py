@@ -27,6 +27,7 @@ from lakeveil.sinks.commit import append_together
 from lakeveil.sinks.formats import PlainDelimited
 from lakeveil.sinks.target import Target
 from lakeveil.sources import Source
+from lakeveil.sources.database import keeping_private
 from lakeveil.sources.exports import ExportSource
 from lakeveil.sources.lines import ExportFiles, plain_fields
 from lakeveil.storage import Storage
@@ -92,7 +93,8 @@ def copy_table(
     run_id: str | None = None,
 ) -> CopyReport:
     """Copy a whole database table, catalog table or set of CSV files."""
-    return copy_rows(widen(source.read(spark)), sensitive, protector, target, run_id)
+    rows = keeping_private(source, sensitive).read(spark)
+    return copy_rows(widen(rows), sensitive, protector, target, run_id)
 
 
 def copy_export_files(
