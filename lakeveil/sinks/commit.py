@@ -37,7 +37,8 @@ def append_together(
     All outputs are staged, and one record commits them. Before it, a stop leaves no row anywhere.
     After it, a retry under the same ``run_id`` only moves the remaining files, quarantines first,
     and one of a finished run writes nothing. Another id appends again. A run without an id is new,
-    and is refused while one is unfinished, as it might be that one's retry. So is a withdrawn id.
+    and is refused while one is unfinished, as it might be that one's retry. So are the ids of
+    withdrawn runs and of refreshes.
     """
     spark = divided.rows.sparkSession
     log = RunLog(spark, target.path)
@@ -50,6 +51,8 @@ def append_together(
         output.check(rows, protected)
     if run_id is None and (unfinished := log.runs(RunState.OPEN)):
         raise SettingsError(f"Run {unfinished[0]} is unfinished. Give its id, or a new one.")
+    if run_id:
+        log.refuse_replacing_id(run_id)
     run_id = run_id or uuid.uuid4().hex
     target.settle(spark)
     if log.state(run_id) is RunState.WITHDRAWN:
@@ -84,6 +87,7 @@ def stage_generation(divided: DividedRows, target: Target, run_id: str) -> Gener
     spark = divided.rows.sparkSession
     log = RunLog(spark, target.path)
     table = target.check_replaceable(spark)
+    log.refuse_appending_id(run_id)
     target.settle(spark)
     if (newest := next(log.generations(), None)) and newest.run_id == run_id:
         return newest

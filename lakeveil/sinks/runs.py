@@ -80,6 +80,16 @@ class RunLog:
         reached = (one for one in RunState if self.storage.exists(self._record(one, run_id)))
         return next(reached, None)
 
+    def refuse_appending_id(self, run_id: str) -> None:
+        """Raise if an append has this id, so that no refresh is taken for that one's retry."""
+        if (state := self.state(run_id)) and "moves" in self._read(state, run_id):
+            raise SettingsError(f"Run {run_id} was an append. Give the refresh another id.")
+
+    def refuse_replacing_id(self, run_id: str) -> None:
+        """Raise if a refresh has this id; an append's record would make that one seem published."""
+        if any(generation.run_id == run_id for generation in self.generations()):
+            raise SettingsError(f"Run {run_id} is a refresh. Give the append another id.")
+
     def tag(self, run_id: str) -> str:
         """Hex digits that tell a run from all others, also from those of other targets."""
         return hashlib.sha256(f"{self.root}\0{run_id}".encode()).hexdigest()[:_TAG_DIGITS]

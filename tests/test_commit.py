@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeveil.errors import LayoutError, SettingsError
 from lakeveil.plans.copy import copy_export_files, copy_rows, copy_to_plain_delimited
+from lakeveil.plans.refresh import prepare_refresh, refresh_table
 from lakeveil.plans.repair import change_layout
 from lakeveil.sinks.catalog import TableName
 from lakeveil.sinks.formats import Parquet, PlainDelimited, QuotedCsv
@@ -66,6 +67,20 @@ def test_a_run_that_is_killed_anywhere_and_its_retry_store_each_row_once(spark,
     assert stored_ids(spark, *both) == sorted([*range(12)] * 3)
 
 
+def test_an_append_and_a_refresh_are_never_taken_for_each_others_retry(spark, tmp_path):
+    both = outputs(tmp_path)
+    fresh = spark.sql("SELECT 50 AS id, 'Bergen' AS city, 'name' AS name")
+    copy(spark, *both, "monday")
+    for replacing in (refresh_table, prepare_refresh):
+        with pytest.raises(SettingsError, match="monday"):
+            replacing(fresh, "name", TOKENIZER, both[0], "monday")
+    for replacing, shown in ((prepare_refresh, 8), (refresh_table, 1)):
+        replacing(fresh, "name", TOKENIZER, both[0], "tuesday")
+        with pytest.raises(SettingsError, match="tuesday"):
+            copy(spark, *both, "tuesday")
+        assert len(stored_ids(spark, both[0])) == both[0].read(spark).count() == shown
+
+
 def test_a_failed_run_without_an_id_leaves_nothing_to_double(spark, tmp_path):
     both = outputs(tmp_path)
     with pytest.raises(PythonException):
