@@ -1,5 +1,9 @@
 """What Spark knows about the size of a DataFrame and of the cluster before it runs anything."""
 
+import os
+import re
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Below this size, one task finishes sooner than a shuffle would.
@@ -11,6 +15,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_slots(settings: Mapping[str, str]) -> int | None:
+    """The most tasks that an application's settings let it run at once; None without a bound."""
+    master, cores = settings.get("spark.master", ""), 0
+    if local := re.fullmatch(r"local(?:\[(\d+|\*).*\])?", master):
+        cores = os.cpu_count() if local[1] == "*" else int(local[1] or 1)
+    elif master.startswith("spark://"):
+        cores = int(settings.get("spark.cores.max", 0))
+    elif master.startswith(("yarn", "k8s://")):
+        grows = settings.get("spark.dynamicAllocation.enabled", "").lower() == "true"
+        executors = "spark.dynamicAllocation.maxExecutors" if grows else "spark.executor.instances"
+        cores = int(settings.get(executors, 0)) * int(settings.get("spark.executor.cores", 1))
+    return cores // int(settings.get("spark.task.cpus", 1)) or None
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of a DataFrame's size; huge if the source gives none."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,8 +1,8 @@
 """Keeping a whole job within the requests per second that the shared service allows.
 
-The limit is that many *permits*, shared out among a fixed number of tasks. A permit rests for a
-second after each reply, so two requests under one permit never arrive within a second, whatever
-delays them on the way. Tasks needn't talk to each other, and their clocks needn't agree.
+The limit is that many *permits*, shared out among the tasks that can run at once. A permit rests
+for a second after each reply, so two requests under one permit never arrive within a second,
+whatever delays them on the way. Tasks needn't talk to each other, and their clocks needn't agree.
 """
 
 import queue
@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from lakeveil.errors import SettingsError
-from lakeveil.operators.sizing import estimated_bytes
+from lakeveil.operators.sizing import estimated_bytes, task_slots
 
 # A second, and a margin for clocks that run at slightly different speeds.
 _REST_SECONDS = 1.002
@@ -31,12 +31,21 @@ class Shares:
 
     @classmethod
     def divide(cls, rows: DataFrame, per_second: int) -> tuple[DataFrame, "Shares"]:
-        """The rows in no more tasks than there are permits or cores, and those tasks' shares."""
+        """The rows in tasks of which no more run at once than there are permits, and their shares.
+
+        A large table keeps its own tasks if the cluster is bounded so that each can have a permit;
+        a lost executor then costs only the splits in progress. Otherwise the rows are gathered into
+        as many tasks as there are permits or cores.
+        """
         context = rows.sparkSession.sparkContext
-        if context.getConf().get("spark.speculation", "false").lower() == "true":
+        settings = dict(context.getConf().getAll())
+        if settings.get("spark.speculation", "false").lower() == "true":
             raise SettingsError("Turn spark.speculation off: a second attempt would share permits.")
         senders = min(per_second, context.defaultParallelism)
         is_large = not rows.isStreaming and estimated_bytes(rows) >= senders * _BYTES_PER_SPLIT
+        if is_large and (slots := task_slots(settings)) and slots <= per_second:
+            # Any tasks may run side by side, so none can have more than another.
+            return rows, cls(per_second - per_second % slots, slots)
         spread = rows.coalesce(senders) if is_large else rows.repartition(senders)
         return spread, cls(per_second, senders)
 
@@ -49,8 +58,7 @@ class Shares:
 class Throttle:
     """A transport that sends each request, failed or not, under one of its permits.
 
-    They start with a rest, since an earlier attempt of the task or an earlier job may just have
-    used them.
+    They start with a rest, since an earlier task, attempt or job may just have used them.
     """
 
     def __init__(self, transport: Callable[[str], str], permits: int):

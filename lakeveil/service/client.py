@@ -108,7 +108,7 @@ class Sender:
         self._transport = Throttle(client.transport, permits) if permits else client.transport
         self.keys = [str(position) for position in range(len(names))]
         self.receipts = {str(key): name for key, name in enumerate(receipts, len(names))}
-        markers = client.order_check.marker_records(self.keys) if client.order_check else []
+        markers = client.order_check.marker_records(names) if client.order_check else []
         self._max_records = client.max_records - len(markers)
         self._max_bytes = client.max_bytes - (len(self._spelt(markers)) if markers else 0)
         self._in_order = None
@@ -122,7 +122,7 @@ class Sender:
         their answer is None. Otherwise a refusal raises.
         """
         if records and self._client.order_check and not self._in_order:
-            self._in_order = CheckedOrder(self._client.order_check, self.keys, self._send)
+            self._in_order = CheckedOrder(self._client.order_check, self._names, self._send)
 
         def ask(start: int) -> list[Record | None]:
             return self._ask(records[start : start + self._max_records], hold_refused)

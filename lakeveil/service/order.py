@@ -9,7 +9,7 @@ import random
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.errors import PythonException
@@ -21,6 +21,7 @@ from lakeveil.errors import (
     SettingsError,
     TransientServiceError,
 )
+from lakeveil.functions.names import fold_name
 
 Records = list[dict[str, str]]
 # The answers that a reply must have at some of its places.
@@ -38,18 +39,31 @@ class OrderCheck:
     reversed or rotated, or in which two stretches moved, and miss a random shuffle at most once in
     (``markers`` + 1)! replies. To catch a few records that change places between markers as well,
     ``ask_twice``: each request is sent again in another order, and the answers must agree.
+
+    A marker's cells are digits. For a service that takes only well-formed dates, addresses and the
+    like, give made-up ``examples`` by column name, through which the markers cycle.
     """
 
     markers: int = 16
     ask_twice: bool = False
+    examples: Mapping[str, Sequence[str]] = field(default_factory=dict, hash=False)
 
     def __post_init__(self):
         if self.markers < 2:
             raise SettingsError("The order check needs at least two markers.")
 
-    def marker_records(self, keys: Sequence[str]) -> Records:
-        """The markers for records with these keys; always the same, so a vault holds few."""
-        return [dict.fromkeys(keys, str(_FIRST_MARKER + n)) for n in range(self.markers)]
+    def marker_records(self, names: Sequence[str]) -> Records:
+        """The markers for records of these columns; always the same, so a vault holds few."""
+        given = {fold_name(name): cells for name, cells in self.examples.items()}
+        digits = [str(_FIRST_MARKER + n) for n in range(self.markers)]
+        columns = [given.get(fold_name(name)) or digits for name in names]
+        markers = [
+            {str(key): cells[n % len(cells)] for key, cells in enumerate(columns)}
+            for n in range(self.markers)
+        ]
+        if any(markers.count(marker) > 1 for marker in markers):
+            raise SettingsError(f"The examples make fewer than {self.markers} different markers.")
+        return markers
 
 
 class CheckedOrder:
@@ -58,15 +72,15 @@ class CheckedOrder:
     def __init__(
         self,
         check: OrderCheck,
-        keys: Sequence[str],
+        names: Sequence[str],
         send: Callable[[Records, KnownAnswers], Records],
     ):
         self._check, self._send, self._secret = check, send, random.SystemRandom()
-        markers = check.marker_records(keys)
+        markers = check.marker_records(names)
         try:
             *answers, again = (_cells(one, *send([one], {})) for one in [*markers, markers[0]])
         except RequestRefusedError:
-            raise ServiceError("The service refuses the markers of the order check.") from None
+            raise ServiceError("The service refuses the markers; give examples for them.") from None
         if again != answers[0] or any(answers.count(answer) > 1 for answer in answers):
             raise ServiceError("The order check needs equal answers for just the equal values.")
         self._known = list(zip(markers, answers))

@@ -28,9 +28,9 @@ class ServiceProtector:
     every digit. ``receipts`` names further members of a reply, such as its reference number, that
     become text columns of the rows it answers.
 
-    A client's limit on requests covers one result of :meth:`protect` while it is computed once, and
-    makes that as many tasks as there are cores at most. Those are long for a large table, so copy
-    it in chunks with :func:`lakeveil.plans.resumable.copy_resumably`.
+    A client's limit on requests covers one result of :meth:`protect` while it is computed once. If
+    the cluster may run more tasks at once than the limit, a large table is sent by few long tasks:
+    bound the executors, or copy it in chunks with :func:`lakeveil.plans.resumable.copy_resumably`.
     """
 
     client: ServiceClient

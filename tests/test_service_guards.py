@@ -12,6 +12,7 @@ import pytest
 from pyspark import TaskContext
 
 from lakeveil.errors import ReorderedReplyError, RequestRefusedError, ServiceError, SettingsError
+from lakeveil.operators.sizing import task_slots
 from lakeveil.plans.copy import copy_rows
 from lakeveil.queries import sql
 from lakeveil.queries.guarded import migrate_within_request_budget
@@ -112,6 +113,26 @@ def test_a_service_whose_order_cannot_be_checked_is_not_trusted(cell):
         protect(transport, people(5))
 
 
+def test_a_service_that_takes_only_well_formed_cells_is_checked_by_examples():
+    def strict(order):
+        def transport(body):
+            cells = (one["0"] for one in json.loads(body)["RECORDS"] if "0" in one)
+            if not all(cell.startswith("name") for cell in cells):
+                raise RequestRefusedError("not a name")
+            return arranging(ORDERS[order])(body)
+
+        return transport
+
+    with pytest.raises(ServiceError, match="give examples"):
+        protect(strict("faithful"), people(50))
+    check = OrderCheck(examples={"Name": [f"name-{n}" for n in range(16)], "city": ["x"]})
+    assert protect(strict("faithful"), people(50), check) == answers(people(50))
+    with pytest.raises(ReorderedReplyError):
+        protect(strict("rotated"), people(50), check)
+    with pytest.raises(SettingsError, match="different markers"):
+        protect(strict("faithful"), people(50), replace(check, markers=17))
+
+
 def test_a_refused_copy_publishes_nothing(spark, tmp_path):
     target = Target(f"{tmp_path}/people")
     protector = service(arranging(ORDERS["rotated"]), order_check=OrderCheck())
@@ -175,6 +196,36 @@ def test_the_whole_job_keeps_to_its_limit_through_retries_and_lost_tasks(
     spark, tmp_path, monkeypatch, limit, splits, in_flight, split_bytes
 ):
     monkeypatch.setattr(budget, "_BYTES_PER_SPLIT", split_bytes)
+    monkeypatch.setattr(budget, "task_slots", lambda settings: None)
+    assert_copied_within(spark, tmp_path, limit, splits, in_flight)
+
+
+def test_a_bounded_cluster_keeps_to_the_limit_with_a_task_for_each_split(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(budget, "_BYTES_PER_SPLIT", 1)
+    slots = task_slots(dict(spark.sparkContext.getConf().getAll()))
+    assert_copied_within(spark, tmp_path, 2 * slots + 1, 3 * slots, 2)
+    assert len(list(tmp_path.glob("people/part-*"))) == 3 * slots
+
+
+@pytest.mark.parametrize(
+    "settings, slots",
+    [
+        ("master=local", 1),
+        ("master=local[6,2] task.cpus=2", 3),
+        ("master=spark://host:7077 executor.instances=5", None),
+        ("master=spark://host:7077 cores.max=40", 40),
+        ("master=yarn executor.instances=5 executor.cores=4", 20),
+        ("master=yarn executor.instances=5 dynamicAllocation.enabled=true", None),
+        ("master=k8s://host dynamicAllocation.enabled=true dynamicAllocation.maxExecutors=9", 9),
+    ],
+)
+def test_only_settings_that_bind_the_cluster_bound_its_tasks(settings, slots):
+    assert task_slots(dict(f"spark.{one}".split("=") for one in settings.split())) == slots
+
+
+def assert_copied_within(spark, tmp_path, limit, splits, in_flight):
     network, target = UnevenNetwork(tmp_path / "arrivals"), Target(f"{tmp_path}/people")
     protector = service(network, max_records=10, max_in_flight=in_flight, requests_per_second=limit)
     rows = spark.range(0, 20 * limit, numPartitions=splits).selectExpr("id", "id AS name")
