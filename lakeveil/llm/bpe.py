@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeveil.llm.documents import limit_batches, whole_text
+from lakeveil.llm.documents import whole_text
 from lakeveil.llm.words import as_lists, as_packed, list_offsets, offsets_of
 
 # The pattern by which GPT-2 style vocabularies split text into pieces that are encoded separately.
@@ -56,7 +56,6 @@ def encoder(
     """A function for tasks, from texts to the ids that tiktoken gives without special tokens."""
     if not {bytes([byte]) for byte in range(256)} <= set(tokens):
         raise ValueError("A byte-level vocabulary needs a token for every single byte.")
-    limit_batches(spark)
     # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
     shared = spark.sparkContext.broadcast({"tokens": list(tokens)})
 

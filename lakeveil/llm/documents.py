@@ -33,7 +33,8 @@ def whole_text(name: str = "text") -> Column:
 def limit_batches(spark: SparkSession) -> None:
     """Send text to Python 4 MB at a time, unless the session has a limit of its own.
 
-    The arrays made from a batch take some thirty times its size.
+    The arrays made from a batch take some thirty times its size, so call this at the start of a
+    job. No operator does, as the setting lasts and holds for all of the session's UDFs.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, str(4 << 20))
@@ -41,7 +42,6 @@ def limit_batches(spark: SparkSession) -> None:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, a ``checksum`` that tells the texts of one id apart, and ``text``."""
-    limit_batches(docs.sparkSession)
     return docs.select(*_row_key(), whole_text().alias("text"))
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeveil.llm.documents import limit_batches, whole_text
+from lakeveil.llm.documents import whole_text
 from lakeveil.llm.words import (
     Words,
     covered,
@@ -106,7 +106,6 @@ def evaluate_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """
     if len(rules) > 63:
         raise ValueError("A ledger holds at most 63 rules.")
-    limit_batches(docs.sparkSession)
     schema = ", ".join(f"{name} long" for name in MEASUREMENTS)
     # Marked so that a filter on the result doesn't get its own copy of the call.
     measured = F.arrow_udf(_measure, schema).asNondeterministic()(whole_text())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeveil.llm import bpe, quality, urls
 from lakeveil.llm.decontamination import flag_contaminated
-from lakeveil.llm.documents import store
+from lakeveil.llm.documents import limit_batches, store
 from lakeveil.llm.lines import LineIndex
 from lakeveil.llm.near_duplicates import near_duplicate_classes
 from lakeveil.llm.preferences import classify_quality
@@ -45,6 +45,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def prepared(docs: DataFrame) -> DataFrame:
+    """A scan of texts as a job wants it: on all cores, in a session that sends small batches."""
+    limit_batches(docs.sparkSession)
+    return widen(docs)
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new folder in the shared scratch space, which goes when the application ends."""
     root = scratch_root(spark)
@@ -175,6 +181,7 @@ def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files, and read each document back from them."""
+    limit_batches(spark)
     folder = scratch_folder(spark, "tokens")
     encoder = library_encoder(spark, tokenizer_file("word_bpe_49k.json"), split_folded_words)
     write_token_files(load(spark, data_dir, "documents"), folder, encoder, END_OF_DOCUMENT)
@@ -274,7 +281,7 @@ def _quantised(entry: Column) -> Column:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return widen(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return prepared(load(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def _kept_digest() -> Column:

@@ -18,7 +18,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeveil.llm.documents import limit_batches, store, whole_text
+from lakeveil.llm.documents import store, whole_text
 from lakeveil.llm.maxscore import Intersection, Postings, Segment, best_documents
 from lakeveil.llm.words import Words, as_lists, offsets_of, owners, split_words
 from lakeveil.storage import Storage
@@ -90,7 +90,6 @@ class SearchIndex:
 
     def build(self, docs: DataFrame, bm25: Bm25 = Bm25(), segment_bytes: int = 8 << 20) -> None:
         """Index every term of a stored table: one scan for its mean length, one to invert it."""
-        limit_batches(self.spark)
         texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).dropna()
         length = F.arrow_udf(_count_terms, "long")("text").alias("length")
         totals = texts.select(length).agg(F.count_if(F.col("length") > 0), F.sum("length")).first()

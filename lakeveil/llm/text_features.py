@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeveil.llm.documents import limit_batches, whole_text
+from lakeveil.llm.documents import whole_text
 from lakeveil.llm.words import Words, as_lists, mix, split_words, sums, window_starts
 
 # Raised whenever a feature changes, so that weights learnt for the old ones are refused.
@@ -33,7 +33,6 @@ def with_features(docs: DataFrame, name: str = "features") -> DataFrame:
     how much of it repeats. Each share also enters squared, so that a little of something may be
     harmless and much of it not.
     """
-    limit_batches(docs.sparkSession)
     return docs.withColumn(name, F.arrow_udf(_features, "array<double>")(whole_text()))
 
 

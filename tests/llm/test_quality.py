@@ -98,3 +98,11 @@ def test_the_query_agrees_with_counting_and_with_the_labels(spark, data_dir):
         assert row.base_failed == (measured[0] < 50 or 2 * measured[4] > measured[0])
         if row.quality is not None:
             assert row.kept == (row.quality == 1 and not row.base_failed)
+
+
+def test_only_a_job_sets_the_sessions_batch_size(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = documents(session, [(1, prose(2, 50))])
+    assert quality.keep_passing(docs).count() == 1 and session.conf.get(setting, None) is None
+    queries.prepared(docs)
+    assert session.conf.get(setting) == str(4 << 20)
