@@ -13,9 +13,8 @@ from lakeveil.llm.decontamination import drop_contaminated
 from lakeveil.llm.lines import LineIndex
 from lakeveil.llm.near_duplicates import drop_near_duplicates
 from lakeveil.llm.quality import keep_passing
-from lakeveil.llm.queries import bpe_round_trip, load, scratch_folder, tokenizer_file
+from lakeveil.llm.queries import bpe_round_trip, load, prepared, scratch_folder, tokenizer_file
 from lakeveil.operators.checkpoints import ScratchTable
-from lakeveil.operators.sizing import widen
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Each row is judged on its own, so rows with a null or repeated id stay if their text passes.
     """
-    return keep_passing(widen(docs))
+    return keep_passing(prepared(docs))
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +31,7 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row stays, even if no line does. Repeated rows count as one document. A row that loses
     nothing, such as one with a null id or text, is returned as it came.
     """
-    rows = widen(docs).select("doc_id", "text", F.struct("*").alias("document"))
+    rows = prepared(docs).select("doc_id", "text", F.struct("*").alias("document"))
     index = LineIndex(spark, scratch_folder(spark, "lines"))
     index.insert(rows)
     changed = F.col("document").withField("text", F.col("kept_text"))
@@ -45,12 +44,12 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, of the least id, from each class of copies. Rows without an id all stay."""
-    return drop_near_duplicates(widen(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop each row that holds a benchmark item, whether or not its id is null or repeated."""
-    return drop_contaminated(widen(docs), load(spark, sf_dir, "benchmark"))
+    return drop_contaminated(prepared(docs), load(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +58,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gets its own, whether or not it is repeated or its id is null.
     """
     ranks_path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return bpe_round_trip(widen(docs.select("doc_id", "text")), ranks_path).drop("text")
+    return bpe_round_trip(prepared(docs.select("doc_id", "text")), ranks_path).drop("text")
 
 
 STAGES = [
