@@ -6,7 +6,7 @@ its own terms together, segment by segment, and merges each task's best document
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import groupby
@@ -40,6 +40,7 @@ _ARROW_LISTS = pa.schema(
     }
 )
 _HITS = "item_id long, doc_id long, score long"
+_READS = "item_id long, postings long, read_plain long, read_paired long"
 
 # Documents are numbered in 16 bits within their segment.
 _MAX_SEGMENT_DOCS = 1 << 16
@@ -121,20 +122,41 @@ class SearchIndex:
         ``k`` rows or none. Repeated queries count once, several texts of one id are one query, and
         rows without an id are left out.
         """
-        if k < 1:
-            raise ValueError("Ask for at least one document.")
-        found = []
-        for block in self._blocks(queries):
-            shared = self.spark.sparkContext.broadcast(block)
-            hits = self._segments(block).mapInArrow(partial(_retrieve, shared, k), _HITS)
+
+        def best(segments: DataFrame, block: Broadcast) -> DataFrame:
+            hits = segments.mapInArrow(partial(_retrieve, block, k), _HITS)
             # Merged in groups first, so that no task gets a query's hits from every other task.
             grouped = hits.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(_MERGE_GROUPS)))
-            best = _first(_first(grouped, k, "item_id", "group"), k, "item_id")
-            found.append(store(best.select("item_id", "rank", "doc_id", "score")).rows)
+            ranked = _first(_first(grouped, k, "item_id", "group"), k, "item_id")
+            return ranked.select("item_id", "rank", "doc_id", "score")
+
+        _require_hits(k)
+        return self._per_block(queries, best, "item_id long, rank int, doc_id long, score long")
+
+    def skipping(self, queries: DataFrame, k: int) -> DataFrame:
+        """What the stored pairs spare :meth:`search`, to decide whether they are worth keeping.
+
+        Each query that has hits gets the ``postings`` in its terms' lists, and how many of them are
+        read by term maxima alone, ``read_plain``, and with the pairs' bounds, ``read_paired``. The
+        last two depend a little on how segments are shared out among tasks.
+        """
+
+        def totals(segments: DataFrame, block: Broadcast) -> DataFrame:
+            reads = segments.mapInArrow(partial(_count_reads, block, k), _READS)
+            return reads.groupBy("item_id").sum(*reads.columns[1:]).toDF(*reads.columns)
+
+        _require_hits(k)
+        return self._per_block(queries, totals, _READS)
+
+    def _per_block(
+        self, queries: DataFrame, work: Callable[[DataFrame, Broadcast], DataFrame], schema: str
+    ) -> DataFrame:
+        results = []
+        for block in self._blocks(queries):
+            shared = self.spark.sparkContext.broadcast(block)
+            results.append(store(work(self._segments(block), shared)).rows)
             shared.destroy()
-        if not found:
-            return self.spark.createDataFrame([], "item_id long, rank int, doc_id long, score long")
-        return reduce(DataFrame.unionByName, found)
+        return reduce(DataFrame.unionByName, results or [self.spark.createDataFrame([], schema)])
 
     def _lists(self, kind: str) -> DataFrame:
         return self.spark.read.schema(_LISTS).parquet(f"{self.path}/{kind}")
@@ -188,6 +210,11 @@ def split_terms(texts: pa.Array) -> Words:
     return split_words(pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset))
 
 
+def _require_hits(k: int) -> None:
+    if k < 1:
+        raise ValueError("Ask for at least one document.")
+
+
 def _count_terms(texts: pa.Array) -> pa.Array:
     return pa.array(np.diff(split_terms(texts).offsets))
 
@@ -297,17 +324,44 @@ def _intersect(pairs: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
         )
 
 
+class _Leaders:
+    """A query's ``best`` ids and scores so far. The k-th is the floor in the next segment."""
+
+    def __init__(self, weights: dict[str, int], k: int):
+        self._weights, self._k = weights, k
+        self.best, self.postings_read = np.empty((2, 0), np.int64), 0
+
+    def search(self, segment: Segment) -> None:
+        floor = int(self.best[1, -1]) if self.best.shape[1] == self._k else 1
+        hits = best_documents(segment, self._weights, self._k, floor)
+        merged = np.hstack([self.best, [segment.doc_ids[hits.docs], hits.scores]])
+        self.best = merged[:, np.lexsort([merged[0], -merged[1]])[: self._k]]
+        self.postings_read += hits.postings_read
+
+
 def _retrieve(
     queries: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each query's best in a task's segments. The k-th so far is the floor in the next segment."""
-    nothing = np.empty((2, 0), np.int64)
-    best = dict.fromkeys(queries.value, nothing)
+    leaders = [_Leaders(weights, k) for weights in queries.value.values()]
+    for _, segment in _read_segments(batches):
+        for one in leaders:
+            one.search(segment)
+    item_ids = np.repeat(list(queries.value), [one.best.shape[1] for one in leaders])
+    best = np.hstack([one.best for one in leaders])
+    yield pa.record_batch([item_ids, *best], ["item", "doc", "score"])
+
+
+def _count_reads(
+    queries: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    asked = list(queries.value.values())
+    plain, paired = ([_Leaders(weights, k) for weights in asked] for _ in range(2))
+    held = np.zeros(len(asked), np.int64)
     for _, segment in _read_segments(batches):
-        for item_id, weights in queries.value.items():
-            floor = int(best[item_id][1, -1]) if best[item_id].shape[1] == k else 1
-            hits = best_documents(segment, weights, k, floor)
-            merged = np.hstack([best[item_id], [segment.doc_ids[hits.docs], hits.scores]])
-            best[item_id] = merged[:, np.lexsort([merged[0], -merged[1]])[:k]]
-    item_ids = np.repeat(list(best), [hits.shape[1] for hits in best.values()])
-    yield pa.record_batch([item_ids, *np.hstack(list(best.values()))], ["item", "doc", "score"])
+        lists, without_pairs = segment.postings, segment._replace(pairs={})
+        for place, weights in enumerate(asked):
+            held[place] += sum(len(lists[term].docs) for term in weights if term in lists)
+            plain[place].search(without_pairs)
+            paired[place].search(segment)
+    reads = ([one.postings_read for one in leaders] for leaders in (plain, paired))
+    yield pa.record_batch([list(queries.value), held, *reads], ["item", "held", "plain", "paired"])

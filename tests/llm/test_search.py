@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from lakeveil.llm.maxscore import Intersection, Postings, Segment, best_documents
-from lakeveil.llm.queries import SEARCH_DOCUMENTS_SQL, search_documents
+from lakeveil.llm.queries import SEARCH_DOCUMENTS_SQL, load, search_documents
 from lakeveil.llm.search import SearchIndex
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents, odd_rows, prose
 from tests.support import assert_equals_sql, bag
@@ -141,3 +142,17 @@ def test_nothing_to_find(spark, tmp_path, rows, queries):
 
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_equals_sql(search_documents(spark, data_dir), SEARCH_DOCUMENTS_SQL, data_dir)
+
+
+def test_pairs_spare_postings_and_more_so_in_a_larger_corpus(spark, data_dir, tmp_path):
+    spared = []
+    for scale in ("sf0.01", "sf0.1"):
+        folder = str(Path(data_dir).with_name(scale))
+        index, items = SearchIndex(spark, f"{tmp_path}/{scale}"), load(spark, folder, "benchmark")
+        index.build(load(spark, folder, "documents"))
+        index.add_pairs(items)
+        reads = index.skipping(items, 20)
+        held, plain, paired = reads.drop("item_id").groupBy().sum().first()
+        assert reads.count() == items.count() and 0 < paired < plain < held
+        spared.append(1 - paired / plain)
+    assert spared[1] > max(spared[0], 0.05)
