@@ -146,6 +146,12 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ablate_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, for each policy and rule, the documents and words whose fate that rule decides."""
+    ledger = quality.write_ledger(_documents(spark, data_dir), scratch_folder(spark, "ledger"))
+    return quality.ablations(ledger, [quality.BASE, quality.STANDARD, quality.STRICT])
+
+
 def dedup_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index all documents, and keep each frequent long line only in the last that has it."""
     docs = _documents(spark, data_dir)
@@ -173,6 +179,25 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_dropped) AS n_dropped,
 FROM marked GROUP BY doc_id"""
 
 
+def withdraw_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all documents' lines, delete those labelled toxic from the index, and dedup the rest.
+
+    Lines that only the deleted documents made frequent come back, and others get a new keeper.
+    """
+    docs = _documents(spark, data_dir)
+    toxic = load(spark, data_dir, "labels").where("toxic = 1").select("doc_id")
+    index = LineIndex(spark, scratch_folder(spark, "lines"))
+    index.insert(docs)
+    index.delete(toxic)
+    cleaned = index.clean(docs).select("doc_id", "n_lines", "n_dropped", _kept_digest())
+    return cleaned.join(toxic, "doc_id", "left_anti")
+
+
+WITHDRAW_TOXIC_DOCUMENTS_SQL = DEDUP_LINES_SQL.replace(
+    "FROM documents", "FROM documents ANTI JOIN (FROM labels WHERE toxic = 1) USING (doc_id)"
+)
+
+
 def flag_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it holds at least half of a benchmark item, and of which."""
     flagged = flag_contaminated(_documents(spark, data_dir), load(spark, data_dir, "benchmark"))

@@ -104,3 +104,8 @@ def test_an_empty_table_and_an_empty_index(spark, tmp_path):
 
 def test_the_query_equals_its_sql(spark, data_dir):
     assert_equals_sql(queries.dedup_lines(spark, data_dir), queries.DEDUP_LINES_SQL, data_dir)
+
+
+def test_deleting_documents_equals_never_having_indexed_them(spark, data_dir):
+    rows = queries.withdraw_toxic_documents(spark, data_dir)
+    assert_equals_sql(rows, queries.WITHDRAW_TOXIC_DOCUMENTS_SQL, data_dir)

@@ -100,6 +100,20 @@ def test_the_query_agrees_with_counting_and_with_the_labels(spark, data_dir):
             assert row.kept == (row.quality == 1 and not row.base_failed)
 
 
+def test_the_ablation_query_equals_switching_each_rule(spark, data_dir):
+    ledger = quality.evaluate_rules(queries.load(spark, data_dir, "documents")).collect()
+    policies = {p.version: set(p.rules) for p in (quality.BASE, quality.STANDARD, quality.STRICT)}
+
+    def kept(rules):
+        return {(row.doc_id, row.n_words) for row in ledger if not failed(row.failed_bits) & rules}
+
+    report = queries.ablate_quality_rules(spark, data_dir).collect()
+    assert len(report) == len(policies) * len(quality.RULES) and any(r.n_decided for r in report)
+    for row in report:
+        changed = dict(kept(policies[row.policy]) ^ kept(policies[row.policy] ^ {row.rule}))
+        assert (row.n_decided, row.words_decided) == (len(changed), sum(changed.values()))
+
+
 def test_only_a_job_sets_the_sessions_batch_size(spark):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
     docs = documents(session, [(1, prose(2, 50))])
