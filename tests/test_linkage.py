@@ -2,16 +2,21 @@
 
 import random
 import re
+import string
 from collections import Counter
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakeveil.operators import people as matching
+from lakeveil.operators.checkpoints import ScratchTable
 from lakeveil.operators.components import connected_components
 from lakeveil.operators.linkage import cluster_by_tokens
 from lakeveil.operators.people import PERSON_FIELDS, RETYPING_RULES, match_keys, match_people
-from lakeveil.queries.dataset import load
+from lakeveil.operators.sieve import sifted
+from lakeveil.queries.dataset import SCHEMAS, load
 from lakeveil.queries.linkage import (
     link_people_approximately,
     link_profiles_by_tokens,
@@ -189,3 +194,80 @@ def test_every_retyped_line_gets_one_outcome_and_most_are_found(spark, data_dir)
     assert bag([row[:2] for row in linked]) == bag(lines)
     # About three quarters of the lines are of people with a profile.
     assert 0.9 * 0.75 < sum(row.status != "unmatched" for row in linked) / len(linked) < 0.8
+
+
+def test_linking_stores_few_of_the_keys_that_have_no_partner(spark, tmp_path, monkeypatch):
+    # The people are made up for the test. Each has over 400 keys, and no line shares one.
+    chance = random.Random(7)
+
+    def someone():
+        first, last, mailbox = ("".join(chance.choices(string.ascii_lowercase, k=9)) for _ in "123")
+        born = date(1950, 1, 1) + timedelta(chance.randrange(20000))
+        return dict(zip(PERSON_FIELDS, [first, last, born, f"{mailbox}@x.org"]))
+
+    texts = [PERSON_FIELDS, *(map(str, someone().values()) for _ in range(100))]
+    tables = {
+        "person_profiles": [{"id": n, **someone()} for n in range(200)],
+        "retyped_lines": [(1, n, ",".join(fields)) for n, fields in enumerate(texts)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    stored, store = [], ScratchTable.__init__
+
+    def counting(table, rows):
+        store(table, rows)
+        stored.append(table.rows.count())
+
+    monkeypatch.setattr(ScratchTable, "__init__", counting)
+    linked = link_retyped_people(spark, str(tmp_path))
+    assert bag(linked) == bag([(1, n, "unmatched", None, None) for n in range(1, 101)])
+    assert sum(stored) < 2 * 300
+
+
+def test_passes_and_parts_give_what_comparing_all_spellings_gives(spark, monkeypatch):
+    # The names are made up for the test, of so few letters that most are a slip from several.
+    chance = random.Random(9)
+
+    def name():
+        return "".join(chance.choices("abcd", k=chance.randrange(6))) or None
+
+    def spellings(text):
+        return {text[:at] + text[at + 1 :] for at in range(len(text) + 1)}
+
+    known = [(n, name(), name(), None, None) for n in range(200)]
+    sought = [(n, name(), name(), None, None) for n in [None, 0, *range(80)]]
+    rules = {
+        "first_misspelt": matching.MatchRule(["last_name"], "first_name"),
+        "both_misspelt": matching.MatchRule([], "first_name", "last_name"),
+    }
+    fits = {n: set() for n, *_ in sought}
+    for n, first, last, *_ in sought:
+        for key, its_first, its_last, *_ in known:
+            if all((first, last, its_first, its_last)) and spellings(first) & spellings(its_first):
+                if spellings(last) & spellings(its_last):
+                    fits[n].add((0 if last == its_last else 1, key))
+    expected = [(n, "unmatched", None, None) for n in fits if not fits[n]]
+    for n, found in fits.items():
+        if best := sorted(fit for fit in found if fit[0] == min(found)[0]):
+            status = "matched" if len(best) == 1 else "ambiguous"
+            expected.append((n, status, best[0][1], list(rules)[best[0][0]]))
+    assert len({row[1::2] for row in expected}) == 5
+
+    small = {"_MIN_PASS_KEYS": 1, "_PASS_KEYS_PER_PERSON": 1, "SIEVE_KEYS": 300, "_MAX_PARTS": 2}
+    for setting, value in small.items():
+        monkeypatch.setattr(matching, setting, value)
+    schema = "id long, " + ", ".join(f"{field} string" for field in PERSON_FIELDS)
+    sought_rows = spark.createDataFrame(sought, schema).withColumnRenamed("id", "n")
+    sought_keys = match_keys(sought_rows, ["n"], SECRET, rules)
+    known_keys = match_keys(spark.createDataFrame(known, schema), ["id"], SECRET, rules)
+    settings = spark.conf.getAll
+    assert bag(match_people(sought_keys, ["n"], known_keys, "id", rules)) == bag(expected)
+    changed = {key for key, value in settings.items() if spark.conf.get(key) != value}
+    assert not changed
+
+
+def test_a_sieve_keeps_every_row_with_a_partner_and_few_others(spark):
+    rows = spark.range(600_000).withColumn("hash", F.xxhash64("id"))
+    with sifted(rows, rows.where("id < 300000"), "hash", 300_000) as passed:
+        counts = dict(passed.groupBy(F.col("id") < 300_000).count().collect())
+    assert counts[True] == 300_000 and counts.get(False, 0) < 3000
